@@ -1,0 +1,70 @@
+"""The CSS that extraction rules use: tags, classes, ids, ``:nth-child(n)``, descendants, ``+`` and commas."""
+
+import re
+from collections.abc import Iterator
+from operator import attrgetter
+from typing import NamedTuple
+
+from quotesieve.functions.markup import Element, Page
+
+_STEP = re.compile(r"(\+?)([A-Za-z][\w-]*|\*|)((?:[.#][\w-]+)*)(?::nth-child\(([0-9]+)\))?((?:[.#][\w-]+)*)")
+
+
+class Step(NamedTuple):
+    """What an element must be, and whether it directly follows the previous step's element or lies inside it."""
+
+    follows: bool
+    tag: str
+    names: tuple[str, ...]
+    nth: int | None
+
+    def accepts(self, element: Element) -> bool:
+        if (self.tag and self.tag != element.tag) or self.nth not in (None, element.nth):
+            return False
+        return all(name[1:] in element.source and _has_name(element, name) for name in self.names)
+
+
+Selector = tuple[tuple[Step, ...], ...]
+
+
+def _has_name(element: Element, name: str) -> bool:
+    if name[0] == "#":
+        return element.attribute("id") == name[1:]
+    return name[1:] in re.split(r"[ \t\n\f]", element.attribute("class") or "")
+
+
+def _step(text: str, whole: str) -> Step:
+    match = _STEP.fullmatch(text)
+    if not match or text in ("", "+"):
+        raise ValueError(f"unsupported selector: {whole!r}")
+    follows, tag, names, nth, more_names = match.groups()
+    names = tuple(re.findall(r"[.#][\w-]+", names + more_names))
+    return Step(bool(follows), tag.strip("*").lower(), names, int(nth) if nth else None)
+
+
+def selector(text: str) -> Selector:
+    """Split a selector into its alternatives and their steps. Any other CSS is refused, not misread."""
+    alternatives = re.sub(r"\s*\+\s*", " +", text).split(",")
+    return tuple(tuple(_step(step, text) for step in alternative.split() or [""]) for alternative in alternatives)
+
+
+def _related(page: Page, elements: list[Element], follows: bool) -> Iterator[Element]:
+    """The next siblings or the descendants of ``elements``, each once."""
+    covered = 0
+    for element in sorted(elements, key=attrgetter("index")):
+        if follows:
+            yield from (after for after in page.elements[element.end : element.end + 1] if after.parent is element.parent)
+        elif element.index >= covered:
+            covered = element.end
+            yield from page.elements[element.index + 1 : element.end]
+
+
+def select(page: Page, wanted: Selector, inside: Element | None = None) -> list[Element]:
+    """The matching elements of the page, or of one of its elements, each once and in document order."""
+    reached = {(): [inside or page.root]}
+    for steps in wanted:
+        for depth, step in enumerate(steps):
+            if steps[: depth + 1] not in reached:
+                candidates = _related(page, reached[steps[:depth]], step.follows)
+                reached[steps[: depth + 1]] = list(filter(step.accepts, candidates))
+    return sorted({element for steps in wanted for element in reached[steps]}, key=attrgetter("index"))
