@@ -1,0 +1,52 @@
+"""The company directory as CSV, with a column for every label."""
+
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quotesieve.functions.attributes import value_of
+from quotesieve.schemas import LABELLED_VALUES
+from quotesieve.sources.csv_files import read_csv, write_csv
+
+_FIXED = ("name", "url", "isin")
+# More columns than this wouldn't open in a spreadsheet.
+_MAX_LABELS = 16_000
+_ESCAPED = "label:"
+
+
+def _header(label: str) -> str:
+    """The label itself, unless Spark, which ignores case, could take it for another column or for none."""
+    if label and label == label.lower() and label not in _FIXED and not label.startswith(_ESCAPED):
+        return label
+    return _ESCAPED + re.sub(r"[^a-z0-9 ]", lambda match: "%" + match[0].encode().hex("%"), label)
+
+
+def _label(header: str) -> str:
+    return unquote(header.removeprefix(_ESCAPED)) if header.startswith(_ESCAPED) else header.lower()
+
+
+def write_directory_csv(directory: DataFrame, path: str) -> None:
+    """Write the directory in its given order. Of a label that an entry repeats, the last value is written."""
+    found = directory.select(F.explode("attrs.label").alias("label")).dropna().distinct()
+    labels = sorted(row.label for row in found.take(_MAX_LABELS + 1))
+    if len(labels) > _MAX_LABELS:
+        raise ValueError(f"the directory has more than {_MAX_LABELS} different labels, too many for a column each")
+    wide = directory.select(*_FIXED, *(value_of("attrs", label).alias(_header(label)) for label in labels))
+    write_csv(wide, path)
+
+
+def read_directory_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a directory from CSV. Headers may be in any case and order; cells without a value give no label."""
+    wide = read_csv(spark, path)
+    headers = wide.columns
+    # Columns are addressed by number, because a header may hold dots or backticks.
+    cells = {header: F.col(f"c{number}") for number, header in enumerate(headers)}
+    fixed = {header.lower(): cell for header, cell in cells.items() if header.lower() in _FIXED}
+    if missing := [name for name in _FIXED if name not in fixed]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    pairs = [F.struct(F.lit(_label(header)), cell) for header, cell in cells.items() if header.lower() not in _FIXED]
+    attrs = F.filter(F.array(*pairs).cast(LABELLED_VALUES), lambda pair: pair["value"].isNotNull())
+    numbered = wide.toDF(*(f"c{number}" for number in range(len(headers))))
+    return numbered.select(*(fixed[name].alias(name) for name in _FIXED), F.sort_array(attrs).alias("attrs"))
