@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.functions.addresses import INDEX_SECTIONS, is_index_page, statement_urls
+from quotesieve.functions.addresses import INDEX_SECTIONS, index_position, is_index_page, statement_urls
 from quotesieve.functions.pages import link_targets
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.directory import unseen_links
@@ -30,29 +30,42 @@ def not_cached(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def pages_to_fetch(watchlist: DataFrame, links: DataFrame, site: SavedSite) -> DataFrame:
-    """The pages that the report on ``watchlist`` or a refresh from ``links`` would ask the cache for in vain."""
+def _need(url: Column, reason: str) -> Column:
+    return F.struct(url.alias("url"), F.lit(_REASONS.index(reason)).alias("urgency"))
 
-    def need(url: Column, reason: str) -> Column:
-        return F.struct(url.alias("url"), F.lit(_REASONS.index(reason)).alias("reason"))
 
-    statements = F.transform(
-        statement_urls(F.when(F.col("valid"), F.col("ratios_url"))), lambda page: need(page["url"], "statement")
-    )
+def report_pages(watchlist: DataFrame, site: SavedSite) -> DataFrame:
+    """The pages that a report on ``watchlist`` asks for. Statements show up once their company's page is cached."""
+    ratios_url = F.when(F.col("valid"), F.col("ratios_url"))
+    statements = F.transform(statement_urls(ratios_url), lambda page: _need(page["url"], "statement"))
     companies = validate(locate(watchlist, site), site, partial(with_facts, rules=site.rules))
-    for_report = companies.select(F.inline(F.array_append(statements, need(F.col("url"), "company"))))
-    for_refresh = unseen_links(links, site.directory).select(F.inline(F.array(need(F.col("url"), "directory"))))
-    reason = F.get(F.lit(list(_REASONS)), F.min("reason"))
-    return not_cached(for_report.unionByName(for_refresh).groupBy("url").agg(reason.alias("reason")), site.pages)
+    return companies.select(F.inline(F.array_append(statements, _need(F.col("url"), "company"))))
+
+
+def pages_to_fetch(watchlist: DataFrame, links: DataFrame, site: SavedSite) -> DataFrame:
+    """The pages that a report on ``watchlist`` or a refresh from ``links`` would miss, each with its ``reason``."""
+    for_refresh = unseen_links(links, site.directory).select(_need(F.col("url"), "directory").alias("need"))
+    needs = report_pages(watchlist, site).unionByName(for_refresh.select("need.*"))
+    reason = F.get(F.lit(list(_REASONS)), F.min("urgency"))
+    return not_cached(needs.groupBy("url").agg(reason.alias("reason")), site.pages)
+
 
+def index_coverage(pages: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
+    """Every index page known to exist, with its ``status`` in the cache: ``saved``, ``failed`` or ``missing``.
 
-def index_pages_to_fetch(pages: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
-    """The index pages that the cache lacks: the first of any section, and those that saved index pages link to."""
-    first_pages = [(index_url + section,) for section in INDEX_SECTIONS]
+    Known are the first page of each section, those in the cache, and those that a saved index page links to.
+    """
     index = pages.where(is_index_page(index_url))
+    first_pages = literal_table(pages.sparkSession, [(index_url + name,) for name in INDEX_SECTIONS], record(url=TEXT))
     linked = _links(index).select(F.col("target").alias("url")).where(is_index_page(index_url))
-    known = literal_table(pages.sparkSession, first_pages, record(url=TEXT)).unionByName(index.select("url"))
-    return not_cached(known.unionByName(linked).distinct(), index)
+    cached = index.select("url", F.col("html").isNotNull().alias("fetched"))
+    status = F.when(F.max("fetched"), "saved").when(~F.max("fetched"), "failed").otherwise("missing")
+    return (
+        cached.unionByName(first_pages.unionByName(linked), allowMissingColumns=True)
+        .groupBy("url")
+        .agg(status.alias("status"))
+        .select("url", *index_position(index_url), "status")
+    )
 
 
 def _links(pages: DataFrame) -> DataFrame:

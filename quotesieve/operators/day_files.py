@@ -14,8 +14,10 @@ from quotesieve.functions.archives import find_fault, read_records
 from quotesieve.functions.tasks import column_function, map_rows
 from quotesieve.markets import EXCHANGES, Exchange
 from quotesieve.schemas import DAY_FILE_FIELDS, DAY_FILES, INT, LONG, TEXT, record
+from quotesieve.session import checkpoint
 
 CHECKED_ATTEMPTS = record(*(field for field in DAY_FILES if field.name != "content"), fault=TEXT)
+_SEGMENT = ["exchange", "file_name", "segment"]
 _RECORDS = record(file_id=LONG, record_no=INT, file_name=TEXT, **dict.fromkeys(DAY_FILE_FIELDS, TEXT))
 
 
@@ -36,13 +38,21 @@ def counting_attempts(checked: DataFrame, *tie_breakers: str) -> DataFrame:
     """The ``file_id`` and the ``tie_breakers`` of the earliest readable attempt at each segment of a day."""
     return (
         checked.where(F.col("fault").isNull())
-        .groupBy("exchange", "file_name", "segment")
+        .groupBy(*_SEGMENT)
         .agg(F.min(F.struct("fetched_at", "file_id", *tie_breakers)).alias("first"))
         .select("first.*")
         .drop("fetched_at")
     )
 
 
+def unreadable_attempts(checked: DataFrame) -> DataFrame:
+    """The attempts with a fault; ``made_good`` says whether another attempt at the same segment is readable."""
+    checked = checkpoint(checked)
+    read = checked.where(F.col("fault").isNull()).select(*_SEGMENT, F.lit(True).alias("made_good")).distinct()
+    faulty = checked.where(F.col("fault").isNotNull()).join(read, _SEGMENT, "left").fillna({"made_good": False})
+    return faulty.select("file_id", *_SEGMENT, "fault", "made_good")
+
+
 def unpack(files: DataFrame, checked: DataFrame, exchanges: Sequence[Exchange] = EXCHANGES) -> DataFrame:
     """One row of text fields per record of the attempts that count. Empty fields are null."""
 

@@ -4,37 +4,50 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotesieve.operators.calendar import download_url
+from quotesieve.operators.extraction import ExtractionRules
 from quotesieve.operators.fundamentals import build_report
-from quotesieve.plans.ingest import update_store
+from quotesieve.operators.resolution import SavedSite
+from quotesieve.plans.fetching import download_day_files, fetch_report_pages
+from quotesieve.plans.ingest import days_to_update, update_store
 from quotesieve.plans.screening import run_watchlist
-from quotesieve.settings import Settings
+from quotesieve.settings import DEFAULT_SETTINGS, Settings
 from quotesieve.sources.reports import write_report
-from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
 from quotesieve.sources.workspace import Workspace
 
 
 def run_daily(
-    spark: SparkSession, today: date, input_folder: str, output_folder: str, settings: Settings = Settings()
+    spark: SparkSession,
+    today: date,
+    input_folder: str,
+    output_folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    online: bool = False,
 ) -> DataFrame:
     """Run the day's three steps, each on what the one before has written, and return the report as read back.
 
+    With ``online``, the day files and pages that the steps need are first downloaded into the input folder.
     Every step skips or replaces its own earlier output. To recover from a stop at any point, run the job again.
     """
     tables, workspace = Tables(spark, input_folder), Workspace(spark, output_folder)
-    # Opened first, so that a missing extraction rule stops the job before anything is changed.
-    site = read_site(tables, settings.index_url)
+    store, holidays, exchanges = workspace.quotes, tables.or_empty("exchange_holidays"), settings.exchanges
+    # Read first, so that a missing rule stops the job before anything is changed.
+    rules = ExtractionRules.from_table(tables["page_selectors"])
     workspace.take_over(tables)
 
-    update_store(
-        workspace.quotes,
-        tables.for_parsing("day_files"),
-        tables.or_empty("exchange_holidays"),
-        today,
-        workspace.path(f"attempts/{today:%Y%m%d}"),
-        settings.retention_weeks,
-        settings.exchanges,
-    )
-    day = run_watchlist(workspace.quotes.read(), today, workspace.alerts, settings.watchlist)
-    report = build_report(workspace.alerts.watchlist(day), site)
-    return write_report(report, workspace.root, f"{day:%Y%m%d}", settings.no_match_text)
+    def open_site() -> SavedSite:
+        return workspace.site(tables, settings.index_url, rules)
+
+    if online:
+        due = days_to_update(store, holidays, today, exchanges)
+        download_day_files(due.withColumn("url", download_url(exchanges)), tables, settings.downloads)
+    files, attempts_path = tables.for_parsing("day_files"), workspace.path(f"attempts/{today:%Y%m%d}")
+    update_store(store, files, holidays, today, attempts_path, settings.retention_weeks, exchanges)
+
+    day = run_watchlist(store.read(), today, workspace.alerts, settings.watchlist)
+    watchlist = workspace.alerts.watchlist(day)
+
+    if online:
+        fetch_report_pages(watchlist, open_site, tables, settings.downloads)
+    return write_report(build_report(watchlist, open_site()), workspace.root, f"{day:%Y%m%d}", settings.no_match_text)

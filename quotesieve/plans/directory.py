@@ -3,22 +3,14 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.markets import INDEX_URL
-from quotesieve.operators.directory import (
-    GROWN_DIRECTORY,
-    crawl_index,
-    entries_from,
-    extend,
-    flatten,
-    link_details,
-    unseen_links,
-)
+from quotesieve.operators.directory import crawl_index, entries_from, extend, flatten, link_details, unseen_links
 from quotesieve.operators.ordering import number_rows
 from quotesieve.session import write_table
-from quotesieve.sources.directory_csv import write_directory_csv
+from quotesieve.sources.directory import write_directory_csv
 from quotesieve.sources.files import Location
 from quotesieve.sources.snapshots import Snapshots
 
@@ -33,11 +25,6 @@ class RefreshCounts(NamedTuple):
     n_companies: int
 
 
-def open_directory(spark: SparkSession, root: str) -> Snapshots:
-    """The saved directory at ``root``; ``added`` marks the rows that its last refresh brought."""
-    return Snapshots(spark, root, GROWN_DIRECTORY)
-
-
 def _saved_once(rows: DataFrame, path: str) -> DataFrame:
     """Save a step's result, unless a stopped run has already finished doing so."""
     if (Location(rows.sparkSession, path) / "_SUCCESS").exists():
@@ -63,10 +50,12 @@ def refresh_directory(
     return counts
 
 
-def crawl_directory(saved: Snapshots, pages: DataFrame, work_folder: str, index_url: str = INDEX_URL) -> RefreshCounts:
+def crawl_directory(
+    saved: Snapshots, pages: DataFrame, work_folder: str, index_url: str = INDEX_URL, known: DataFrame | None = None
+) -> RefreshCounts:
     """Crawl the saved index pages for links, keep the list in ``work_folder``, and refresh the directory from it."""
     links = _saved_once(crawl_index(pages, index_url), f"{work_folder}/links")
-    return refresh_directory(saved, links, pages, work_folder)
+    return refresh_directory(saved, links, pages, work_folder, known)
 
 
 def export_directory(directory: DataFrame, path: str) -> DataFrame:

@@ -1,34 +1,65 @@
-"""The only jobs that use the network. They fill the tables that all other jobs read."""
+"""The only jobs that use the network. They add to the input tables that all other jobs read."""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions.dates import day_file_name
-from quotesieve.operators.crawling import not_cached
-from quotesieve.schemas import DAY_FILES, PAGES
-from quotesieve.session import checkpoint, literal_table
-from quotesieve.sources.files import Location
+from quotesieve.operators.crawling import index_coverage, not_cached, report_pages
+from quotesieve.operators.directory import unseen_links
+from quotesieve.operators.resolution import SavedSite
+from quotesieve.session import checkpoint
+from quotesieve.sources.tables import Tables
 from quotesieve.sources.web import Downloader
 
+log = logging.getLogger(__name__)
+
+
+def download_day_files(planned: DataFrame, tables: Tables, downloader: Downloader) -> None:
+    """Request each planned ``(exchange, date, url)`` and add the attempts, failed ones too, to ``day_files``."""
+    attempts = downloader.download(planned.select("exchange", "date", "url")).withColumns(
+        {
+            "file_id": F.xxhash64("url", "fetched_at"),
+            "file_name": day_file_name("date"),
+            "segment": F.lit(0).cast("long"),
+        }
+    )
+    tables.append("day_files", attempts)
+
 
-def fetch_pages(wanted: DataFrame, cache_path: str, downloader: Downloader = Downloader()) -> DataFrame:
-    """Add the pages at ``wanted.url`` that the cache lacks, and return how each request went.
+def fetch_pages(wanted: DataFrame, tables: Tables, downloader: Downloader) -> DataFrame:
+    """Add to ``site_pages`` the pages at ``wanted.url`` that it lacks, and return how each request went.
 
     Only successes are cached, so running the job again tries exactly the pages that failed.
     """
-    spark = wanted.sparkSession
-    has_cache = Location(spark, cache_path).exists()
-    cache = spark.read.schema(PAGES).parquet(cache_path) if has_cache else literal_table(spark, [], PAGES)
-    responses = checkpoint(downloader.download(not_cached(wanted.select("url").distinct(), cache).select("url")))
+    missing = not_cached(wanted.select("url").distinct(), tables.or_empty("site_pages"))
+    responses = checkpoint(downloader.download(missing.select("url")))
     html = F.make_valid_utf8(F.col("content").cast("string"))
-    pages = responses.where(F.col("content").isNotNull()).select("url", html.alias("html"), "fetched_at")
-    pages.write.mode("append").parquet(cache_path)
+    tables.append("site_pages", responses.where(F.col("content").isNotNull()).withColumn("html", html))
     return responses.select("url", "http_status", "error", F.length("content").alias("n_bytes"))
 
 
-def download_day_files(planned: DataFrame, files_path: str, downloader: Downloader = Downloader()) -> None:
-    """Request each planned ``(exchange, date, url)`` and append the attempts, failed ones too, to a table of day files."""
-    attempts = downloader.download(planned.select("exchange", "date", "url").distinct()).withColumns(
-        {"file_id": F.xxhash64("url", "fetched_at"), "file_name": day_file_name("date"), "segment": F.lit(0).cast("long")}
-    )
-    attempts.select(*DAY_FILES.names).write.mode("append").parquet(files_path)
+def fetch_company_pages(links: DataFrame, directory: DataFrame, tables: Tables, downloader: Downloader) -> DataFrame:
+    """Fetch what a directory refresh needs: the pages behind the links whose name the directory lacks."""
+    return fetch_pages(unseen_links(links, directory), tables, downloader)
+
+
+def fetch_report_pages(
+    watchlist: DataFrame, open_site: Callable[[], SavedSite], tables: Tables, downloader: Downloader
+) -> None:
+    """Fetch what a report on ``watchlist`` needs: the company pages, and then the statements that they link to."""
+    if "site_pages" not in tables:
+        tables.append("site_pages", tables.or_empty("site_pages"))
+    for kind in ("company", "statement"):
+        responses = fetch_pages(report_pages(watchlist, open_site()), tables, downloader)
+        log.info("requested %d %s pages", responses.count(), kind)
+
+
+def fetch_index_pages(tables: Tables, index_url: str, downloader: Downloader) -> None:
+    """Fetch the index pages that the cache lacks, following their links to further ones until nothing new comes."""
+    while True:
+        responses = fetch_pages(index_coverage(tables.or_empty("site_pages"), index_url), tables, downloader)
+        if responses.where(F.col("error").isNull()).isEmpty():
+            return

@@ -11,6 +11,7 @@ from quotesieve.functions.dates import months_before
 from quotesieve.markets import EXCHANGES, FIRST_LOAD_MONTHS, RETENTION_WEEKS, Exchange
 from quotesieve.operators.calendar import (
     ExchangeDay,
+    business_days,
     collect_days,
     files_between,
     missing_days,
@@ -34,6 +35,13 @@ def read_day_files(files: DataFrame, report_path: str, exchanges: Sequence[Excha
     return unpack(files, checked, exchanges)
 
 
+def days_to_update(
+    store: QuoteStore, holidays: DataFrame, today: date, exchanges: Sequence[Exchange] = EXCHANGES
+) -> DataFrame:
+    """``(exchange, date)`` of the business days after each exchange's latest stored one, through ``today``."""
+    return business_days(update_starts(store.days_table(), today, exchanges), today, holidays)
+
+
 def update_store(
     store: QuoteStore,
     files: DataFrame,
@@ -44,8 +52,7 @@ def update_store(
     exchanges: Sequence[Exchange] = EXCHANGES,
 ) -> set[ExchangeDay]:
     """Load the business days after each exchange's latest, expire old days, and return the days added."""
-    present = store.days_table()
-    due = collect_days(missing_days(update_starts(present, today, exchanges), today, holidays, present))
+    due = collect_days(days_to_update(store, holidays, today, exchanges))
     added = set()
     if due:
         wanted = files_between(files, min(day for _, day in due), today)

@@ -9,6 +9,11 @@ from importlib.resources import files
 _FOLDER = files(__package__) / "sql"
 
 
+def has_sql_definition(name: str) -> bool:
+    """Whether SQL can state the named query. It can't unzip files, parse pages or fit models."""
+    return (_FOLDER / f"{name}.sql").is_file()
+
+
 def sql_definition(name: str) -> str:
     """The statement in ``sql/<name>.sql``. Inside a statement, ``{{other}}`` stands for another as a subquery."""
     statement = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()

@@ -7,6 +7,7 @@ from quotesieve.operators import crawling, directory
 from quotesieve.plans import directory as jobs
 from quotesieve.queries.history import open_history
 from quotesieve.session import new_folder, write_table
+from quotesieve.sources.directory import open_directory, read_directory_csv, write_directory_csv
 from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
 
@@ -25,7 +26,7 @@ def company_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory as saved after adding the companies behind unseen links."""
-    tables, saved = Tables(spark, data_dir), jobs.open_directory(spark, new_folder(spark, "directory"))
+    tables, saved = Tables(spark, data_dir), open_directory(spark, new_folder(spark, "directory"))
     pages, known = tables.for_parsing("site_pages"), tables.or_empty("company_directory")
     jobs.refresh_directory(saved, tables["company_links"], pages, new_folder(spark, "refresh"), known)
     return saved.read()
@@ -33,7 +34,7 @@ def refresh_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A directory crawled from nothing but the saved pages."""
-    saved = jobs.open_directory(spark, new_folder(spark, "directory"))
+    saved = open_directory(spark, new_folder(spark, "directory"))
     jobs.crawl_directory(saved, Tables(spark, data_dir).for_parsing("site_pages"), new_folder(spark, "crawl"))
     return saved.read().drop("added")
 
@@ -43,6 +44,13 @@ def export_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_directory(Tables(spark, data_dir)["company_directory"], new_folder(spark, "directory-csv"))
 
 
+def reimport_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory as it comes back from its CSV export, which is how hand-made corrections get in."""
+    path = new_folder(spark, "directory-csv")
+    write_directory_csv(Tables(spark, data_dir)["company_directory"], path)
+    return read_directory_csv(spark, path)
+
+
 def directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each directory entry checked against its saved page."""
     tables = Tables(spark, data_dir)
@@ -62,9 +70,9 @@ def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(wanted, new_folder(spark, "pages-to-fetch"))
 
 
-def index_pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index pages that the cache lacks, whose companies a crawl would miss."""
-    return crawling.index_pages_to_fetch(Tables(spark, data_dir).for_parsing("site_pages"))
+def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each index page is in the cache; a crawl misses the companies on those that aren't."""
+    return crawling.index_coverage(Tables(spark, data_dir).for_parsing("site_pages"))
 
 
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:

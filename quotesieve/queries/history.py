@@ -25,6 +25,11 @@ def repair_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.drop("year", "month", "day", "ym")
 
 
+def scrip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current symbol and ISIN of every BSE scrip code, and which codes are ambiguous."""
+    return open_history(spark, data_dir).crosswalk.entries
+
+
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What repair makes of each old scrip code."""
     history = open_history(spark, data_dir)
@@ -86,6 +91,11 @@ def monthly_stats(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY)
     return period_stats(open_history(spark, data_dir, as_of).listed(), "month")
 
 
+def quarterly_stats(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY) -> DataFrame:
+    """The same figures per quarter, which show how near each listing comes to the quarterly screen."""
+    return period_stats(open_history(spark, data_dir, as_of).listed(), "quarter")
+
+
 def reconcile_value(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY) -> DataFrame:
     """Each quarter's summed daily value beside last close times total volume."""
     return reconcile_values(open_history(spark, data_dir, as_of).listed())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotesieve.markets import RETENTION_WEEKS
 from quotesieve.operators import calendar, layouts
 from quotesieve.operators.calendar import ExchangeDay
+from quotesieve.operators.day_files import check_attempts, unreadable_attempts
 from quotesieve.operators.inspection import day_summaries
 from quotesieve.plans import ingest
 from quotesieve.queries import LOAD_DAY, SCREEN_DAY, UPDATE_DAY
@@ -35,6 +36,11 @@ def read_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_day_files(Tables(spark, data_dir).for_parsing("day_files"), new_folder(spark, "attempts"))
 
 
+def unreadable_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download attempts that can't be read, why, and whether another attempt makes up for them."""
+    return unreadable_attempts(check_attempts(Tables(spark, data_dir).for_parsing("day_files")))
+
+
 def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The equities among the landed lines, as typed quotes."""
     return layouts.normalize(Tables(spark, data_dir)["raw_quotes"])

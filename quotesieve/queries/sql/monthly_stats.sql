@@ -1,8 +1 @@
-SELECT exchange, symbol, isin, period, value, volume, close,
-    lag(value) OVER months AS value_lag, lag(volume) OVER months AS volume_lag, lag(close) OVER months AS close_lag,
-    nullif(value::DOUBLE / value_lag, 'nan') AS value_ratio,
-    nullif(volume::DOUBLE / volume_lag, 'nan') AS volume_ratio,
-    nullif(close::DOUBLE / close_lag, 'nan') AS close_ratio
-FROM {{period_totals}}
-WHERE unit = 'month'
-WINDOW months AS (PARTITION BY exchange, symbol, isin ORDER BY period)
+SELECT * EXCLUDE (unit) FROM {{period_stats}} WHERE unit = 'month'

@@ -27,6 +27,9 @@ class Settings:
     downloads: Downloader = Downloader()
 
 
+DEFAULT_SETTINGS = Settings()
+
+
 def parse_settings(text: str) -> Settings:
     """The defaults with the changes that a TOML document asks for. A name that means nothing is an error."""
     changes = tomllib.loads(text, parse_float=Decimal)
@@ -41,7 +44,7 @@ def parse_settings(text: str) -> Settings:
     changes["exchanges"] = list(_change_each(EXCHANGES, changes.get("exchanges", {})).values())
     changes["watchlist"] = _change(preset, watchlist)
     changes["downloads"] = _change(Downloader(), downloads)
-    return _change(Settings(), changes)
+    return _change(DEFAULT_SETTINGS, changes)
 
 
 def _named(choices: Mapping[str, T], name: str) -> T:

@@ -1,4 +1,4 @@
-"""The company directory as CSV, with a column for every label."""
+"""The company directory on disk: as Parquet versions for jobs, and as CSV with a column per label for people."""
 
 import re
 from urllib.parse import unquote
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.functions.attributes import value_of
+from quotesieve.operators.directory import GROWN_DIRECTORY
 from quotesieve.schemas import LABELLED_VALUES
 from quotesieve.sources.csv_files import read_csv, write_csv
+from quotesieve.sources.snapshots import Snapshots
 
 _FIXED = ("name", "url", "isin")
 # More columns than this wouldn't open in a spreadsheet.
@@ -16,6 +18,11 @@ _MAX_LABELS = 16_000
 _ESCAPED = "label:"
 
 
+def open_directory(spark: SparkSession, root: str) -> Snapshots:
+    """The saved directory at ``root``; ``added`` marks the rows that its last refresh brought."""
+    return Snapshots(spark, root, GROWN_DIRECTORY)
+
+
 def _header(label: str) -> str:
     """The label itself, unless Spark, which ignores case, could take it for another column or for none."""
     if label and label == label.lower() and label not in _FIXED and not label.startswith(_ESCAPED):
@@ -46,7 +53,11 @@ def read_directory_csv(spark: SparkSession, path: str) -> DataFrame:
     fixed = {header.lower(): cell for header, cell in cells.items() if header.lower() in _FIXED}
     if missing := [name for name in _FIXED if name not in fixed]:
         raise ValueError(f"{path} lacks the columns {missing}")
-    pairs = [F.struct(F.lit(_label(header)), cell) for header, cell in cells.items() if header.lower() not in _FIXED]
+    pairs = [
+        F.struct(F.lit(_label(header)).alias("label"), cell.alias("value"))
+        for header, cell in cells.items()
+        if header.lower() not in _FIXED
+    ]
     attrs = F.filter(F.array(*pairs).cast(LABELLED_VALUES), lambda pair: pair["value"].isNotNull())
     numbered = wide.toDF(*(f"c{number}" for number in range(len(headers))))
     return numbered.select(*(fixed[name].alias(name) for name in _FIXED), F.sort_array(attrs).alias("attrs"))

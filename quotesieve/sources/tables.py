@@ -42,6 +42,10 @@ class Tables:
         """The table, or no rows in its schema if the folder doesn't have it."""
         return self[name] if name in self else literal_table(self.spark, [], TABLE_SCHEMAS[name])
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that is a folder of files, or start it."""
+        rows.select(*TABLE_SCHEMAS[name].names).write.mode("append").parquet(self.path(name))
+
     def for_parsing(self, name: str) -> DataFrame:
         """A table of pages or files, spread over all cores if Spark would leave some of them idle.
 

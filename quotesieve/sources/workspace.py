@@ -1,20 +1,27 @@
 """The output folder, in which jobs keep what they need from one run to the next."""
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
 
+from pyspark.sql import DataFrame, SparkSession
+
+from quotesieve.operators.extraction import ExtractionRules
+from quotesieve.operators.resolution import SavedSite
 from quotesieve.sources.alert_history import AlertHistory
+from quotesieve.sources.directory import open_directory
 from quotesieve.sources.files import Location
 from quotesieve.sources.quote_store import QuoteStore
+from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
 
 
 class Workspace:
-    """The price store and the alert history under ``root``, and a place for the jobs' other files."""
+    """The price store, the alert history and the company directory under ``root``, and room for other files."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root)
         self.quotes = QuoteStore(spark, self.path("quotes"))
         self.alerts = AlertHistory(spark, self.path("alerts"))
+        self.directory = open_directory(spark, self.path("directory"))
         self._taken_over = Location(spark, self.path("_TAKEN_OVER"))
 
     def path(self, name: str) -> str:
@@ -29,3 +36,11 @@ class Workspace:
             self.quotes.add(tables.or_empty("stored_quotes"))
             self.alerts.save(tables.or_empty("alert_history"))
             self._taken_over.write_text()
+
+    def current_directory(self, tables: Tables) -> DataFrame:
+        """The directory that was last saved here, or the input folder's if none has been."""
+        return self.directory.read() if self.directory.version() >= 0 else tables.or_empty("company_directory")
+
+    def site(self, tables: Tables, index_url: str, rules: ExtractionRules | None = None) -> SavedSite:
+        """The input folder's saved site, with the current directory."""
+        return replace(read_site(tables, index_url, rules), directory=self.current_directory(tables))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.operators.directory import GROWN_DIRECTORY, entries_from, extend, link_details, unseen_links
+from quotesieve.operators.directory import entries_from, extend, link_details, unseen_links
 from quotesieve.operators.fundamentals import REPORT, build_report
 from quotesieve.operators.resolution import SavedSite
 from quotesieve.schemas import ALERTS, DIRECTORY, PAGES, record
-from quotesieve.sources.snapshots import Snapshots
+from quotesieve.sources.directory import open_directory
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
 
@@ -40,7 +40,7 @@ class DirectoryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame, starting: DataFrame):
         super().__init__(spark, folder)
         self._links = links
-        self._directory = Snapshots(spark, f"{folder}/directory", GROWN_DIRECTORY)
+        self._directory = open_directory(spark, f"{folder}/directory")
         if self._directory.version() < 0:
             self._directory.write(starting.withColumn("added", F.lit(False)))
 
