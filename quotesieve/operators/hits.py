@@ -56,7 +56,7 @@ def screen_days(days: DataFrame, run_dates: Sequence[date], screens: Sequence[Sc
     Quotes are not copied per run date. A verdict changes only when the listing trades or the period ends, so
     each trading day is judged once, and only hits are spread over the days until then.
     """
-    first, last = min(run_dates, default=date.max), max(run_dates, default=date.min)
+    first, last = min(run_dates, default=date.max), max(run_dates, default=date.max)
     running = with_running_periods(days.where(F.col("date").between(window_start(screens, first), last)))
     ends = running.select(*LISTING, "date", "next_date", *(s.holds_until().alias(s.name) for s in screens))
 

@@ -49,6 +49,8 @@ def heavy_isins(stored: DataFrame, share: float = 0.015) -> DataFrame:
         stored.where(F.col("isin").isNotNull())
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(isin, {tracked})").alias("sketch"))
+        # One constant group, because Spark fails to combine no sketches at all.
+        .groupBy(F.lit(True))
         .agg(F.sum("n_rows").alias("all_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select("all_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {wanted})")))
         .where(F.col("count") >= share * F.col("all_rows"))

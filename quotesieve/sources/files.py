@@ -30,7 +30,11 @@ class Location:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        # The entries come over as one text; asking the JVM for each would take five calls apiece.
+        jvm = self._spark._jvm
+        entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        lines = jvm.scala.Predef.genericWrapArray(entries).mkString("\n").split("\n")
+        return sorted(line.rpartition("/")[2] for line in lines if line)
 
     def read_text(self) -> str:
         """The content of a small file; empty if the file is missing."""

@@ -1,13 +1,17 @@
 """Building small inputs, and comparing results as multisets."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -49,6 +53,11 @@ def alert(when, label, *, symbol="ALPHA", isin="ZZ1", exchange="NSE"):
     return names | {"filter": label, "date_str": f"{when:%Y%m%d}", "run_date": when}
 
 
+def day_file(exchange, symbol="ALPHA"):
+    """A day file with one equity, of which a million shares were traded at 20."""
+    return f"{HEADER}\n{exchange},{symbol},ZZ1,1,EQ,20,20,20,20,1000000\n".encode()
+
+
 def arrow_table(name, rows):
     """Dicts as the named input table; missing columns are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name]))
@@ -96,6 +105,25 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stop_after(owner, method, n_calls=1):
+    """Expect the block to be stopped right after the n-th call of a method has done its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) == n_calls:
+            raise Stopped("stopped for the test")
+        return result
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def run_sql(folder, name, as_of=SCREEN_DAY, **replaced):
     """The rows of a SQL definition over an input folder, some of whose tables may be replaced by rows."""
     with duckdb.connect() as database:
