@@ -1,13 +1,14 @@
 """The CSS that extraction rules use: tags, classes, ids, ``:nth-child(n)``, descendants, ``+`` and commas."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from operator import attrgetter
 from typing import NamedTuple
 
 from quotesieve.functions.markup import Element, Page
 
 _STEP = re.compile(r"(\+?)([A-Za-z][\w-]*|\*|)((?:[.#][\w-]+)*)(?::nth-child\(([0-9]+)\))?((?:[.#][\w-]+)*)")
+_POSITION = attrgetter("index")
 
 
 class Step(NamedTuple):
@@ -18,16 +19,21 @@ class Step(NamedTuple):
     names: tuple[str, ...]
     nth: int | None
 
-    def accepts(self, element: Element) -> bool:
-        if (self.tag and self.tag != element.tag) or self.nth not in (None, element.nth):
-            return False
-        return all(name[1:] in element.source and _has_name(element, name) for name in self.names)
+    def keep(self, elements: Iterable[Element]) -> list[Element]:
+        """Those of the elements that are what this step asks for."""
+        _, tag, names, nth = self
+        kept = [each for each in elements if (not tag or each.tag == tag) and (nth is None or each.nth == nth)]
+        for name in names:
+            kept = [each for each in kept if each.source and _has_name(each, name)]
+        return kept
 
 
 Selector = tuple[tuple[Step, ...], ...]
 
 
 def _has_name(element: Element, name: str) -> bool:
+    if name[1:] not in element.source:
+        return False
     if name[0] == "#":
         return element.attribute("id") == name[1:]
     return name[1:] in re.split(r"[ \t\n\f]", element.attribute("class") or "")
@@ -48,23 +54,30 @@ def selector(text: str) -> Selector:
     return tuple(tuple(_step(step, text) for step in alternative.split() or [""]) for alternative in alternatives)
 
 
-def _related(page: Page, elements: list[Element], follows: bool) -> Iterator[Element]:
-    """The next siblings or the descendants of ``elements``, each once."""
-    covered = 0
-    for element in sorted(elements, key=attrgetter("index")):
-        if follows:
-            yield from (after for after in page.elements[element.end : element.end + 1] if after.parent is element.parent)
-        elif element.index >= covered:
+def _next_siblings(page: Page, elements: list[Element]) -> list[Element]:
+    following = ((each, after) for each in elements for after in page.elements[each.end : each.end + 1])
+    return sorted((after for each, after in following if after.parent is each.parent), key=_POSITION)
+
+
+def _descendants(page: Page, elements: list[Element]) -> list[Element]:
+    found, covered = [], 0
+    for element in elements:
+        if element.index >= covered:
             covered = element.end
-            yield from page.elements[element.index + 1 : element.end]
+            found += page.elements[element.index + 1 : element.end]
+    return found
 
 
 def select(page: Page, wanted: Selector, inside: Element | None = None) -> list[Element]:
     """The matching elements of the page, or of one of its elements, each once and in document order."""
-    reached = {(): [inside or page.root]}
+    # Alternatives mostly begin alike, so what each beginning has reached is remembered.
+    reached, matches = {}, set()
     for steps in wanted:
-        for depth, step in enumerate(steps):
-            if steps[: depth + 1] not in reached:
-                candidates = _related(page, reached[steps[:depth]], step.follows)
-                reached[steps[: depth + 1]] = list(filter(step.accepts, candidates))
-    return sorted({element for steps in wanted for element in reached[steps]}, key=attrgetter("index"))
+        path, elements = (), [inside or page.root]
+        for step in steps:
+            path += (step,)
+            if path not in reached:
+                reached[path] = step.keep((_next_siblings if step.follows else _descendants)(page, elements))
+            elements = reached[path]
+        matches.update(elements)
+    return sorted(matches, key=_POSITION)

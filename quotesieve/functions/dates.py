@@ -36,11 +36,6 @@ def period_end(day: Column | str, unit: str) -> Column:
     return F.date_sub(F.add_months(F.trunc(day, unit), MONTHS_IN[unit]), 1)
 
 
-def month_number(day: Column | str) -> Column:
-    """A running number of the calendar month, for counting months between dates."""
-    return F.year(day) * 12 + F.month(day)
-
-
 def date_in(column: str, days: Iterable[date]) -> Column:
     """Whether the named date column holds one of ``days``; the test is pushed down to the scan."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
@@ -49,7 +44,8 @@ def date_in(column: str, days: Iterable[date]) -> Column:
 
 def date_parts(day: Column | str) -> dict[str, Column]:
     """The calendar columns that are stored with every quote."""
-    return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day), "ym": date_key(day).substr(1, 6)}
+    year, month = F.year(day), F.month(day)
+    return {"year": year, "month": month, "day": F.dayofmonth(day), "ym": F.lpad(year * 100 + month, 6, "0")}
 
 
 def date_key(day: Column | str) -> Column:

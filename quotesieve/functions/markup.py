@@ -5,8 +5,10 @@ no elements. Unlike a browser, this never moves or clones misnested elements.
 """
 
 import re
+from collections.abc import Collection
 from html import unescape
 from html.entities import html5
+from itertools import count
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -86,17 +88,17 @@ class Page:
         pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
         self.root = Element("", "", None, 0, 0, 0)
         self.elements, self._open, self._texts = [self.root], [self.root], pieces[::5]
-        for position, (tag, source, inner) in enumerate(zip(pieces[2::5], pieces[3::5], pieces[4::5]), start=1):
+        tags = zip(count(1), pieces[2::5], pieces[3::5], pieces[4::5], strict=False)
+        for position, tag, source, inner in tags:
             if not tag:
                 continue
-            tag = tag.lower()
-            if tag[0] == "/":
-                self._end_tag(tag[1:], position)
-            else:
-                self._start_tag(tag, source, position)
-                if inner and tag in ("textarea", "title"):
+            if tag[0] != "/":
+                self._start_tag(tag.lower(), source, position)
+                if inner and tag.lower() in ("textarea", "title"):
                     self._texts[position] = inner
-        self._close({""}, (), len(self._texts))
+            else:
+                self._end_tag(tag[1:].lower(), position)
+        self._close(("",), (), len(self._texts))
 
     def text(self, element: Element) -> str:
         """All text inside an element, decoded and untrimmed."""
@@ -104,7 +106,8 @@ class Page:
 
     def _start_tag(self, tag: str, source: str, position: int) -> None:
         if tag in _ENDED_BY_START:
-            self._close(*_ENDED_BY_START[tag], position)
+            ended, walls = _ENDED_BY_START[tag]
+            self._close(ended, walls, position)
         if tag in _BLOCKS:
             self._close(("p",), _WALLS | _BLOCKS, position)
         if implied := _IMPLIED.get((self._open[-1].tag, tag)):
@@ -115,17 +118,21 @@ class Page:
         self.elements.append(element)
         self._open.append(element)
         if tag in _VOID:
-            self._close((tag,), (), position)
+            self._end_tag(tag, position)
 
     def _end_tag(self, tag: str, position: int) -> None:
         if tag in ("body", "html"):
             return
+        if self._open[-1].tag == tag:
+            element = self._open.pop()
+            element.end, element.text_end = len(self.elements), position
+            return
         closed = self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_TAG_WALLS.get(tag, _WALLS), position)
         if tag == "p" and not closed:
             self._start_tag(tag, "", position)
-            self._close((tag,), (), position)
+            self._end_tag(tag, position)
 
-    def _close(self, tags, walls, position: int) -> bool:
+    def _close(self, tags: Collection[str], walls: Collection[str], position: int) -> bool:
         """End the innermost open element among ``tags`` and all inside it, unless one of ``walls`` comes first."""
         for element in reversed(self._open):
             if element.tag in tags:

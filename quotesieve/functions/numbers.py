@@ -37,7 +37,7 @@ def format_figure(number: Column) -> Column:
     return F.call_function("format_number", number, F.lit(_ALL_PLACES))
 
 
-def clean_code(code: Column) -> Column:
-    """An identifier without the ``.0`` that numeric codes pick up when a tool saves them as floats."""
-    saved_as_float = code.endswith(".0") & code.rlike(r"\A[0-9]+\.0\z")
-    return F.when(saved_as_float, F.substring_index(code, ".", 1)).otherwise(code)
+def clean_code(column: str) -> Column:
+    """The named identifier without the ``.0`` that numeric codes pick up when a tool saves them as floats."""
+    saved_as_float = rf"endswith({column}, '.0') AND {column} RLIKE r'\A[0-9]+\.0\z'"
+    return F.expr(f"if({saved_as_float}, substring_index({column}, '.', 1), {column})")

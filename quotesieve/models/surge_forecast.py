@@ -41,9 +41,6 @@ def surge_examples(quotes: DataFrame, surge: Surge = TWICE_IN_6_MONTHS) -> DataF
     def share(part: Column) -> Column:
         return F.coalesce(F.try_divide(part, F.sum(day_value)), F.lit(0.0))
 
-    def beats(later: Column, earlier: Column) -> Column:
-        return is_true((later > earlier * F.lit(surge.ratio)) & (later > F.lit(surge.floor)))
-
     months = period_totals(
         quotes,
         "month",
@@ -58,13 +55,13 @@ def surge_examples(quotes: DataFrame, surge: Surge = TWICE_IN_6_MONTHS) -> DataF
     bar = _log(F.greatest(value * F.lit(surge.ratio), F.lit(surge.floor)))
     next_is_adjacent = is_true(F.lead("period").over(in_order) == F.add_months("period", 1))
     return (
-        months.withColumn("was_surge", beats(value, F.lag(value).over(in_order)))
+        months.withColumn("was_surge", surge.value_surged(value, F.lag(value).over(in_order)))
         .withColumns(
             {
                 "climb": bar - _log(value),
                 "climb_from_usual": bar - F.avg(_log(value)).over(so_far),
                 "surge_rate": F.avg(F.col("was_surge").cast("double")).over(so_far),
-                "surged": next_is_adjacent & beats(F.lead(value).over(in_order), value),
+                "surged": next_is_adjacent & surge.value_surged(F.lead(value).over(in_order), value),
             }
         )
         .select(*LISTING, "period", "surged", *FEATURES)

@@ -44,7 +44,8 @@ def company_fundamentals(watchlist: DataFrame, site: SavedSite) -> DataFrame:
         .groupBy("ratios_url")
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "figures"))).alias("series"))
     )
-    figures = {name: F.when(matched, F.coalesce(F.col("series")[name], no_figures())) for name in SERIES}
+    missing = F.when(matched, no_figures())
+    figures = {name: F.coalesce(f"series.{name}", missing) for name in SERIES}
     return companies.join(series, "ratios_url", "left").withColumns(figures).drop("ratios_url", "series")
 
 

@@ -7,46 +7,48 @@ from quotesieve.functions.prices import per_listing, quotient
 from quotesieve.schemas import LISTING
 
 HIGH_WEEKS = 52
+_FORTNIGHT = 14
 
 
-def trailing_max(value: Column, weeks: int) -> Column:
+def _trailing_max(value: Column, weeks: int) -> Column:
     """Window function: a listing's greatest ``value`` from ``weeks`` before ``date`` through ``date``.
 
-    Spark aggregates a sliding frame afresh for each row, which is 250 steps for a year of quotes. Here the
-    calendar is cut into blocks as long as the frame. A frame is then the head of its own block plus the tail of
-    the block before, and both are running maxima. Rows should already be partitioned by listing.
+    Spark aggregates a sliding frame afresh whenever it moves, which for a year of quotes is 250 steps a row. Here
+    only the two ends of the frame slide by the day. What lies between is covered by whole fortnights, and that
+    part moves once a fortnight.
     """
-    length = 7 * weeks + 1
-    day = F.unix_date("date")
-    block, offset = F.floor(day / length), F.pmod(day, length)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    parts = [F.max(value).over(per_listing(block).orderBy(offset).rowsBetween(*so_far))]
-    # Blocks are paired off in both possible ways, so that each is the later half of one pair.
-    for shift in (0, 1):
-        pair, is_earlier = F.floor((block + shift) / 2), F.pmod(block + shift, 2) == 0
-        backwards = per_listing(pair).orderBy(offset.desc(), block.desc()).rowsBetween(*so_far)
-        parts.append(F.when(~is_earlier, F.max(F.when(is_earlier, value)).over(backwards)))
-    return F.greatest(*parts)
+    day, reach = F.unix_date("date"), 7 * weeks
+    by_day, by_fortnight = per_listing().orderBy(day), per_listing().orderBy(F.floor(day / _FORTNIGHT))
+    n_whole = reach // _FORTNIGHT - 1
+    if n_whole < 1:
+        return F.max(value).over(by_day.rangeBetween(-reach, 0))
+    return F.greatest(
+        F.max(value).over(by_day.rangeBetween(-reach, -n_whole * _FORTNIGHT)),
+        F.max(value).over(by_day.rangeBetween(-_FORTNIGHT, 0)),
+        F.max(value).over(by_fortnight.rangeBetween(-n_whole, -1)),
+    )
 
 
 def _day_highs(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("high").isNotNull()).groupBy(*LISTING, "date").agg(F.max("high").alias("high"))
 
 
+def days_at_high(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:
+    """The listings and dates whose high is the trailing high."""
+    with_max = _day_highs(quotes).withColumn("high_max", _trailing_max(F.col("high"), weeks))
+    return with_max.where("high = high_max").select(*LISTING, "date")
+
+
 def rolling_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:
     """Per listing and day: the trailing high, the latest date it was reached and the day's share of it."""
-    return (
-        _day_highs(quotes)
-        .repartition(*LISTING)
-        .withColumn("peak", trailing_max(F.struct("high", "date"), weeks))
-        .select(
-            *LISTING,
-            "date",
-            "high",
-            F.col("peak.high").alias("high_max"),
-            F.col("peak.date").alias("high_date"),
-            quotient(F.col("high"), F.col("peak.high")).alias("share_of_high"),
-        )
+    peaks = _day_highs(quotes).withColumn("peak", _trailing_max(F.struct("high", "date"), weeks))
+    return peaks.select(
+        *LISTING,
+        "date",
+        "high",
+        F.col("peak.high").alias("high_max"),
+        F.col("peak.date").alias("high_date"),
+        quotient(F.col("high"), F.col("peak.high")).alias("share_of_high"),
     )
 
 

@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.functions.dates import date_in
+from quotesieve.functions.dates import date_in, period_start
 from quotesieve.functions.logic import any_of, is_true
-from quotesieve.operators.periods import period_totals, with_lags, with_running_periods
-from quotesieve.operators.screens import NewHigh, Screen
+from quotesieve.functions.prices import per_listing
+from quotesieve.operators.highs import days_at_high
+from quotesieve.operators.joins import fits_broadcast
+from quotesieve.operators.periods import day_totals, month_series
+from quotesieve.operators.screens import NewHigh, Screen, Surge
 from quotesieve.schemas import FIGURES, LISTING
+from quotesieve.session import checkpoint
+
+_MONTH = [*LISTING, "period"]
 
 
 def window_start(screens: Sequence[Screen], day: date) -> date:
@@ -18,18 +25,21 @@ def window_start(screens: Sequence[Screen], day: date) -> date:
     return min(screen.window_start(day) for screen in screens)
 
 
-def _months_by_listing(quotes: DataFrame, day: date, screens: Sequence[Screen]) -> GroupedData:
-    """One scan and one monthly rollup, which all the screens share."""
+def _months(quotes: DataFrame, screens: Sequence[Screen], *measures: Column) -> DataFrame:
+    """One scan, one rollup and one sort for all the screens."""
+    return month_series(quotes, *measures).withColumns({screen.name: screen.baseline() for screen in screens})
+
+
+def _latest_months(quotes: DataFrame, day: date, screens: Sequence[Screen]) -> DataFrame:
     in_window = quotes.where(F.col("date").between(window_start(screens, day), day))
     measures = [measure for screen in screens for measure in screen.month_measures(day)]
-    months = period_totals(in_window, "month", F.max("date").alias("last_date"), *measures)
-    return with_lags(months, "period", "value", "close").groupBy(*LISTING)
+    return _months(in_window, screens, *measures).where("resumes IS NULL")
 
 
 def passing_listings(quotes: DataFrame, day: date, screen: Screen) -> DataFrame:
     """The listings that pass ``screen`` on ``day``, with the figures that made them pass."""
-    verdict = [figure.alias(name) for name, figure in screen.verdict(day).items()]
-    return _months_by_listing(quotes, day, [screen]).agg(*verdict).where("hit").drop("hit")
+    figures = [figure.alias(name) for name, figure in screen.figures().items()]
+    return _latest_months(quotes, day, [screen]).where(screen.hits_on(day)).select(*LISTING, *figures)
 
 
 def quotes_on_day(quotes: DataFrame, day: date, listings: DataFrame) -> DataFrame:
@@ -45,29 +55,65 @@ def quotes_at_high(quotes: DataFrame, day: date, screen: NewHigh) -> DataFrame:
 
 def screen_day(quotes: DataFrame, day: date, screens: Sequence[Screen]) -> DataFrame:
     """Hits: ``run_date``, the listing and a flag named after each screen, for listings that pass any of them."""
-    flags = [screen.verdict(day)["hit"].alias(screen.name) for screen in screens]
-    hits = _months_by_listing(quotes, day, screens).agg(*flags).where(any_flag(screens))
-    return hits.select(F.lit(day).alias("run_date"), "*")
+    flags = [screen.hits_on(day).alias(screen.name) for screen in screens]
+    hits = _latest_months(quotes, day, screens).select(F.lit(day).alias("run_date"), *LISTING, *flags)
+    return hits.where(any_flag(screens))
 
 
-def screen_days(days: DataFrame, run_dates: Sequence[date], screens: Sequence[Screen]) -> DataFrame:
-    """The hits of ``screen_day`` for all ``run_dates`` at once, from day totals and without looking ahead.
+def screen_days(quotes: DataFrame, run_dates: Sequence[date], screens: Sequence[Screen]) -> DataFrame:
+    """The hits of ``screen_day`` for all ``run_dates`` at once. Quotes are never copied per run date."""
+    first, last = min(run_dates, default=date.max), max(run_dates, default=date.max)
 
-    Quotes are not copied per run date. A verdict changes only when the listing trades or the period ends, so
-    each trading day is judged once, and only hits are spread over the days until then.
+    def seen_by(*some: Screen) -> DataFrame:
+        return quotes.where(F.col("date").between(window_start(some, first), last))
+
+    parts = [
+        days_at_high(seen_by(screen), screen.weeks).select(
+            F.col("date").alias("run_date"), *LISTING, F.lit(True).alias(screen.name)
+        )
+        for screen in screens
+        if isinstance(screen, NewHigh)
+    ]
+    if surges := [screen for screen in screens if isinstance(screen, Surge)]:
+        parts.append(_spread_hits(_running_months(seen_by(*surges), first, surges), first, last, surges))
+    hits = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).where(date_in("run_date", run_dates))
+    if len(parts) == 1:
+        return hits
+    return hits.groupBy("run_date", *LISTING).agg(*(is_true(F.max(s.name)).alias(s.name) for s in screens))
+
+
+def _running_months(quotes: DataFrame, first: date, screens: Sequence[Surge]) -> DataFrame:
+    """Each listing's month as it stood after a day of trading, for all such days that count on ``first`` or later.
+
+    A month's value only grows, barring negative figures. The many months whose whole value falls short of every
+    screen are therefore left out, without looking at their days.
     """
-    first, last = min(run_dates, default=date.max), max(run_dates, default=date.max)
-    running = with_running_periods(days.where(F.col("date").between(window_start(screens, first), last)))
-    ends = running.select(*LISTING, "date", "next_date", *(s.holds_until().alias(s.name) for s in screens))
+    may_hit = F.col("may_shrink") | any_of(screen.within_reach() for screen in screens)
+    months = checkpoint(
+        _months(quotes, screens, F.expr("bool_or(close < 0 OR volume < 0) AS may_shrink"))
+        .where(may_hit & ~is_true(F.col("resumes") <= first))
+        .select(*_MONTH, "date", "value", "close", "resumes", *(screen.name for screen in screens))
+    )
+    moving = months.where(F.col("date") > first).drop("date", "value", "close")
+    month = F.trunc("date", "month")
+    quotes = quotes.where(F.col("date") >= period_start(first, "month"))
+    if fits_broadcast(moving, moving.count()):
+        quotes = quotes.withColumn("period", month).join(F.broadcast(moving.select(*_MONTH)), _MONTH, "left_semi")
+
+    so_far = per_listing("period").orderBy("date")
+    running = {"value": F.sum("value").over(so_far), "resumes": F.coalesce(F.lead("date").over(so_far), "resumes")}
+    days = day_totals(quotes).withColumn("period", month).join(moving.hint("shuffle_hash"), _MONTH)
+    return months.where(F.col("date") <= first).unionByName(days.withColumns(running))
+
 
+def _spread_hits(running: DataFrame, first: date, last: date, screens: Sequence[Surge]) -> DataFrame:
+    """Judge each day of trading once, and repeat its hits for the days until the next trade or the hit's end."""
     names = [screen.name for screen in screens]
     latest_end = F.array_max(F.array(*names))
-    start = F.greatest("date", F.lit(first))
-    stop = F.least(latest_end, F.date_sub("next_date", 1), F.lit(last))
+    start, stop = F.greatest("date", F.lit(first)), F.least(latest_end, F.date_sub("resumes", 1), F.lit(last))
     return (
-        ends.where(latest_end.isNotNull() & (start <= stop))
-        .withColumn("run_date", F.explode(F.sequence(start, stop)))
-        .where(date_in("run_date", run_dates))
+        running.withColumns({screen.name: screen.holds_until() for screen in screens})
+        .withColumn("run_date", F.explode(F.when(latest_end.isNotNull() & (start <= stop), F.sequence(start, stop))))
         .select("run_date", *LISTING, *(is_true(F.col("run_date") <= F.col(name)).alias(name) for name in names))
     )
 

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotesieve.functions.dates import date_in
 from quotesieve.functions.logic import is_true
 from quotesieve.functions.numbers import clean_code
 from quotesieve.functions.prices import total, traded_value
@@ -23,17 +24,17 @@ class RowCountError(RuntimeError):
 
 def is_old_layout() -> Column:
     """Whether a stored quote is a BSE row from before the change."""
-    return (F.col("exchange") == BSE.name) & F.col("alt_id").isNull()
+    return F.expr(f"exchange = '{BSE.name}' AND alt_id IS NULL")
 
 
 def is_new_layout() -> Column:
     """Whether a stored quote is a BSE row that has both its scrip code and its ISIN."""
-    return (F.col("exchange") == BSE.name) & F.col("alt_id").isNotNull()
+    return F.expr(f"exchange = '{BSE.name}' AND alt_id IS NOT NULL")
 
 
 def with_listing(rows: DataFrame) -> DataFrame:
     """The rows that name a whole listing. Spark would otherwise group all the others as one."""
-    return rows.where(F.col("symbol").isNotNull() & F.col("isin").isNotNull())
+    return rows.where("symbol IS NOT NULL AND isin IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -50,18 +51,16 @@ class Crosswalk:
     @classmethod
     def of_day(cls, stored: DataFrame, day: date | None, n_rows: int) -> "Crosswalk":
         """Read the crosswalk off the ``n_rows`` new-layout BSE rows of ``day``."""
-        identity = F.struct("symbol", clean_code(F.col("isin")).alias("isin"))
-        ambiguous = F.col("least") != F.col("greatest")
-        current = F.when(~ambiguous, F.col("least"))
+        identity = F.struct("symbol", clean_code("isin").alias("isin"))
         entries = (
-            stored.where(is_new_layout() & (F.col("date") == day))
-            .groupBy(clean_code(F.col("alt_id")).alias("code"))
+            stored.where(is_new_layout() & date_in("date", [day] if day else []))
+            .groupBy(clean_code("alt_id").alias("code"))
             .agg(F.min(identity).alias("least"), F.max(identity).alias("greatest"))
-            .select(
+            .selectExpr(
                 "code",
-                current["symbol"].alias("current_symbol"),
-                current["isin"].alias("current_isin"),
-                ambiguous.alias("ambiguous"),
+                "if(least = greatest, least.symbol, NULL) AS current_symbol",
+                "if(least = greatest, least.isin, NULL) AS current_isin",
+                "least != greatest AS ambiguous",
             )
         )
         return cls(entries, n_rows)
@@ -76,8 +75,7 @@ class Crosswalk:
         Every row and column is kept. Only old rows are ever shuffled, and only if the crosswalk is large.
         """
         old = is_old_layout()
-        cleaned = stored.withColumns({name: clean_code(F.col(name)) for name in ("isin", "alt_id")})
-        keyed = cleaned.withColumn("code", F.when(old, F.col("isin")))
+        keyed = stored.withColumn("code", F.when(old, clean_code("isin")))
         entries = broadcast_if_small(self.entries, self.max_rows)
         if fits_broadcast(self.entries, self.max_rows):
             matched = keyed.join(entries, "code", "left")
@@ -85,10 +83,12 @@ class Crosswalk:
             has_code = old & F.col("isin").isNotNull()
             looked_up = keyed.where(has_code).join(entries, "code", "left")
             matched = looked_up.unionByName(keyed.where(~is_true(has_code)), allowMissingColumns=True)
-        replacements = {"symbol": "current_symbol", "isin": "current_isin", "alt_id": "code"}
-        return matched.withColumns(
-            {name: F.when(old, F.col(source)).otherwise(F.col(name)) for name, source in replacements.items()}
-        ).select(*stored.columns)
+        identifiers = {
+            "symbol": F.when(old, matched["current_symbol"]).otherwise(matched["symbol"]),
+            "isin": F.when(old, matched["current_isin"]).otherwise(clean_code("isin")),
+            "alt_id": F.coalesce(clean_code("alt_id"), "code"),
+        }
+        return matched.withColumns(identifiers).selectExpr(*stored.columns)
 
 
 def require_same_row_count(before: DataFrame, after: DataFrame) -> None:
@@ -103,7 +103,7 @@ def audit_repair(stored: DataFrame, crosswalk: Crosswalk) -> DataFrame:
     """Per old scrip code: whether it is repaired, unmatched or ambiguous, and how much history hangs on it."""
     codes = (
         stored.where(is_old_layout() & F.col("isin").isNotNull())
-        .groupBy(clean_code(F.col("isin")).alias("code"))
+        .groupBy(clean_code("isin").alias("code"))
         .agg(
             F.count("*").alias("n_rows"),
             F.min("date").alias("first_date"),
@@ -131,8 +131,8 @@ def recover_codes(stored: DataFrame, crosswalk: Crosswalk, directory: DataFrame)
         stored.where(is_new_layout() & F.col("isin").isNotNull())
         .groupBy("alt_id", "isin")
         .agg(F.max("date").alias("date"))
-        .groupBy(clean_code(F.col("alt_id")).alias("code"))
-        .agg(F.max(F.struct("date", clean_code(F.col("isin")).alias("isin")))["isin"].alias("quoted"))
+        .groupBy(clean_code("alt_id").alias("code"))
+        .agg(F.max(F.struct("date", clean_code("isin").alias("isin")))["isin"].alias("quoted"))
     )
     from_directory = (
         directory.where(F.col("isin").isNotNull())

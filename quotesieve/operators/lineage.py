@@ -98,5 +98,5 @@ def security_surges(
         by_listing.join(members, list(LISTING))
         .groupBy(*SECURITY)
         .agg(F.count("*").alias("n_listings"), F.sum("value").alias("value"), F.sum("value_lag").alias("value_lag"))
-        .where((F.col("value") > F.col("value_lag") * F.lit(screen.ratio)) & (F.col("value") > F.lit(screen.floor)))
+        .where(screen.value_surged(F.col("value"), F.col("value_lag")))
     )

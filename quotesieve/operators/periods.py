@@ -4,7 +4,7 @@ Quotes are always aggregated before they meet a window. A listing may have any n
 rollup the calendar bounds them, so no window partition grows with the data.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotesieve.functions.prices import growth_ratio, last_close, per_listing, total, traded_value
@@ -27,6 +27,23 @@ def with_lags(totals: DataFrame, *names: str) -> DataFrame:
     return totals.withColumns({f"{name}_lag": F.lag(name).over(in_order) for name in names})
 
 
+def by_month() -> WindowSpec:
+    """A listing's rows of ``month_series`` in order; range frames count calendar months."""
+    return per_listing().orderBy("month_number")
+
+
+def month_series(quotes: DataFrame, *measures: Column) -> DataFrame:
+    """Monthly totals for the screens, with the month's last ``date`` and the one on which trading ``resumes``.
+
+    ``period``, ``value`` and ``close`` also come lagged.
+    """
+    months = period_totals(quotes, "month", F.expr("min(date) AS first_date"), F.expr("max(date) AS date"), *measures)
+    window = by_month()
+    neighbours = {f"{name}_lag": F.lag(name).over(window) for name in ("period", "value", "close")}
+    neighbours["resumes"] = F.lead("first_date").over(window)
+    return months.selectExpr("*", "year(period) * 12 + month(period) - 1 AS month_number").withColumns(neighbours)
+
+
 def _growth(name: str) -> Column:
     return growth_ratio(F.col(name), F.col(f"{name}_lag"))
 
@@ -48,39 +65,6 @@ def reconcile_values(quotes: DataFrame, unit: str = "quarter") -> DataFrame:
     )
 
 
-def day_totals(rows: DataFrame, value: Column | None = None) -> DataFrame:
-    """One row per listing and date: its traded value and its greatest close and high.
-
-    ``value`` is close times volume unless given. Pass the ``value`` column to combine partial day totals.
-    """
-    return rows.groupBy(*LISTING, "date").agg(
-        total(traded_value() if value is None else value).alias("value"),
-        F.max("close").alias("close"),
-        F.max("high").alias("high"),
-    )
-
-
-def with_running_periods(days: DataFrame) -> DataFrame:
-    """Add to day totals how their month and their quarter stood at the end of that day.
-
-    ``next_date`` is the listing's next date with rows. For each of the two units, ``<unit>`` is the period's
-    first day, ``<unit>_value`` the value so far and ``<unit>_ends`` whether this is the listing's last day in it.
-    ``<unit>_before`` holds the ``period``, ``value`` and ``close`` of the previous period with rows.
-    """
-    # Each of these windows asks for a prefix of the same order, so one shuffle and one sort serve them all.
-    order = ("quarter", "month", "date")
-    in_order = per_listing().orderBy(*order)
-    earlier_days = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far, closing = {}, {}
-    for depth, unit in enumerate(order[:-1], start=1):
-        in_period = per_listing(*order[:depth]).orderBy(*order[depth:]).rowsBetween(Window.unboundedPreceding, 0)
-        so_far[f"{unit}_value"] = F.sum("value").over(in_period)
-        so_far[f"{unit}_ends"] = ~F.trunc("next_date", unit).eqNullSafe(F.col(unit))
-        figures = F.struct(F.col(unit).alias("period"), F.col(f"{unit}_value").alias("value"), "close")
-        closing[f"{unit}_before"] = F.last(F.when(F.col(f"{unit}_ends"), figures), ignorenulls=True).over(earlier_days)
-    return (
-        days.withColumns({unit: F.trunc("date", unit) for unit in order[:-1]})
-        .withColumn("next_date", F.lead("date").over(in_order))
-        .withColumns(so_far)
-        .withColumns(closing)
-    )
+def day_totals(quotes: DataFrame) -> DataFrame:
+    """One row per listing and date: its traded value and its greatest close."""
+    return quotes.groupBy(*LISTING, "date").agg(total(traded_value()).alias("value"), F.max("close").alias("close"))

@@ -21,12 +21,14 @@ from quotesieve.schemas import LISTING
 _DAYS_IN_LONGEST_QUARTER = 92
 
 
-def replay(days: DataFrame, run_dates: Sequence[date], history: DataFrame, rules: WatchlistRules = DAILY) -> DataFrame:
+def replay(
+    quotes: DataFrame, run_dates: Sequence[date], history: DataFrame, rules: WatchlistRules = DAILY
+) -> DataFrame:
     """The alerts that building a watchlist on each of ``run_dates`` in turn would give.
 
-    ``days`` are day totals. Of ``history``, only alerts dated before the first run date count.
+    Of ``history``, only alerts dated before the first run date count.
     """
-    hits = screen_days(days, run_dates, rules.screens)
+    hits = screen_days(quotes, run_dates, rules.screens)
     return choose_alerts(fresh_hits(hits, history, min(run_dates, default=date.max), rules.screens), rules)
 
 

@@ -1,7 +1,7 @@
 """What the screens look for. Each is a frozen set of thresholds; ``dataclasses.replace`` makes a variant.
 
-A screen states its test in two forms that always agree: as aggregates over a listing's months, which is the
-cheap way to screen one day, and as window functions over a listing's days, which screens all days in one pass.
+A screen works on a listing's monthly totals. Its *baseline* sums up all that it needs from the months before,
+so that a month can be judged from its own row alone, at its end or on any day along the way.
 """
 
 from abc import ABC, abstractmethod
@@ -12,10 +12,11 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotesieve.functions.dates import month_number, period_end, period_start
+from quotesieve.functions.dates import MONTHS_IN, period_end, period_start
 from quotesieve.functions.logic import is_true
-from quotesieve.functions.prices import growth_ratio, per_listing
-from quotesieve.operators.highs import HIGH_WEEKS, trailing_max
+from quotesieve.functions.prices import growth_ratio
+from quotesieve.operators.highs import HIGH_WEEKS
+from quotesieve.operators.periods import by_month
 
 _UNITS = ("month", "quarter")
 
@@ -47,16 +48,20 @@ class Screen(ABC):
         """The earliest date whose quotes matter on ``day``."""
 
     def month_measures(self, day: date) -> list[Column]:
-        """Aggregates over quotes that ``verdict`` needs per month, beyond the usual totals."""
+        """Aggregates over quotes that the screen needs per month, beyond the usual totals."""
         return []
 
     @abstractmethod
-    def verdict(self, day: date) -> dict[str, Column]:
-        """Aggregates over a listing's lagged monthly totals: ``hit`` and the figures behind it."""
+    def baseline(self) -> Column:
+        """Window functions over the rows of ``month_series``. The other methods find them in the column ``name``."""
 
     @abstractmethod
-    def holds_until(self) -> Column:
-        """For a listing's day with running periods: null if it fails, else the last date that the hit lasts."""
+    def hits_on(self, day: date) -> Column:
+        """For a listing's latest month, totalled up to ``day``: whether it passes."""
+
+    @abstractmethod
+    def figures(self) -> dict[str, Column]:
+        """For that same month: the figures that made it pass."""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,13 +72,29 @@ class Surge(Screen):
     floor: int | Decimal
     rising_close: bool
 
-    def _surged(self, value: Column, close: Column, value_lag: Column, close_lag: Column) -> Column:
-        # Multiplying instead of dividing keeps the test exact and lets growth from zero pass.
-        grew = (value > value_lag * F.lit(self.ratio)) & (value > F.lit(self.floor))
+    def value_surged(self, value: Column, value_lag: Column) -> Column:
+        """The test on value. Multiplying instead of dividing keeps it exact and lets growth from zero pass."""
+        return is_true((value > value_lag * F.lit(self.ratio)) & (value > F.lit(self.floor)))
+
+    def _close_agrees(self, close: Column, close_lag: Column) -> Column:
         if self.rising_close:
-            return is_true(grew & (close > close_lag))
-        closes_compare = close.isNotNull() & close_lag.isNotNull() & ((close != 0) | (close_lag != 0))
-        return is_true(grew & closes_compare)
+            return is_true(close > close_lag)
+        # Both closes must be known, and not both zero.
+        return is_true(F.abs(close) + F.abs(close_lag) > 0)
+
+    def hits_on(self, day: date) -> Column:
+        return is_true(self.holds_until() >= day)
+
+    @abstractmethod
+    def within_reach(self) -> Column:
+        """Whether a month's ``value`` is enough for a hit, whatever the close."""
+
+    @abstractmethod
+    def holds_until(self) -> Column:
+        """For a month's ``value`` and ``close`` as of ``date``: how long the hit lasts without a further trade.
+
+        Null if there is no hit.
+        """
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -90,30 +111,42 @@ class PeriodSurge(Surge):
     def window_start(self, day: date) -> date:
         return period_start(day, self.unit, back=1)
 
-    def verdict(self, day: date) -> dict[str, Column]:
-        def totals(start: date) -> tuple[Column, Column]:
-            month = F.col("period")
-            inside = F.trunc(month, self.unit) == start
-            return F.sum(F.when(inside, F.col("value"))), F.max_by("close", F.when(inside, month))
+    def baseline(self) -> Column:
+        length = MONTHS_IN[self.unit]
 
-        period = period_start(day, self.unit)
-        (value, close), (value_lag, close_lag) = totals(period), totals(self.window_start(day))
+        def baseline_after(n_months: int) -> Column:
+            period_before = by_month().rangeBetween(-n_months - length, -n_months - 1)
+            carried = F.sum("value").over(by_month().rangeBetween(-n_months, -1)) if n_months else F.lit(None)
+            return F.struct(
+                F.coalesce(carried, F.lit(0)).alias("carried"),
+                F.sum("value").over(period_before).alias("value"),
+                F.last("close").over(period_before).alias("close"),
+            )
+
+        # One frame for each place of a month in its period, since ordering by period would cost another sort.
+        return F.get(F.array(*map(baseline_after, range(length))), F.pmod("month_number", length))
+
+    def _values(self) -> tuple[Column, Column]:
+        return F.col(f"{self.name}.carried") + F.col("value"), F.col(f"{self.name}.value")
+
+    def within_reach(self) -> Column:
+        return self.value_surged(*self._values())
+
+    def holds_until(self) -> Column:
+        hit = self.within_reach() & self._close_agrees(F.col("close"), F.col(f"{self.name}.close"))
+        return F.when(hit, period_end("date", self.unit))
+
+    def figures(self) -> dict[str, Column]:
+        value, value_lag = self._values()
         return {
-            "hit": self._surged(value, close, value_lag, close_lag),
-            "period": F.lit(period),
+            "period": F.trunc("date", self.unit),
             "value": value,
             "value_lag": value_lag,
-            "close": close,
-            "close_lag": close_lag,
+            "close": F.col("close"),
+            "close_lag": F.col(f"{self.name}.close"),
             "value_ratio": growth_ratio(value, value_lag),
         }
 
-    def holds_until(self) -> Column:
-        before = F.col(f"{self.unit}_before")
-        adjacent = F.date_add(period_end(before["period"], self.unit), 1) == F.col(self.unit)
-        surged = self._surged(F.col(f"{self.unit}_value"), F.col("close"), before["value"], before["close"])
-        return F.when(adjacent & surged, period_end("date", self.unit))
-
 
 @dataclass(frozen=True, kw_only=True)
 class RepeatedSurge(Surge):
@@ -128,19 +161,31 @@ class RepeatedSurge(Surge):
     def window_start(self, day: date) -> date:
         return period_start(day, "month", back=self.months)
 
-    def verdict(self, day: date) -> dict[str, Column]:
-        surged = self._surged(*map(F.col, ("value", "close", "value_lag", "close_lag")))
-        n_surges = F.count_if(surged & (F.col("period_lag") >= self.window_start(day))).cast("int")
-        return {"hit": (n_surges >= self.times) & (F.max("last_date") == day), "n_surges": n_surges}
+    def baseline(self) -> Column:
+        value_lag, close_lag = F.col("value_lag"), F.col("close_lag")
+        surged = self.value_surged(F.col("value"), value_lag) & self._close_agrees(F.col("close"), close_lag)
+        earlier_months = by_month().rangeBetween(-self.months, -1)
+        n_surges = F.count_if(surged).over(earlier_months) - F.first(surged).over(earlier_months).cast("int")
+        return F.struct(
+            F.coalesce(n_surges.cast("int"), F.lit(0)).alias("n_surges"),
+            F.when(F.col("period_lag") >= F.add_months("period", -self.months), value_lag).alias("value"),
+            close_lag.alias("close"),
+        )
+
+    def _n_surges(self, with_close: bool = True) -> Column:
+        surged = self.value_surged(F.col("value"), F.col(f"{self.name}.value"))
+        if with_close:
+            surged &= self._close_agrees(F.col("close"), F.col(f"{self.name}.close"))
+        return F.col(f"{self.name}.n_surges") + surged.cast("int")
+
+    def within_reach(self) -> Column:
+        return self._n_surges(with_close=False) >= self.times
 
     def holds_until(self) -> Column:
-        before = F.col("month_before")
-        surged = self._surged(F.col("month_value"), F.col("close"), before["value"], before["close"])
-        running = surged & (before["period"] >= F.add_months("month", -self.months))
-        finished = F.when(F.col("month_ends"), surged.cast("int"))
-        window = per_listing().orderBy(month_number("month")).rangeBetween(-self.months, -1)
-        n_finished = F.sum(finished).over(window) - F.first(finished, ignorenulls=True).over(window)
-        return F.when(F.coalesce(n_finished, F.lit(0)) + running.cast("int") >= self.times, F.col("date"))
+        return F.when(self._n_surges() >= self.times, F.col("date"))
+
+    def figures(self) -> dict[str, Column]:
+        return {"n_surges": self._n_surges()}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -153,17 +198,17 @@ class NewHigh(Screen):
         return day - timedelta(weeks=self.weeks)
 
     def month_measures(self, day: date) -> list[Column]:
-        def high_since(start: date) -> Column:
-            return F.max(F.when(F.col("date") >= start, F.col("high")))
+        starts = {f"{self.name}_day": day, f"{self.name}_window": self.window_start(day)}
+        return [F.max(F.when(F.col("date") >= start, F.col("high"))).alias(name) for name, start in starts.items()]
 
-        return [high_since(day).alias(f"{self.name}_day"), high_since(self.window_start(day)).alias(f"{self.name}_max")]
+    def baseline(self) -> Column:
+        return F.max(f"{self.name}_window").over(by_month())
 
-    def verdict(self, day: date) -> dict[str, Column]:
-        high_max = F.max(f"{self.name}_max")
-        return {"hit": is_true(F.max(f"{self.name}_day") == high_max), "high_max": high_max}
+    def hits_on(self, day: date) -> Column:
+        return is_true(F.col(f"{self.name}_day") == F.col(self.name))
 
-    def holds_until(self) -> Column:
-        return F.when(F.col("high") == trailing_max(F.col("high"), self.weeks), F.col("date"))
+    def figures(self) -> dict[str, Column]:
+        return {"high_max": F.col(self.name)}
 
 
 # The standard screens, in the order in which a watchlist names them. Saved alerts depend on the exact labels.

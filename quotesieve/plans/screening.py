@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quotesieve.functions.dates import calendar_days, parse_date_key
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.hits import window_start
-from quotesieve.operators.periods import day_totals
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import DAILY, WatchlistRules, build_watchlist
 from quotesieve.session import write_table
@@ -56,7 +55,7 @@ def replay_watchlists(
     history = PriceHistory(stored, last)
     if run_dates := calendar_days(first, history.day):
         earlier = alerts.read() if earlier is None else earlier
-        alerts.save(replay(day_totals(history.listed()), run_dates, earlier, rules), run_dates)
+        alerts.save(replay(history.listed(), run_dates, earlier, rules), run_dates)
     log.info("replayed %d days", len(run_dates))
     return alerts.read().where(F.col("run_date").between(first, history.day))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotesieve.operators import highs, hits, lineage, screens, studies
 from quotesieve.operators.alerts import not_yet_reported
 from quotesieve.operators.history import distinct_dates
-from quotesieve.operators.periods import day_totals, period_stats, period_totals
+from quotesieve.operators.periods import period_stats, period_totals
 from quotesieve.queries import SCREEN_DAY
 from quotesieve.queries.history import open_history
 from quotesieve.sources.tables import Tables
@@ -55,7 +55,7 @@ def rolling_highs(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_screen_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the five screens would have hit on every stored date, repeats included."""
     history = open_history(spark, data_dir)
-    flagged = hits.screen_days(day_totals(history.listed()), distinct_dates(history.stored), screens.ALL_SCREENS)
+    flagged = hits.screen_days(history.listed(), distinct_dates(history.stored), screens.ALL_SCREENS)
     return hits.one_row_per_screen(flagged, screens.ALL_SCREENS)
 
 

@@ -56,6 +56,13 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a new path on the same file system."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if not file_system.rename(path, new_path):
+            raise OSError(f"could not move {self} to {target}")
+
     def remove(self) -> None:
         """Delete this path and all below it. Only for what the caller has itself made during this run."""
         file_system, path = self._resolve()

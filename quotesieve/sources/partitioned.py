@@ -23,13 +23,20 @@ def _key_value(text: str, kind: DataType) -> str | date | int:
 
 
 class PartitionedTable:
-    """A table under ``root``, partitioned by ``keys``, which are never null. A missing folder is an empty table."""
+    """A table under ``root``, partitioned by ``keys``, which are never null. A missing folder is an empty table.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
+    Rows are rebalanced before they are written, which gives small partitions one file each and splits large ones
+    over many tasks. ``clustered`` saves that shuffle where each task is known to hold few different keys anyway.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], clustered: bool = False
+    ):
         self._spark = spark
         self._root = Location(spark, root)
         self._schema = schema
         self._keys = list(keys)
+        self._clustered = clustered
 
     def partitions(self) -> dict[tuple, Location]:
         """The folder of each partition, by key values. No data file is opened."""
@@ -68,10 +75,9 @@ class PartitionedTable:
             for filled in rows.select(*self._keys).distinct().collect():
                 outdated.pop(tuple(filled), None)
 
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks. Creating a file
-        # costs the same however small it is, so even a few rows are shared among all cores.
+        # Creating a file costs the same however small it is, so even a few rows are shared among all cores.
         with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
-            writer = rows.hint("rebalance", *self._keys).write.partitionBy(*self._keys)
+            writer = (rows if self._clustered else rows.hint("rebalance", *self._keys)).write.partitionBy(*self._keys)
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self._root))
         for folder in outdated.values():
             rows.drop(*self._keys).limit(0).write.mode("overwrite").parquet(str(folder))

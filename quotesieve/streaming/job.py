@@ -17,6 +17,7 @@ from quotesieve.sources.files import Location
 class StreamJob(ABC):
     """A job that keeps its progress and its tables under ``folder``. Opened on the same folder, it resumes."""
 
+    # The columns that the job reads from arriving files, which may have more.
     input_schema: StructType
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -50,13 +51,17 @@ class StreamJob(ABC):
         The time that the column ``arrival`` covers is cut into equal spans. Each lands as files and is processed
         by a run of its own, so a backfill that was stopped goes on with the span that it had reached.
         """
-        landing, time = Location(self.spark, self.folder) / "landing", F.col(arrival)
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        cuts = sorted({first + (last - first) * n / n_batches for n in range(1, n_batches)}) if first else []
-        for number, (after, until) in enumerate(zip([None, *cuts], [*cuts, None], strict=True)):
-            delivery = landing / str(number)
-            if not (delivery / "_SUCCESS").exists():
-                span = rows.where(time > after) if after else rows
-                (span.where(time <= until) if until else span).write.mode("overwrite").parquet(str(delivery))
-            self.run(str(landing))
+        folder, time = Location(self.spark, self.folder), F.col(arrival)
+        waiting, landing = folder / "waiting", folder / "landing"
+        if not (waiting / "_SUCCESS").exists():
+            first, last = rows.agg(F.min(time), F.max(time)).first()
+            cuts = [first + (last - first) * n / n_batches for n in range(1, n_batches)] if first else []
+            span = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
+            spans = rows.select(*self.input_schema.names, span.alias("span"))
+            spans.write.partitionBy("span").mode("overwrite").parquet(str(waiting))
+        for number in range(n_batches):
+            if (waiting / f"span={number}").exists():
+                (waiting / f"span={number}").move_to(landing / str(number))
+            if (landing / str(number)).exists():
+                self.run(str(landing))
         return self.result()

@@ -35,8 +35,8 @@ class DayFileStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, exchanges: Sequence[Exchange] = EXCHANGES):
         super().__init__(spark, folder)
         self._exchanges = exchanges
-        self._attempts = Journal(spark, f"{folder}/checked", CHECKED_ATTEMPTS)
-        self._unpacked = Journal(spark, f"{folder}/unpacked", record(*QUOTES, file_id=LONG), ["date"])
+        self._attempts = Journal(spark, f"{folder}/checked", CHECKED_ATTEMPTS, clustered=True)
+        self._unpacked = Journal(spark, f"{folder}/unpacked", record(*QUOTES, file_id=LONG), ["date"], clustered=True)
         self._store = QuoteStore(spark, f"{folder}/quotes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Streaming jobs over stored quotes. Each repairs identifiers with a crosswalk that is fixed when it is opened."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from quotesieve.functions.prices import last_close
 from quotesieve.operators.highs import current_highs, standing_highs
 from quotesieve.operators.hits import window_start
 from quotesieve.operators.identifiers import Crosswalk, with_listing
-from quotesieve.operators.periods import day_totals, period_totals
+from quotesieve.operators.periods import period_totals
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import DAILY, WatchlistRules
 from quotesieve.schemas import DATE, LISTING, LONG, MONEY, PRICE, QUOTES, TEXT, record
@@ -26,7 +27,7 @@ _SUMS = record(n_rows=LONG, value=MONEY, volume=LONG, close=PRICE)
 
 
 class _StoredQuoteStream(StreamJob):
-    input_schema = QUOTES
+    input_schema = record(*_LISTING, alt_id=TEXT, date=DATE, high=PRICE, close=PRICE, volume=LONG)
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk):
         super().__init__(spark, folder)
@@ -80,34 +81,38 @@ class AlertStream(_StoredQuoteStream):
     """Saves a watchlist for every date that has quotes, to the alert history ``<folder>/alerts``.
 
     A batch has the run dates replayed that it can affect: just its own if it is on time, and the later ones too
-    if it is late. Only the alerts of the quarter in which that replay starts are read, and only the day totals
-    that the screens look back on.
+    if it is late. Only the alerts of the quarter in which that replay starts are read, and only the quotes that
+    the screens look back on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk, rules: WatchlistRules = DAILY):
         super().__init__(spark, folder, crosswalk)
         self._rules = rules
-        days = record(*_LISTING, date=DATE, value=MONEY, close=PRICE, high=PRICE, month=DATE)
-        self._days = Journal(spark, f"{folder}/days", days, ["month"])
+        quotes = record(*_LISTING, date=DATE, high=PRICE, close=PRICE, volume=LONG, month=DATE)
+        self._quotes = Journal(spark, f"{folder}/quotes", quotes, ["month"], clustered=True)
         self._alerts = AlertHistory(spark, f"{folder}/alerts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Rows without a listing are recorded too, since their date is a run date all the same.
-        self._days.record(day_totals(self._crosswalk.repair(batch)).withColumn("month", F.trunc("date", "month")), batch_id)
-        months = self._days.touched(batch_id)
+        self._quotes.record(self._crosswalk.repair(batch).withColumn("month", F.trunc("date", "month")), batch_id)
+        months = self._quotes.touched(batch_id)
         if not months:
             return
-        parts, screens = self._days.read(), self._rules.screens
-        in_batch = F.bool_or(F.col("batch") == batch_id)
-        dates = dict(parts.where(F.col("month") >= min(months)).groupBy("date").agg(in_batch).collect())
-        arrived = [day for day, is_new in dates.items() if is_new]
-        first, last = min(arrived), max(arrived)
-        # A quote moves the screens while it is in their window, and what they report matters until the quarter ends.
-        run_dates = [day for day in dates if day >= first and window_start(screens, period_start(day, "quarter")) <= last]
-
-        recent = parts.where(F.col("month") >= period_start(window_start(screens, first), "month"))
-        days = day_totals(with_listing(recent), F.col("value"))
-        self._alerts.save(replay(days, run_dates, self._alerts.read(), self._rules), run_dates)
+        quotes = self._quotes.read()
+        run_dates = self._affected_dates(quotes.where(F.col("month") >= min(months)), batch_id)
+        first_month = period_start(window_start(self._rules.screens, min(run_dates)), "month")
+        recent = with_listing(quotes.where(F.col("month") >= first_month))
+        self._alerts.save(replay(recent, run_dates, self._alerts.read(), self._rules), run_dates)
+
+    def _affected_dates(self, quotes: DataFrame, batch_id: int) -> list[date]:
+        """A quote moves the screens while it is in their window, and what they report counts until the quarter ends."""
+        in_batch = dict(quotes.groupBy("date").agg(F.bool_or(F.col("batch") == batch_id)).collect())
+        arrived = sorted(filter(in_batch.get, in_batch))
+        return [
+            day
+            for day in in_batch
+            if day >= arrived[0] and window_start(self._rules.screens, period_start(day, "quarter")) <= arrived[-1]
+        ]
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -38,7 +38,10 @@ def evaluate(spark, function, values, kind=TEXT):
             {"1,23,456.50": 123456.5, "\xa0 -2\n": -2, "+.5E1": 5, "5.": 5, ", 7": 7}
             | dict.fromkeys(["--", "nan", "inf", "4d", "12%", "(3.10)", "1e999", "1 2", "1_0", "١", ".", "", None]),
         ),
-        (numbers.clean_code, {"500325.0": "500325", "5.00": "5.00", "A5.0": "A5.0", ".0": ".0", None: None}),
+        (
+            lambda _: numbers.clean_code("x"),
+            {"500325.0": "500325", "5.00": "5.00", "A5.0": "A5.0", ".0": ".0", None: None},
+        ),
         (
             dates.parse_date_key,
             {"20240229": day("02-29")} | dict.fromkeys(["20230229", "2024083", "20240830\n", "00000101", "latest", None]),

@@ -7,7 +7,6 @@ import pytest
 from quotesieve.functions.dates import calendar_days
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.hits import one_row_per_screen, screen_day, screen_days
-from quotesieve.operators.periods import day_totals
 from quotesieve.operators.replay import replay
 from quotesieve.operators.screens import ALL_SCREENS, QUARTERLY_SURGE, THRICE_IN_12_MONTHS, TWICE_IN_6_MONTHS
 from quotesieve.operators.watchlist import BY_LISTING, DAILY, EVERY_SCREEN, WatchlistRules, build_watchlist
@@ -30,6 +29,7 @@ CASES = {
     "a month between": ("monthly_surge", False, [("06-14", 10, 100_000), ("08-20", 11, 300_000)]),
     "last close unknown": ("monthly_surge", False, [("07-15", 10, 1), ("08-20", 11, 300_000), ("08-21", None, 1)]),
     "surge still to come": ("monthly_surge", False, [("07-15", 10, 1), ("08-20", 11, 1), ("08-31", 11, 300_000)]),
+    "surge undone later": ("monthly_surge", True, [("07-15", 10, 1), ("08-20", 11, 10**6), ("08-31", 11, -(10**6))]),
     "summed by day": ("quarterly_surge", True, [("05-15", 10, 300_000), ("07-15", 20, 200_000), ("08-20", 11, 200_000)]),
     "last close": ("quarterly_surge", False, [("05-15", 10, 300_000), ("07-15", 20, 200_000), ("08-20", 9, 300_000)]),
     "gaps, falling": ("twice_in_6_months", True, [("02-15", 10, 100_000), ("05-15", 9, 300_000), ("08-30", 8, 700_000)]),
@@ -49,7 +49,7 @@ def hits(spark, request):
     if request.param == "one day":
         flags = screen_day(quotes, TODAY, ALL_SCREENS)
     else:
-        flags = screen_days(day_totals(quotes), calendar_days(day("01-01"), day("12-31")), ALL_SCREENS)
+        flags = screen_days(quotes, calendar_days(day("01-01"), day("12-31")), ALL_SCREENS)
     return column(one_row_per_screen(flags, ALL_SCREENS), "run_date", "symbol", "screen")
 
 
@@ -113,8 +113,8 @@ def test_rules_are_checked():
 
 
 def replayed(spark, quotes, first, last):
-    days = day_totals(frame(spark, "stored_quotes", quotes))
-    return rows(replay(days, calendar_days(day(first), day(last)), frame(spark, "alert_history", [])).orderBy("run_date"))
+    stored, history = frame(spark, "stored_quotes", quotes), frame(spark, "alert_history", [])
+    return rows(replay(stored, calendar_days(day(first), day(last)), history).orderBy("run_date"))
 
 
 def test_a_dual_listing_is_reported_for_nse_and_then_for_bse(spark):
@@ -135,7 +135,7 @@ def test_a_replay_equals_running_day_after_day(spark, odd_dir, rules):
     for today in run_dates:
         found = build_watchlist(quotes, today, frame(spark, "alert_history", reported), rules)
         reported += [row | {"run_date": today} for row in rows(found)]
-    assert_same_rows(replay(day_totals(quotes), run_dates, frame(spark, "alert_history", []), rules), reported)
+    assert_same_rows(replay(quotes, run_dates, frame(spark, "alert_history", []), rules), reported)
 
 
 def test_replaying_in_two_pieces_gives_the_same_history_and_clears_stale_days(spark, odd_dir, tmp_path):
