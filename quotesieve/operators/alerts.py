@@ -50,7 +50,8 @@ def prior_alerts(history: DataFrame, day: date, screens: Sequence[Screen] = ALL_
 def not_yet_reported(listings: DataFrame, history: DataFrame, day: date, screen: Screen) -> DataFrame:
     """The rows of those listings about which ``screen`` may speak on ``day``."""
     blocking = carries(screen.blocked_by) & still_quiet(screen, F.col("run_date"), F.lit(day))
-    return listings.join(_earlier_alerts(history, day).where(blocking), list(LISTING), "left_anti")
+    silenced = _earlier_alerts(history, day).where(blocking).select(*LISTING).distinct()
+    return listings.join(silenced, list(LISTING), "left_anti")
 
 
 def with_last_reported(hits: DataFrame, history: DataFrame, before: date, screens: Sequence[Screen]) -> DataFrame:

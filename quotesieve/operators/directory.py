@@ -12,7 +12,7 @@ from quotesieve.functions.pages import company_links, labelled_details
 from quotesieve.functions.prices import total, traded_value
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.extraction import fetched
-from quotesieve.operators.joins import broadcast_if_small
+from quotesieve.operators.joins import broadcast_if_small, look_up
 from quotesieve.schemas import DIRECTORY, FLAG, LISTING, record
 
 # A directory that also says which of its rows are new.
@@ -52,7 +52,7 @@ def _details_by_url(pages: DataFrame, wanted: DataFrame) -> DataFrame:
 def link_details(links: DataFrame, pages: DataFrame) -> DataFrame:
     """``(name, url, details)`` for each different link whose page is saved."""
     pairs = links.select("name", "url").distinct()
-    return pairs.join(_details_by_url(pages, links), "url").select("name", "url", "details")
+    return look_up(pairs, _details_by_url(pages, links), ["url"], "inner").select("name", "url", "details")
 
 
 def entries_from(details: DataFrame) -> DataFrame:
@@ -91,11 +91,11 @@ def audit(directory: DataFrame, pages: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     reached = directory.groupBy("isin").agg(F.max("name").alias("reached"))
+    shadowed = is_true(F.col("name") < F.col("reached"))
     return (
-        directory.join(reached, "isin", "left")
-        .join(_details_by_url(pages, directory), "url", "left")
+        look_up(look_up(directory, reached, ["isin"]), _details_by_url(pages, directory), ["url"])
         .withColumn("page_isin", value_of("details", _ISIN_LABEL))
-        .select("name", "isin", page_isin, status.alias("status"), is_true(F.col("name") < F.col("reached")).alias("shadowed"))
+        .select("name", "isin", page_isin, status.alias("status"), shadowed.alias("shadowed"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from quotesieve.functions.numbers import format_figure
 from quotesieve.operators.extraction import SERIES, YEARS, no_figures, read_statements, statement_pages, with_facts
+from quotesieve.operators.joins import look_up
 from quotesieve.operators.resolution import COMPANY, SavedSite, locate, validate
 from quotesieve.schemas import DOUBLE, TEXT, WATCHLIST, record
 from quotesieve.session import checkpoint
@@ -46,7 +47,7 @@ def company_fundamentals(watchlist: DataFrame, site: SavedSite) -> DataFrame:
     )
     missing = F.when(matched, no_figures())
     figures = {name: F.coalesce(f"series.{name}", missing) for name in SERIES}
-    return companies.join(series, "ratios_url", "left").withColumns(figures).drop("ratios_url", "series")
+    return look_up(companies, series, ["ratios_url"]).withColumns(figures).drop("ratios_url", "series")
 
 
 def build_report(watchlist: DataFrame, site: SavedSite) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.operators.joins import broadcast_if_small
+from quotesieve.operators.joins import broadcast_if_small, look_up
 from quotesieve.session import checkpoint, new_folder, write_table
 
 
@@ -20,7 +20,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The number of edges never grows, and a chain takes a logarithmic number of passes.
     """
     folder = new_folder(edges.sparkSession, "components")
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     for number in count():
         # A table, unlike a checkpoint, has a true size; estimates would be squared by each pass's joins.
         links = write_table(links.distinct(), f"{folder}/{number}")
@@ -36,14 +36,15 @@ def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours over to its least one."""
-    moved = links.join(_least_neighbours(links, "low"), "low", "left")
+    moved = look_up(links, _least_neighbours(links, "low"), ["low"])
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node ties itself and its lesser neighbours to the least of them."""
     tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_least_neighbours(links, "high"), "high").select(tied.alias("high"), F.col("least").alias("low"))
+    with_least = look_up(links, _least_neighbours(links, "high"), ["high"])
+    return with_least.select(tied.alias("high"), F.col("least").alias("low"))
 
 
 def _are_stars(links: DataFrame) -> bool:

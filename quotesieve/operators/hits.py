@@ -11,7 +11,7 @@ from quotesieve.functions.dates import date_in, period_start
 from quotesieve.functions.logic import any_of, is_true
 from quotesieve.functions.prices import per_listing
 from quotesieve.operators.highs import days_at_high
-from quotesieve.operators.joins import fits_broadcast
+from quotesieve.operators.joins import fits_broadcast, look_up
 from quotesieve.operators.periods import day_totals, month_series
 from quotesieve.operators.screens import NewHigh, Screen, Surge
 from quotesieve.schemas import FIGURES, LISTING
@@ -27,7 +27,8 @@ def window_start(screens: Sequence[Screen], day: date) -> date:
 
 def _months(quotes: DataFrame, screens: Sequence[Screen], *measures: Column) -> DataFrame:
     """One scan, one rollup and one sort for all the screens."""
-    return month_series(quotes, *measures).withColumns({screen.name: screen.baseline() for screen in screens})
+    baselines = {name: column for screen in screens for name, column in screen.baseline().items()}
+    return month_series(quotes, *measures).withColumns(baselines).drop("period_lag", "value_lag", "close_lag")
 
 
 def _latest_months(quotes: DataFrame, day: date, screens: Sequence[Screen]) -> DataFrame:
@@ -44,7 +45,7 @@ def passing_listings(quotes: DataFrame, day: date, screen: Screen) -> DataFrame:
 
 def quotes_on_day(quotes: DataFrame, day: date, listings: DataFrame) -> DataFrame:
     """The quotes of ``listings`` on ``day``, repeats included, followed by the other columns of ``listings``."""
-    return quotes.where(F.col("date") == day).select(*LISTING, "date", *FIGURES).join(listings, list(LISTING))
+    return look_up(quotes.where(F.col("date") == day).select(*LISTING, "date", *FIGURES), listings, LISTING, "inner")
 
 
 def quotes_at_high(quotes: DataFrame, day: date, screen: NewHigh) -> DataFrame:
@@ -92,7 +93,6 @@ def _running_months(quotes: DataFrame, first: date, screens: Sequence[Surge]) ->
     months = checkpoint(
         _months(quotes, screens, F.expr("bool_or(close < 0 OR volume < 0) AS may_shrink"))
         .where(may_hit & ~is_true(F.col("resumes") <= first))
-        .select(*_MONTH, "date", "value", "close", "resumes", *(screen.name for screen in screens))
     )
     moving = months.where(F.col("date") > first).drop("date", "value", "close")
     month = F.trunc("date", "month")

@@ -15,7 +15,7 @@ from quotesieve.functions.logic import is_true
 from quotesieve.functions.numbers import clean_code
 from quotesieve.functions.prices import total, traded_value
 from quotesieve.markets import BSE
-from quotesieve.operators.joins import broadcast_if_small, fits_broadcast
+from quotesieve.operators.joins import fits_broadcast, look_up
 
 
 class RowCountError(RuntimeError):
@@ -76,12 +76,11 @@ class Crosswalk:
         """
         old = is_old_layout()
         keyed = stored.withColumn("code", F.when(old, clean_code("isin")))
-        entries = broadcast_if_small(self.entries, self.max_rows)
         if fits_broadcast(self.entries, self.max_rows):
-            matched = keyed.join(entries, "code", "left")
+            matched = keyed.join(F.broadcast(self.entries), "code", "left")
         else:
             has_code = old & F.col("isin").isNotNull()
-            looked_up = keyed.where(has_code).join(entries, "code", "left")
+            looked_up = look_up(keyed.where(has_code), self.entries, ["code"])
             matched = looked_up.unionByName(keyed.where(~is_true(has_code)), allowMissingColumns=True)
         identifiers = {
             "symbol": F.when(old, matched["current_symbol"]).otherwise(matched["symbol"]),

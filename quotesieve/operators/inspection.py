@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.logic import any_of
 from quotesieve.functions.prices import per_listing, total, traded_value
+from quotesieve.operators.joins import look_up
 from quotesieve.schemas import FIGURES, LISTING, TEXT, record
 from quotesieve.session import literal_table
 
@@ -45,7 +46,7 @@ def lookup_quotes(
         if not isinstance(wanted, DataFrame):
             wanted = literal_table(quotes.sparkSession, [(value,) for value in wanted], record(value=TEXT))
         marker = f"{column}_wanted"
-        quotes = quotes.join(wanted.toDF(column).distinct().withColumn(marker, F.lit(True)), column, "left")
+        quotes = look_up(quotes, wanted.toDF(column).distinct().withColumn(marker, F.lit(True)), [column])
         matches.append(F.col(marker))
     if matches:
         quotes = quotes.where(any_of(matches))

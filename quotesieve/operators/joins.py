@@ -1,4 +1,6 @@
-"""The one rule by which a table that grows with the data may be broadcast."""
+"""Joins that hold up at any size: broadcasts only after a count, and shuffles whose hot keys can be split."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS_KEY = "spark.quotesieve.maxBroadcastRows"
 # Broadcast sides hold only identifiers or URLs, so this many rows take some tens of megabytes.
 _MAX_BROADCAST_ROWS = 500_000
+_MORE_THAN_ANY_PARTITION_COUNT = 1_000_000
 
 
 def fits_broadcast(side: DataFrame, max_rows: int) -> bool:
@@ -16,3 +19,13 @@ def fits_broadcast(side: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``side`` for broadcast if it fits, else for a sort-merge join, whose hot keys Spark can split."""
     return F.broadcast(side) if fits_broadcast(side, max_rows) else side.hint("merge")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to a ``table`` that has one row per key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
+    shuffle. A table that was just aggregated by the key would be joined where it lies, and nothing could be split.
+    Coalescing it to more partitions than it has moves no data, but makes Spark shuffle it for the join.
+    """
+    return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), list(keys), how)

@@ -33,8 +33,10 @@ def is_equity(exchanges: Sequence[Exchange] = EXCHANGES) -> Column:
 
 
 def _with_typed_fields(lines: DataFrame) -> DataFrame:
-    prices = {name: parse_price(F.col(source)) for name, source in _PRICE_SOURCES.items()}
-    return lines.withColumns({"date": day_file_date(), **prices, "volume": parse_volume(F.col(_VOLUME_SOURCE))})
+    prices = [parse_price(F.col(source)).alias(name) for name, source in _PRICE_SOURCES.items()]
+    typed = F.struct(day_file_date().alias("date"), *prices, parse_volume(F.col(_VOLUME_SOURCE)).alias("volume"))
+    # Coming from a generator, each field is parsed once; from a projection, it is parsed again by every filter.
+    return lines.select("*", F.inline(F.array(typed)))
 
 
 def normalize(lines: DataFrame, exchanges: Sequence[Exchange] = EXCHANGES, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from quotesieve.functions.dates import period_start
 from quotesieve.functions.prices import traded_value
 from quotesieve.markets import PLACEHOLDER_ISIN
 from quotesieve.operators.graphs import component_roots
+from quotesieve.operators.joins import look_up
 from quotesieve.operators.screens import QUARTERLY_SURGE, PeriodSurge
 from quotesieve.schemas import LISTING
 from quotesieve.session import checkpoint
@@ -45,7 +46,7 @@ def _with_next(listings: DataFrame, candidates: DataFrame, kept: str, changed: s
         .agg(F.sort_array(F.collect_list(F.struct("first_date", "name"))).alias("starts"))
     )
     later = F.filter("starts", lambda start: start["first_date"] > F.col("last_date"))
-    joined = listings.join(starts, ["exchange", kept], "left")
+    joined = look_up(listings, starts, ["exchange", kept])
     return joined.select(*listings.columns, F.get(later, 0)["name"].alias(f"next_{changed}"))
 
 
@@ -71,13 +72,13 @@ def securities(quotes: DataFrame) -> DataFrame:
     key = ["exchange", "kind", "key"]
     keys = names.unpivot(["node", "exchange"], ["symbol", "alt_id"], "kind", "key").where(F.col("key").isNotNull())
     shared = keys.groupBy(*key).agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
-    roots = component_roots(keys.join(shared, key).select(F.col("node").alias("a"), "b"))
+    roots = component_roots(look_up(keys, shared, key, "inner").select(F.col("node").alias("a"), "b"))
 
     listings = names.drop("alt_id").distinct().join(roots, "node", "left")
     members = listings.select(*LISTING, F.coalesce("root", "node").alias("component"))
     least = F.min(F.struct(*(F.col(name.removeprefix("root_")).alias(name) for name in SECURITY)))
     components = members.groupBy("component").agg(least.alias("least"), F.count("*").alias("n_listings"))
-    return members.join(components, "component").select(*LISTING, "least.*", "n_listings")
+    return look_up(members, components, ["component"], "inner").select(*LISTING, "least.*", "n_listings")
 
 
 def security_surges(

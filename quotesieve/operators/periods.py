@@ -41,7 +41,8 @@ def month_series(quotes: DataFrame, *measures: Column) -> DataFrame:
     window = by_month()
     neighbours = {f"{name}_lag": F.lag(name).over(window) for name in ("period", "value", "close")}
     neighbours["resumes"] = F.lead("first_date").over(window)
-    return months.selectExpr("*", "year(period) * 12 + month(period) - 1 AS month_number").withColumns(neighbours)
+    numbered = months.selectExpr("*", "year(period) * 12 + month(period) - 1 AS month_number")
+    return numbered.withColumns(neighbours).drop("volume", "first_date")
 
 
 def _growth(name: str) -> Column:

@@ -10,7 +10,7 @@ from quotesieve.functions.addresses import QUOTING_MODES, prefix_terms, quoting_
 from quotesieve.functions.logic import is_true
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.extraction import ExtractionRules, company_pages
-from quotesieve.operators.joins import broadcast_if_small
+from quotesieve.operators.joins import broadcast_if_small, look_up
 from quotesieve.session import checkpoint
 
 COMPANY = ["isin", "symbol"]
@@ -50,13 +50,11 @@ def locate(watchlist: DataFrame, site: SavedSite) -> DataFrame:
     """One ``url`` per company and its ``source``: the ``directory``, else a ``search``, else ``none``."""
     listed, found = F.col("listed"), F.col("found")
     source = F.when(listed.isNotNull(), "directory").when(found.isNotNull(), "search").otherwise("none")
-    return (
-        companies_of(watchlist)
-        .join(directory_urls(site.directory).withColumnRenamed("url", "listed"), "isin", "left")
-        .withColumn("term", search_term(site.index_url))
-        .join(first_long_results(site.search_results, site.index_url).withColumnRenamed("url", "found"), "term", "left")
-        .select(*COMPANY, F.coalesce(listed, found).alias("url"), source.alias("source"))
-    )
+    in_directory = directory_urls(site.directory).withColumnRenamed("url", "listed")
+    in_results = first_long_results(site.search_results, site.index_url).withColumnRenamed("url", "found")
+    companies = look_up(companies_of(watchlist), in_directory, ["isin"]).withColumn("term", search_term(site.index_url))
+    located = companies.join(in_results, "term", "left")
+    return located.select(*COMPANY, F.coalesce(listed, found).alias("url"), source.alias("source"))
 
 
 def validate(
@@ -107,7 +105,7 @@ def resolve_by_prefix(watchlist: DataFrame, site: SavedSite) -> DataFrame:
         .groupBy("term")
         .agg(F.min("url").alias("url"))
     )
-    return _first_success(companies, _attempts(companies, prefix_terms()).join(answers, "term"))
+    return _first_success(companies, look_up(_attempts(companies, prefix_terms()), answers, ["term"], "inner"))
 
 
 def resolve_by_quoting(watchlist: DataFrame, site: SavedSite) -> DataFrame:

@@ -51,9 +51,16 @@ class Screen(ABC):
         """Aggregates over quotes that the screen needs per month, beyond the usual totals."""
         return []
 
+    def baseline(self) -> dict[str, Column]:
+        """The columns to add to the rows of ``month_series`` before the methods below can be used on them."""
+        return {f"{self.name}_{part}": column for part, column in self._look_back().items()}
+
+    def _earlier(self, part: str) -> Column:
+        return F.col(f"{self.name}_{part}")
+
     @abstractmethod
-    def baseline(self) -> Column:
-        """Window functions over the rows of ``month_series``. The other methods find them in the column ``name``."""
+    def _look_back(self) -> dict[str, Column]:
+        """The parts of the baseline, as window functions."""
 
     @abstractmethod
     def hits_on(self, day: date) -> Column:
@@ -111,29 +118,34 @@ class PeriodSurge(Surge):
     def window_start(self, day: date) -> date:
         return period_start(day, self.unit, back=1)
 
-    def baseline(self) -> Column:
+    def _look_back(self) -> dict[str, Column]:
         length = MONTHS_IN[self.unit]
 
-        def baseline_after(n_months: int) -> Column:
-            period_before = by_month().rangeBetween(-n_months - length, -n_months - 1)
-            carried = F.sum("value").over(by_month().rangeBetween(-n_months, -1)) if n_months else F.lit(None)
-            return F.struct(
-                F.coalesce(carried, F.lit(0)).alias("carried"),
-                F.sum("value").over(period_before).alias("value"),
-                F.last("close").over(period_before).alias("close"),
-            )
+        def over(aggregate: Column, start: int, end: int | None) -> Column:
+            """Aggregate the months ``start`` to ``end``, counted from the period's first; None ends last month."""
+            # One frame for each place of a month in its period, since ordering by period would cost another sort.
+            frames = {place: (start - place, -1 if end is None else end - place) for place in range(length)}
+            results = [
+                F.when(F.expr(f"month_number % {length} = {place}"), aggregate.over(by_month().rangeBetween(*frame)))
+                for place, frame in frames.items()
+                if frame[0] <= frame[1]
+            ]
+            return F.coalesce(*results, F.lit(None))
 
-        # One frame for each place of a month in its period, since ordering by period would cost another sort.
-        return F.get(F.array(*map(baseline_after, range(length))), F.pmod("month_number", length))
+        return {
+            "carried": F.coalesce(over(F.sum("value"), 0, None), F.lit(0)),
+            "value": over(F.sum("value"), -length, -1),
+            "close": over(F.last("close"), -length, -1),
+        }
 
     def _values(self) -> tuple[Column, Column]:
-        return F.col(f"{self.name}.carried") + F.col("value"), F.col(f"{self.name}.value")
+        return self._earlier("carried") + F.col("value"), self._earlier("value")
 
     def within_reach(self) -> Column:
         return self.value_surged(*self._values())
 
     def holds_until(self) -> Column:
-        hit = self.within_reach() & self._close_agrees(F.col("close"), F.col(f"{self.name}.close"))
+        hit = self.within_reach() & self._close_agrees(F.col("close"), self._earlier("close"))
         return F.when(hit, period_end("date", self.unit))
 
     def figures(self) -> dict[str, Column]:
@@ -143,7 +155,7 @@ class PeriodSurge(Surge):
             "value": value,
             "value_lag": value_lag,
             "close": F.col("close"),
-            "close_lag": F.col(f"{self.name}.close"),
+            "close_lag": self._earlier("close"),
             "value_ratio": growth_ratio(value, value_lag),
         }
 
@@ -161,22 +173,22 @@ class RepeatedSurge(Surge):
     def window_start(self, day: date) -> date:
         return period_start(day, "month", back=self.months)
 
-    def baseline(self) -> Column:
+    def _look_back(self) -> dict[str, Column]:
         value_lag, close_lag = F.col("value_lag"), F.col("close_lag")
         surged = self.value_surged(F.col("value"), value_lag) & self._close_agrees(F.col("close"), close_lag)
         earlier_months = by_month().rangeBetween(-self.months, -1)
         n_surges = F.count_if(surged).over(earlier_months) - F.first(surged).over(earlier_months).cast("int")
-        return F.struct(
-            F.coalesce(n_surges.cast("int"), F.lit(0)).alias("n_surges"),
-            F.when(F.col("period_lag") >= F.add_months("period", -self.months), value_lag).alias("value"),
-            close_lag.alias("close"),
-        )
+        return {
+            "n_surges": F.coalesce(n_surges.cast("int"), F.lit(0)),
+            "value": F.when(F.col("period_lag") >= F.add_months("period", -self.months), value_lag),
+            "close": close_lag,
+        }
 
     def _n_surges(self, with_close: bool = True) -> Column:
-        surged = self.value_surged(F.col("value"), F.col(f"{self.name}.value"))
+        surged = self.value_surged(F.col("value"), self._earlier("value"))
         if with_close:
-            surged &= self._close_agrees(F.col("close"), F.col(f"{self.name}.close"))
-        return F.col(f"{self.name}.n_surges") + surged.cast("int")
+            surged &= self._close_agrees(F.col("close"), self._earlier("close"))
+        return self._earlier("n_surges") + surged.cast("int")
 
     def within_reach(self) -> Column:
         return self._n_surges(with_close=False) >= self.times
@@ -201,14 +213,14 @@ class NewHigh(Screen):
         starts = {f"{self.name}_day": day, f"{self.name}_window": self.window_start(day)}
         return [F.max(F.when(F.col("date") >= start, F.col("high"))).alias(name) for name, start in starts.items()]
 
-    def baseline(self) -> Column:
-        return F.max(f"{self.name}_window").over(by_month())
+    def _look_back(self) -> dict[str, Column]:
+        return {"high": F.max(f"{self.name}_window").over(by_month())}
 
     def hits_on(self, day: date) -> Column:
-        return is_true(F.col(f"{self.name}_day") == F.col(self.name))
+        return is_true(F.col(f"{self.name}_day") == self._earlier("high"))
 
     def figures(self) -> dict[str, Column]:
-        return {"high_max": F.col(self.name)}
+        return {"high_max": self._earlier("high")}
 
 
 # The standard screens, in the order in which a watchlist names them. Saved alerts depend on the exact labels.

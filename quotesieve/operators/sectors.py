@@ -7,6 +7,7 @@ from quotesieve.functions.addresses import RATIOS_PAGE
 from quotesieve.functions.attributes import value_of
 from quotesieve.operators.directory import pages_at
 from quotesieve.operators.extraction import ExtractionRules, page_facts, read_statements, statement_pages
+from quotesieve.operators.joins import look_up
 from quotesieve.operators.ordering import number_rows
 from quotesieve.session import checkpoint
 
@@ -39,19 +40,17 @@ def place_in_sectors(companies: DataFrame) -> DataFrame:
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
     )
     spans = ties.groupBy("figure", "sector").agg(F.min("first").alias("start"), F.max("last").alias("end"))
-    placed = ties.join(spans, ["figure", "sector"])
+    placed = look_up(ties, spans, ["figure", "sector"])
 
     ranks = placed.where(F.col("figure") == "minus_cap").select(
         "sector", (-F.col("amount")).alias("market_cap"), (F.col("first") - F.col("start") + 1).alias("cap_rank")
     )
     middle = (F.col("start") + F.col("end")) / 2
+    at_middle = (F.col("first") <= F.ceil(middle)) & (F.col("last") >= F.floor(middle))
     medians = (
-        placed.where((F.col("figure") == "rnw") & (F.col("first") <= F.ceil(middle)) & (F.col("last") >= F.floor(middle)))
+        placed.where((F.col("figure") == "rnw") & at_middle)
         .groupBy("sector")
         .agg((F.min("amount") / 2 + F.max("amount") / 2).alias("sector_median_rnw"))
     )
-    return (
-        companies.join(ranks, ["sector", "market_cap"])
-        .join(medians, "sector", "left")
-        .select(*companies.columns, "cap_rank", "sector_median_rnw")
-    )
+    ranked = companies.join(ranks, ["sector", "market_cap"])
+    return look_up(ranked, medians, ["sector"]).select(*companies.columns, "cap_rank", "sector_median_rnw")

@@ -41,9 +41,9 @@ def forward_returns(alerts: DataFrame, quotes: DataFrame, horizons: Sequence[int
     runs = with_listing(alerts).select(*LISTING, F.col("run_date").alias("date")).distinct()
     prices = (
         quotes.where(F.col("close") > 0)
-        .join(runs.select(*LISTING).distinct(), list(LISTING), "left_semi")
         .groupBy(*LISTING, "date")
         .agg(F.max("close").alias("close"))
+        .join(runs.select(*LISTING), list(LISTING), "left_semi")
     )
     is_alert = F.col("close").isNull()
     timeline = prices.unionByName(runs, allowMissingColumns=True).withColumn("is_alert", is_alert)

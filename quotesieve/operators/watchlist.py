@@ -11,6 +11,7 @@ from quotesieve.functions.dates import date_key
 from quotesieve.functions.logic import any_of
 from quotesieve.operators.alerts import fresh_hits, with_last_reported
 from quotesieve.operators.hits import screen_day
+from quotesieve.operators.joins import look_up
 from quotesieve.operators.screens import (
     ALL_SCREENS,
     MONTHLY_SURGE,
@@ -110,7 +111,7 @@ def explain_watchlist(quotes: DataFrame, day: date, history: DataFrame, rules: W
         .when(rules.excludes(F.col("symbol")), "symbol_excluded")
         .otherwise("reported")
     )
-    return hits.join(winners, rivals, "left").select(
+    return look_up(hits, winners, rivals).select(
         *LISTING, "screen", outcome.alias("outcome"), F.col("reported").alias("last_reported")
     )
 
