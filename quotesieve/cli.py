@@ -16,10 +16,10 @@ from quotesieve.operators.directory import crawl_index, extend
 from quotesieve.operators.history import PriceHistory
 from quotesieve.plans import daily, directory, fetching, ingest, reporting, screening
 from quotesieve.queries.catalog import all_queries
-from quotesieve.session import build_session, write_table
+from quotesieve.session import build_session, checkpoint, write_table
 from quotesieve.settings import DEFAULT_SETTINGS, parse_settings
 from quotesieve.sources.directory import read_directory_csv
-from quotesieve.sources.landing import landed_files
+from quotesieve.sources.landing import landed_files, read_csv_store
 from quotesieve.sources.site import read_rules
 from quotesieve.sources.tables import Tables
 from quotesieve.sources.workspace import Workspace
@@ -80,6 +80,10 @@ class Commands:
         """Replace stored days by corrected ones."""
         ingest.reload_days(self._started.quotes, self._lines(), self.settings.exchanges)
 
+    def import_store(self) -> None:
+        """Add the days of a store that was kept as one CSV file per exchange and day."""
+        self._started.quotes.add(checkpoint(read_csv_store(self.spark, self.args.folder)))
+
     def expire(self) -> None:
         """Take old days out of the store, and print the folders that can now be deleted."""
         store = self._started.quotes
@@ -182,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     reach.add_argument("--first", type=date.fromisoformat)
 
     command(Commands.reload).add_argument("--source", **source)
+    command(Commands.import_store).add_argument("folder", help="holds <exchange>/<yyyyMMdd>.csv")
     command(Commands.expire, dated=True)
     command(Commands.watchlist, dated=True)
     command(Commands.replay, dated=True).add_argument("--first", type=date.fromisoformat, required=True)

@@ -66,7 +66,8 @@ def search_term_parts(index_url: str) -> list[Column]:
 
 def quoting_terms(index_url: str) -> Column:
     """A row's search term under each of the quoting modes."""
-    return F.array(*(_site_search(F.format_string(words, "symbol", "isin"), index_url) for words in QUOTING_MODES.values()))
+    words = [F.format_string(quoting, "symbol", "isin") for quoting in QUOTING_MODES.values()]
+    return F.array(*(_site_search(each, index_url) for each in words))
 
 
 def prefix_terms() -> Column:

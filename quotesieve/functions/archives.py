@@ -57,7 +57,7 @@ def find_fault(content: bytes | None, zipped: bool, fields: Sequence[str]) -> st
 
 
 def read_records(content: bytes, zipped: bool, fields: Sequence[str]) -> Iterator[tuple[str, ...]]:
-    """The ``fields`` of each record in a file without fault. Empty lines are skipped and short ones padded."""
+    """The ``fields`` of each record. Empty lines are skipped; what a line or the header lacks is an empty text."""
     header, records = _header_and_records(_open_text(content, zipped))
-    pick, padding = itemgetter(*map(header.index, fields)), [""] * len(header)
+    pick, padding = itemgetter(*(header.index(name) if name in header else -1 for name in fields)), [""] * len(header)
     return (pick(record + padding) for record in records if record)

@@ -63,6 +63,11 @@ def _decode(text: str) -> str:
     return unescape(_LONG_NUMERIC_ENTITY.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _decode_in_attribute(entity: re.Match) -> str:
+    """Only whole names count here, so that the ``&copy`` in ``?a=1&copy=2`` stays."""
+    return _decode(entity[0]) if entity[1] in html5 or entity[1].startswith("#") else entity[0]
+
+
 class Element:
     """One element. Those inside it are ``page.elements[index + 1 : end]``; ``nth`` counts siblings from 1."""
 
@@ -74,10 +79,10 @@ class Element:
         self.n_children, self.end, self.text_end = 0, None, None
 
     def attribute(self, name: str) -> str | None:
-        """The attribute's decoded value. The ``&copy`` in ``?a=1&copy=2`` is no entity here."""
+        """The attribute's decoded value; the first, if the tag repeats it."""
         for key, *values in _ATTRIBUTE.findall(self.source):
             if key.lower() == name:
-                return _ENTITY.sub(lambda m: _decode(m[0]) if m[1] in html5 or m[1][0] == "#" else m[0], "".join(values))
+                return _ENTITY.sub(_decode_in_attribute, "".join(values))
         return None
 
 

@@ -72,6 +72,6 @@ def cells(kind: Column, selectors: Mapping[str, Mapping[str, Selector]], n_texts
     def read(html: str, page_kind: str) -> list[tuple[str, int, list[str]]]:
         page = Page(html)
         found = {field: select(page, wanted) for field, wanted in selectors[page_kind].items()}
-        return [(field, len(matches), [page.text(cell) for cell in matches[:n_texts]]) for field, matches in found.items()]
+        return [(field, len(matches), list(map(page.text, matches[:n_texts]))) for field, matches in found.items()]
 
     return column_function(read, ArrayType(record(field=TEXT, n_cells=INT, texts=ArrayType(TEXT))))(F.col("html"), kind)

@@ -36,7 +36,10 @@ def column_function(function: Callable, result_type: DataType) -> Callable[...,
 
 
 def map_rows(
-    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType, batch_size: int
+    rows: DataFrame,
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: StructType,
+    batch_size: int = 10_000,
 ) -> DataFrame:
     """Stream each partition's rows through a generator, holding at most ``batch_size`` of its results at once."""
     arrow_schema = to_arrow_schema(schema)

@@ -34,7 +34,9 @@ def cluster_listings(months: DataFrame, n_clusters: int = 5, seed: int = 0) -> D
     moments = profiles.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in _TRAITS)).first()
     if not any(deviation for _, deviation in moments):
         return profiles.withColumn("cluster", F.lit(0))
-    scaled = [(F.col(trait) - mean) / (deviation or 1.0) for trait, (mean, deviation) in zip(_TRAITS, moments, strict=True)]
+    scaled = [
+        (F.col(trait) - mean) / (deviation or 1.0) for trait, (mean, deviation) in zip(_TRAITS, moments, strict=True)
+    ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")

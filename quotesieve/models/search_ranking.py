@@ -15,7 +15,8 @@ def search_candidates(search_results: DataFrame, index_url: str = INDEX_URL) ->
     """One row per company search and URL, with features that need nothing but the term, the rank and the URL."""
     url = F.col("url")
     letters = F.lower(F.regexp_extract("symbol", "[A-Za-z]+", 0))
-    beginnings = F.transform(F.sequence(F.lit(0), F.length(letters)), lambda n: F.concat(F.lit("/"), F.left(letters, n)))
+    lengths = F.sequence(F.lit(0), F.length(letters))
+    beginnings = F.transform(lengths, lambda length: F.concat(F.lit("/"), F.left(letters, length)))
     # How many of the symbol's letters some part of the path begins with.
     overlap = F.size(F.filter(beginnings, lambda beginning: F.lower(url).contains(beginning)))
     return (
@@ -40,7 +41,7 @@ def search_candidates(search_results: DataFrame, index_url: str = INDEX_URL) ->
 def choose_results(
     search_results: DataFrame, directory: DataFrame, learn_from: Column, model_path: str, index_url: str = INDEX_URL
 ) -> DataFrame:
-    """Learn from the terms for which ``learn_from`` holds, save the model, and choose a ``url`` for each other ``term``.
+    """Learn from the terms for which ``learn_from`` holds, save the model, and choose a ``url`` for the others.
 
     ``learn_from`` may use a term's ``isin`` and ``symbol``. A term of which the directory confirms no result teaches
     nothing: the company may simply be missing there.

@@ -82,7 +82,8 @@ def repeated_alerts(history: DataFrame, screens: Sequence[Screen] = ALL_SCREENS)
     flags, repeats = [], []
     for screen in screens:
         reports, blocks = f"{screen.name}_reports", f"{screen.name}_blocks"
-        flags += [F.bool_or(carries([screen.label])).alias(reports), F.bool_or(carries(screen.blocked_by)).alias(blocks)]
+        flags.append(F.bool_or(carries([screen.label])).alias(reports))
+        flags.append(F.bool_or(carries(screen.blocked_by)).alias(blocks))
         blocker = F.max(F.when(F.col(blocks), run_date)).over(earlier_runs)
         blocked_by = F.when(F.col(reports) & still_quiet(screen, blocker, run_date), blocker)
         repeats.append(F.struct(F.lit(screen.label).alias("label"), blocked_by.alias("blocked_by")))

@@ -62,5 +62,5 @@ def unpack(files: DataFrame, checked: DataFrame, exchanges: Sequence[Exchange] =
                 yield file_id, record_no, file_name, *values
 
     chosen = files.join(counting_attempts(checked), "file_id", "left_semi")
-    records = map_rows(chosen.select("file_id", "file_name", "content", _is_zipped(exchanges)), split, _RECORDS, 10_000)
+    records = map_rows(chosen.select("file_id", "file_name", "content", _is_zipped(exchanges)), split, _RECORDS)
     return records.withColumns({name: F.nullif(name, F.lit("")) for name in DAY_FILE_FIELDS})

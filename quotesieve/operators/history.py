@@ -23,22 +23,21 @@ def distinct_dates(rows: DataFrame, column: str = "date") -> list[date]:
 class PriceHistory:
     """Stored quotes up to an as-of date, read through the crosswalk of the latest stored BSE day.
 
-    Opening a history runs one narrow aggregate, so that all later plans hold their dates as literals. Given
-    ``as_of``, that aggregate reads only the last days, unless they have no new-layout BSE row.
+    Opening a history runs a narrow aggregate, so that all later plans hold their dates as literals. Given ``as_of``,
+    it normally reads only the last days, and otherwise only new-layout BSE rows.
 
-    ``day`` is the effective date: the earlier of ``as_of`` and the latest stored date. It is None only for an
-    empty history without ``as_of``.
+    ``day`` is the effective date: the earlier of ``as_of`` and the latest stored date, or None without ``as_of``.
     """
 
     def __init__(self, stored: DataFrame, as_of: date | None = None):
-        counts = _new_layout_counts(stored.where(F.col("date") >= as_of - _RECENT)) if as_of else {}
+        self.stored, self.day, counts = stored, None, {}
+        if as_of:
+            counts = _new_layout_counts(stored.where(F.col("date") >= as_of - _RECENT))
+            latest = max(counts) if counts else stored.agg(F.max("date")).first()[0]
+            self.stored, self.day = stored.where(F.col("date") <= as_of), min(as_of, latest or as_of)
         if not any(counts.values()):
-            counts = _new_layout_counts(stored)
-        crosswalk_day = max((day for day, n_rows in counts.items() if n_rows), default=None)
-        latest = max(counts, default=as_of)
-
-        self.stored = stored.where(F.col("date") <= as_of) if as_of else stored
-        self.day = min(as_of, latest) if as_of else latest
+            counts = _new_layout_counts(stored.where(is_new_layout()))
+        crosswalk_day = max(filter(counts.get, counts), default=None)
         self.crosswalk = Crosswalk.of_day(stored, crosswalk_day, counts.get(crosswalk_day, 0))
 
     def repaired(self) -> DataFrame:

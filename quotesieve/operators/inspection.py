@@ -97,7 +97,8 @@ def trading_gaps(quotes: DataFrame, trading_days: DataFrame, min_missed: int = 2
         .withColumn("last_seen", F.lag("last_date").over(per_listing().orderBy("resumed")))
         .where(F.datediff("resumed", "last_seen") > min_missed)
     )
-    numbered = trading_days.select("exchange", "date", F.row_number().over(Window.partitionBy("exchange").orderBy("date")))
+    day_number = F.row_number().over(Window.partitionBy("exchange").orderBy("date"))
+    numbered = trading_days.select("exchange", "date", day_number)
     for end in ("last_seen", "resumed"):
         pauses = pauses.join(numbered.toDF("exchange", end, f"{end}_number"), ["exchange", end])
     n_missed = F.col("resumed_number") - F.col("last_seen_number") - 1

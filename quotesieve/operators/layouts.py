@@ -126,7 +126,9 @@ def differences(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     stored = on_days(stored, collect_days(delivered))
     delivered = on_days(delivered, collect_days(stored))
     key, is_delivered = ["exchange", "date", "symbol", "isin"], F.col("is_delivered")
-    both = stored.withColumn("is_delivered", F.lit(False)).unionByName(delivered.withColumn("is_delivered", F.lit(True)))
+    both = stored.selectExpr("*", "false AS is_delivered").unionByName(
+        delivered.selectExpr("*", "true AS is_delivered")
+    )
     versions = both.groupBy(*key, *FIGURES).agg(
         F.count_if(~is_delivered).alias("n_stored"), F.count_if(is_delivered).alias("n_delivered")
     )

@@ -52,7 +52,8 @@ def _growth(name: str) -> Column:
 def period_stats(quotes: DataFrame, unit: str) -> DataFrame:
     """Period totals with the previous period's figures and the growth ratio of each."""
     names = ("value", "volume", "close")
-    return with_lags(period_totals(quotes, unit), *names).withColumns({f"{name}_ratio": _growth(name) for name in names})
+    lagged = with_lags(period_totals(quotes, unit), *names)
+    return lagged.withColumns({f"{name}_ratio": _growth(name) for name in names})
 
 
 def reconcile_values(quotes: DataFrame, unit: str = "quarter") -> DataFrame:

@@ -76,7 +76,8 @@ def most_traded(totals: DataFrame, places: int = 20) -> DataFrame:
         by_isin.withColumn("place", place)
         .where(F.col("place") <= places)
         .join(whole, "period")
-        .select("period", "place", "isin", "n_listings", "value", quotient(F.col("value"), F.col("whole")).alias("share"))
+        .withColumn("share", quotient(F.col("value"), F.col("whole")))
+        .select("period", "place", "isin", "n_listings", "value", "share")
     )
 
 

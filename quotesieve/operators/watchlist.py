@@ -96,8 +96,12 @@ def build_watchlist(quotes: DataFrame, day: date, history: DataFrame, rules: Wat
 def explain_watchlist(quotes: DataFrame, day: date, history: DataFrame, rules: WatchlistRules = DAILY) -> DataFrame:
     """For every listing and screen that hits on ``day``, the ``outcome``: why it is or isn't on the watchlist."""
     by_screen = [
-        F.struct(F.lit(s.name).alias("screen"), F.col(s.name).alias("hit"), F.col(f"{s.name}_reported").alias("reported"))
-        for s in rules.screens
+        F.struct(
+            F.lit(screen.name).alias("screen"),
+            F.col(screen.name).alias("hit"),
+            F.col(f"{screen.name}_reported").alias("reported"),
+        )
+        for screen in rules.screens
     ]
     marked = with_last_reported(screen_day(quotes, day, rules.screens), history, day, rules.screens)
     hits = checkpoint(marked.select(*LISTING, F.inline(F.array(*by_screen))).where("hit"))

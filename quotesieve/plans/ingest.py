@@ -113,7 +113,7 @@ def validate_lines(lines: DataFrame, quarantine_path: str, exchanges: Sequence[E
 
 
 def merge_layouts(stored: DataFrame, lines: DataFrame, legacy_lines: DataFrame, root: str) -> QuoteStore:
-    """Build one store at ``root`` from stored quotes, new-layout lines and old-layout lines, preferred in that order."""
+    """Build one store at ``root`` from stored quotes, then new-layout lines, then old-layout lines."""
     sources = {"stored": stored, "new": normalize(lines), "legacy": legacy_equities(legacy_lines)}
     store = QuoteStore(stored.sparkSession, root, record(*QUOTES, source=TEXT))
     store.add(*merge_sources(sources))

@@ -14,7 +14,8 @@ from quotesieve.sources.tables import Tables
 
 def crawl_company_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved list of the first link per company name on the index pages."""
-    return write_table(directory.crawl_index(Tables(spark, data_dir).for_parsing("site_pages")), new_folder(spark, "links"))
+    links = directory.crawl_index(Tables(spark, data_dir).for_parsing("site_pages"))
+    return write_table(links, new_folder(spark, "links"))
 
 
 def company_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from quotesieve.operators.inspection import day_summaries
 from quotesieve.plans import ingest
 from quotesieve.queries import LOAD_DAY, SCREEN_DAY, UPDATE_DAY
 from quotesieve.schemas import EXCHANGE_DAYS, FLAG, LONG, TEXT, record
-from quotesieve.session import literal_table, new_folder
+from quotesieve.session import checkpoint, literal_table, new_folder
 from quotesieve.sources.quote_store import QuoteStore
 from quotesieve.sources.tables import Tables
 
@@ -26,7 +26,8 @@ def _store_from(tables: Tables) -> QuoteStore:
 
 
 def _days_with_action(store: QuoteStore, actions: Mapping[ExchangeDay, str]) -> DataFrame:
-    done = literal_table(store.spark, [(*day, action) for day, action in actions.items()], record(*EXCHANGE_DAYS, action=TEXT))
+    rows = [(*day, action) for day, action in actions.items()]
+    done = literal_table(store.spark, rows, record(*EXCHANGE_DAYS, action=TEXT))
     days = day_summaries(store.read()).join(done, EXCHANGE_DAYS.names, "left").fillna({"action": "kept"})
     return days.select("exchange", "date", "action", "n_rows", "volume", "value")
 
@@ -66,7 +67,7 @@ def merge_quote_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_ingest(spark: SparkSession, data_dir: str, today: date = UPDATE_DAY, weeks: int = 8) -> DataFrame:
     """The day files to download for an update, a refill of the last weeks or a full load."""
     tables = Tables(spark, data_dir)
-    present = calendar.days_present(tables["stored_quotes"])
+    present = checkpoint(calendar.days_present(tables["stored_quotes"]))
     return calendar.plan_downloads(present, tables["exchange_holidays"], today, weeks)
 
 
@@ -103,7 +104,7 @@ def backfill_quote_days(spark: SparkSession, data_dir: str, today: date = LOAD_D
 
 
 def reload_quote_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's days, ``replaced``, ``added`` or ``kept``, after each delivered day took the place of the stored one."""
+    """The store's days, ``replaced``, ``added`` or ``kept``, after each delivered day has replaced the stored one."""
     tables = Tables(spark, data_dir)
     store = _store_from(tables)
     before = store.days()
@@ -117,7 +118,9 @@ def reload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.differences(tables["stored_quotes"], layouts.normalize(tables["raw_quotes"]))
 
 
-def apply_retention(spark: SparkSession, data_dir: str, today: date = SCREEN_DAY, weeks: int = RETENTION_WEEKS) -> DataFrame:
+def apply_retention(
+    spark: SparkSession, data_dir: str, today: date = SCREEN_DAY, weeks: int = RETENTION_WEEKS
+) -> DataFrame:
     """Each stored day's row count before and after the days more than ``weeks`` old expired."""
     stored, day = Tables(spark, data_dir)["stored_quotes"], EXCHANGE_DAYS.names
     counts = {(row.exchange, row.date): row["count"] for row in stored.groupBy(*day).count().collect()}

@@ -36,4 +36,5 @@ def rank_search_results(spark: SparkSession, data_dir: str, learn_before: str =
     """The best result of each company search, by a model that has seen only symbols before ``learn_before``."""
     tables = Tables(spark, data_dir)
     learn_from = F.col("symbol") < learn_before
-    return choose_results(tables["search_results"], tables["company_directory"], learn_from, new_folder(spark, "search-model"))
+    model_path = new_folder(spark, "search-model")
+    return choose_results(tables["search_results"], tables["company_directory"], learn_from, model_path)

@@ -39,7 +39,8 @@ def trial_report(spark: SparkSession, data_dir: str, n_rows: int = 50) -> DataFr
 def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 54 text columns of the report on the saved watchlist, which is also written as ``latest``."""
     tables = Tables(spark, data_dir)
-    return display_report(report_on_watchlist(tables.path("saved_watchlist"), read_site(tables), new_folder(spark, "reports")))
+    report = report_on_watchlist(tables.path("saved_watchlist"), read_site(tables), new_folder(spark, "reports"))
+    return display_report(report)
 
 
 def resolve_company_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +80,5 @@ def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every directory company's market cap and return, with its rank and the median in its sector."""
     tables = Tables(spark, data_dir)
-    return sectors.place_in_sectors(sectors.directory_fundamentals(tables["company_directory"], *_pages_and_rules(tables)))
+    companies = sectors.directory_fundamentals(tables["company_directory"], *_pages_and_rules(tables))
+    return sectors.place_in_sectors(companies)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotesieve.operators import highs, hits, lineage, screens, studies
 from quotesieve.operators.alerts import not_yet_reported
 from quotesieve.operators.history import distinct_dates
+from quotesieve.operators.identifiers import with_listing
 from quotesieve.operators.periods import period_stats, period_totals
 from quotesieve.queries import SCREEN_DAY
 from quotesieve.queries.history import open_history
@@ -61,9 +62,9 @@ def daily_screen_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_surge(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY) -> DataFrame:
     """Securities whose value over all their listings has more than doubled last quarter's."""
-    history = open_history(spark, data_dir)
-    quotes = history.listed()
-    return lineage.security_surges(quotes, lineage.securities(quotes), min(as_of, history.day or as_of))
+    history = open_history(spark, data_dir, as_of)
+    all_dates = with_listing(history.crosswalk.repair(Tables(spark, data_dir)["stored_quotes"]))
+    return lineage.security_surges(history.listed(), lineage.securities(all_dates), history.day)
 
 
 def surge_threshold_sweep(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY) -> DataFrame:

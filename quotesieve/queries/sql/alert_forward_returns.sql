@@ -9,6 +9,8 @@ WITH priced AS (
     WINDOW days AS (PARTITION BY exchange, symbol, isin ORDER BY date)
 )
 SELECT a.*, p.* EXCLUDE (exchange, symbol, isin)
-FROM (SELECT DISTINCT run_date, exchange, symbol, isin FROM alert_history WHERE symbol IS NOT NULL AND isin IS NOT NULL) a
+FROM (
+    SELECT DISTINCT run_date, exchange, symbol, isin FROM alert_history WHERE symbol IS NOT NULL AND isin IS NOT NULL
+) a
 ASOF LEFT JOIN priced p
     ON a.exchange = p.exchange AND a.symbol = p.symbol AND a.isin = p.isin AND a.run_date >= p.entry_date

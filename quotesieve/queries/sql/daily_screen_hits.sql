@@ -31,5 +31,6 @@ verdicts AS (
     GROUP BY run_date, exchange, symbol, isin
 )
 SELECT run_date, exchange, symbol, isin, screen
-FROM verdicts UNPIVOT (hit FOR screen IN (monthly_surge, quarterly_surge, new_high, thrice_in_12_months, twice_in_6_months))
+FROM verdicts
+UNPIVOT (hit FOR screen IN (monthly_surge, quarterly_surge, new_high, thrice_in_12_months, twice_in_6_months))
 WHERE hit

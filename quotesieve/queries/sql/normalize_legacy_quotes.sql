@@ -7,6 +7,7 @@ SELECT exchange,
     TRY_CAST(regexp_extract(high, '^ *(-?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(18, 4)) AS high,
     TRY_CAST(regexp_extract(low, '^ *(-?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(18, 4)) AS low,
     TRY_CAST(regexp_extract(close, '^ *(-?[0-9]+(\.[0-9]+)?) *$', 1) AS DECIMAL(18, 4)) AS close,
-    TRY_CAST(regexp_extract(if(exchange = 'NSE', tottrdqty, no_of_shrs), '^ *(-?[0-9]+)(\.0+)? *$', 1) AS BIGINT) AS volume
+    TRY_CAST(regexp_extract(if(exchange = 'NSE', tottrdqty, no_of_shrs), '^ *(-?[0-9]+)(\.0+)? *$', 1) AS BIGINT)
+        AS volume
 FROM legacy_quotes
 WHERE exchange IN ('NSE', 'BSE') AND regexp_full_match(file_name, '[0-9]{8}\.csv') AND date IS NOT NULL

@@ -8,6 +8,7 @@ planned AS (
     WHERE date >= coalesce((SELECT max(date) + 1 FROM stored_quotes s WHERE s.exchange = m.exchange), DATE '2022-09-13')
 )
 SELECT *,
-    'https://files.example/' || lower(exchange) || strftime(date, '/%Y%m%d.csv') || if(exchange = 'NSE', '.zip', '') AS url
+    'https://files.example/' || lower(exchange) || strftime(date, '/%Y%m%d.csv')
+        || if(exchange = 'NSE', '.zip', '') AS url
 FROM planned
 WHERE date <= DATE '2024-09-13'

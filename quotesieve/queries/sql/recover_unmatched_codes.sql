@@ -11,7 +11,8 @@ listed AS (
     ORDER BY name DESC
 )
 SELECT code, coalesce(quoted.isin, listed.isin) AS isin,
-    CASE WHEN quoted.isin IS NOT NULL THEN 'quotes' WHEN listed.isin IS NOT NULL THEN 'directory' ELSE 'none' END AS source,
+    CASE WHEN quoted.isin IS NOT NULL THEN 'quotes' WHEN listed.isin IS NOT NULL THEN 'directory' ELSE 'none' END
+        AS source,
     n_rows
 FROM {{repair_audit}} LEFT JOIN quoted USING (code) LEFT JOIN listed USING (code)
 WHERE outcome <> 'repaired'

@@ -1,6 +1,7 @@
 -- Every landed line with its date, its numbers and whether it is an equity.
 SELECT *,
-    CASE WHEN regexp_full_match(file_name, '[0-9]{8}\.csv') THEN try_strptime(file_name[:8], '%Y%m%d')::DATE END AS date,
+    CASE WHEN regexp_full_match(file_name, '[0-9]{8}\.csv') THEN try_strptime(file_name[:8], '%Y%m%d')::DATE END
+        AS date,
     coalesce(
         (src = 'NSE' AND sctysrs = 'EQ') OR (src = 'BSE' AND coalesce(sctysrs, '') NOT IN ('E', 'F', 'G', 'MT')), false
     ) AS is_equity,

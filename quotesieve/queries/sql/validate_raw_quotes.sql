@@ -9,6 +9,7 @@ SELECT file_name,
         ELSE 'ok'
     END AS verdict,
     count(*) AS n_rows,
-    count(DISTINCT [src, tckrsymb, isin, fininstrmid, sctysrs, opnpric, hghpric, lwpric, clspric, ttltradgvol]) AS n_distinct
+    count(DISTINCT [src, tckrsymb, isin, fininstrmid, sctysrs, opnpric, hghpric, lwpric, clspric, ttltradgvol])
+        AS n_distinct
 FROM {{typed_lines}}
 GROUP BY ALL

@@ -27,13 +27,15 @@ def stream_quote_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's monthly and quarterly totals, kept current batch by batch."""
     history = open_history(spark, data_dir)
-    return PeriodTotalStream(spark, new_folder(spark, "total-stream"), history.crosswalk).backfill(history.stored, "date")
+    job = PeriodTotalStream(spark, new_folder(spark, "total-stream"), history.crosswalk)
+    return job.backfill(history.stored, "date")
 
 
 def stream_trailing_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's 52-week high, kept current batch by batch."""
     history = open_history(spark, data_dir)
-    return TrailingHighStream(spark, new_folder(spark, "high-stream"), history.crosswalk).backfill(history.stored, "date")
+    job = TrailingHighStream(spark, new_folder(spark, "high-stream"), history.crosswalk)
+    return job.backfill(history.stored, "date")
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +55,6 @@ def stream_alert_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_directory_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory after all crawled pages have arrived."""
     tables = Tables(spark, data_dir)
-    job = DirectoryStream(spark, new_folder(spark, "directory-stream"), tables["company_links"], tables["company_directory"])
+    links, starting = tables["company_links"], tables["company_directory"]
+    job = DirectoryStream(spark, new_folder(spark, "directory-stream"), links, starting)
     return job.backfill(tables.for_parsing("site_pages"), "fetched_at").drop("attrs")

@@ -21,6 +21,7 @@ _DEFAULTS = {
     # The daily job generates more classes than the default cache holds, and streams need theirs for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,21 +1,27 @@
-"""Day files that were dropped into a folder, presented as successful download attempts.
+"""Folders of plain files, one per exchange and day.
 
 The layout is ``<folder>/<exchange>/<yyyyMMdd>.csv``, with ``.zip`` appended for archives and ``-<segment>`` after
 the date if a day comes in several files.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quotesieve.schemas import BYTES, LONG, TEXT, TIMESTAMP, record
+from quotesieve.functions.archives import read_records
+from quotesieve.functions.dates import date_parts, day_file_date
+from quotesieve.functions.numbers import parse_price, parse_volume
+from quotesieve.functions.tasks import map_rows
+from quotesieve.schemas import BYTES, FIGURES, LONG, QUOTES, TEXT, TIMESTAMP, record
 
 _FILES = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BYTES)
 _PATH = r"(?i)/([^/]+)/([^/]+?)(?:-([0-9]{1,18}))?\.csv(?:\.zip)?\z"
 
 
 def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files in ``folder`` as rows of ``day_files``. Pass ``spark.read``, or ``spark.readStream`` to watch it."""
+    """The files as successful download attempts. Pass ``spark.read``, or ``spark.readStream`` to watch the folder."""
     exchange, day, segment = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
     files = reader.format("binaryFile").schema(_FILES).option("recursiveFileLookup", True).load(folder)
     return files.where(F.col("path").rlike(_PATH)).select(
@@ -28,3 +34,23 @@ def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
         F.lit(None).cast("string").alias("error"),
         "content",
     )
+
+
+def read_csv_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The quotes of a store that was kept as CSV files with the quotes' own column names.
+
+    Each file is read by its own header, because older ones have other columns and no ``alt_id``.
+    """
+    identifiers = ("symbol", "isin", "alt_id")
+    fields = (*identifiers, *FIGURES)
+
+    def split(files: Iterator[tuple]) -> Iterator[tuple]:
+        for exchange, day, content in files:
+            yield from ((exchange, day, *values) for values in read_records(content, False, fields))
+
+    files = landed_files(spark.read, folder).select("exchange", day_file_date().alias("date"), "content")
+    schema = record(QUOTES["exchange"], QUOTES["date"], **dict.fromkeys(fields, TEXT))
+    typed = {name: F.nullif(name, F.lit("")) for name in identifiers}
+    typed |= {name: (parse_volume if name == "volume" else parse_price)(F.col(name)) for name in FIGURES}
+    texts = map_rows(files.where("date IS NOT NULL"), split, schema)
+    return texts.withColumns({**typed, **date_parts("date")}).select(*QUOTES.names)

@@ -36,7 +36,9 @@ def file_records(attempt):
     header = [name.lower() for name in header]
     if not set(FIELDS) <= set(header):
         return None
-    return [{name: dict(zip(header, line, strict=False)).get(name) or None for name in FIELDS} for line in lines if line]
+    return [
+        {name: dict(zip(header, line, strict=False)).get(name) or None for name in FIELDS} for line in lines if line
+    ]
 
 
 def day_file_rows(attempts):
@@ -79,7 +81,10 @@ def replayed_alerts(folder, run_dates, history):
         for listing, screens in sorted(hits[today].items()):
             labels = [
                 label
-                for screen, label, since in (("quarterly_surge", QUARTERLY, quarter), ("twice_in_6_months", TWICE, month))
+                for screen, label, since in (
+                    ("quarterly_surge", QUARTERLY, quarter),
+                    ("twice_in_6_months", TWICE, month),
+                )
                 if screen in screens and not any(when >= since and label in text for when, text in reported[listing])
             ]
             if labels:
@@ -175,7 +180,9 @@ class Site:
     def __init__(self, folder):
         self._folder = folder
         self._html = {row["url"]: row["html"] for row in read_table(folder, "site_pages")}
-        self._trees = defaultdict(lambda: Node("", [], None), {url: TreeBuilder(html).root for url, html in self._html.items()})
+        self._trees = defaultdict(
+            lambda: Node("", [], None), {url: TreeBuilder(html).root for url, html in self._html.items()}
+        )
         self._rules = {row["field"]: row["identifier"] for row in read_table(folder, "page_selectors")}
         self._directory = read_table(folder, "company_directory")
         self._links = sorted({(row["name"], row["url"]) for row in read_table(folder, "company_links")})
@@ -302,7 +309,9 @@ class Site:
 
     def company_details(self):
         for name, url in self._links:
-            yield from ({"name": name, "url": url, "label": key, "value": text} for key, text in self._details(url).items())
+            yield from (
+                {"name": name, "url": url, "label": key, "value": text} for key, text in self._details(url).items()
+            )
 
     def refresh_directory(self):
         return [row | {"added": False} for row in self._directory] + [
@@ -317,7 +326,10 @@ class Site:
 
     def stream_alert_reports(self):
         alerts = read_table(self._folder, "alert_history")
-        return [{"run_date": old["run_date"]} | new for old, new in zip(alerts, self.fundamentals_report(alerts), strict=True)]
+        return [
+            {"run_date": old["run_date"]} | new
+            for old, new in zip(alerts, self.fundamentals_report(alerts), strict=True)
+        ]
 
     def directory_audit(self):
         for row in self._directory:

@@ -21,9 +21,9 @@ DATES = [
 ]
 LAYOUT_CHANGE = day("07-08")
 # The last two sort differently by code point than in UTF-16.
-ODD_SYMBOLS = ["GOLDETF", "ADANIX", "ETFCO", "adanix", " PAD ", "", "M&M", "A%s", "￮X", "\U0001f600X"]
+ODD_SYMBOLS = ["GOLDETF", "ADANIX", "ETFCO", "adanix", " PAD ", "", "M&M", "A%s", "\uffeeX", "\U0001f600X"]
 NUMBERS = ["10", " 12.5 ", "0.00005", "-0.00005", "12.0", "-3", "007", "99999999999999.99994", "99999999999999.99995"]
-NON_NUMBERS = [None, "", "-", "nan", "12d", "1,200", "1e3", "+4", ".5", "5.", "\t7", "7\n", "١", "1" * 22]
+NON_NUMBERS = [None, "", "-", "nan", "12d", "1,200", "1e3", "+4", ".5", "5.", "\t7", "7\n", "\u0661", "1" * 22]
 START = datetime(2024, 9, 1, tzinfo=UTC)
 
 
@@ -58,7 +58,9 @@ def odd_tables(seed=1):
     """Rows for every input table."""
     rng = random.Random(seed)
     symbols = ODD_SYMBOLS + [f"{letter}SYMBOL" for letter in "BCDFGHJKNPRSTW"]
-    companies = [(symbol, f"ZZE{n:09d}" if n % 5 else PLACEHOLDER_ISIN, str(700 + n)) for n, symbol in enumerate(symbols)]
+    companies = [
+        (symbol, f"ZZE{n:09d}" if n % 5 else PLACEHOLDER_ISIN, str(700 + n)) for n, symbol in enumerate(symbols)
+    ]
     pages, links, directory, results = _site(rng, companies)
     watchlist = [
         row | {"date_str": rng.choice(["20240830", "20240830", "20240828", "20240231", "latest"])}
@@ -103,7 +105,11 @@ def _stored_quotes(rng, companies):
                 isin = f"ZZF{number:09d}" if number % 6 in (2, 3) and when >= day("08-28") else first_isin
                 alt_id = code + rng.choice(["", "", ".0"])
                 if when < LAYOUT_CHANGE:
-                    symbol, isin, alt_id = (symbol, isin, None) if exchange == "NSE" else (f"{symbol} LTD ", alt_id, None)
+                    symbol, isin, alt_id = (symbol, isin, None) if exchange == "NSE" else (
+                        f"{symbol} LTD ",
+                        alt_id,
+                        None,
+                    )
                 close = rng.choice([0, -1, *[rng.randrange(5, 12) + position // 8] * 30, "9.0001"])
                 volume = rng.choice([0, -50_000, *[int(10 ** rng.uniform(3, 6.5))] * 30])
                 names = {"symbol": symbol, "isin": isin, "alt_id": alt_id, "exchange": exchange}
@@ -112,7 +118,9 @@ def _stored_quotes(rng, companies):
                     rows.append(quote(when, rng.choice([None, 30]), 1, **names))
     rows = _spoil(rng, rows, ["symbol", "isin", "alt_id", "open", "high", "low", "close", "volume"], 0.015)
     rows.append(quote("09-02", symbol="TWIN", isin="ZZ2", exchange="BSE", alt_id=companies[11][2]))
-    return rows + [quote(when, exchange=name) for name in ("nse", "", "A/B=C", "12") for when in ("2023-02-16", "08-30")]
+    return rows + [
+        quote(when, exchange=name) for name in ("nse", "", "A/B=C", "12") for when in ("2023-02-16", "08-30")
+    ]
 
 
 def _line(rng, companies, exchange):
@@ -145,7 +153,10 @@ def _legacy_quotes(rng, companies):
             "sc_name": f"{symbol} LTD ",
             "sc_type": rng.choice(["Q", "Q", "EQ", "q", "B"]),
         }
-        | {name: rng.choice(NUMBERS + NON_NUMBERS) for name in ("tottrdqty", "no_of_shrs", "open", "high", "low", "close")}
+        | {
+            name: rng.choice(NUMBERS + NON_NUMBERS)
+            for name in ("tottrdqty", "no_of_shrs", "open", "high", "low", "close")
+        }
         for symbol, isin, code in companies * 4
     ]
     return _spoil(rng, rows, ["symbol", "series", "sc_code", "sc_type"])
@@ -158,7 +169,7 @@ def _day_files(rng, companies):
         lines = [header] + [[*_line(rng, companies, exchange), 'a,"b"\r\nc'] for _ in range(rng.choice([0, 6, 12, 12]))]
         quoted = [['"{}"'.format((line[n] or "").replace('"', '""')) for n in order] for line in lines]
         records = [",".join(fields) for fields in quoted] + rng.sample(["", "", "short,line", '""'], 2)
-        return (rng.choice(["", "﻿"]) + rng.choice(["\n", "\r\n"]).join(records)).encode()
+        return (rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(records)).encode()
 
     def attempt(exchange):
         pack = zipped if exchange == "NSE" else lambda *members: members[-1]
@@ -174,8 +185,14 @@ def _day_files(rng, companies):
         for name in names
         for segment in (0, 0, 0, 1, 1)
     ]
-    attempts += [("NSE", "20240911.csv", 0, START, 404, None, None), ("NSE", "20240911.csv", 1, START, None, "timeout", None)]
-    attempts += [("BSE", "20240911.csv", 0, START, 404, None, None), ("BSE", "20240911.csv", 1, START, None, None, None)]
+    attempts += [
+        ("NSE", "20240911.csv", 0, START, 404, None, None),
+        ("NSE", "20240911.csv", 1, START, None, "timeout", None),
+    ]
+    attempts += [
+        ("BSE", "20240911.csv", 0, START, 404, None, None),
+        ("BSE", "20240911.csv", 1, START, None, None, None),
+    ]
     fields = ("exchange", "file_name", "segment", "fetched_at", "http_status", "error", "content")
     return [{"file_id": number} | dict(zip(fields, values, strict=True)) for number, values in enumerate(attempts)]
 
@@ -224,7 +241,8 @@ def _company_page(rng, symbol, isin, code, ratios_url, peer):
         f'<p><span class="num cap">{_figure(rng)}</span> <i class=cap>1</i></p>'
         f'<div id="menu"><ul><li><a href="#top">Top</a></li><li>{link}</li></ul></div><a href={peer}>Peer</a>'
         '<div id="company_info"><ul class="comdetl"><li><span>Office:</span><p>Here</p></li></ul>'
-        f'<ul class="wide comdetl">{"".join(entries)}</ul></div><ul class="comdetl"><li><span>ISIN:</span><p>No</p></ul>',
+        f'<ul class="wide comdetl">{"".join(entries)}</ul></div>'
+        '<ul class="comdetl"><li><span>ISIN:</span><p>No</p></ul>',
     )
 
 
@@ -234,8 +252,12 @@ def _site(rng, companies):
     for number, (url, (symbol, isin, code)) in enumerate(zip(urls, companies, strict=True)):
         ratios_url = f"https://site.example/c{number // 2}/ratiosVI/?from=ratiosVI&x=1&copy=2"
         if number % 11 != 7:
-            pages[url] = None if number % 11 == 9 else _company_page(rng, symbol, isin, code, ratios_url, urls[number - 1])
-        for kind in rng.sample(["ratiosVI", "consolidated-ratiosVI", "results/yearly", "results/consolidated-yearly"], 3):
+            pages[url] = None if number % 11 == 9 else _company_page(
+                rng, symbol, isin, code, ratios_url, urls[number - 1]
+            )
+        for kind in rng.sample(
+            ["ratiosVI", "consolidated-ratiosVI", "results/yearly", "results/consolidated-yearly"], 3
+        ):
             pages[ratios_url.replace("ratiosVI", kind)] = _statement(rng)
 
         names = [f'{symbol}, "Sons" é', f"{symbol.lower()} ltd {number}"]
@@ -244,20 +266,34 @@ def _site(rng, companies):
             links += [{"name": name, "url": target, "page_pos": 0, "link_pos": number} for target in targets]
         for name in rng.sample(names, rng.choice([0, 1, 1, 1, 2])):
             labels = [("bse", code), ("sector", "First"), ("sector", rng.choice(["Steel", "Steel", "Paper", None]))]
-            labels += rng.sample([("Sector", "x"), ("name", "y"), ("a.b`c", "1\n2"), ("", ""), (None, "z"), ("nse", None)], 2)
+            labels += rng.sample(
+                [("Sector", "x"), ("name", "y"), ("a.b`c", "1\n2"), ("", ""), (None, "z"), ("nse", None)], 2
+            )
             attrs = [{"label": label, "value": value} for label, value in labels] + [None]
             entry = {"name": name, "url": rng.choice([url] * 6 + urls[:1]), "isin": rng.choice([isin] * 9 + [None])}
             directory.append(entry | {"attrs": rng.choice([attrs] * 8 + [None, []])})
 
-        words = [f'"{isin}" {symbol}', f'"{symbol}" "{isin}"', f'"{symbol}" {isin}', f'{symbol} "{isin}"', f"{symbol} {isin}"]
+        words = [
+            f'"{isin}" {symbol}',
+            f'"{symbol}" "{isin}"',
+            f'"{symbol}" {isin}',
+            f'{symbol} "{isin}"',
+            f"{symbol} {isin}",
+        ]
         for term in [f"{text} site:{INDEX_URL}" for text in words] + [isin, symbol, symbol[:4], symbol[:3]]:
             answers = rng.sample([url, rng.choice(urls), f"{INDEX_URL}A", f"{INDEX_URL}AB"], rng.randint(0, 3))
             results += [{"term": term, "rank": rng.choice([1, 1, 2, 5, 6]), "url": answer} for answer in answers]
 
     for section in ("", "A", "A?page=2", "A?page=010", "Others", "a", "A?page=", "A?page=1234567890"):
         anchors = [f"<a class='x bl_12' href='{link['url']}'>{link['name']}</a>" for link in rng.sample(links[:60], 6)]
-        anchors += ["<span class=bl_12>No address</span>", "<a class=bl_120 href=x>Other</a>", "<b class=bl_12 href></b>"]
+        anchors += [
+            "<span class=bl_12>No address</span>",
+            "<a class=bl_120 href=x>Other</a>",
+            "<b class=bl_12 href></b>",
+        ]
         cells = "".join(f"<td>{anchor}</td>" for anchor in rng.sample(anchors, len(anchors)))
-        pages[INDEX_URL + section] = _untidy(rng, f"<table><tr>{cells}</tr></table><a href='{INDEX_URL}A?page=3'>Next</a>")
+        pages[INDEX_URL + section] = _untidy(
+            rng, f"<table><tr>{cells}</tr></table><a href='{INDEX_URL}A?page=3'>Next</a>"
+        )
     pages[f"{INDEX_URL}B"] = None
     return pages, links, directory, results

@@ -37,7 +37,9 @@ def test_settings_change_only_what_they_name():
     assert (settings.watchlist.excluded_prefixes, settings.watchlist.excluded_suffixes) == ((), ("ETF",))
 
 
-@pytest.mark.parametrize("text", ["retention = 1", "screens.nope.ratio = 2", 'watchlist.screens = ["nope"]', "exchanges.NSE.x = 1"])
+@pytest.mark.parametrize(
+    "text", ["retention = 1", "screens.nope.ratio = 2", 'watchlist.screens = ["nope"]', "exchanges.NSE.x = 1"]
+)
 def test_a_misspelt_setting_is_refused(text):
     with pytest.raises(ValueError, match="unknown name"):
         parse_settings(text)
@@ -64,6 +66,19 @@ def test_a_store_is_kept_and_screened_from_the_command_line(spark, tmp_path, cap
         assert column(workspace.alerts.read(), "symbol", "run_date") == [("ADANIX", day("09-02"))]
 
 
+def test_a_store_of_csv_files_in_two_layouts_is_taken_over(spark, tmp_path):
+    (tmp_path / "old/bse").mkdir(parents=True)
+    (tmp_path / "old/companies.csv").write_text("name,url\nAlpha,alpha\n")
+    (tmp_path / "old/bse/20240603.csv").write_text("isin,symbol,group,OPEN,high,low,close,volume\n1,A  ,B,7,7,7,7,5\n")
+    (tmp_path / "old/bse/20240830.csv").write_text("symbol,isin,alt_id,open,high,low,close,volume\nA,ZZ1,1,,,,,5.0\n")
+    main(["import-store", f"{tmp_path}/old", f"--input={tmp_path}/in", f"--output={tmp_path}/out"])
+    expected = [
+        quote("06-03", 7, 5, exchange="BSE", symbol="A  ", isin="1", alt_id=None),
+        quote("08-30", None, 5, exchange="BSE", symbol="A"),
+    ]
+    assert_same_rows(Workspace(spark, tmp_path / "out").quotes.read(), expected)
+
+
 def test_the_directory_is_kept_and_used_from_the_command_line(spark, odd_dir, tmp_path):
     def run(*words):
         main([*words, f"--input={odd_dir}", f"--output={tmp_path}"])
@@ -72,7 +87,8 @@ def test_the_directory_is_kept_and_used_from_the_command_line(spark, odd_dir, tm
     run("export-directory")
     run("import-directory", f"{tmp_path}/directory.csv")
     names = ("name", "url", "isin")
-    assert column(Workspace(spark, tmp_path).directory.read(), *names) == column(brute_force.Site(odd_dir).refresh_directory(), *names)
+    expected = column(brute_force.Site(odd_dir).refresh_directory(), *names)
+    assert column(Workspace(spark, tmp_path).directory.read(), *names) == expected
     run("report", "--rows=4")
     assert spark.read.parquet(f"{tmp_path}/latest/typed").count() == 4
 
@@ -83,4 +99,5 @@ def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path)
 
     landing = write_tables(tmp_path / "landing", stored_quotes=[quote("08-30")])
     main(["stream", "totals", f"--landing={landing}", f"--input={odd_dir}", f"--output={tmp_path}"])
-    assert column(spark.read.parquet(f"{tmp_path}/streams/totals/totals"), "unit", "value") == [("month", 1000), ("quarter", 1000)]
+    totals = spark.read.parquet(f"{tmp_path}/streams/totals/totals")
+    assert column(totals, "unit", "value") == [("month", 1000), ("quarter", 1000)]

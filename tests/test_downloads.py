@@ -39,7 +39,12 @@ def test_failures_do_not_stop_the_rest_and_are_tried_again_next_time(spark, tmp_
     links = frame(spark, "company_links", [{"name": url, "url": url} for url in urls])
     directory, tables = frame(spark, "company_directory", [{"name": "known"}]), Tables(spark, tmp_path)
 
-    answers = {"good": b"caf\xc3\xa9 \xff", "flaky": [503, "timeout", b"at last"], "slow": "timeout", "dead": [404, b""]}
+    answers = {
+        "good": b"caf\xc3\xa9 \xff",
+        "flaky": [503, "timeout", b"at last"],
+        "slow": "timeout",
+        "dead": [404, b""],
+    }
     outcome = fetching.fetch_company_pages(links, directory, tables, answering(answers))
     assert column(outcome, "url", "http_status", "error") == [
         ("dead", 404, "refused"),
@@ -47,8 +52,13 @@ def test_failures_do_not_stop_the_rest_and_are_tried_again_next_time(spark, tmp_
         ("good", 200, None),
         ("slow", None, "timeout"),
     ]
-    assert column(fetching.fetch_company_pages(links, directory, tables, answering({"slow": b"now"})), "url") == ["dead", "slow"]
-    assert column(tables["site_pages"], "url", "html") == [("flaky", "at last"), ("good", "café �"), ("slow", "now")]
+    outcome = fetching.fetch_company_pages(links, directory, tables, answering({"slow": b"now"}))
+    assert column(outcome, "url") == ["dead", "slow"]
+    assert column(tables["site_pages"], "url", "html") == [
+        ("flaky", "at last"),
+        ("good", "café \ufffd"),
+        ("slow", "now"),
+    ]
 
 
 def test_the_index_is_followed_from_page_to_page(spark, tmp_path):
@@ -70,5 +80,7 @@ def test_the_daily_job_downloads_what_it_needs(spark, tmp_path):
         "alpha": b"Alpha <b class=cap>1,500</b><ul id=menu><li><li><a href=alpha/ratiosVI>Ratios</a></ul>",
         "alpha/ratiosVI": b"<table><tr><tr><td>Return<td>12.5<td>--<td>3</table>",
     }
-    report = run_daily(spark, day("09-13"), folder, str(tmp_path / "out"), Settings(downloads=answering(answers)), online=True)
+    report = run_daily(
+        spark, day("09-13"), folder, str(tmp_path / "out"), Settings(downloads=answering(answers)), online=True
+    )
     assert column(report, "symbol", "market_cap", "standalone_rnw") == [("ALPHA", 1500, [12.5, None, 3, None, None])]

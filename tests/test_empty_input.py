@@ -14,7 +14,9 @@ LISTS_OF_GAPS = ("plan_ingest", "ingest_status", "index_coverage")
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     rules = [{"field": field, "identifier": text} for field, text in SELECTORS.items()]
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()) | {"page_selectors": rules})
+    return write_tables(
+        tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()) | {"page_selectors": rules}
+    )
 
 
 @pytest.mark.parametrize("name", all_queries())

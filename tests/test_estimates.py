@@ -26,7 +26,8 @@ def test_value_quantiles_are_within_their_rank_error(spark, data_dir):
         if row["close"] is not None and row["volume"] is not None:
             groups[row["exchange"], row["date"].replace(day=1)].append(float(row["close"] * row["volume"]))
     found = rows(history.approx_value_quantiles(spark, data_dir))
-    assert {(row["exchange"], row["period"]): row["n_rows"] for row in found} == {key: len(v) for key, v in groups.items()}
+    counts = {(row["exchange"], row["period"]): row["n_rows"] for row in found}
+    assert counts == {key: len(values) for key, values in groups.items()}
     for row in found:
         values = sorted(groups[row["exchange"], row["period"]])
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
@@ -51,13 +52,17 @@ def test_heavy_isins_on_stored_quotes(spark, data_dir):
     found = dict(history.approx_heavy_isins(spark, data_dir).collect())
     assert PLACEHOLDER_ISIN in found
     assert {isin for isin, n in counts.items() if n > 0.02 * counts.total()} <= found.keys()
-    assert all(counts[isin] >= 0.01 * counts.total() and abs(n - counts[isin]) <= 0.005 * counts.total() for isin, n in found.items())
+    for isin, estimate in found.items():
+        assert counts[isin] >= 0.01 * counts.total()
+        assert abs(estimate - counts[isin]) <= 0.005 * counts.total()
 
 
 def test_sketches_hold_when_there_are_far_more_isins_than_they_track(spark):
     isin = F.expr("CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 48 = 1 THEN 'over' WHEN id % 102 = 2 THEN 'under' END")
     quotes = spark.range(300_000, numPartitions=6).select(
-        F.coalesce(isin, F.col("id").cast("string")).alias("isin"), F.lit(day("08-30")).alias("date"), F.lit(1).alias("volume")
+        F.coalesce(
+            isin, F.col("id").cast("string")
+        ).alias("isin"), F.lit(day("08-30")).alias("date"), F.lit(1).alias("volume")
     )
     assert dict(sketches.heavy_isins(quotes).collect()) == pytest.approx({"third": 100_000, "over": 6_250}, abs=1_500)
     assert sketches.active_securities(quotes).first().n_securities == pytest.approx(190_811, rel=0.05)
@@ -92,7 +97,9 @@ def test_clusters_are_tight(spark, data_dir):
     found = rows(models.cluster_listings(spark, data_dir))
     assert sorted(map(listing, found)) == sorted(key for key, values in logs.items() if len(values) >= 3)
     points = np.array([(row["level"], row["swing"]) for row in found])
-    assert points == pytest.approx(np.array([(np.mean(logs[listing(row)]), np.ptp(logs[listing(row)])) for row in found]))
+    assert points == pytest.approx(
+        np.array([(np.mean(logs[listing(row)]), np.ptp(logs[listing(row)])) for row in found])
+    )
 
     points, clusters = (points - points.mean(axis=0)) / points.std(axis=0), np.array([row["cluster"] for row in found])
     assert set(clusters) == set(range(5))

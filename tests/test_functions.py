@@ -25,8 +25,14 @@ def evaluate(spark, function, values, kind=TEXT):
         (
             numbers.parse_price,
             {" 12.5 ": Decimal("12.5"), "0.00005": Decimal("0.0001"), "-0.00005": Decimal("-0.0001")}
-            | {"0" * 50 + "7": 7, "1." + "0" * 4 + "4" + "9" * 50: 1, "99999999999999.9999": Decimal("99999999999999.9999")}
-            | dict.fromkeys(["99999999999999.99995", "9" * 50, "12d", "nan", "1,200", "+1", ".5", "5.", "1\n", "", None]),
+            | {
+                "0" * 50 + "7": 7,
+                "1." + "0" * 4 + "4" + "9" * 50: 1,
+                "99999999999999.9999": Decimal("99999999999999.9999"),
+            }
+            | dict.fromkeys(
+                ["99999999999999.99995", "9" * 50, "12d", "nan", "1,200", "+1", ".5", "5.", "1\n", "", None]
+            ),
         ),
         (
             numbers.parse_volume,
@@ -36,7 +42,9 @@ def evaluate(spark, function, values, kind=TEXT):
         (
             numbers.parse_figure,
             {"1,23,456.50": 123456.5, "\xa0 -2\n": -2, "+.5E1": 5, "5.": 5, ", 7": 7}
-            | dict.fromkeys(["--", "nan", "inf", "4d", "12%", "(3.10)", "1e999", "1 2", "1_0", "١", ".", "", None]),
+            | dict.fromkeys(
+                ["--", "nan", "inf", "4d", "12%", "(3.10)", "1e999", "1 2", "1_0", "\u0661", ".", "", None]
+            ),
         ),
         (
             lambda _: numbers.clean_code("x"),
@@ -44,7 +52,9 @@ def evaluate(spark, function, values, kind=TEXT):
         ),
         (
             dates.parse_date_key,
-            {"20240229": day("02-29")} | dict.fromkeys(["20230229", "2024083", "20240830\n", "00000101", "latest", None]),
+            {"20240229": day("02-29")} | dict.fromkeys(
+                ["20230229", "2024083", "20240830\n", "00000101", "latest", None]
+            ),
         ),
     ],
 )

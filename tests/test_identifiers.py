@@ -86,7 +86,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 def test_depths_take_the_shortest_way_and_ignore_cycles(spark):
-    edges = literal_table(spark, [(0, 1), (1, 2), (2, 3), (3, 4), (0, 2), (4, 0), (9, 0)], record(source=INT, target=INT))
+    edges = literal_table(
+        spark, [(0, 1), (1, 2), (2, 3), (3, 4), (0, 2), (4, 0), (9, 0)], record(source=INT, target=INT)
+    )
     depths = shortest_depths(literal_table(spark, [(0,)], record(node=INT)), edges)
     assert dict(depths.collect()) == {0: 0, 1: 1, 2: 1, 3: 2, 4: 3}
 

@@ -32,7 +32,7 @@ def texts(html, wanted):
         ("<script>'<b>x</b>'</SCRIPT ><!-- <b>y</b> --><title><b>z</b></title><b>1</b>", "b", ["1"]),
         ("<b>1<!-->2<!-- 3 -->4<!-- 5", "b", ["124"]),
         ("<b>1 < 2 &amp;&nbsp;&#65;&#x42;&lt;i&gt;\r\n</b>", "b", ["1 < 2 &\xa0AB<i>\n"]),
-        (f"<b>&#{'9' * 5000};</b>", "b", ["�"]),
+        (f"<b>&#{'9' * 5000};</b>", "b", ["\ufffd"]),
         ("<b title='a>b'>x</b><b title=\"y>z", "b", ["x"]),
         ("<b class='a\tb'>1</b><b class=ab>2</b><b class=B>3</b><b CLASS=b class=c>4</b>", ".b", ["1", "4"]),
         ("<i id=x class=y>1</i><b id=x>2</b>", "i#x.y", ["1"]),

@@ -35,11 +35,16 @@ def displayed(row):
     """The cells that a typed report row should show, with numbers still as numbers."""
     figures = [figure for name in SERIES for figure in [*(row[name] or [None] * 5), None]]
     cells = [row["symbol"], row["isin"], row["exchange"], row["filter"], row["market_cap"], *figures, row["date_str"]]
-    return dict(enumerate(("" if row["status"] == "matched" else NO_MATCH_TEXT) if cell is None else cell for cell in cells))
+    return dict(
+        enumerate(("" if row["status"] == "matched" else NO_MATCH_TEXT) if cell is None else cell for cell in cells)
+    )
 
 
 def read_back(row):
-    return {n: float(cell) if 4 <= n < 53 and cell not in ("", NO_MATCH_TEXT) else cell for n, cell in enumerate(row.values())}
+    return {
+        n: float(cell) if 4 <= n < 53 and cell not in ("", NO_MATCH_TEXT) else cell
+        for n, cell in enumerate(row.values())
+    }
 
 
 def test_latest_report_shows_the_typed_report(spark, data_dir):
@@ -119,7 +124,18 @@ def test_the_exported_directory_has_a_column_per_label_and_is_in_name_order(spar
     directory.export_directory(Tables(spark, odd_dir)["company_directory"], str(tmp_path / "csv"))
     written = csv_rows(tmp_path / "csv")
     assert [row["name"] for row in written] == sorted(row["name"] for row in read_table(odd_dir, "company_directory"))
-    assert list(written[0]) == ["name", "url", "isin", "label:", "label:%53ector", "a.b`c", "bse", "label:name", "nse", "sector"]
+    assert list(written[0]) == [
+        "name",
+        "url",
+        "isin",
+        "label:",
+        "label:%53ector",
+        "a.b`c",
+        "bse",
+        "label:name",
+        "nse",
+        "sector",
+    ]
 
 
 def test_the_directory_survives_export_and_import(spark, data_dir):
@@ -135,4 +151,5 @@ def test_index_coverage(spark, odd_dir):
     found = column(index_coverage(spark, odd_dir), "section_pos", "page_no", "status")
     saved = [(0, 1), (1, 1), (1, 2), (1, 10), (27, 1)]
     missing = [(1, 3), *((section, 1) for section in range(3, 27))]
-    assert set(found) == {(*page, "saved") for page in saved} | {(2, 1, "failed")} | {(*page, "missing") for page in missing}
+    expected = {"saved": saved, "failed": [(2, 1)], "missing": missing}
+    assert sorted(found) == sorted((*page, status) for status in expected for page in expected[status])

@@ -30,11 +30,23 @@ CASES = {
     "last close unknown": ("monthly_surge", False, [("07-15", 10, 1), ("08-20", 11, 300_000), ("08-21", None, 1)]),
     "surge still to come": ("monthly_surge", False, [("07-15", 10, 1), ("08-20", 11, 1), ("08-31", 11, 300_000)]),
     "surge undone later": ("monthly_surge", True, [("07-15", 10, 1), ("08-20", 11, 10**6), ("08-31", 11, -(10**6))]),
-    "summed by day": ("quarterly_surge", True, [("05-15", 10, 300_000), ("07-15", 20, 200_000), ("08-20", 11, 200_000)]),
+    "summed by day": (
+        "quarterly_surge",
+        True,
+        [("05-15", 10, 300_000), ("07-15", 20, 200_000), ("08-20", 11, 200_000)],
+    ),
     "last close": ("quarterly_surge", False, [("05-15", 10, 300_000), ("07-15", 20, 200_000), ("08-20", 9, 300_000)]),
-    "gaps, falling": ("twice_in_6_months", True, [("02-15", 10, 100_000), ("05-15", 9, 300_000), ("08-30", 8, 700_000)]),
+    "gaps, falling": (
+        "twice_in_6_months",
+        True,
+        [("02-15", 10, 100_000), ("05-15", 9, 300_000), ("08-30", 8, 700_000)],
+    ),
     "a day early": ("twice_in_6_months", False, [("02-15", 10, 100_000), ("05-15", 9, 300_000), ("08-29", 8, 700_000)]),
-    "base too old": ("twice_in_6_months", False, [("01-31", 10, 100_000), ("05-15", 9, 300_000), ("08-30", 8, 700_000)]),
+    "base too old": (
+        "twice_in_6_months",
+        False,
+        [("01-31", 10, 100_000), ("05-15", 9, 300_000), ("08-30", 8, 700_000)],
+    ),
     "window starts on the 1st": ("thrice_in_12_months", True, A_YEAR),
     "shorter window": ("twice_in_6_months", False, A_YEAR),
     "high just expired": ("new_high", True, [("2023-08-31", 100, 1), ("2023-09-01", 50, 1), ("08-30", 50, 1)]),
@@ -100,7 +112,9 @@ def test_the_preferred_listing_keeps_only_its_own_labels(spark):
 
 
 def test_an_excluded_symbol_takes_its_security_off_the_list(spark):
-    quotes = [row for name in ("GOLDETF", "ADANIX", "ETFCO", "XRELIANCE") for row in quarterly_riser(symbol=name, isin=name)]
+    quotes = [
+        row for name in ("GOLDETF", "ADANIX", "ETFCO", "XRELIANCE") for row in quarterly_riser(symbol=name, isin=name)
+    ]
     quotes += quarterly_riser(symbol="GOLD", isin="GOLDETF", exchange="BSE")
     assert [symbol for _, symbol, _ in watchlist(spark, quotes)] == ["ETFCO", "XRELIANCE"]
 

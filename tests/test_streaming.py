@@ -88,7 +88,9 @@ def test_alerts(spark, odd_dir, shuffled_run, crosswalk):
 
 
 def test_alert_reports(spark, odd_dir, shuffled_run):
-    job = shuffled_run(lambda folder: AlertReportStream(spark, folder, read_site(Tables(spark, odd_dir))), "alert_history")
+    job = shuffled_run(
+        lambda folder: AlertReportStream(spark, folder, read_site(Tables(spark, odd_dir))), "alert_history"
+    )
     assert_same_rows(job.result(), brute_force.Site(odd_dir).stream_alert_reports())
 
 
@@ -115,7 +117,9 @@ def test_a_redelivered_attempt_counts_once_and_an_earlier_one_displaces_it(spark
         deliver(landing, "day_files", [attempt | {"file_id": 1, "fetched_at": now, "content": day_file("BSE")}])
     job.run(landing, max_files=1)
     assert column(job.result(), "symbol") == ["ALPHA"]
-    deliver(landing, "day_files", [attempt | {"file_id": 2, "fetched_at": now - timedelta(1), "content": HEADER.encode()}])
+    deliver(
+        landing, "day_files", [attempt | {"file_id": 2, "fetched_at": now - timedelta(1), "content": HEADER.encode()}]
+    )
     job.run(landing)
     assert job.result().isEmpty()
 
