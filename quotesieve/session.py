@@ -34,7 +34,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
+    """Change one SQL setting for a ``with`` block. Of blocks that overlap in threads, the first restores it."""
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -42,7 +42,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     finally:
         if before is None:
             spark.conf.unset(key)
-        else:
+        elif before != value:
             spark.conf.set(key, before)
 
 

@@ -13,6 +13,7 @@ from collections import defaultdict
 from functools import cached_property
 from html.parser import HTMLParser
 
+from quotesieve.functions.dates import calendar_days
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.extraction import SERIES
 from tests.support import HEADER, day, read_table, run_sql
@@ -97,6 +98,55 @@ def replayed_alerts(folder, run_dates, history):
     return alerts
 
 
+class Loads:
+    """The queries over day files and many run dates. Each public method is named after its query."""
+
+    def __init__(self, folder):
+        self._folder = folder
+        self._attempts = read_table(folder, "day_files")
+        self._days = {(row["exchange"], row["date"]) for row in read_table(folder, "stored_quotes")}
+
+    def read_day_files(self):
+        return day_file_rows(self._attempts)
+
+    def update_quote_store(self):
+        return updated_store(self._folder)
+
+    def stream_quotes(self):
+        return downloaded_quotes(self._folder)
+
+    def ingest_status(self):
+        days = run_sql(self._folder, "business_days")
+        return [self._status(**row) for row in days if day("07-19") <= row["date"] <= day("09-13")]
+
+    def _status(self, exchange, date):
+        file = (exchange, f"{date:%Y%m%d}.csv")
+        attempts = [row for row in self._attempts if (row["exchange"], row["file_name"]) == file]
+        read = {row["segment"] for row in attempts if file_records(row) is not None}
+        statuses = {
+            "already_present": (exchange, date) in self._days,
+            "loaded": read,
+            "not_tried": not attempts,
+            "no_data": all(row["http_status"] == 404 or row["error"] == "timeout" for row in attempts),
+            "failed": True,
+        }
+        return {
+            "exchange": exchange,
+            "date": date,
+            "status": next(filter(statuses.get, statuses)),
+            "n_attempts": len(attempts),
+            "n_segments": len({row["segment"] for row in attempts}),
+            "n_segments_read": len(read),
+        }
+
+    def replay_watchlists(self):
+        history = [row for row in read_table(self._folder, "alert_history") if row["run_date"] < day("06-10")]
+        return replayed_alerts(self._folder, calendar_days(day("06-10"), day("08-30")), history)
+
+    def stream_alerts(self):
+        return replayed_alerts(self._folder, {date for _, date in self._days}, [])
+
+
 class Node:
     def __init__(self, tag, attrs, parent):
         self.tag, self.parent, self.content = tag, parent, []

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results as multisets."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotesieve.queries import SCREEN_DAY
+from quotesieve.queries.catalog import all_queries
 from quotesieve.queries.definitions import sql_definition
 from quotesieve.sources.tables import TABLE_SCHEMAS
 
@@ -105,6 +107,18 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 
 
+def run_queries(request, spark, folder):
+    """Run the queries that a module's selected tests name, a few at a time, and return their futures by name.
+
+    Queries over a handful of rows spend their time being planned, on one core.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = {test.callspec.params["name"] for test in tests if "results" in test.fixturenames}
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: rows(query(spark, folder)), queries[name]) for name in sorted(names)}
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

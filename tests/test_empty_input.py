@@ -5,7 +5,7 @@ import pytest
 from quotesieve.queries.catalog import all_queries
 from quotesieve.sources.tables import TABLE_SCHEMAS
 from tests.odd_tables import SELECTORS
-from tests.support import write_tables
+from tests.support import run_queries, write_tables
 
 # These list what is missing, so they have most to say when there is nothing.
 LISTS_OF_GAPS = ("plan_ingest", "ingest_status", "index_coverage")
@@ -19,6 +19,11 @@ def empty_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    return run_queries(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert bool(all_queries()[name](spark, empty_dir).collect()) == (name in LISTS_OF_GAPS)
+def test_query_on_empty_tables(results, name):
+    assert bool(results[name].result()) == (name in LISTS_OF_GAPS)

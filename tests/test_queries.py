@@ -1,52 +1,53 @@
 """Every query with an exact result, against its SQL definition or a brute-force version."""
 
+from functools import cache
+
 import pytest
 
-from quotesieve.functions.dates import calendar_days
 from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY
 from quotesieve.queries.catalog import all_queries
 from quotesieve.queries.definitions import has_sql_definition
 from quotesieve.session import session_setting
-from tests import brute_force
-from tests.support import assert_same_rows, column, day, read_table, run_sql
+from tests.brute_force import Loads, Site, file_records
+from tests.support import assert_same_rows, column, read_table, run_queries, run_sql
 
 QUERIES = all_queries()
-PAGE_QUERIES = [name for name in QUERIES if hasattr(brute_force.Site, name)]
+EXACT_QUERIES = [name for name in QUERIES if has_sql_definition(name) or hasattr(Site, name) or hasattr(Loads, name)]
 
 
-@pytest.fixture(scope="module")
-def site(data_dir):
-    return brute_force.Site(data_dir)
+@cache
+def brute_force(kind, folder):
+    return kind(folder)
 
 
-def check(spark, folder, name, expected):
-    expected = list(expected)
-    assert expected, "the input is too plain to test this query"
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+def expected_rows(folder, name):
+    if has_sql_definition(name):
+        found = run_sql(folder, name)
+    else:
+        found = list(getattr(brute_force(Site if hasattr(Site, name) else Loads, folder), name)())
+    assert found, "the input is too plain to test this query"
+    return found
 
 
-@pytest.mark.parametrize("name", list(filter(has_sql_definition, QUERIES)))
-def test_query_matches_its_sql_definition(spark, data_dir, name):
-    check(spark, data_dir, name, run_sql(data_dir, name))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_queries(request, spark, data_dir)
 
 
-@pytest.mark.parametrize("name", PAGE_QUERIES)
-def test_page_query_matches_brute_force(spark, data_dir, site, name):
-    check(spark, data_dir, name, getattr(site, name)())
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query(results, data_dir, name):
+    assert_same_rows(results[name].result(), expected_rows(data_dir, name))
 
 
-@pytest.mark.parametrize("name", ["repair_identifiers", "fundamentals_report", "company_details", "crawl_depth"])
-def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, name):
-    expected = run_sql(odd_dir, name) if has_sql_definition(name) else getattr(brute_force.Site(odd_dir), name)()
+@pytest.mark.parametrize(
+    "name", ["repair_identifiers", "daily_screen_hits", "fundamentals_report", "company_details", "crawl_depth"]
+)
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, name):
     with (
         session_setting(spark, MAX_BROADCAST_ROWS_KEY, "0"),
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
-        check(spark, odd_dir, name, expected)
-
-
-def test_read_day_files(spark, data_dir):
-    check(spark, data_dir, "read_day_files", brute_force.day_file_rows(read_table(data_dir, "day_files")))
+        assert_same_rows(QUERIES[name](spark, odd_dir), expected_rows(odd_dir, name))
 
 
 def test_unreadable_downloads(spark, data_dir):
@@ -54,48 +55,6 @@ def test_unreadable_downloads(spark, data_dir):
         return row["exchange"], row["file_name"], row["segment"]
 
     attempts = read_table(data_dir, "day_files")
-    faulty = [row for row in attempts if brute_force.file_records(row) is None]
-    read = {segment(row) for row in attempts if row not in faulty}
-    found = column(QUERIES["unreadable_downloads"](spark, data_dir), "file_id", "made_good")
-    assert sorted(found) == sorted((row["file_id"], segment(row) in read) for row in faulty)
-
-
-def test_update_quote_store(spark, data_dir):
-    check(spark, data_dir, "update_quote_store", brute_force.updated_store(data_dir))
-
-
-def test_stream_quotes(spark, data_dir):
-    check(spark, data_dir, "stream_quotes", brute_force.downloaded_quotes(data_dir))
-
-
-def test_ingest_status(spark, data_dir):
-    files = read_table(data_dir, "day_files")
-    present = {(row["exchange"], row["date"]) for row in read_table(data_dir, "stored_quotes")}
-
-    def expected(exchange, date):
-        attempts = [row for row in files if (row["exchange"], row["file_name"]) == (exchange, f"{date:%Y%m%d}.csv")]
-        read = {row["segment"] for row in attempts if brute_force.file_records(row) is not None}
-        statuses = {
-            "already_present": (exchange, date) in present,
-            "loaded": read,
-            "not_tried": not attempts,
-            "no_data": all(row["http_status"] == 404 or row["error"] == "timeout" for row in attempts),
-            "failed": True,
-        }
-        counts = {"n_attempts": len(attempts), "n_segments": len({row["segment"] for row in attempts})}
-        status = next(filter(statuses.get, statuses))
-        return {"exchange": exchange, "date": date, "status": status, **counts, "n_segments_read": len(read)}
-
-    days = [row for row in run_sql(data_dir, "business_days") if day("07-19") <= row["date"] <= day("09-13")]
-    check(spark, data_dir, "ingest_status", (expected(**row) for row in days))
-
-
-def test_replay_watchlists(spark, data_dir):
-    history = [row for row in read_table(data_dir, "alert_history") if row["run_date"] < day("06-10")]
-    expected = brute_force.replayed_alerts(data_dir, calendar_days(day("06-10"), day("08-30")), history)
-    check(spark, data_dir, "replay_watchlists", expected)
-
-
-def test_stream_alerts(spark, data_dir):
-    run_dates = {row["date"] for row in read_table(data_dir, "stored_quotes")}
-    check(spark, data_dir, "stream_alerts", brute_force.replayed_alerts(data_dir, run_dates, []))
+    read = {segment(row) for row in attempts if file_records(row) is not None}
+    expected = [(row["file_id"], segment(row) in read) for row in attempts if file_records(row) is None]
+    assert sorted(column(QUERIES["unreadable_downloads"](spark, data_dir), "file_id", "made_good")) == sorted(expected)

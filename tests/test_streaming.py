@@ -83,7 +83,7 @@ def test_trailing_highs_remember_52_weeks_at_most(spark, odd_dir, shuffled_run,
 
 def test_alerts(spark, odd_dir, shuffled_run, crosswalk):
     job = shuffled_run(lambda folder: AlertStream(spark, folder, crosswalk), "stored_quotes")
-    expected = brute_force.replayed_alerts(odd_dir, {row["date"] for row in read_table(odd_dir, "stored_quotes")}, [])
+    expected = brute_force.Loads(odd_dir).stream_alerts()
     assert_same_rows(job.result().select(*expected[0]), expected)
 
 
