@@ -12,13 +12,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.operators.calendar import plan_downloads
-from quotesieve.operators.directory import crawl_index, extend
+from quotesieve.operators.directory import crawl_index
 from quotesieve.operators.history import PriceHistory
 from quotesieve.plans import daily, directory, fetching, ingest, reporting, screening
 from quotesieve.queries.catalog import all_queries
 from quotesieve.session import build_session, checkpoint, write_table
 from quotesieve.settings import DEFAULT_SETTINGS, parse_settings
-from quotesieve.sources.directory import read_directory_csv
 from quotesieve.sources.landing import landed_files, read_csv_store
 from quotesieve.sources.site import read_rules
 from quotesieve.sources.tables import Tables
@@ -130,8 +129,7 @@ class Commands:
 
     def import_directory(self) -> None:
         """Make a CSV file the current directory."""
-        entries = read_directory_csv(self.spark, self.args.csv)
-        self.workspace.directory.write(extend(entries, entries.limit(0)).orderBy("name"))
+        directory.import_directory(self.spark, self.args.csv, self.workspace.directory)
 
     def stream(self) -> None:
         """Run a streaming job on the Parquet files that arrive in a landing folder."""

@@ -55,18 +55,15 @@ def link_details(links: DataFrame, pages: DataFrame) -> DataFrame:
     return look_up(pairs, _details_by_url(pages, links), ["url"], "inner").select("name", "url", "details")
 
 
+def one_per_name(entries: DataFrame) -> DataFrame:
+    """Of several directory rows with one name, the one with the least URL."""
+    return entries.groupBy("name").agg(F.min(F.struct("url", "isin", "attrs")).alias("entry")).select("name", "entry.*")
+
+
 def entries_from(details: DataFrame) -> DataFrame:
-    """Directory rows for the links whose page states an ISIN. Of several for one name, the least URL wins."""
-    entry = F.struct(
-        "url", value_of("details", _ISIN_LABEL).alias("isin"), lower_cased_except("details", _ISIN_LABEL).alias("attrs")
-    )
-    return (
-        details.select("name", entry.alias("entry"))
-        .where(F.col("entry.isin").isNotNull())
-        .groupBy("name")
-        .agg(F.min("entry").alias("entry"))
-        .select("name", "entry.*")
-    )
+    """A directory row for each name that has a link whose page states an ISIN."""
+    isin, attrs = value_of("details", _ISIN_LABEL), lower_cased_except("details", _ISIN_LABEL)
+    return one_per_name(details.withColumns({"isin": isin, "attrs": attrs}).where("isin IS NOT NULL"))
 
 
 def extend(directory: DataFrame, entries: DataFrame) -> DataFrame:

@@ -90,10 +90,10 @@ def _running_months(quotes: DataFrame, first: date, screens: Sequence[Surge]) ->
     screen are therefore left out, without looking at their days.
     """
     may_hit = F.col("may_shrink") | any_of(screen.within_reach() for screen in screens)
-    months = checkpoint(
-        _months(quotes, screens, F.expr("bool_or(close < 0 OR volume < 0) AS may_shrink"))
-        .where(may_hit & ~is_true(F.col("resumes") <= first))
-    )
+    months = _months(quotes, screens, F.expr("bool_or(close < 0 OR volume < 0) AS may_shrink"))
+    months = checkpoint(months.where(may_hit & ~is_true(F.col("resumes") <= first)))
+
+    # A month whose last trade is no later than the first run date already stands as it must.
     moving = months.where(F.col("date") > first).drop("date", "value", "close")
     month = F.trunc("date", "month")
     quotes = quotes.where(F.col("date") >= period_start(first, "month"))
@@ -102,7 +102,7 @@ def _running_months(quotes: DataFrame, first: date, screens: Sequence[Surge]) ->
 
     so_far = per_listing("period").orderBy("date")
     running = {"value": F.sum("value").over(so_far), "resumes": F.coalesce(F.lead("date").over(so_far), "resumes")}
-    days = day_totals(quotes).withColumn("period", month).join(moving.hint("shuffle_hash"), _MONTH)
+    days = day_totals(quotes).withColumn("period", month).join(moving, _MONTH)
     return months.where(F.col("date") <= first).unionByName(days.withColumns(running))
 
 

@@ -177,6 +177,7 @@ class RepeatedSurge(Surge):
         value_lag, close_lag = F.col("value_lag"), F.col("close_lag")
         surged = self.value_surged(F.col("value"), value_lag) & self._close_agrees(F.col("close"), close_lag)
         earlier_months = by_month().rangeBetween(-self.months, -1)
+        # The first month in the window was compared with one outside it, so its surge is taken off again.
         n_surges = F.count_if(surged).over(earlier_months) - F.first(surged).over(earlier_months).cast("int")
         return {
             "n_surges": F.coalesce(n_surges.cast("int"), F.lit(0)),

@@ -3,14 +3,22 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.markets import INDEX_URL
-from quotesieve.operators.directory import crawl_index, entries_from, extend, flatten, link_details, unseen_links
+from quotesieve.operators.directory import (
+    crawl_index,
+    entries_from,
+    extend,
+    flatten,
+    link_details,
+    one_per_name,
+    unseen_links,
+)
 from quotesieve.operators.ordering import number_rows
 from quotesieve.session import write_table
-from quotesieve.sources.directory import write_directory_csv
+from quotesieve.sources.directory import read_directory_csv, write_directory_csv
 from quotesieve.sources.files import Location
 from quotesieve.sources.snapshots import Snapshots
 
@@ -63,3 +71,9 @@ def export_directory(directory: DataFrame, path: str) -> DataFrame:
     numbered = number_rows(directory, "name")
     write_directory_csv(numbered, path)
     return flatten(numbered)
+
+
+def import_directory(spark: SparkSession, path: str, saved: Snapshots) -> None:
+    """Save the CSV at ``path`` as the directory. A row needs a name and a URL, and a name counts once."""
+    entries = one_per_name(read_directory_csv(spark, path).dropna(subset=["name", "url"]))
+    saved.write(entries.withColumn("added", F.lit(False)).orderBy("name"))

@@ -48,8 +48,7 @@ class DirectoryStream(StreamJob):
         current = self._directory.read()
         starting, added = current.where(~F.col("added")), current.where("added").select(*DIRECTORY.names)
         arrived = entries_from(link_details(unseen_links(self._links, starting), batch))
-        best = added.unionByName(arrived).groupBy("name").agg(F.min(F.struct("url", "isin", "attrs")).alias("best"))
-        self._directory.write(extend(starting, best.select("name", "best.*")))
+        self._directory.write(extend(starting, one_per_name(added.unionByName(arrived))))
 
     def result(self) -> DataFrame:
         return self._directory.read()
