@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.operators.directory import entries_from, extend, link_details, unseen_links
+from quotesieve.operators.directory import entries_from, extend, link_details, one_per_name, unseen_links
 from quotesieve.operators.fundamentals import REPORT, build_report
 from quotesieve.operators.resolution import SavedSite
 from quotesieve.schemas import ALERTS, DIRECTORY, PAGES, record
