@@ -67,16 +67,17 @@ def first_rows(watchlist: DataFrame, n_rows: int) -> DataFrame:
 
 def display_report(report: DataFrame, no_match_text: str = NO_MATCH_TEXT) -> DataFrame:
     """The report as 54 text columns without nulls: each series spread over five, followed by a blank one."""
-    cells = {name: F.col(name) for name in ("symbol", "isin", "exchange", "filter", "market_cap")}
+    cells = {name: name for name in ("symbol", "isin", "exchange", "filter", "market_cap")}
     for number, name in enumerate(SERIES):
-        cells |= {f"{name}{YEARS - year}": F.get(name, year) for year in range(YEARS)}
-        cells[f"blank_{number}"] = F.lit(None)
-    cells["date_str"] = F.col("date_str")
+        cells |= {f"{name}{YEARS - year}": f"get({name}, {year})" for year in range(YEARS)}
+        cells[f"blank_{number}"] = "NULL"
+    cells["date_str"] = "date_str"
 
     as_text = {name: F.transform(name, format_figure) for name in SERIES}
     as_text["market_cap"] = format_figure(F.col("market_cap"))
     as_text["filler"] = F.when(F.col("status") == "matched", "").otherwise(no_match_text)
-    return report.withColumns(as_text).select(*(F.coalesce(cell, "filler") for cell in cells.values())).toDF(*cells)
+    filled = [f"coalesce({cell}, filler) AS {name}" for name, cell in cells.items()]
+    return report.withColumns(as_text).selectExpr(*filled)
 
 
 def matched_first(report: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class AlertHistory:
 
     def save_watchlist(self, watchlist: DataFrame, day: date) -> None:
         """Make ``watchlist`` all that ``day`` holds, even if it has no rows."""
-        self.save(watchlist.withColumn("run_date", F.lit(day)), [day])
+        self._table.replace(watchlist.withColumn("run_date", F.lit(day)), covering={(day,)}, clustered=True)
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:

@@ -23,20 +23,13 @@ def _key_value(text: str, kind: DataType) -> str | date | int:
 
 
 class PartitionedTable:
-    """A table under ``root``, partitioned by ``keys``, which are never null. A missing folder is an empty table.
+    """A table under ``root``, partitioned by ``keys``, which are never null. A missing folder is an empty table."""
 
-    Rows are rebalanced before they are written, which gives small partitions one file each and splits large ones
-    over many tasks. ``clustered`` saves that shuffle where each task is known to hold few different keys anyway.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], clustered: bool = False
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
         self._spark = spark
         self._root = Location(spark, root)
         self._schema = schema
         self._keys = list(keys)
-        self._clustered = clustered
 
     def partitions(self) -> dict[tuple, Location]:
         """The folder of each partition, by key values. No data file is opened."""
@@ -62,11 +55,14 @@ class PartitionedTable:
         texts = {key: F.coalesce(key, F.lit("")) for key in self._keys if self._schema[key].dataType == TEXT}
         return rows.withColumns(texts).select(*self._schema.names)
 
-    def replace(self, rows: DataFrame, covering: Collection[tuple] = ()) -> None:
+    def replace(self, rows: DataFrame, covering: Collection[tuple] = (), clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``covering`` that get no rows.
 
         Spark stages the files and swaps each folder in when the job commits, so a partition never mixes old and
         new rows, and doing it again changes nothing.
+
+        Rows are rebalanced first, which gives small partitions one file each and splits large ones over many
+        tasks. ``clustered`` saves that shuffle where each task is known to hold few different keys anyway.
         """
         rows = rows.select(*self._schema.names)
         outdated = {key: folder for key, folder in self.partitions().items() if key in covering} if covering else {}
@@ -75,9 +71,15 @@ class PartitionedTable:
             for filled in rows.select(*self._keys).distinct().collect():
                 outdated.pop(tuple(filled), None)
 
-        # Creating a file costs the same however small it is, so even a few rows are shared among all cores.
-        with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
-            writer = (rows if self._clustered else rows.hint("rebalance", *self._keys)).write.partitionBy(*self._keys)
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(self._root))
+        if clustered:
+            self._overwrite(rows)
+        else:
+            # Creating a file costs the same however small it is, so even a few rows are shared among all cores.
+            with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+                self._overwrite(rows.hint("rebalance", *self._keys))
         for folder in outdated.values():
             rows.drop(*self._keys).limit(0).write.mode("overwrite").parquet(str(folder))
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy(*self._keys).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(str(self._root))

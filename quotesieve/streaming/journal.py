@@ -17,14 +17,12 @@ from quotesieve.sources.partitioned import PartitionedTable
 class Journal:
     """Rows kept by ``keys`` and then by ``batch``, so that one key's entries are read without the others'."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str] = (), clustered: bool = False
-    ):
-        self._table = PartitionedTable(spark, root, record(*schema, batch=LONG), [*keys, "batch"], clustered)
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the batch's entry."""
-        self._table.replace(rows.withColumn("batch", F.lit(batch_id)))
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str] = ()):
+        self._table = PartitionedTable(spark, root, record(*schema, batch=LONG), [*keys, "batch"])
+
+    def record(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
+        """Make ``rows`` the batch's entry. Rows that are still in their arriving files' order are ``clustered``."""
+        self._table.replace(rows.withColumn("batch", F.lit(batch_id)), clustered=clustered)
 
     def touched(self, batch_id: int) -> set:
         """The values of the first key for which the batch brought rows."""

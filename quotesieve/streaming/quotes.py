@@ -18,9 +18,7 @@ from quotesieve.sources.quote_store import QuoteStore
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
 
-_CURRENT_QUOTES = record(
-    *(QUOTES[name] for name in (*LISTING, "date", "alt_id", *FIGURES)), landed_at=TIMESTAMP, n_versions=LONG
-)
+_VERSIONS = record(*(QUOTES[name] for name in (*LISTING, "date", "alt_id", *FIGURES)), landed_at=TIMESTAMP)
 
 
 class DayFileStream(StreamJob):
@@ -35,19 +33,19 @@ class DayFileStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, exchanges: Sequence[Exchange] = EXCHANGES):
         super().__init__(spark, folder)
         self._exchanges = exchanges
-        self._attempts = Journal(spark, f"{folder}/checked", CHECKED_ATTEMPTS, clustered=True)
-        self._unpacked = Journal(spark, f"{folder}/unpacked", record(*QUOTES, file_id=LONG), ["date"], clustered=True)
+        self._attempts = Journal(spark, f"{folder}/checked", CHECKED_ATTEMPTS)
+        self._unpacked = Journal(spark, f"{folder}/unpacked", record(*QUOTES, file_id=LONG), ["date"])
         self._store = QuoteStore(spark, f"{folder}/quotes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._attempts.record(check_attempts(batch, self._exchanges), batch_id)
+        self._attempts.record(check_attempts(batch, self._exchanges), batch_id, clustered=True)
         attempts = self._attempts.read()
         readable = attempts.where((F.col("batch") == batch_id) & F.col("fault").isNull())
         dates = distinct_dates(readable.select(day_file_date().alias("date")).dropna())
         if not dates:
             return
         records = unpack(batch, readable, self._exchanges)
-        self._unpacked.record(normalize(records, self._exchanges, keep=["file_id"]), batch_id)
+        self._unpacked.record(normalize(records, self._exchanges, keep=["file_id"]), batch_id, clustered=True)
 
         counting = counting_attempts(files_between(attempts, dates[0], dates[-1]), "batch")
         quotes = self._unpacked.read().join(counting, ["file_id", "batch"], "left_semi")
@@ -63,7 +61,7 @@ class DayFileStream(StreamJob):
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
     latest = F.max(F.struct("landed_at", "close", "volume", "open", "high", "low", "alt_id"))
-    merged = versions.groupBy(*LISTING, "date").agg(latest.alias("latest"), F.sum("n_versions").alias("n_versions"))
+    merged = versions.groupBy(*LISTING, "date").agg(latest.alias("latest"), F.count("*").alias("n_versions"))
     return merged.select(*LISTING, "date", "latest.*", "n_versions")
 
 
@@ -75,12 +73,12 @@ class QuoteUpsertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, exchanges: Sequence[Exchange] = EXCHANGES):
         super().__init__(spark, folder)
         self._exchanges = exchanges
-        self._versions = Journal(spark, f"{folder}/versions", _CURRENT_QUOTES, ["date"])
-        self._current = PartitionedTable(spark, f"{folder}/current", _CURRENT_QUOTES, ["date"])
+        self._versions = Journal(spark, f"{folder}/versions", _VERSIONS, ["date"])
+        self._current = PartitionedTable(spark, f"{folder}/current", record(*_VERSIONS, n_versions=LONG), ["date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         quotes = with_listing(normalize(batch, self._exchanges, keep=["landed_at"]))
-        self._versions.record(_latest_versions(quotes.withColumn("n_versions", F.lit(1))), batch_id)
+        self._versions.record(quotes, batch_id, clustered=True)
         affected = self._versions.read().where(date_in("date", self._versions.touched(batch_id)))
         self._current.replace(_latest_versions(affected))
 

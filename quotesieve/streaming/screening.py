@@ -89,12 +89,13 @@ class AlertStream(_StoredQuoteStream):
         super().__init__(spark, folder, crosswalk)
         self._rules = rules
         quotes = record(*_LISTING, date=DATE, high=PRICE, close=PRICE, volume=LONG, month=DATE)
-        self._quotes = Journal(spark, f"{folder}/quotes", quotes, ["month"], clustered=True)
+        self._quotes = Journal(spark, f"{folder}/quotes", quotes, ["month"])
         self._alerts = AlertHistory(spark, f"{folder}/alerts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Rows without a listing are recorded too, since their date is a run date all the same.
-        self._quotes.record(self._crosswalk.repair(batch).withColumn("month", F.trunc("date", "month")), batch_id)
+        repaired = self._crosswalk.repair(batch).withColumn("month", F.trunc("date", "month"))
+        self._quotes.record(repaired, batch_id, clustered=True)
         months = self._quotes.touched(batch_id)
         if not months:
             return
