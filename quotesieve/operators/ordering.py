@@ -7,17 +7,16 @@ from quotesieve.schemas import INT, LONG, record
 from quotesieve.session import checkpoint, literal_table
 
 
-def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
+def number_rows(rows: DataFrame, *order: Column | str, n_ranges: int | None = None) -> DataFrame:
     """Sort ``rows`` and put ``position``, counting from 1 without gaps, before their columns.
 
     Each range of the sort numbers its own rows, and one count per range tells where it starts. Partitions stay
     in order, so the files that they are written to do too. Rows that tie on all of ``order`` share a range; end
-    it with a column that tells them apart if there may be very many.
+    it with a column that tells them apart if there may be very many. By default Spark chooses ``n_ranges``.
     """
+    ordered = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order) if n_ranges else rows.sort(*order)
     # The checkpoint pins the ranges, which Spark draws from a sample, for both the counts and the result.
-    ranges = checkpoint(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    ranges = checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     shifts, next_position = [], 1
     for number, first_id, size in sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
         shifts.append((number, next_position - first_id))

@@ -13,6 +13,9 @@ from quotesieve.session import write_table
 
 log = logging.getLogger(__name__)
 
+# Spark pads file numbers to five digits, so more files than this would not sort by name.
+_MAX_FILES = 100_000
+
 
 def repair_history(stored: DataFrame, report_path: str) -> DataFrame:
     """All stored quotes under their current identifiers, with their calendar ``quarter``.
@@ -31,5 +34,6 @@ def export_history(stored: DataFrame, path: str) -> DataFrame:
     # A serial number as the last sort key lets the sort split even a huge run of identical rows.
     serial = stored.withColumn("serial", F.monotonically_increasing_id())
     quotes = with_listing(PriceHistory(stored).crosswalk.repair(serial)).select(*LISTING, "date", *FIGURES, "serial")
-    numbered = number_rows(quotes, *LISTING, "date", "close", "volume", "open", "high", "low", "serial")
-    return write_table(numbered.drop("serial"), path)
+    n_files = min(max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism), _MAX_FILES)
+    order = (*LISTING, "date", "close", "volume", "open", "high", "low", "serial")
+    return write_table(number_rows(quotes, *order, n_ranges=n_files).drop("serial"), path)

@@ -36,7 +36,7 @@ class QuoteStore:
         self.spark = spark
         self._table = PartitionedTable(spark, root, schema, EXCHANGE_DAYS.names)
         self._notes = Location(spark, root) / "_notes"
-        self._made_by_this_run = not Location(spark, root).exists()
+        self._added_in_this_run: set[ExchangeDay] = set()
 
     def days(self) -> set[ExchangeDay]:
         """The stored days, from the names of their folders."""
@@ -68,7 +68,9 @@ class QuoteStore:
         self._note(state._replace(unfinished=state.unfinished | new))
         self._table.replace(on_days(quotes, new), covering=new)
         self._note(state._replace(unfinished=state.unfinished - new))
-        return new & self.days()
+        added = new & self.days()
+        self._added_in_this_run |= added
+        return added
 
     def replace(self, quotes: DataFrame, days: Collection[ExchangeDay] | None = None) -> set[ExchangeDay]:
         """Make each of ``days``, by default all that the quotes have, hold exactly those quotes. Returns the days."""
@@ -82,7 +84,7 @@ class QuoteStore:
     def expire(self, today: date, weeks: int) -> set[ExchangeDay]:
         """Take the days more than ``weeks`` before ``today`` out of the store for good, and return them.
 
-        Zero weeks turns this off. Their files are deleted only if this run created the store. What an earlier
+        Zero weeks turns this off. A day's folder is deleted only if this very run added it. What an earlier
         run wrote is never deleted here: it is no longer read, and ``expired_folders`` lists it.
         """
         if weeks < 0:
@@ -92,9 +94,9 @@ class QuoteStore:
             return set()
         expired = {(exchange, day) for exchange, day in self.days() if day < horizon}
         self._note(state._replace(horizon=horizon))
-        if self._made_by_this_run:
-            for folder in self.expired_folders():
-                folder.remove()
+        folders = self._table.partitions()
+        for day in expired & self._added_in_this_run:
+            folders[day].remove()
         return expired
 
     def expired_folders(self) -> list[Location]:

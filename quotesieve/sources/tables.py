@@ -50,7 +50,7 @@ class Tables:
         """A table of pages or files, spread over all cores if Spark would leave some of them idle.
 
         Spark cuts a scan by compressed size, which says little about the work of parsing. Only a table too small
-        to give every core more than one piece is shuffled for this, by its first column, which is its key.
+        to give every core a piece is shuffled for this, by its first column, which is its key.
         """
         table, cores = self[name], self.spark.sparkContext.defaultParallelism
-        return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() <= cores else table
+        return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() < cores else table

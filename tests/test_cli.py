@@ -1,11 +1,14 @@
 """The command line and the settings file."""
 
+import re
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from quotesieve.cli import main
 from quotesieve.operators.watchlist import BY_LISTING
+from quotesieve.queries.catalog import all_queries
 from quotesieve.settings import DEFAULT_SETTINGS, parse_settings
 from quotesieve.sources.workspace import Workspace
 from tests import brute_force
@@ -101,3 +104,8 @@ def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path)
     main(["stream", "totals", f"--landing={landing}", f"--input={odd_dir}", f"--output={tmp_path}"])
     totals = spark.read.parquet(f"{tmp_path}/streams/totals/totals")
     assert column(totals, "unit", "value") == [("month", 1000), ("quarter", 1000)]
+
+
+def test_every_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(all_queries())

@@ -13,7 +13,7 @@ from quotesieve.operators.inspection import lookup_quotes
 from quotesieve.operators.lineage import securities
 from quotesieve.plans.history import export_history, repair_history
 from quotesieve.schemas import INT, record
-from quotesieve.session import literal_table, session_setting
+from quotesieve.session import literal_table
 from tests.support import column, day, frame, quote
 
 
@@ -95,8 +95,7 @@ def test_depths_take_the_shortest_way_and_ignore_cycles(spark):
 
 def test_exported_files_are_in_order_and_even_when_most_rows_are_identical(spark, tmp_path):
     quotes = [quote("08-30", symbol="HOT")] * 1500 + [quote("08-30", symbol=f"{n % 90}{n}") for n in range(500)]
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        exported = export_history(frame(spark, "stored_quotes", quotes), str(tmp_path / "history"))
+    exported = export_history(frame(spark, "stored_quotes", quotes).repartition(8), str(tmp_path / "history"))
     in_file_order = exported.orderBy("_metadata.file_name", "_metadata.row_index").collect()
     assert [row.position for row in in_file_order] == list(range(1, 2001))
     assert [row.symbol for row in in_file_order] == sorted(row["symbol"] for row in quotes)
