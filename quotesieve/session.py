@@ -10,28 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for each column expression triples the time it takes to build a plan.
+# Settings that can only be made before Spark starts.
+_AT_START = {
+    # Recording a Python call site for each column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The daily job generates more classes than the default cache holds, and streams need theirs for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+# Settings that are made only where the cluster hasn't made them.
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Without ``master``, spark-submit's choice holds."""
-    builder = SparkSession.builder.appName("quotesieve").config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName("quotesieve").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    preferred = dict(_UNLESS_SET)
+    if _is_local(spark):
+        # On one machine, tables are small: one task per core, for shuffles and for scans alike.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred["spark.sql.files.openCostInBytes"] = "1m"
+    for key, value in preferred.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
