@@ -48,10 +48,10 @@ def forward_returns(alerts: DataFrame, quotes: DataFrame, horizons: Sequence[int
     is_alert = F.col("close").isNull()
     timeline = prices.unionByName(runs, allowMissingColumns=True).withColumn("is_alert", is_alert)
 
-    # With the alerts sorted to the end, leading by n rows leads by n priced days.
-    prices_first = per_listing().orderBy("is_alert", "date")
-    entry = F.struct("date", "close", *(F.lead("close", n).over(prices_first).alias(f"after_{n}") for n in horizons))
-    so_far = per_listing().orderBy("date", "is_alert").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = per_listing().orderBy("date", "is_alert")
+    later_prices = [F.expr(f"lead(close, {n}) IGNORE NULLS").over(in_order).alias(f"after_{n}") for n in horizons]
+    entry = F.struct("date", "close", *later_prices)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         timeline.withColumn("entry", F.when(~is_alert, entry))
         .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
