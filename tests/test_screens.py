@@ -1,10 +1,12 @@
 """The screens and the rules of the watchlist, on cases that were worked out by hand."""
 
+import random
 from dataclasses import replace
 
 import pytest
 
 from quotesieve.functions.dates import calendar_days
+from quotesieve.operators.highs import rolling_highs
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.hits import one_row_per_screen, screen_day, screen_days
 from quotesieve.operators.replay import replay
@@ -71,6 +73,23 @@ def test_screen(hits, case):
     assert ((TODAY, case, screen) in hits) == expected
 
 
+@pytest.mark.parametrize("weeks", [1, 5, 52])
+def test_trailing_highs_of_any_length_match_a_plain_search(spark, weeks):
+    rng, days = random.Random(weeks), calendar_days(day("2023-01-01"), TODAY)
+    series = {
+        "falling": {when: 1000 - number for number, when in enumerate(days)},
+        "ragged": {when: rng.randrange(200) for when in rng.sample(days, 400)},
+    }
+    expected = [
+        (symbol, today, *max((high, when) for when, high in highs.items() if 0 <= (today - when).days <= 7 * weeks))
+        for symbol, highs in series.items()
+        for today in highs
+    ]
+    quotes = [quote(when, high, symbol=symbol) for symbol, highs in series.items() for when, high in highs.items()]
+    found = rolling_highs(frame(spark, "stored_quotes", quotes), weeks)
+    assert sorted(column(found, "symbol", "date", "high_max", "high_date")) == sorted(expected)
+
+
 def quarterly_riser(**listing):
     return [quote("05-15", 10, 1, **listing), quote("07-01", 20, 1_000_000, **listing)]
 
