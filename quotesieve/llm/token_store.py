@@ -1,6 +1,6 @@
 """A tokenized corpus on disk, as one wavelet matrix per shard.
 
-Each shard is one zstd-compressed Parquet file of one row: the bit planes of its tokens, and the id and length of each
+Each shard is one zstd-compressed Parquet file of one row: its alphabet and bit planes, and the id and length of each
 of its documents. That file alone gives back the documents, the token at a position, how often a token occurs and
 where. ``ranges`` says at which position of the whole corpus each range of shards begins.
 """
@@ -22,9 +22,10 @@ from quotesieve.llm.wavelet import WaveletMatrix
 from quotesieve.schemas import BYTES, INT, LONG, record
 from quotesieve.session import literal_table
 
+_LONGS = ArrayType(LONG)
 # ``offset`` counts the tokens of the earlier shards of the same range of document ids.
 _SHARDS = record(
-    range=INT, offset=LONG, n_tokens=LONG, doc_ids=ArrayType(LONG), lengths=ArrayType(LONG), planes=ArrayType(BYTES)
+    range=INT, offset=LONG, n_tokens=LONG, doc_ids=_LONGS, lengths=_LONGS, alphabet=_LONGS, planes=ArrayType(BYTES)
 )
 _RANGES = record(range=INT, range_start=LONG)
 
@@ -53,7 +54,7 @@ class TokenStore:
         self._shards = shards.withColumn("start", F.col("range_start") + F.col("offset"))
 
     @classmethod
-    def write(cls, docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 19) -> Self:
+    def write(cls, docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 21) -> Self:
         """Tokenize the documents, end each with ``end_id``, and write them to ``path``, which mustn't hold a store.
 
         A shard has whole documents, and at most ``shard_tokens`` before its last one, however long that is. A null
@@ -72,7 +73,7 @@ class TokenStore:
                 for rows in np.split(np.arange(len(ids)), firsts[1:]):
                     matrix = WaveletMatrix.build(ids.values[ids.offsets[rows[0]] : ids.offsets[rows[-1] + 1]])
                     planes = [plane.data for plane in matrix.planes]
-                    shard = number, offset, matrix.size, doc_ids[rows], lengths[rows], planes
+                    shard = number, offset, matrix.size, doc_ids[rows], lengths[rows], matrix.alphabet, planes
                     yield from shard_table(*([value] for value in shard)).to_batches()
                     offset += matrix.size
 
@@ -130,10 +131,10 @@ def _map_shards(shards: DataFrame, function: Callable[[_Shard], tuple], schema:
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, doc_ids, lengths, planes in zip(*batch.columns, strict=True):
+            for start, doc_ids, lengths, alphabet, planes in zip(*batch.columns, strict=True):
                 offsets = np.concatenate(([0], np.cumsum(lengths.values)))
-                matrix = WaveletMatrix(planes.as_py(), int(offsets[-1]))
+                matrix = WaveletMatrix(alphabet.values.to_numpy(), planes.as_py(), int(offsets[-1]))
                 shard = _Shard(start.as_py(), doc_ids.values.to_numpy(), offsets, matrix)
                 yield from result_table(*function(shard)).to_batches()
 
-    return shards.select("start", "doc_ids", "lengths", "planes").mapInArrow(apply, schema)
+    return shards.select("start", "doc_ids", "lengths", "alphabet", "planes").mapInArrow(apply, schema)

@@ -9,6 +9,7 @@ import os
 import re
 import string
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from quotesieve.llm.arrays import Ragged, words_at
+from quotesieve.llm.arrays import Ragged
 
 TOKEN = np.dtype("<u4")
 WORD_MARKER = "▁"
@@ -47,14 +48,10 @@ _LOCAL_NORMALIZERS = (
 _MAX_REMEMBERED_BYTES = 64 << 20
 
 
-def _byte_set(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
-
-
-def _gap_endings() -> np.ndarray:
-    """For every two bytes, read as a big-endian integer, whether a gap character may end with them."""
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For every two bytes, read as a big-endian integer, whether one of the characters may end with them."""
     endings = np.zeros((256, 256), bool)
-    for *lead, last in map(str.encode, _GAPS):
+    for *lead, last in map(str.encode, characters):
         endings[lead[-1] if lead else slice(None), last] = True
     return endings.ravel()
 
@@ -64,8 +61,9 @@ class Segmenter(ABC):
 
     def __init__(self, n_ids: int, gaps: str, marks: str = ""):
         self.id_type = np.dtype("<u2") if n_ids <= 1 << 16 else TOKEN
-        self._gaps, self._openers = _byte_set(gaps), _byte_set(gaps + marks)
-        self._letters, self._gap_endings = _byte_set(string.ascii_letters), _gap_endings()
+        # A byte begins a chunk if it has a bit in common with the two bytes before it.
+        self._may_begin = bytes((chr(byte) in gaps) + 2 * (chr(byte) in marks) for byte in range(256))
+        self._may_end = (~_endings(_GAPS) + 2 * _endings(_PLAIN_LETTERS)).astype(np.uint8)
         self._remembered = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @abstractmethod
@@ -76,11 +74,12 @@ class Segmenter(ABC):
         """The distinct chunks of the texts, and each text as a row of indexes into them."""
         text = Ragged.from_arrow(texts)
         data = text.values
-        places = np.flatnonzero(self._openers[data])
-        before = words_at(np.concatenate((np.zeros(2, np.uint8), data)), ">u2")[places]
-        sure = np.where(self._gaps[data[places]], ~self._gap_endings[before], self._letters[before & 255])
+        padded = b"\0\0" + data.tobytes()
+        kinds, earlier = np.frombuffer(padded.translate(self._may_begin), np.uint8)[2:], np.frombuffer(padded, np.uint8)
+        places = np.flatnonzero(kinds != 0)
+        before = earlier[places].astype(np.uint16) << 8 | earlier[1:][places]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = sure
+        is_cut[places] = kinds[places] & self._may_end[before] != 0
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = Ragged(data, cuts).to_arrow().dictionary_encode()
@@ -140,8 +139,10 @@ class JsonSegmenter(Segmenter):
         if self._cuts_at_words:
             marks = set(string.punctuation).difference(*(token["content"] for token in added))
             super().__init__(self._library.get_vocab_size(), string.whitespace, "".join(marks))
-            self._is_plain_word = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch
+            self._plain_word = re.compile(f"(?:(\n)| ?)[{_PLAIN_LETTERS}]+")
             self._spelling = {ord(letter): self._pre_tokenize(letter) for letter in " " + _PLAIN_LETTERS}
+            self._spelling[ord("\n")] = ""
+            self._line_feed = self._library.encode("\n", add_special_tokens=False).ids
         else:
             super().__init__(self._library.get_vocab_size(), "")
 
@@ -151,10 +152,11 @@ class JsonSegmenter(Segmenter):
         return "".join(part for part, _ in parts)
 
     def ids_of(self, chunk: str) -> list[int]:
-        if self._cuts_at_words and self._is_plain_word(chunk):
-            # Such a chunk is one pre-token. Going straight to the model spares the library's tracking of offsets.
-            return [token.id for token in self._model.tokenize(chunk.translate(self._spelling))]
-        return self._library.encode(chunk, add_special_tokens=False).ids
+        if not (self._cuts_at_words and (word := self._plain_word.fullmatch(chunk))):
+            return self._library.encode(chunk, add_special_tokens=False).ids
+        # Such a word is one pre-token. Going straight to the model spares the library's tracking of offsets.
+        ids = [token.id for token in self._model.tokenize(chunk.translate(self._spelling))]
+        return self._line_feed + ids if word[1] else ids
 
 
 class PieceSegmenter(Segmenter):

@@ -1,10 +1,11 @@
 """The wavelet matrix of one shard of tokens (Claude, Navarro and Ordonez, "The wavelet matrix", 2015).
 
-Plane 0 holds the highest bit of every token. The tokens are then reordered, those with a 0 first, and plane 1 holds
-their next bit, and so on. Rank on a plane follows a position down to the next plane, and select follows it up.
+Tokens are numbered by their place in the shard's own alphabet. Plane 0 holds the highest bit of every number. They
+are then reordered, those with a 0 first, and plane 1 holds their next bit, and so on. Rank on a plane follows a
+position down to the next plane, and select follows it up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from typing import Self
 
@@ -12,13 +13,22 @@ import numpy as np
 
 from quotesieve.llm.vocabularies import TOKEN
 
+# A plane is reordered so many bits at a time that their indexes stay in the processor's cache.
+_BITS_AT_ONCE = 1 << 15
+
 
 def _low_bits(counts: np.ndarray) -> np.ndarray:
     return (np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate((np.flatnonzero(~bits), np.flatnonzero(bits)))
+def _moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The way to the next plane: a stretch of this one, places in that stretch, and the stretch that they go to."""
+    filled = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _BITS_AT_ONCE):
+        here = slice(start, start + _BITS_AT_ONCE)
+        for bit, (places,) in enumerate(((~bits[here]).nonzero(), bits[here].nonzero())):
+            yield here, places, slice(filled[bit], filled[bit] + len(places))
+            filled[bit] += len(places)
 
 
 class BitPlane:
@@ -67,54 +77,60 @@ class BitPlane:
 
 
 class WaveletMatrix:
-    """``size`` tokens as one bit plane for each bit of the greatest."""
+    """``size`` tokens out of the ascending ``alphabet``, as one plane for each bit that it takes to number that."""
 
-    def __init__(self, planes: Sequence[bytes], size: int):
-        self.planes, self.size = [BitPlane(plane, size) for plane in planes], size
-        self._shifts = range(len(planes) - 1, -1, -1)
+    def __init__(self, alphabet: np.ndarray, planes: Sequence[bytes], size: int):
+        self.alphabet, self.planes, self.size = alphabet, [BitPlane(plane, size) for plane in planes], size
 
     @classmethod
     def build(cls, tokens: np.ndarray) -> Self:
-        greatest = int(tokens.max(initial=1))
-        tokens, planes = tokens.astype(np.min_scalar_type(greatest)), []
-        for shift in reversed(range(greatest.bit_length())):
-            bits = tokens & (1 << shift) != 0
+        occurs = np.zeros(int(tokens.max(initial=0)) + 1, bool)
+        occurs[tokens] = True
+        alphabet, planes = np.flatnonzero(occurs), []
+        numbers = (np.cumsum(occurs) - occurs).astype(np.min_scalar_type(len(alphabet)))[tokens]
+        for shift in reversed(range((len(alphabet) - 1).bit_length())):
+            bits, moved = numbers & (1 << shift) != 0, np.empty_like(numbers)
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            tokens = tokens.take(_zeros_first(bits))
-        return cls(planes, len(tokens))
+            for here, places, there in _moves(bits) if shift else ():
+                numbers[here].take(places, out=moved[there], mode="clip")
+            numbers = moved
+        return cls(alphabet, planes, len(tokens))
 
     def tokens(self) -> np.ndarray:
         """All tokens in order, which undoes :meth:`build` from the last plane up."""
-        tokens = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
+        numbers = np.zeros(self.size, np.min_scalar_type(len(self.alphabet)))
         for shift, plane in enumerate(reversed(self.planes)):
-            tokens[plane.n_zeros :] |= 1 << shift
-            tokens[_zeros_first(plane.bits())] = tokens.copy()
-        return tokens.astype(TOKEN)
+            bits, moved = plane.bits(), numbers.copy()
+            for here, places, there in _moves(bits) if shift else ():
+                numbers[here][places] = moved[there]
+            numbers |= bits * numbers.dtype.type(1 << shift)
+        return self.alphabet.astype(TOKEN)[numbers]
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The token at each position."""
-        tokens = np.zeros(len(positions), np.int64)
+        numbers = np.zeros(len(positions), np.int64)
         for plane in self.planes:
             bits = plane.get(positions)
-            tokens, positions = 2 * tokens + bits, plane.descend(bits, positions)
-        return tokens
+            numbers, positions = 2 * numbers + bits, plane.descend(bits, positions)
+        return self.alphabet[numbers]
 
-    def _below(self, tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Where each token's first occurrence from its position on stands below the last plane."""
-        for shift, plane in zip(self._shifts, self.planes, strict=True):
-            positions = plane.descend(tokens >> shift & 1, positions)
+    def _below(self, numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where each number's first occurrence from its position on stands below the last plane."""
+        for shift, plane in zip(reversed(range(len(self.planes))), self.planes, strict=True):
+            positions = plane.descend(numbers >> shift & 1, positions)
         return positions
 
     def rank(self, tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How often each token occurs before its position."""
-        counts = self._below(tokens, positions) - self._below(tokens, np.zeros_like(positions))
-        return np.where(tokens >> len(self.planes) == 0, counts, 0)
+        numbers = np.searchsorted(self.alphabet, tokens)
+        counts = self._below(numbers, positions) - self._below(numbers, np.zeros_like(positions))
+        return np.where(np.isin(tokens, self.alphabet), counts, 0)
 
     def find(self, token: int) -> np.ndarray:
         """All positions of a token, ascending."""
-        wanted = np.array([token])
-        positions = self._below(wanted, np.array([0])) + np.arange(self.rank(wanted, np.array([self.size]))[0])
+        number, (count,) = np.searchsorted(self.alphabet, token), self.rank(np.array([token]), np.array([self.size]))
+        positions = self._below(number, np.array([0])) + np.arange(count)
         for shift, plane in enumerate(reversed(self.planes)):
-            bit = token >> shift & 1
+            bit = number >> shift & 1
             positions = plane.select(bit, positions - bit * plane.n_zeros)
         return positions

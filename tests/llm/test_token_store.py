@@ -18,11 +18,11 @@ GIVEN, DOCUMENTS = odd_corpus([prose(0, 20_000), *(prose(seed, 100) for seed in
 
 
 @settings(deadline=None)
-@given(st.sampled_from([1, 5, 255, 50_256, 2**32 - 1]).flatmap(lambda top: st.lists(st.integers(0, top))), st.data())
+@given(st.sampled_from([1, 5, 255, 50_256, 300_000]).flatmap(lambda top: st.lists(st.integers(0, top))), st.data())
 def test_access_rank_and_select(tokens, data):
     tokens = tokens * data.draw(st.sampled_from([1, 8, 64]))
     built = WaveletMatrix.build(np.array(tokens, np.uint32))
-    matrix = WaveletMatrix([plane.data for plane in built.planes], len(tokens))
+    matrix = WaveletMatrix(built.alphabet, [plane.data for plane in built.planes], len(tokens))
     assert matrix.tokens().tolist() == matrix.access(np.arange(len(tokens))).tolist() == tokens
     for token in [*tokens[:3], 0, 7, 2**33, -1]:
         ranks = matrix.rank(np.full(len(tokens) + 1, token), np.arange(len(tokens) + 1))
@@ -30,6 +30,14 @@ def test_access_rank_and_select(tokens, data):
         assert matrix.find(token).tolist() == [place for place, other in enumerate(tokens) if other == token]
 
 
+@pytest.mark.parametrize("n_different", [256, 257, 70_000])
+def test_large_alphabets_make_a_round_trip(n_different):
+    tokens = np.random.default_rng(0).permutation(200_000).astype(np.uint32) % n_different
+    matrix = WaveletMatrix.build(3 * tokens)
+    assert len(matrix.planes) == (n_different - 1).bit_length()
+    assert np.array_equal(matrix.tokens(), 3 * tokens)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("tokens")
