@@ -1,5 +1,7 @@
 """Tokenizing through the table of a corpus's distinct chunks: ids by position, and counts without ids."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from quotesieve.llm.dictionary_join import EncodedBlock, dictionary_join
 from quotesieve.llm.vocabularies import TOKEN, PieceSegmenter, Segmenter, Vocabulary
 from quotesieve.schemas import BYTES, LONG, TEXT, record
 
+_ENCODED = record(doc_id=LONG, n_tokens=LONG, ids=BYTES)
+
 
 def _frequent_first(frequency_classes: np.ndarray) -> np.ndarray:
     return np.argsort(-frequency_classes, kind="stable")
@@ -30,11 +34,14 @@ def _encode_block(segmenter: Segmenter, block: pa.Table) -> tuple[np.ndarray, Ra
     return hashes[by_hash], Ragged.from_arrow(chunks.take(by_hash)), classes, Ragged(codes, slots.offsets)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = True, add_end: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, add_begin: bool = True, add_end: bool = True, and_decode: bool = False
+) -> DataFrame:
     """``(doc_id, n_tokens, ids)``: every text as the ``sentencepiece`` library encodes it, without sampling.
 
     Where no piece crosses a word marker, each distinct marked word of the whole corpus is segmented once, and its
     ids are joined back to the positions at which it stands. With another model the same is done for whole texts.
+    ``and_decode`` adds the ``text`` of :func:`decode_pieces` in the same step, which needs no second Python worker.
 
     A null or empty text has only the begin and end ids. A long text is encoded whole. Rows without an id are left
     out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
@@ -59,22 +66,23 @@ def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = True, add_
         doc_ids, classes, codes, bounds = arrays
         ids = Ragged.from_arrow(chunk_ids.take(_frequent_first(classes)).take(codes), id_type)
         ids = Ragged(ids.values.astype(TOKEN), ids.offsets[bounds]).framed(before, after)
-        return doc_ids, ids.sizes, ids.to_arrow()
+        columns = doc_ids, ids.sizes, ids.to_arrow()
+        return (*columns, [_decode(vocabulary, own.as_py()) for own in columns[-1]]) if and_decode else columns
 
-    texts, schema = texts_of(docs), record(doc_id=LONG, n_tokens=LONG, ids=BYTES)
+    texts, schema = texts_of(docs), record(*_ENCODED, text=TEXT) if and_decode else _ENCODED
     return dictionary_join(texts, plan_blocks(texts), encode, segment, place, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Every row with ``text``, added or replaced: what the library decodes its ``ids`` to, or null without ids."""
     vocabulary = Vocabulary(encoded.sparkSession, model_path)
+    return encoded.withColumn("text", column_function(partial(_decode, vocabulary), TEXT)(F.col("ids")))
 
-    def decode(ids: bytes | None) -> str | None:
-        if not ids:
-            return None if ids is None else ""
-        return vocabulary.load().library.decode(np.frombuffer(ids, TOKEN).tolist())
 
-    return encoded.withColumn("text", column_function(decode, TEXT)(F.col("ids")))
+def _decode(vocabulary: Vocabulary, ids: bytes | None) -> str | None:
+    if not ids:
+        return None if ids is None else ""
+    return vocabulary.load().library.decode(np.frombuffer(ids, TOKEN).tolist())
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:

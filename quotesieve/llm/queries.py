@@ -7,7 +7,7 @@ taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` nam
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.llm.chunk_tables import count_tokens, decode_pieces, encode_pieces
+from quotesieve.llm.chunk_tables import count_tokens, encode_pieces
 from quotesieve.llm.corpus import texts_of
 from quotesieve.llm.exact_dedup import collapse_whitespace, exact_copies
 from quotesieve.llm.jaccard_join import near_duplicate_groups
@@ -82,7 +82,7 @@ def _removal_report(docs: DataFrame, spans: DataFrame) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded with SentencePiece and decoded again."""
     model = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(_documents(spark, data_dir), model), model).select(
+    return encode_pieces(_documents(spark, data_dir), model, and_decode=True).select(
         "doc_id", "n_tokens", _sha256("ids").alias("ids_sha256"), _sha256("text").alias("decoded_sha256")
     )
 

@@ -64,6 +64,7 @@ def test_pieces_are_encoded_and_decoded_as_by_the_library(spark):
     expected = {doc_id: (len(own), id_bytes(own), piece_model().decode(own)) for doc_id, own in ids.items()}
     found = decode_pieces(encode_pieces(docs_frame(spark, GIVEN), model), model)
     assert by_id(found, "n_tokens", "ids", "text") == expected
+    assert by_id(encode_pieces(docs_frame(spark, GIVEN), model, and_decode=True), "n_tokens", "ids", "text") == expected
 
 
 def test_begin_and_end_ids_can_be_left_out(spark):
