@@ -54,9 +54,8 @@ def selector(text: str) -> Selector:
     return tuple(tuple(_step(step, text) for step in alternative.split() or [""]) for alternative in alternatives)
 
 
-def _next_siblings(page: Page, elements: list[Element]) -> list[Element]:
-    following = ((each, after) for each in elements for after in page.elements[each.end : each.end + 1])
-    return sorted((after for each, after in following if after.parent is each.parent), key=_POSITION)
+def _next_siblings(elements: list[Element]) -> list[Element]:
+    return sorted((each.following for each in elements if each.following), key=_POSITION)
 
 
 def _descendants(page: Page, elements: list[Element]) -> list[Element]:
@@ -77,7 +76,7 @@ def select(page: Page, wanted: Selector, inside: Element | None = None) -> list[
         for step in steps:
             path += (step,)
             if path not in reached:
-                reached[path] = step.keep((_next_siblings if step.follows else _descendants)(page, elements))
+                reached[path] = step.keep(_next_siblings(elements) if step.follows else _descendants(page, elements))
             elements = reached[path]
         matches.update(elements)
     return sorted(matches, key=_POSITION)

@@ -1,10 +1,12 @@
 """Just enough HTML reading for the extraction jobs. Spark's own XPath functions fail on ordinary pages.
 
 As in a browser, entities are decoded, tag case is free, end tags may be implied, and comments and scripts hold
-no elements. Unlike a browser, this never moves or clones misnested elements.
+no elements. Misnested elements are never moved or cloned, but one that strays between a table's rows or cells isn't
+counted among them. Each tag takes constant time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from html import unescape
 from html.entities import html5
@@ -30,13 +32,18 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
 _CELLS = frozenset(("td", "th"))
+# The elements that give a table its shape, and those that may stand directly in them.
+_FRAME = _SECTIONS | {"table", "tr"}
+_TABLE_PARTS = _SECTIONS | _CELLS | {"tr", "caption", "colgroup"}
+_IN_FRAME = _TABLE_PARTS | {"col", "form", "script", "style", "template"}
 # No tag inside one of these ends an element outside it.
 _WALLS = _CELLS | {"table", "caption", "button", "object", "template"}
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form header hr "
     "li main menu nav ol p pre section summary table ul".split()
 )
-_ITEM_WALLS = (_WALLS | _BLOCKS) - {"address", "div", "p"}
+_PARAGRAPH_WALLS = _WALLS | _BLOCKS
+_ITEM_WALLS = _PARAGRAPH_WALLS - {"address", "div", "p"}
 # For a start tag: the open elements that it ends, and those past which it doesn't look for one.
 _ENDED_BY_START = {
     **dict.fromkeys(_CELLS, (_CELLS | {"caption", "colgroup"}, {"tr", "table"})),
@@ -52,7 +59,7 @@ _ENDED_BY_START = {
 _END_TAG_WALLS = {
     **dict.fromkeys(_CELLS | _SECTIONS | {"tr", "table"}, {"table"}),
     "li": _WALLS | {"ol", "ul"},
-    "span": _WALLS | _BLOCKS,
+    "span": _PARAGRAPH_WALLS,
 }
 # The element that is implied between a parent and a child.
 _IMPLIED = {("table", "tr"): "tbody", **{(parent, cell): "tr" for parent in _SECTIONS | {"table"} for cell in _CELLS}}
@@ -71,12 +78,15 @@ def _decode_in_attribute(entity: re.Match) -> str:
 class Element:
     """One element. Those inside it are ``page.elements[index + 1 : end]``; ``nth`` counts siblings from 1."""
 
-    __slots__ = ("tag", "source", "parent", "nth", "n_children", "index", "end", "text_start", "text_end")
+    __slots__ = ("tag", "source", "parent", "nth", "following", "last_child", "index", "end", "text_start", "text_end")
 
-    def __init__(self, tag: str, source: str, parent: "Element | None", nth: int, index: int, text_start: int):
-        self.tag, self.source, self.parent = tag, source, parent
-        self.nth, self.index, self.text_start = nth, index, text_start
-        self.n_children, self.end, self.text_end = 0, None, None
+    def __init__(self, tag: str, source: str, parent: "Element | None", index: int, text_start: int):
+        self.tag, self.source, self.parent, self.index, self.text_start = tag, source, parent, index, text_start
+        self.nth = self.following = self.last_child = self.end = self.text_end = None
+        if parent and (parent.tag not in _FRAME or tag in _IN_FRAME):
+            before, parent.last_child, self.nth = parent.last_child, self, 1
+            if before:
+                before.following, self.nth = self, before.nth + 1
 
     def attribute(self, name: str) -> str | None:
         """The attribute's decoded value; the first, if the tag repeats it."""
@@ -91,7 +101,9 @@ class Page:
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self.root = Element("", "", None, 0, 0, 0)
+        self.root = Element("", "", None, 0, 0)
+        # For each tag, where its open elements stand in the stack of all that are open.
+        self._depths = defaultdict(list, {"": [0]})
         self.elements, self._open, self._texts = [self.root], [self.root], pieces[::5]
         tags = zip(count(1), pieces[2::5], pieces[3::5], pieces[4::5], strict=False)
         for position, tag, source, inner in tags:
@@ -103,7 +115,7 @@ class Page:
                     self._texts[position] = inner
             else:
                 self._end_tag(tag[1:].lower(), position)
-        self._close(("",), (), len(self._texts))
+        self._close_from(0, len(self._texts))
 
     def text(self, element: Element) -> str:
         """All text inside an element, decoded and untrimmed."""
@@ -113,15 +125,15 @@ class Page:
         if tag in _ENDED_BY_START:
             ended, walls = _ENDED_BY_START[tag]
             self._close(ended, walls, position)
+        if tag in _TABLE_PARTS and self._open[-1].tag not in _FRAME and (frame := self._innermost(_FRAME)):
+            self._close_from(frame + 1, position)
         if tag in _BLOCKS:
-            self._close(("p",), _WALLS | _BLOCKS, position)
+            self._close(("p",), _PARAGRAPH_WALLS, position)
         if implied := _IMPLIED.get((self._open[-1].tag, tag)):
             self._start_tag(implied, "", position)
-        parent = self._open[-1]
-        parent.n_children += 1
-        element = Element(tag, source, parent, parent.n_children, len(self.elements), position)
-        self.elements.append(element)
-        self._open.append(element)
+        self.elements.append(Element(tag, source, self._open[-1], len(self.elements), position))
+        self._depths[tag].append(len(self._open))
+        self._open.append(self.elements[-1])
         if tag in _VOID:
             self._end_tag(tag, position)
 
@@ -129,9 +141,7 @@ class Page:
         if tag in ("body", "html"):
             return
         if self._open[-1].tag == tag:
-            element = self._open.pop()
-            element.end, element.text_end = len(self.elements), position
-            return
+            return self._close_from(len(self._open) - 1, position)
         closed = self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_TAG_WALLS.get(tag, _WALLS), position)
         if tag == "p" and not closed:
             self._start_tag(tag, "", position)
@@ -139,12 +149,16 @@ class Page:
 
     def _close(self, tags: Collection[str], walls: Collection[str], position: int) -> bool:
         """End the innermost open element among ``tags`` and all inside it, unless one of ``walls`` comes first."""
-        for element in reversed(self._open):
-            if element.tag in tags:
-                while element.end is None:
-                    inner = self._open.pop()
-                    inner.end, inner.text_end = len(self.elements), position
-                return True
-            if element.tag in walls:
-                break
-        return False
+        depth = self._innermost(tags)
+        if closes := depth > 0 and depth >= self._innermost(walls):
+            self._close_from(depth, position)
+        return closes
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+
+    def _close_from(self, depth: int, position: int) -> None:
+        while len(self._open) > depth:
+            element = self._open.pop()
+            element.end, element.text_end = len(self.elements), position
+            self._depths[element.tag].pop()

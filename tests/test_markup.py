@@ -1,5 +1,7 @@
 """Reading untidy HTML. The pages here, broken ones included, are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +47,29 @@ def test_pages_are_read_as_a_browser_reads_them(html, wanted, expected):
     assert texts(html, wanted) == expected
 
 
+@pytest.mark.parametrize("stray", ["<br>", "<div>ad</div>", "<b>", "<a href=x><img>", "</p>", "<p>text"])
+def test_a_stray_tag_in_a_table_shifts_no_row_or_cell(stray):
+    html = f"<table>{stray}<tr class=h><td>a</tr>{stray}<tr><td>b</td>{stray}<td>c</tr>{stray}<tr><td>d<td>e</table>"
+    assert texts(html, "tr:nth-child(3) td") == ["d", "e"]
+    assert texts(html, ".h + tr td:nth-child(2)") == ["c"]
+
+
+def test_a_stray_link_in_a_table_is_still_found():
+    assert texts("<table><tr><td>a</tr><a class=x>b</a><tr><td>c</table>", ".x") == ["b"]
+
+
+@pytest.mark.parametrize(
+    ("start", "repeated"), [("", "<b></i>"), ("<i><td>", "<b></i>"), ("<p><td>", "<b><hr>"), ("", "<div><li></li>")]
+)
+def test_a_megabyte_of_unmatched_tags_takes_linear_time(start, repeated):
+    def seconds(n_bytes):
+        began = time.process_time()
+        Page(start + repeated * (n_bytes // len(repeated)))
+        return time.process_time() - began
+
+    assert seconds(1_000_000) < 40 * seconds(100_000)
+
+
 @pytest.mark.parametrize(
     ("tag", "expected"),
     [
