@@ -6,6 +6,7 @@ so an unpacked file is never held whole.
 
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from operator import itemgetter
@@ -13,6 +14,9 @@ from typing import TextIO
 
 _CHUNK = 1 << 20
 _MAX_FIELD_LENGTH = 2**31 - 1
+# Python's CSV reader would end a record at a bare CR. It gets a surrogate instead, which no UTF-8 text holds.
+_BARE_CR = re.compile(r"\r(?!\n)")
+_HIDDEN_CR = "\ud800"
 
 
 def _open_text(content: bytes, zipped: bool) -> TextIO:
@@ -23,7 +27,7 @@ def _open_text(content: bytes, zipped: bool) -> TextIO:
         for member in others:
             _read_to_end(archive.open(member))
         stream = archive.open(last)
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
+    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
 
 
 def _read_to_end(stream: io.IOBase) -> None:
@@ -34,7 +38,10 @@ def _read_to_end(stream: io.IOBase) -> None:
 
 def _header_and_records(text: TextIO) -> tuple[list[str], Iterator[list[str]]]:
     csv.field_size_limit(_MAX_FIELD_LENGTH)
-    records = csv.reader(text)
+    records = (
+        [field.replace(_HIDDEN_CR, "\r") for field in record] if _HIDDEN_CR in "".join(record) else record
+        for record in csv.reader(_BARE_CR.sub(_HIDDEN_CR, line) for line in text)
+    )
     return [name.lower() for name in next(records, [])], records
 
 
