@@ -6,11 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def value_of(pairs: Column | str, label: str) -> Column:
+def value_of(pairs: Column | str, label: Column | str) -> Column:
     """The value of the last pair with exactly this label; null if there is none."""
     return F.try_element_at(F.filter(pairs, lambda pair: pair["label"] == label), F.lit(-1))["value"]
 
 
+def values_of(pairs: str, labels: Column) -> Column:
+    """The ``value_of`` each of the distinct ``labels``, which must include the pairs' own. Both meet in a hash table."""
+    own = F.coalesce(F.array_distinct(F.array_compact(F.col(pairs)["label"])), F.array())
+    values = F.map_from_arrays(own, F.transform(own, lambda label: value_of(pairs, label)))
+    return F.map_values(F.map_zip_with(F.map_from_arrays(labels, labels), values, lambda label, _, value: value))
+
+
 def labels_except(pairs: Column, known: Collection[str]) -> Column:
     """The other labels, distinct and sorted; empty rather than null."""
     others = F.array_except(F.array_compact(pairs["label"]), F.lit(list(known)))

@@ -1,9 +1,18 @@
 """CSV as spreadsheets read and write it: a header, doubled quotes, line breaks in fields and nothing trimmed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotesieve.sources.files import Location
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The bits of monotonically_increasing_id that count the rows of a partition.
+_ROW_IN_PARTITION = 2**33 - 1
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -17,6 +26,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue="\0").csv(path, schema)
 
 
+def write_wide_csv(rows: DataFrame, headers: Sequence[str], path: str) -> None:
+    """Like ``write_csv`` for rows that are one array of texts, so that the plan doesn't grow with the columns."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+
+    header = io.StringIO()
+    csv.writer(header).writerow(headers)
+    spark, first_line = rows.sparkSession, F.lit(header.getvalue().removesuffix("\r\n"))
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+    line = F.concat_ws("\n", F.when(opens_file, first_line), F.array_join(F.transform("cells", field), ",", ""))
+    lines = spark.range(1, numPartitions=1).select(first_line) if rows.isEmpty() else rows.toDF("cells").select(line)
+    lines.write.mode("overwrite").text(path)
+    folder = Location(spark, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.csv")
+
+
 def read_csv_or_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that people may keep by hand: CSV if the path ends in ``.csv``, otherwise Parquet."""
     if path.rstrip("/").lower().endswith(".csv"):

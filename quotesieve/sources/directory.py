@@ -1,20 +1,24 @@
 """The company directory on disk: as Parquet versions for jobs, and as CSV with a column per label for people."""
 
+import csv
+import io
+import json
 import re
+import sys
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.functions.attributes import value_of
+from quotesieve.functions.attributes import values_of
+from quotesieve.functions.tasks import map_rows
 from quotesieve.operators.directory import GROWN_DIRECTORY
-from quotesieve.schemas import LABELLED_VALUES
-from quotesieve.sources.csv_files import read_csv, write_csv
+from quotesieve.schemas import DIRECTORY
+from quotesieve.sources.csv_files import write_wide_csv
 from quotesieve.sources.snapshots import Snapshots
 
 _FIXED = ("name", "url", "isin")
-# More columns than this wouldn't open in a spreadsheet.
-_MAX_LABELS = 16_000
 _ESCAPED = "label:"
 
 
@@ -24,7 +28,7 @@ def open_directory(spark: SparkSession, root: str) -> Snapshots:
 
 
 def _header(label: str) -> str:
-    """The label itself, unless Spark, which ignores case, could take it for another column or for none."""
+    """The label itself, unless a reader that ignores case could take it for another column or for none."""
     if label and label == label.lower() and label not in _FIXED and not label.startswith(_ESCAPED):
         return label
     return _ESCAPED + re.sub(r"[^a-z0-9 ]", lambda match: "%" + match[0].encode().hex("%"), label)
@@ -34,30 +38,39 @@ def _label(header: str) -> str:
     return unquote(header.removeprefix(_ESCAPED)) if header.startswith(_ESCAPED) else header.lower()
 
 
+def _constant(texts: list[str]) -> Column:
+    """The texts as one array literal. ``lit`` would make an expression of each."""
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
+
+
 def write_directory_csv(directory: DataFrame, path: str) -> None:
-    """Write the directory in its given order. Of a label that an entry repeats, the last value is written."""
+    """Write the directory in its given order. Of a label that an entry repeats, the last value is written.
+
+    There may be any number of labels. They are collected, being one line that every file starts with.
+    """
     found = directory.select(F.explode("attrs.label").alias("label")).dropna().distinct()
-    labels = sorted(row.label for row in found.take(_MAX_LABELS + 1))
-    if len(labels) > _MAX_LABELS:
-        raise ValueError(f"the directory has more than {_MAX_LABELS} different labels, too many for a column each")
-    wide = directory.select(*_FIXED, *(value_of("attrs", label).alias(_header(label)) for label in labels))
-    write_csv(wide, path)
+    labels = sorted(row.label for row in found.collect())
+    cells = F.concat(F.array(*_FIXED), values_of("attrs", _constant(labels)))
+    write_wide_csv(directory.select(cells), [*_FIXED, *map(_header, labels)], path)
 
 
 def read_directory_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a directory from CSV. Headers may be in any case and order; cells without a value give no label."""
-    wide = read_csv(spark, path)
-    headers = wide.columns
-    # Columns are addressed by number, because a header may hold dots or backticks.
-    cells = {header: F.col(f"c{number}") for number, header in enumerate(headers)}
-    fixed = {header.lower(): cell for header, cell in cells.items() if header.lower() in _FIXED}
-    if missing := [name for name in _FIXED if name not in fixed]:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    pairs = [
-        F.struct(F.lit(_label(header)).alias("label"), cell.alias("value"))
-        for header, cell in cells.items()
-        if header.lower() not in _FIXED
-    ]
-    attrs = F.filter(F.array(*pairs).cast(LABELLED_VALUES), lambda pair: pair["value"].isNotNull())
-    numbered = wide.toDF(*(f"c{number}" for number in range(len(headers))))
-    return numbered.select(*(fixed[name].alias(name) for name in _FIXED), F.sort_array(attrs).alias("attrs"))
+    """Read a directory from CSV. Headers may be in any case and order; cells without a value give no label.
+
+    Each file is read by its own header in a task. Spark's reader would put every label into the plan.
+    """
+    return map_rows(spark.read.format("binaryFile").load(path).select("path", "content"), _entries, DIRECTORY)
+
+
+def _entries(files: Iterable[tuple[str, bytes]]) -> Iterator[tuple]:
+    csv.field_size_limit(sys.maxsize)
+    for path, content in files:
+        lines = csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), quoting=csv.QUOTE_NOTNULL)
+        headers = [header or "" for header in next(lines, _FIXED)]
+        places = {header.lower(): place for place, header in enumerate(headers)}
+        if missing := [name for name in _FIXED if name not in places]:
+            raise ValueError(f"{path} lacks the columns {missing}")
+        for cells in filter(None, lines):
+            filled = {place: cell for place, cell in enumerate(cells[: len(headers)]) if cell is not None}
+            fixed = [filled.pop(places[name], None) for name in _FIXED]
+            yield *fixed, sorted((_label(headers[place]), cell) for place, cell in filled.items())
