@@ -5,14 +5,13 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.operators.calendar import plan_downloads
-from quotesieve.operators.directory import crawl_index
 from quotesieve.operators.history import PriceHistory
 from quotesieve.plans import daily, directory, fetching, ingest, reporting, screening
 from quotesieve.queries.catalog import all_queries
@@ -48,21 +47,26 @@ class Commands:
         if self.args.source == "raw_quotes":
             return self.tables["raw_quotes"]
         if self.args.source == "day_files":
-            files = self.tables.for_parsing("day_files")
+            files = self.workspace.downloads(self.tables).day_files()
         else:
             files = landed_files(self.spark.read, self.args.source)
         return ingest.read_day_files(files, self.workspace.path("attempts/manual"), self.settings.exchanges)
 
+    def _crawl(self) -> fetching.Crawl:
+        source = self.settings.answer_source(self.tables, "site_answers")
+        return fetching.Crawl(self.workspace.pages(self.tables), source)
+
     def daily(self) -> None:
         """Update the price store, save the day's watchlist and write its report."""
         args = self.args
         daily.run_daily(self.spark, args.today, args.input, args.output, self.settings, args.online)
 
     def download(self) -> None:
-        """Download the day files that the store lacks into the input table day_files."""
+        """Download the day files that the store lacks, for daily or backfill to load."""
         present, holidays = self._started.quotes.days_table(), self.tables.or_empty("exchange_holidays")
         plan = plan_downloads(present, holidays, self.args.today, self.args.weeks, self.settings.exchanges)
-        fetching.download_day_files(plan.where(plan["mode"] == self.args.mode), self.tables, self.settings.downloads)
+        log, source = self.workspace.downloads(self.tables), self.settings.answer_source(self.tables, "file_answers")
+        fetching.download_day_files(plan.where(plan["mode"] == self.args.mode), log, source, self.settings.exchanges)
 
     def backfill(self) -> None:
         """Fill the store's gaps in the last weeks, since a date, or by default in the past two years."""
@@ -90,10 +94,13 @@ class Commands:
         for folder in store.expired_folders():
             print(folder)
 
+    def restore(self) -> None:
+        """Bring back the expired days since a date, as far as their folders are still there."""
+        self._started.quotes.restore(self.args.first)
+
     def watchlist(self) -> None:
         """Screen the store and save the day's watchlist."""
-        quotes, alerts = self._started.quotes.read(), self._started.alerts
-        screening.run_watchlist(quotes, self.args.today, alerts, self.settings.watchlist)
+        screening.run_watchlist(self._started.quotes, self.args.today, self._started.alerts, self.settings.watchlist)
 
     def replay(self) -> None:
         """Rebuild the watchlists of all days since a date."""
@@ -105,23 +112,27 @@ class Commands:
         args, settings = self.args, self.settings
         site = self.workspace.site(self.tables, settings.index_url, args.rules and read_rules(self.spark, args.rules))
         watchlist = args.watchlist or self.tables.path("saved_watchlist")
-        reporting.report_on_watchlist(watchlist, site, args.output, args.rows, settings.no_match_text)
+        crawl = self._crawl() if args.online else None
+        reporting.report_on_watchlist(watchlist, site, args.output, args.rows, settings.no_match_text, crawl)
 
     def refresh_directory(self) -> None:
         """Add unseen companies to the directory."""
-        args, tables, index_url, downloader = self.args, self.tables, self.settings.index_url, self.settings.downloads
+        args, tables, index_url = self.args, self.tables, self.settings.index_url
         saved, known = self.workspace.directory, self.workspace.current_directory(tables)
-        work_folder = self.workspace.path(f"refreshes/{args.name}")
-        if args.online:
-            if args.crawl:
-                fetching.fetch_index_pages(tables, index_url, downloader)
-            links = crawl_index(tables.for_parsing("site_pages"), index_url) if args.crawl else tables["company_links"]
-            fetching.fetch_company_pages(links, known, tables, downloader)
-        pages = tables.for_parsing("site_pages")
-        if args.crawl:
-            directory.crawl_directory(saved, pages, work_folder, index_url, known)
+        work_folder, cache = self.workspace.path(f"refreshes/{args.name}"), self.workspace.pages(tables)
+        if args.crawl and args.online:
+            fetching.recrawl_directory(self._crawl(), saved, known, work_folder, index_url, follow_links=True)
+        elif args.crawl:
+            directory.crawl_directory(saved, cache.read(), work_folder, index_url, known)
         else:
-            directory.refresh_directory(saved, tables["company_links"], pages, work_folder, known)
+            if args.online:
+                fetching.fetch_company_pages(self._crawl(), tables["company_links"], known)
+            directory.refresh_directory(saved, tables["company_links"], cache.read(), work_folder, known)
+
+    def refresh_pages(self) -> None:
+        """Fetch again the cached pages that are old or have no content."""
+        max_age = None if self.args.days is None else timedelta(days=self.args.days)
+        fetching.refresh_pages(self._crawl(), datetime.now(UTC), max_age).groupBy("action").count().show()
 
     def export_directory(self) -> None:
         """Write the directory as CSV to directory.csv in the output folder."""
@@ -169,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     source = {"default": "raw_quotes", "help": "raw_quotes (the default), day_files, or a folder of day files"}
-    online = {"action": "store_true", "help": "download what is missing first"}
+    online = {"action": "store_true", "help": "first fetch the files and pages that are needed"}
 
     command(Commands.daily, dated=True).add_argument("--online", **online)
 
@@ -186,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.reload).add_argument("--source", **source)
     command(Commands.import_store).add_argument("folder", help="holds <exchange>/<yyyyMMdd>.csv")
     command(Commands.expire, dated=True)
+    command(Commands.restore).add_argument("--first", type=date.fromisoformat, required=True)
     command(Commands.watchlist, dated=True)
     command(Commands.replay, dated=True).add_argument("--first", type=date.fromisoformat, required=True)
 
@@ -193,12 +205,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--watchlist", help="CSV or Parquet; by default the input table saved_watchlist")
     options.add_argument("--rules", help="CSV or Parquet; by default the input table page_selectors")
     options.add_argument("--rows", type=int, help="report on so many rows only, as a trial")
+    options.add_argument("--online", **online)
 
     options = command(Commands.refresh_directory)
     options.add_argument("--crawl", action="store_true", help="take the links from the index pages")
     options.add_argument("--online", **online)
     options.add_argument("--name", default=uuid.uuid4().hex, help="give the same name again to resume after a stop")
 
+    command(Commands.refresh_pages).add_argument("--days", type=float, help="the greatest age that a page may have")
     command(Commands.export_directory)
     command(Commands.import_directory).add_argument("csv")
 

@@ -31,14 +31,17 @@ def collect_days(rows: DataFrame) -> set[ExchangeDay]:
     return {tuple(row) for row in days_present(rows).collect()}
 
 
-def on_days(rows: DataFrame, days: Collection[ExchangeDay]) -> DataFrame:
-    """The rows of the given days, by a filter that prunes partitions."""
+def is_on(days: Collection[ExchangeDay]) -> Column:
+    """Whether a row belongs to one of the days. The test prunes partitions."""
     dates_by_exchange = {}
     for exchange, day in sorted(days):
         dates_by_exchange.setdefault(exchange, []).append(day)
-    return rows.where(
-        any_of((F.col("exchange") == name) & date_in("date", dates) for name, dates in dates_by_exchange.items())
-    )
+    return any_of((F.col("exchange") == name) & date_in("date", dates) for name, dates in dates_by_exchange.items())
+
+
+def on_days(rows: DataFrame, days: Collection[ExchangeDay]) -> DataFrame:
+    """The rows of the given days."""
+    return rows.where(is_on(days))
 
 
 def files_between(rows: DataFrame, first: date, last: date) -> DataFrame:

@@ -1,8 +1,9 @@
 """The state of the page cache: what it still lacks, and how its pages hang together."""
 
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.functions.addresses import INDEX_SECTIONS, index_position, is_index_page, statement_urls
@@ -19,9 +20,17 @@ from quotesieve.session import checkpoint, literal_table
 _REASONS = ("company", "statement", "directory")
 
 
-def not_cached(wanted: DataFrame, pages: DataFrame) -> DataFrame:
-    """The rows of ``wanted`` whose ``url`` has no fetched page; ``retry`` says whether a fetch has failed before."""
-    cached = pages.groupBy("url").agg(F.bool_or(F.col("html").isNotNull()).alias("fetched"))
+def is_fresh(now: datetime | None = None, max_age: timedelta | None = None) -> Column:
+    """Whether a page has content that is at most ``max_age`` old at ``now``. Without one, pages never grow old."""
+    has_content = F.col("html").isNotNull()
+    if max_age is None:
+        return has_content
+    return has_content & (F.col("fetched_at") >= (now or datetime.now(UTC)) - max_age)
+
+
+def not_cached(wanted: DataFrame, pages: DataFrame, **freshness) -> DataFrame:
+    """The rows of ``wanted`` whose ``url`` has no page that ``is_fresh``; ``retry`` says whether it was ever tried."""
+    cached = pages.groupBy("url").agg(F.bool_or(is_fresh(**freshness)).alias("fetched"))
     return (
         wanted.where(F.col("url") != "")
         .join(cached, "url", "left")
@@ -42,12 +51,17 @@ def report_pages(watchlist: DataFrame, site: SavedSite) -> DataFrame:
     return companies.select(F.inline(F.array_append(statements, _need(F.col("url"), "company"))))
 
 
-def pages_to_fetch(watchlist: DataFrame, links: DataFrame, site: SavedSite) -> DataFrame:
+def pages_to_fetch(watchlist: DataFrame, links: DataFrame, site: SavedSite, **freshness) -> DataFrame:
     """The pages that a report on ``watchlist`` or a refresh from ``links`` would miss, each with its ``reason``."""
     for_refresh = unseen_links(links, site.directory).select(_need(F.col("url"), "directory").alias("need"))
     needs = report_pages(watchlist, site).unionByName(for_refresh.select("need.*"))
     reason = F.get(F.lit(list(_REASONS)), F.min("urgency"))
-    return not_cached(needs.groupBy("url").agg(reason.alias("reason")), site.pages)
+    return not_cached(needs.groupBy("url").agg(reason.alias("reason")), site.pages, **freshness)
+
+
+def first_index_pages(spark: SparkSession, index_url: str = INDEX_URL) -> DataFrame:
+    """The ``url`` at which each section of the index begins."""
+    return literal_table(spark, [(index_url + name,) for name in INDEX_SECTIONS], record(url=TEXT))
 
 
 def index_coverage(pages: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
@@ -56,7 +70,7 @@ def index_coverage(pages: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
     Known are the first page of each section, those in the cache, and those that a saved index page links to.
     """
     index = pages.where(is_index_page(index_url))
-    first_pages = literal_table(pages.sparkSession, [(index_url + name,) for name in INDEX_SECTIONS], record(url=TEXT))
+    first_pages = first_index_pages(pages.sparkSession, index_url)
     linked = _links(index).select(F.col("target").alias("url")).where(is_index_page(index_url))
     cached = index.select("url", F.col("html").isNotNull().alias("fetched"))
     status = F.when(F.max("fetched"), "saved").when(~F.max("fetched"), "failed").otherwise("missing")

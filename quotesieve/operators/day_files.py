@@ -1,7 +1,8 @@
 """From download attempts to text rows.
 
 Attempts are checked first, which yields a small table without their bytes. The attempt that counts for each
-segment of a day is chosen there, and only those files are split into records, in the tasks that scan them.
+segment of a day is chosen there, and only those files are split into records: in the tasks that scan them, unless
+there are too many to broadcast their ids.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from quotesieve.functions.archives import find_fault, read_records
 from quotesieve.functions.tasks import column_function, map_rows
 from quotesieve.markets import EXCHANGES, Exchange
+from quotesieve.operators.joins import among
 from quotesieve.schemas import DAY_FILE_FIELDS, DAY_FILES, INT, LONG, TEXT, record
 from quotesieve.session import checkpoint
 
 CHECKED_ATTEMPTS = record(*(field for field in DAY_FILES if field.name != "content"), fault=TEXT)
-_SEGMENT = ["exchange", "file_name", "segment"]
+SEGMENT = ["exchange", "file_name", "segment"]
 _RECORDS = record(file_id=LONG, record_no=INT, file_name=TEXT, **dict.fromkeys(DAY_FILE_FIELDS, TEXT))
 
 
@@ -25,20 +27,25 @@ def _is_zipped(exchanges: Sequence[Exchange]) -> Column:
     return F.col("exchange").isin([exchange.name for exchange in exchanges if exchange.zipped]).alias("zipped")
 
 
-def check_attempts(files: DataFrame, exchanges: Sequence[Exchange] = EXCHANGES) -> DataFrame:
-    """The attempts without their content but with ``fault``: why one is unreadable, null if it is readable."""
+def with_fault(files: DataFrame, exchanges: Sequence[Exchange] = EXCHANGES) -> DataFrame:
+    """The attempts with ``fault``: why one is unreadable, null if it is readable."""
     status = F.col("http_status")
     fault_of = column_function(partial(find_fault, fields=DAY_FILE_FIELDS), TEXT)
     content_fault = fault_of(F.when(status == 200, F.col("content")), _is_zipped(exchanges))
     download_fault = F.coalesce(F.concat(F.lit("http_"), status), "error", F.lit("no_answer"))
-    return files.withColumn("fault", F.when(status == 200, content_fault).otherwise(download_fault)).drop("content")
+    return files.withColumn("fault", F.when(status == 200, content_fault).otherwise(download_fault))
+
+
+def check_attempts(files: DataFrame, exchanges: Sequence[Exchange] = EXCHANGES) -> DataFrame:
+    """The attempts with their ``fault`` in place of their content."""
+    return with_fault(files, exchanges).drop("content")
 
 
 def counting_attempts(checked: DataFrame, *tie_breakers: str) -> DataFrame:
     """The ``file_id`` and the ``tie_breakers`` of the earliest readable attempt at each segment of a day."""
     return (
         checked.where(F.col("fault").isNull())
-        .groupBy(*_SEGMENT)
+        .groupBy(*SEGMENT)
         .agg(F.min(F.struct("fetched_at", "file_id", *tie_breakers)).alias("first"))
         .select("first.*")
         .drop("fetched_at")
@@ -48,9 +55,9 @@ def counting_attempts(checked: DataFrame, *tie_breakers: str) -> DataFrame:
 def unreadable_attempts(checked: DataFrame) -> DataFrame:
     """The attempts with a fault; ``made_good`` says whether another attempt at the same segment is readable."""
     checked = checkpoint(checked)
-    read = checked.where(F.col("fault").isNull()).select(*_SEGMENT, F.lit(True).alias("made_good")).distinct()
-    faulty = checked.where(F.col("fault").isNotNull()).join(read, _SEGMENT, "left").fillna({"made_good": False})
-    return faulty.select("file_id", *_SEGMENT, "fault", "made_good")
+    read = checked.where(F.col("fault").isNull()).select(*SEGMENT, F.lit(True).alias("made_good")).distinct()
+    faulty = checked.where(F.col("fault").isNotNull()).join(read, SEGMENT, "left").fillna({"made_good": False})
+    return faulty.select("file_id", *SEGMENT, "fault", "made_good")
 
 
 def unpack(files: DataFrame, checked: DataFrame, exchanges: Sequence[Exchange] = EXCHANGES) -> DataFrame:
@@ -61,6 +68,6 @@ def unpack(files: DataFrame, checked: DataFrame, exchanges: Sequence[Exchange] =
             for record_no, values in enumerate(read_records(content, zipped, DAY_FILE_FIELDS), start=1):
                 yield file_id, record_no, file_name, *values
 
-    chosen = files.join(counting_attempts(checked), "file_id", "left_semi")
+    chosen = among(files, counting_attempts(checked))
     records = map_rows(chosen.select("file_id", "file_name", "content", _is_zipped(exchanges)), split, _RECORDS)
     return records.withColumns({name: F.nullif(name, F.lit("")) for name in DAY_FILE_FIELDS})

@@ -15,7 +15,7 @@ from quotesieve.functions.css import Selector, selector
 from quotesieve.functions.numbers import parse_figure
 from quotesieve.functions.pages import cells, first_text_and_href
 from quotesieve.functions.prices import total
-from quotesieve.operators.joins import broadcast_if_small
+from quotesieve.operators.joins import bloom_join
 from quotesieve.session import checkpoint
 
 YEARS = 5
@@ -85,14 +85,15 @@ def statement_pages(companies: DataFrame) -> DataFrame:
     return links.select("ratios_url", F.inline(statement_urls(F.col("ratios_url"))))
 
 
-def read_statements(wanted: DataFrame, max_rows: int, pages: DataFrame, rules: ExtractionRules) -> DataFrame:
-    """``(ratios_url, field, n_cells, figures)`` from those of the ``max_rows`` wanted statement pages that exist."""
+def read_statements(wanted: DataFrame, pages: DataFrame, rules: ExtractionRules) -> DataFrame:
+    """``(ratios_url, field, n_cells, figures)`` from those of the wanted statement pages that exist."""
     selectors = {kind: {field: rules.selector(field) for field in fields} for kind, fields in STATEMENT_PAGES.items()}
     figures = F.transform(F.lit(list(range(YEARS))), lambda year: parse_figure(F.get("texts", year)))
+    as_any_kind = fetched(pages).withColumn("kind", F.explode(F.lit(list(STATEMENT_PAGES))))
     return (
-        fetched(pages)
-        .join(broadcast_if_small(wanted, max_rows), "url")
-        .select("ratios_url", cells(F.col("kind"), selectors, YEARS).alias("cells"))
+        bloom_join(as_any_kind, wanted.select("url", "kind"))
+        .select("url", "kind", cells(F.col("kind"), selectors, YEARS).alias("cells"))
+        .join(wanted, ["url", "kind"])
         .select("ratios_url", F.inline("cells"))
         .select("ratios_url", "field", "n_cells", figures.alias("figures"))
     )
@@ -109,7 +110,7 @@ def statement_series(companies: DataFrame, pages: DataFrame, rules: ExtractionRu
     fields = F.create_map(*(F.lit(part) for kind, names in STATEMENT_PAGES.items() for part in (kind, list(names))))
     return (
         wanted.select("ratios_url", F.explode(fields[F.col("kind")]).alias("field"), "url")
-        .join(read_statements(wanted, wanted.count(), pages, rules), ["ratios_url", "field"], "left")
+        .join(read_statements(wanted, pages, rules), ["ratios_url", "field"], "left")
         .withColumn("figures", F.coalesce("figures", no_figures()))
     )
 

@@ -18,15 +18,14 @@ REPORT = record(
     market_cap=DOUBLE,
     **dict.fromkeys(SERIES, ArrayType(DOUBLE)),
 )
+# The columns of a report that belong to the company, whichever watchlist row asks for it.
+FUNDAMENTALS = record(*(field for field in REPORT if field.name in COMPANY or field.name not in WATCHLIST.names))
 # What readers of the display report expect in the cells of a company that wasn't found.
 NO_MATCH_TEXT = "No Match in Money Control"
 
 
-def company_fundamentals(watchlist: DataFrame, site: SavedSite) -> DataFrame:
-    """Per company: its ``url``, a ``status`` and, if that is ``matched``, its market cap and eight series.
-
-    The page cache is read twice, because the addresses of the statements stand on the company pages.
-    """
+def match_companies(watchlist: DataFrame, site: SavedSite) -> DataFrame:
+    """Per company: its ``url``, a ``status`` and, if that is ``matched``, its ``market_cap`` and ``ratios_url``."""
     status = (
         F.when(F.col("url").isNull(), "no_url")
         .when(~F.col("valid"), "invalid_page")
@@ -34,30 +33,39 @@ def company_fundamentals(watchlist: DataFrame, site: SavedSite) -> DataFrame:
         .otherwise("matched")
     )
     matched = F.col("status") == "matched"
-    companies = checkpoint(
+    return checkpoint(
         validate(locate(watchlist, site), site, partial(with_facts, rules=site.rules))
         .withColumn("status", status)
         .select(*COMPANY, "url", "status", *(F.when(matched, F.col(c)).alias(c) for c in ("market_cap", "ratios_url")))
     )
-    wanted = statement_pages(companies)
+
+
+def with_series(companies: DataFrame, site: SavedSite) -> DataFrame:
+    """Replace the ``ratios_url`` of matched companies by the eight series on their statement pages."""
     series = (
-        read_statements(wanted, wanted.count(), site.pages, site.rules)
+        read_statements(statement_pages(companies), site.pages, site.rules)
         .groupBy("ratios_url")
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "figures"))).alias("series"))
     )
-    missing = F.when(matched, no_figures())
+    missing = F.when(F.col("status") == "matched", no_figures())
     figures = {name: F.coalesce(f"series.{name}", missing) for name in SERIES}
     return look_up(companies, series, ["ratios_url"]).withColumns(figures).drop("ratios_url", "series")
 
 
-def build_report(watchlist: DataFrame, site: SavedSite) -> DataFrame:
-    """Every watchlist row with its company's fundamentals. No page, however bad, fails the job or costs a row.
+def company_fundamentals(watchlist: DataFrame, site: SavedSite) -> DataFrame:
+    """The companies with their series. The cache is read twice, as company pages say where the statements are."""
+    return with_series(match_companies(watchlist, site), site)
+
+
+def attach(watchlist: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Every watchlist row with its company's fundamentals. Columns beyond those of a report are kept, and come first."""
+    report = watchlist.join(fundamentals, COMPANY, "left").fillna({"status": "no_url"})
+    return report.select(*(name for name in report.columns if name not in REPORT.names), *REPORT.names)
 
-    Columns beyond those of a watchlist are kept, and come first.
-    """
-    others = [name for name in watchlist.columns if name not in REPORT.names]
-    report = watchlist.join(company_fundamentals(watchlist, site), COMPANY, "left").fillna({"status": "no_url"})
-    return report.select(*others, *REPORT.names)
+
+def build_report(watchlist: DataFrame, site: SavedSite) -> DataFrame:
+    """The report on a watchlist from saved pages. No page, however bad, fails the job or costs a row."""
+    return attach(watchlist, company_fundamentals(watchlist, site))
 
 
 def first_rows(watchlist: DataFrame, n_rows: int) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.operators.joins import broadcast_if_small, look_up
+from quotesieve.operators.joins import broadcast_if_small, look_up, measured_rows
 from quotesieve.session import checkpoint, new_folder, write_table
 
 
@@ -57,14 +57,16 @@ def _are_stars(links: DataFrame) -> bool:
 def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, depth)`` for all that can be reached from ``starts`` ``(node)`` along ``edges`` ``(source, target)``.
 
-    The search is breadth-first and has no limit on depth. It reads ``edges`` once per level, so checkpoint them.
+    The search is breadth-first and has no limit on depth. Each level writes only the nodes that it is the first to
+    reach. It reads ``edges`` once per level, so checkpoint them.
     """
-    reached = starts.select("node", F.lit(0).alias("depth"))
+    spark = starts.sparkSession
+    folder, new = new_folder(spark, "levels"), starts.select("node").distinct()
+    schema = new.withColumn("depth", F.lit(0)).schema
     for depth in count():
-        reached = checkpoint(reached.groupBy("node").agg(F.min("depth").alias("depth")))
-        frontier = reached.where(F.col("depth") == depth).select(F.col("node").alias("source"))
-        size = frontier.count()
+        frontier = write_table(new, f"{folder}/depth={depth}").toDF("source")
+        reached, size = spark.read.schema(schema).parquet(folder), measured_rows(frontier)
         if not size:
             return reached
         onward = edges.join(broadcast_if_small(frontier, size), "source", "left_semi")
-        reached = reached.unionByName(onward.select(F.col("target").alias("node"), F.lit(depth + 1).alias("depth")))
+        new = onward.select(F.col("target").alias("node")).distinct().join(reached, "node", "left_anti")

@@ -48,7 +48,6 @@ class PriceHistory:
         """The repaired rows that belong to a known listing."""
         return with_listing(self.repaired())
 
-    def check_repair(self, since: date | None = None) -> None:
-        """Raise ``RowCountError`` if repair adds or loses any of the rows from ``since`` on."""
-        rows = self.stored.where(F.col("date") >= since) if since else self.stored
-        require_same_row_count(rows, self.crosswalk.repair(rows))
+    def check_repair(self) -> None:
+        """Raise ``RowCountError`` if repair adds or loses any row."""
+        require_same_row_count(self.stored, self.repaired())

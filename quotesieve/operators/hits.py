@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.functions.dates import date_in, period_start
+from quotesieve.functions.dates import calendar_days, date_in, period_start
 from quotesieve.functions.logic import any_of, is_true
 from quotesieve.functions.prices import per_listing
 from quotesieve.operators.highs import days_at_high
@@ -25,6 +25,14 @@ def window_start(screens: Sequence[Screen], day: date) -> date:
     return min(screen.window_start(day) for screen in screens)
 
 
+def months_in_view(screens: Sequence[Screen], first: date, last: date) -> tuple[set[date], set[date]]:
+    """The months whose totals are enough for run dates from ``first`` through ``last``, and those needed by the day."""
+    run_dates = calendar_days(first, last)
+    starts = (screen.window_start(day) for screen in screens for day in run_dates)
+    by_day = {period_start(day, "month") for day in (*run_dates, *(start for start in starts if start.day > 1))}
+    return {period_start(day, "month") for day in calendar_days(window_start(screens, first), last)} - by_day, by_day
+
+
 def _months(quotes: DataFrame, screens: Sequence[Screen], *measures: Column) -> DataFrame:
     """One scan, one rollup and one sort for all the screens."""
     baselines = {name: column for screen in screens for name, column in screen.baseline().items()}
@@ -90,7 +98,7 @@ def _running_months(quotes: DataFrame, first: date, screens: Sequence[Surge]) ->
     screen are therefore left out, without looking at their days.
     """
     may_hit = F.col("may_shrink") | any_of(screen.within_reach() for screen in screens)
-    months = _months(quotes, screens, F.expr("bool_or(close < 0 OR volume < 0) AS may_shrink"))
+    months = _months(quotes, screens, F.expr("bool_or(value < 0) AS may_shrink"))
     months = checkpoint(months.where(may_hit & ~is_true(F.col("resumes") <= first)))
 
     # A month whose last trade is no later than the first run date already stands as it must.

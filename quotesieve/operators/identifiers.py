@@ -16,6 +16,7 @@ from quotesieve.functions.numbers import clean_code
 from quotesieve.functions.prices import total, traded_value
 from quotesieve.markets import BSE
 from quotesieve.operators.joins import fits_broadcast, look_up
+from quotesieve.operators.periods import as_condensed
 
 
 class RowCountError(RuntimeError):
@@ -91,8 +92,8 @@ class Crosswalk:
 
 
 def require_same_row_count(before: DataFrame, after: DataFrame) -> None:
-    """Raise ``RowCountError`` unless both tables have equally many rows."""
-    signs = before.select(F.lit(-1).alias("sign")).unionByName(after.select(F.lit(1).alias("sign")))
+    """Raise ``RowCountError`` unless both tables stand for equally many quotes, condensed or not."""
+    signs = as_condensed(before).selectExpr("-n_rows AS sign").union(as_condensed(after).select("n_rows"))
     change = signs.agg(total("sign")).first()[0]
     if change:
         raise RowCountError(f"identifier repair changed the number of rows by {change:+d}")

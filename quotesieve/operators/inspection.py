@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.logic import any_of
 from quotesieve.functions.prices import per_listing, total, traded_value
-from quotesieve.operators.joins import look_up
+from quotesieve.operators.joins import among, look_up
 from quotesieve.schemas import FIGURES, LISTING, TEXT, record
 from quotesieve.session import literal_table
 
@@ -39,17 +39,18 @@ def lookup_quotes(
     elif quarter is not None:
         quotes = quotes.where(F.quarter(day) == quarter)
 
-    matches = []
+    # Identifiers are matched once per combination, not once per quote: a placeholder or a null is on very many.
+    identities, matches = quotes.select("isin", "alt_id", "symbol").distinct(), []
     for column, wanted in (("isin", identifiers), ("alt_id", identifiers), ("symbol", symbols)):
         if wanted is None:
             continue
         if not isinstance(wanted, DataFrame):
             wanted = literal_table(quotes.sparkSession, [(value,) for value in wanted], record(value=TEXT))
         marker = f"{column}_wanted"
-        quotes = look_up(quotes, wanted.toDF(column).distinct().withColumn(marker, F.lit(True)), [column])
+        identities = look_up(identities, wanted.toDF(column).distinct().withColumn(marker, F.lit(True)), [column])
         matches.append(F.col(marker))
     if matches:
-        quotes = quotes.where(any_of(matches))
+        quotes = among(quotes, identities.where(any_of(matches)).select("isin", "alt_id", "symbol"))
     return quotes.select(*LISTING, "alt_id", "date", *FIGURES, traded_value().alias("value"))
 
 

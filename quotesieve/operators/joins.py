@@ -1,13 +1,19 @@
-"""Joins that hold up at any size: broadcasts only after a count, and shuffles whose hot keys can be split."""
+"""Joins that hold up at any size: broadcasts of a checked or fixed size, and shuffles whose hot keys can be split."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotesieve.session import checkpoint
+
 MAX_BROADCAST_ROWS_KEY = "spark.quotesieve.maxBroadcastRows"
-# Broadcast sides hold only identifiers or URLs, so this many rows take some tens of megabytes.
+# Rows of numbers or identifiers. A row with longer texts counts once more for every so many bytes.
 _MAX_BROADCAST_ROWS = 500_000
+_BYTES_PER_ROW = 128
+# A Bloom filter of this many 64-bit words lets one row in a hundred through by mistake at ten million keys.
+_BLOOM_WORDS = 1 << 21
 _MORE_THAN_ANY_PARTITION_COUNT = 1_000_000
 
 
@@ -16,6 +22,12 @@ def fits_broadcast(side: DataFrame, max_rows: int) -> bool:
     return max_rows <= int(side.sparkSession.conf.get(MAX_BROADCAST_ROWS_KEY, str(_MAX_BROADCAST_ROWS)))
 
 
+def measured_rows(side: DataFrame) -> int:
+    """The rows that a side with texts of any length counts for, by their number and their bytes."""
+    n_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in side.columns)))
+    return side.agg(F.count("*") + F.floor(F.sum(n_bytes) / _BYTES_PER_ROW)).first()[0] or 0
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``side`` for broadcast if it fits, else for a sort-merge join, whose hot keys Spark can split."""
     return F.broadcast(side) if fits_broadcast(side, max_rows) else side.hint("merge")
@@ -29,3 +41,31 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     Coalescing it to more partitions than it has moves no data, but makes Spark shuffle it for the join.
     """
     return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), list(keys), how)
+
+
+def bloom_join(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal one of ``wanted`` in all its columns, and a few others; with ``left_anti``, the rest.
+
+    Only a Bloom filter is broadcast, whose size is bounded however many and however long the keys are. Bulky rows are
+    thus thinned out in the tasks that scan them. Join what is extracted from them to ``wanted`` for an exact answer.
+    """
+    code = F.xxhash64(*wanted.columns)
+    word = code.bitwiseAND(_BLOOM_WORDS - 1)
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), how)
+
+
+def among(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Exactly the rows that equal one of ``wanted`` in all its columns, nulls too; with ``left_anti``, the rest.
+
+    If the keys are too large to broadcast, only the rows that pass a Bloom filter of them are shuffled.
+    """
+    keys = checkpoint(wanted.distinct())
+    renamed = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    if fits_broadcast(keys, measured_rows(keys)):
+        return rows.join(F.broadcast(renamed), equal, how)
+    settled = bloom_join(rows, keys).join(renamed.coalesce(_MORE_THAN_ANY_PARTITION_COUNT).hint("merge"), equal, how)
+    return settled if how == "left_semi" else settled.union(bloom_join(rows, keys, how))

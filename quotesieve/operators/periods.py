@@ -4,17 +4,48 @@ Quotes are always aggregated before they meet a window. A listing may have any n
 rollup the calendar bounds them, so no window partition grows with the data.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotesieve.functions.prices import growth_ratio, last_close, per_listing, total, traded_value
-from quotesieve.schemas import LISTING
+from quotesieve.schemas import LISTING, LONG, MONEY, QUOTES, record
+
+# A row that sums up ``n_rows`` quotes. The screens take such rows in place of quotes.
+CONDENSED = record(
+    *(QUOTES[name] for name in (*LISTING, "alt_id", "date", "high", "close", "volume")), value=MONEY, n_rows=LONG
+)
+
+
+def as_condensed(quotes: DataFrame) -> DataFrame:
+    """Quotes with ``value`` and ``n_rows``, as if each summed up itself. Rows that are condensed stay as they are."""
+    if "n_rows" in quotes.columns:
+        return quotes
+    return quotes.withColumns({"value": traded_value(), "n_rows": F.lit(1).cast(LONG)})
+
+
+def condense(quotes: DataFrame, cuts: Iterable[date] = ()) -> DataFrame:
+    """One row per month and set of identifiers as stored, with its last date and close and its greatest high.
+
+    A month is divided before each of ``cuts``. Identifiers can be repaired afterwards, by the crosswalk of that time.
+    """
+    parts = [F.trunc("date", "month"), *(F.col("date") >= cut for cut in sorted(set(cuts)) if cut.day > 1)]
+    sums = [total(name).alias(name) for name in ("volume", "value", "n_rows")]
+    return (
+        as_condensed(quotes)
+        .groupBy(*LISTING, "alt_id", *parts)
+        .agg(F.max("date").alias("date"), F.max("high").alias("high"), last_close().alias("close"), *sums)
+        .select(*CONDENSED.names)
+    )
 
 
 def period_totals(quotes: DataFrame, unit: str, *measures: Column) -> DataFrame:
     """Traded value, volume and last close per listing and calendar period, with any further aggregates."""
-    return quotes.groupBy(*LISTING, F.trunc("date", unit).alias("period")).agg(
-        total(traded_value()).alias("value"),
+    by_period = as_condensed(quotes).groupBy(*LISTING, F.trunc("date", unit).alias("period"))
+    return by_period.agg(
+        total("value").alias("value"),
         total("volume").alias("volume"),
         last_close().alias("close"),
         *measures,
@@ -69,4 +100,5 @@ def reconcile_values(quotes: DataFrame, unit: str = "quarter") -> DataFrame:
 
 def day_totals(quotes: DataFrame) -> DataFrame:
     """One row per listing and date: its traded value and its greatest close."""
-    return quotes.groupBy(*LISTING, "date").agg(total(traded_value()).alias("value"), F.max("close").alias("close"))
+    by_day = as_condensed(quotes).groupBy(*LISTING, "date")
+    return by_day.agg(total("value").alias("value"), F.max("close").alias("close"))

@@ -10,7 +10,7 @@ from quotesieve.functions.addresses import QUOTING_MODES, prefix_terms, quoting_
 from quotesieve.functions.logic import is_true
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.extraction import ExtractionRules, company_pages
-from quotesieve.operators.joins import broadcast_if_small, look_up
+from quotesieve.operators.joins import bloom_join, fits_broadcast, look_up, measured_rows
 from quotesieve.session import checkpoint
 
 COMPANY = ["isin", "symbol"]
@@ -64,17 +64,23 @@ def validate(
 
     ``read`` may add columns to the wanted pages. They come along, which saves a second pass over the cache.
 
-    Every symbol of a placeholder ISIN leads to the same page, and each needs a search through its text. The
-    candidates are therefore salted, and a page is copied once for each salt that actually asks for it.
+    Candidates that fit are broadcast, and no page leaves the task that scans it. Otherwise the wanted pages go to
+    the candidates. Every symbol of a placeholder ISIN leads to the same page, so those are salted, and a page is
+    copied once for each salt that asks for it.
     """
-    salted = checkpoint(candidates.withColumn("salt", F.pmod(F.xxhash64(*COMPANY), _SALTS)))
-    wanted = salted.groupBy("url").agg(F.collect_set("salt").alias("salts"))
-    pages = read(company_pages(site.pages, site.rules).join(broadcast_if_small(wanted, salted.count()), "url"))
-    copies = pages.withColumn("html", F.lower("html")).withColumn("salt", F.explode("salts")).drop("salts")
-    mentions = F.col("html").contains(F.lower("isin")) | F.col("html").contains(F.lower("symbol"))
+    candidates = checkpoint(candidates)
+    pages = read(bloom_join(company_pages(site.pages, site.rules), candidates.select("url")))
+    pages = pages.withColumn("html", F.lower("html"))
+    mentions = is_true(F.col("html").contains(F.lower("isin")) | F.col("html").contains(F.lower("symbol")))
+    if fits_broadcast(candidates, measured_rows(candidates)):
+        asked = F.broadcast(candidates.select("url", *COMPANY).distinct())
+        checked = pages.join(asked, "url").withColumn("valid", mentions).drop("html")
+        return candidates.join(checked, ["url", *COMPANY], "left").fillna({"valid": False})
+    salted = candidates.withColumn("salt", F.pmod(F.xxhash64(*COMPANY), _SALTS))
+    salts = salted.groupBy("url").agg(F.collect_set("salt").alias("salts"))
     # Pages compress so well that Spark's size estimate would let it broadcast far too many of them.
-    checked = salted.join(copies.hint("merge"), ["url", "salt"], "left").withColumn("valid", is_true(mentions))
-    return checked.drop("html", "salt")
+    copies = pages.join(salts.hint("merge"), "url").withColumn("salt", F.explode("salts")).drop("salts")
+    return salted.join(copies.hint("merge"), ["url", "salt"], "left").withColumn("valid", mentions).drop("html", "salt")
 
 
 def resolve_urls(watchlist: DataFrame, site: SavedSite) -> DataFrame:

@@ -16,7 +16,7 @@ def directory_fundamentals(directory: DataFrame, pages: DataFrame, rules: Extrac
     """Sector, market cap and the newest standalone return on net worth of each entry whose page has a market cap."""
     facts = checkpoint(page_facts(pages_at(pages, directory), rules).where(F.col("market_cap").isNotNull()))
     returns = (
-        read_statements(statement_pages(facts).where(F.col("kind") == RATIOS_PAGE), facts.count(), pages, rules)
+        read_statements(statement_pages(facts).where(F.col("kind") == RATIOS_PAGE), pages, rules)
         .where(F.col("field") == "standalone_rnw")
         .select("ratios_url", F.get("figures", 0).alias("rnw"))
     )

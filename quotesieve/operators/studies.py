@@ -9,6 +9,7 @@ from quotesieve.functions.prices import per_listing, quotient, traded_value
 from quotesieve.markets import BSE, NSE
 from quotesieve.operators.identifiers import with_listing
 from quotesieve.schemas import LISTING, PRICE
+from quotesieve.session import checkpoint
 
 
 def threshold_sweep(
@@ -68,8 +69,10 @@ def forward_returns(alerts: DataFrame, quotes: DataFrame, horizons: Sequence[int
 
 def most_traded(totals: DataFrame, places: int = 20) -> DataFrame:
     """Each period's most traded securities over all exchanges, with their share of the period's whole value."""
-    by_isin = totals.groupBy("period", "isin").agg(F.count("*").alias("n_listings"), F.sum("value").alias("value"))
-    whole = totals.groupBy("period").agg(F.sum("value").alias("whole"))
+    sums = F.count("*").alias("n_listings"), F.sum("value").alias("value")
+    by_isin = checkpoint(totals.groupBy("period", "isin").agg(*sums))
+    # One row per period of the calendar.
+    whole = F.broadcast(by_isin.groupBy("period").agg(F.sum("value").alias("whole")))
     # Spark applies the limit on row_number before the shuffle too, so no period is gathered whole.
     place = F.row_number().over(Window.partitionBy("period").orderBy(F.desc("value"), "isin"))
     return (

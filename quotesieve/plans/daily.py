@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotesieve.operators.calendar import download_url
 from quotesieve.operators.extraction import ExtractionRules
 from quotesieve.operators.fundamentals import build_report
-from quotesieve.operators.resolution import SavedSite
-from quotesieve.plans.fetching import download_day_files, fetch_report_pages
+from quotesieve.plans.fetching import Crawl, download_day_files, fresh_report
 from quotesieve.plans.ingest import days_to_update, update_store
 from quotesieve.plans.screening import run_watchlist
 from quotesieve.settings import DEFAULT_SETTINGS, Settings
@@ -27,7 +26,7 @@ def run_daily(
 ) -> DataFrame:
     """Run the day's three steps, each on what the one before has written, and return the report as read back.
 
-    With ``online``, the day files and pages that the steps need are first downloaded into the input folder.
+    With ``online``, missing day files are downloaded first, and the report's pages are fetched anew.
     Every step skips or replaces its own earlier output. To recover from a stop at any point, run the job again.
     """
     tables, workspace = Tables(spark, input_folder), Workspace(spark, output_folder)
@@ -36,18 +35,18 @@ def run_daily(
     rules = ExtractionRules.from_table(tables["page_selectors"])
     workspace.take_over(tables)
 
-    def open_site() -> SavedSite:
-        return workspace.site(tables, settings.index_url, rules)
-
+    downloads, attempts_path = workspace.downloads(tables), workspace.path(f"attempts/{today:%Y%m%d}")
     if online:
-        due = days_to_update(store, holidays, today, exchanges)
-        download_day_files(due.withColumn("url", download_url(exchanges)), tables, settings.downloads)
-    files, attempts_path = tables.for_parsing("day_files"), workspace.path(f"attempts/{today:%Y%m%d}")
-    update_store(store, files, holidays, today, attempts_path, settings.retention_weeks, exchanges)
+        due = days_to_update(store, holidays, today, exchanges).withColumn("url", download_url(exchanges))
+        download_day_files(due, downloads, settings.answer_source(tables, "file_answers"), exchanges)
+    update_store(store, downloads.day_files(), holidays, today, attempts_path, settings.retention_weeks, exchanges)
 
-    day = run_watchlist(store.read(), today, workspace.alerts, settings.watchlist)
-    watchlist = workspace.alerts.watchlist(day)
+    day = run_watchlist(store, today, workspace.alerts, settings.watchlist)
+    watchlist, site = workspace.alerts.watchlist(day), workspace.site(tables, settings.index_url, rules)
 
     if online:
-        fetch_report_pages(watchlist, open_site, tables, settings.downloads)
-    return write_report(build_report(watchlist, open_site()), workspace.root, f"{day:%Y%m%d}", settings.no_match_text)
+        crawl = Crawl(workspace.pages(tables), settings.answer_source(tables, "site_answers"))
+        report = fresh_report(crawl, watchlist, site)
+    else:
+        report = build_report(watchlist, site)
+    return write_report(report, workspace.root, f"{day:%Y%m%d}", settings.no_match_text)

@@ -33,7 +33,7 @@ class RefreshCounts(NamedTuple):
     n_companies: int
 
 
-def _saved_once(rows: DataFrame, path: str) -> DataFrame:
+def saved_once(rows: DataFrame, path: str) -> DataFrame:
     """Save a step's result, unless a stopped run has already finished doing so."""
     if (Location(rows.sparkSession, path) / "_SUCCESS").exists():
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -50,7 +50,7 @@ def refresh_directory(
     refresh, and a new one for a new refresh.
     """
     known = saved.read() if known is None else known
-    details = _saved_once(link_details(unseen_links(links, known), pages), f"{work_folder}/details")
+    details = saved_once(link_details(unseen_links(links, known), pages), f"{work_folder}/details")
     # A resumed run may find that its saved details are in the directory already.
     saved.write(extend(known, entries_from(unseen_links(details, known))).orderBy("name"))
     counts = RefreshCounts(links.count(), *saved.read().agg(F.count_if("added"), F.count("*")).first())
@@ -62,7 +62,7 @@ def crawl_directory(
     saved: Snapshots, pages: DataFrame, work_folder: str, index_url: str = INDEX_URL, known: DataFrame | None = None
 ) -> RefreshCounts:
     """Crawl the saved index pages for links, keep the list in ``work_folder``, and refresh the directory from it."""
-    links = _saved_once(crawl_index(pages, index_url), f"{work_folder}/links")
+    links = saved_once(crawl_index(pages, index_url), f"{work_folder}/links")
     return refresh_directory(saved, links, pages, work_folder, known)
 
 

@@ -1,65 +1,141 @@
-"""The only jobs that use the network. They add to the input tables that all other jobs read."""
+"""The only jobs that make requests. What they get goes to the job's own log or cache, never into its input."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotesieve.functions.addresses import is_index_page, statement_urls
 from quotesieve.functions.dates import day_file_name
-from quotesieve.operators.crawling import index_coverage, not_cached, report_pages
-from quotesieve.operators.directory import unseen_links
-from quotesieve.operators.resolution import SavedSite
-from quotesieve.session import checkpoint
-from quotesieve.sources.tables import Tables
-from quotesieve.sources.web import Downloader
+from quotesieve.functions.logic import is_true
+from quotesieve.markets import EXCHANGES, INDEX_URL, Exchange
+from quotesieve.operators.crawling import first_index_pages, index_coverage, is_fresh, not_cached
+from quotesieve.operators.day_files import SEGMENT, with_fault
+from quotesieve.operators.directory import crawl_index, unseen_links
+from quotesieve.operators.extraction import statement_pages
+from quotesieve.operators.fundamentals import REPORT, attach, match_companies, with_series
+from quotesieve.operators.joins import look_up
+from quotesieve.operators.resolution import COMPANY, SavedSite, locate
+from quotesieve.plans.directory import RefreshCounts, refresh_directory, saved_once
+from quotesieve.schemas import FLAG, INT, TEXT, record
+from quotesieve.session import checkpoint, literal_table, new_folder, write_table
+from quotesieve.sources.downloads import DownloadLog, PageCache
+from quotesieve.sources.snapshots import Snapshots
+from quotesieve.sources.web import AnswerSource
 
 log = logging.getLogger(__name__)
 
+_OUTCOMES = record(url=TEXT, http_status=INT, error=TEXT, stored=FLAG, html_sha256=TEXT)
 
-def download_day_files(planned: DataFrame, tables: Tables, downloader: Downloader) -> None:
-    """Request each planned ``(exchange, date, url)`` and add the attempts, failed ones too, to ``day_files``."""
-    attempts = downloader.download(planned.select("exchange", "date", "url")).withColumns(
-        {
-            "file_id": F.xxhash64("url", "fetched_at"),
-            "file_name": day_file_name("date"),
-            "segment": F.lit(0).cast("long"),
-        }
+
+def download_day_files(
+    planned: DataFrame, attempts: DownloadLog, source: AnswerSource, exchanges: Sequence[Exchange] = EXCHANGES
+) -> None:
+    """Request the files of each planned ``(exchange, date, url)`` that the log has no readable attempt at."""
+    days = planned.select("exchange", day_file_name("date").alias("file_name"), "url").distinct()
+    so_far = F.max("try_no").alias("tries"), F.max("fetched_at").alias("last"), F.expr("bool_or(fault IS NULL) AS read")
+    files = source.with_segments(days).join(attempts.read().groupBy(*SEGMENT).agg(*so_far), SEGMENT, "left")
+    due = files.where(~is_true(F.col("read"))).withColumn("try_no", F.coalesce("tries", F.lit(0)) + 1)
+    # The earliest readable attempt counts, so tries must stay in order even if machines' clocks differ.
+    in_order = F.greatest("fetched_at", F.expr("last + INTERVAL 1 MICROSECOND"))
+    attempts.append(with_fault(source.download(due).withColumn("fetched_at", in_order), exchanges))
+
+
+class Crawl:
+    """One run's requests for pages. No URL is requested twice, and a failure leaves the cache as it was.
+
+    A request succeeds if it is answered with status 200 and a body that isn't empty. ``outcomes`` has a row for each
+    request so far. Pages are stored with the time of their answer, or with ``now`` if that is given.
+    """
+
+    def __init__(self, cache: PageCache, source: AnswerSource, now: datetime | None = None):
+        self._cache, self._source, self._now = cache, source, now
+        self.pages = cache.read()
+        self.outcomes = literal_table(self.pages.sparkSession, [], _OUTCOMES)
+
+    def fetch(self, wanted: DataFrame) -> int:
+        """Request every ``wanted.url``, cached or not, bring ``pages`` up to date, and return how many were stored."""
+        urls = wanted.select("url").dropna().distinct().join(self.outcomes, "url", "left_anti")
+        stored = is_true((F.col("http_status") == 200) & (F.length("content") > 0))
+        html = F.when(stored, F.make_valid_utf8(F.col("content").cast("string")))
+        answers = self._source.download(urls).withColumns({"stored": stored, "html": html}).drop("content")
+        if self._now:
+            answers = answers.withColumn("fetched_at", F.lit(self._now))
+        folder = new_folder(wanted.sparkSession, "answers")
+        answers = write_table(answers.withColumn("html_sha256", F.sha2("html", 256)), folder)
+        self.outcomes = self.outcomes.union(answers.select(*_OUTCOMES.names))
+        n_requests, n_stored = answers.agg(F.count("*"), F.count_if("stored")).first()
+        if n_stored < n_requests:
+            log.warning("%d of %d requests for pages failed; see %s", n_requests - n_stored, n_requests, folder)
+        if n_stored:
+            self._cache.store(answers.where("stored"))
+            self.pages = self._cache.read()
+        return n_stored
+
+
+def fetch_company_pages(crawl: Crawl, links: DataFrame, directory: DataFrame) -> DataFrame:
+    """Fetch the pages that the cache lacks behind links whose name the directory lacks, and say how each went."""
+    crawl.fetch(not_cached(unseen_links(links, directory).select("url").distinct(), crawl.pages))
+    return crawl.outcomes
+
+
+def refresh_pages(crawl: Crawl, now: datetime, max_age: timedelta | None = None) -> DataFrame:
+    """Fetch again the cached pages that have no content or are older than ``max_age``.
+
+    Returns the whole cache with each page's ``action``: ``kept``, ``failed``, ``unchanged`` or ``changed``.
+    """
+    due = checkpoint(crawl.pages.where(~is_fresh(now, max_age)).select("url", F.sha2("html", 256).alias("before")))
+    crawl.fetch(due)
+    action = (
+        F.when(F.col("stored").isNull(), "kept")
+        .when(~F.col("stored"), "failed")
+        .when(F.col("html_sha256") == F.col("before"), "unchanged")
+        .otherwise("changed")
+    )
+    return (
+        crawl.pages.select("url", "fetched_at", F.sha2("html", 256).alias("html_sha256"))
+        .join(due.join(crawl.outcomes.drop("html_sha256"), "url"), "url", "left")
+        .select("url", action.alias("action"), "http_status", "fetched_at", "html_sha256")
     )
-    tables.append("day_files", attempts)
 
 
-def fetch_pages(wanted: DataFrame, tables: Tables, downloader: Downloader) -> DataFrame:
-    """Add to ``site_pages`` the pages at ``wanted.url`` that it lacks, and return how each request went.
+def fresh_report(crawl: Crawl, watchlist: DataFrame, site: SavedSite) -> DataFrame:
+    """Fetch the watchlist's company pages anew, then the statements of those that match, and report on them.
 
-    Only successes are cached, so running the job again tries exactly the pages that failed.
+    ``n_failed`` counts a row's pages whose request failed, so that its figures are old or missing.
     """
-    missing = not_cached(wanted.select("url").distinct(), tables.or_empty("site_pages"))
-    responses = checkpoint(downloader.download(missing.select("url")))
-    html = F.make_valid_utf8(F.col("content").cast("string"))
-    tables.append("site_pages", responses.where(F.col("content").isNotNull()).withColumn("html", html))
-    return responses.select("url", "http_status", "error", F.length("content").alias("n_bytes"))
+    crawl.fetch(locate(watchlist, site))
+    companies = match_companies(watchlist, replace(site, pages=crawl.pages))
+    crawl.fetch(statement_pages(companies))
+    own_urls = F.array_distinct(F.array_append(statement_urls(F.col("ratios_url"))["url"], F.col("url")))
+    requested = companies.select(*COMPANY, F.explode(own_urls).alias("url"))
+    failed = look_up(requested, crawl.outcomes.where("NOT stored").select("url"), ["url"], "inner")
+    failures = failed.groupBy(*COMPANY).agg(F.count("*").cast("int").alias("n_failed"))
+    fundamentals = with_series(companies, replace(site, pages=crawl.pages)).join(failures, COMPANY, "left")
+    return attach(watchlist, fundamentals).fillna({"n_failed": 0}).select(*REPORT.names, "n_failed")
 
 
-def fetch_company_pages(links: DataFrame, directory: DataFrame, tables: Tables, downloader: Downloader) -> DataFrame:
-    """Fetch what a directory refresh needs: the pages behind the links whose name the directory lacks."""
-    return fetch_pages(unseen_links(links, directory), tables, downloader)
+def fetch_index(crawl: Crawl, index_url: str = INDEX_URL, follow_links: bool = False) -> None:
+    """Fetch anew each section's first page and the cached index pages, and perhaps those that they lead to."""
+    cached = crawl.pages.where(is_index_page(index_url)).select("url")
+    n_stored = crawl.fetch(first_index_pages(cached.sparkSession, index_url).union(cached))
+    while follow_links and n_stored:
+        n_stored = crawl.fetch(index_coverage(crawl.pages, index_url))
 
 
-def fetch_report_pages(
-    watchlist: DataFrame, open_site: Callable[[], SavedSite], tables: Tables, downloader: Downloader
-) -> None:
-    """Fetch what a report on ``watchlist`` needs: the company pages, and then the statements that they link to."""
-    if "site_pages" not in tables:
-        tables.append("site_pages", tables.or_empty("site_pages"))
-    for kind in ("company", "statement"):
-        responses = fetch_pages(report_pages(watchlist, open_site()), tables, downloader)
-        log.info("requested %d %s pages", responses.count(), kind)
-
-
-def fetch_index_pages(tables: Tables, index_url: str, downloader: Downloader) -> None:
-    """Fetch the index pages that the cache lacks, following their links to further ones until nothing new comes."""
-    while True:
-        responses = fetch_pages(index_coverage(tables.or_empty("site_pages"), index_url), tables, downloader)
-        if responses.where(F.col("error").isNull()).isEmpty():
-            return
+def recrawl_directory(
+    crawl: Crawl,
+    saved: Snapshots,
+    known: DataFrame,
+    work_folder: str,
+    index_url: str = INDEX_URL,
+    follow_links: bool = False,
+) -> RefreshCounts:
+    """Fetch the index anew, fetch the pages of the companies that ``known`` lacks, and save the extended directory."""
+    fetch_index(crawl, index_url, follow_links)
+    links = saved_once(crawl_index(crawl.pages, index_url), f"{work_folder}/links")
+    crawl.fetch(unseen_links(links, known).where("url != ''"))
+    return refresh_directory(saved, links, crawl.pages, work_folder, known)

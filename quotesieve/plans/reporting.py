@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame
 
 from quotesieve.operators.fundamentals import NO_MATCH_TEXT, build_report, first_rows
 from quotesieve.operators.resolution import SavedSite
+from quotesieve.plans.fetching import Crawl, fresh_report
 from quotesieve.sources.alert_history import read_watchlist
 from quotesieve.sources.reports import LATEST, write_report
 
 
 def report_on_watchlist(
-    watchlist_path: str, site: SavedSite, root: str, n_rows: int | None = None, no_match_text: str = NO_MATCH_TEXT
+    watchlist_path: str,
+    site: SavedSite,
+    root: str,
+    n_rows: int | None = None,
+    no_match_text: str = NO_MATCH_TEXT,
+    crawl: Crawl | None = None,
 ) -> DataFrame:
-    """Replace the report ``latest`` under ``root`` by one on the watchlist, or on its first ``n_rows`` as a trial."""
+    """Replace the report ``latest`` under ``root`` by one on the watchlist, or on its first ``n_rows`` as a trial.
+
+    Given a ``crawl``, the report's pages are fetched anew.
+    """
     watchlist = read_watchlist(site.pages.sparkSession, watchlist_path)
     if n_rows is not None:
         watchlist = first_rows(watchlist, n_rows)
-    return write_report(build_report(watchlist, site), root, LATEST, no_match_text)
+    report = fresh_report(crawl, watchlist, site) if crawl else build_report(watchlist, site)
+    return write_report(report, root, LATEST, no_match_text)

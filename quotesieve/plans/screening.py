@@ -6,19 +6,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.functions.dates import calendar_days, parse_date_key
+from quotesieve.functions.dates import calendar_days, in_months, parse_date_key
 from quotesieve.operators.history import PriceHistory
-from quotesieve.operators.hits import window_start
+from quotesieve.operators.hits import months_in_view, window_start
+from quotesieve.operators.identifiers import require_same_row_count, with_listing
+from quotesieve.operators.periods import condense
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import DAILY, WatchlistRules, build_watchlist
-from quotesieve.session import write_table
+from quotesieve.session import checkpoint, write_table
 from quotesieve.sources.alert_history import AlertHistory
+from quotesieve.sources.quote_store import QuoteStore
 
 log = logging.getLogger(__name__)
 
 
 def run_watchlist(
-    stored: DataFrame,
+    stored: DataFrame | QuoteStore,
     as_of: date,
     alerts: AlertHistory,
     rules: WatchlistRules = DAILY,
@@ -28,13 +31,25 @@ def run_watchlist(
 
     That day is ``as_of``, or the latest stored date if the quotes end earlier. What has been reported before is
     looked up in ``earlier``, by default in ``alerts`` itself.
+
+    Quotes are read once and condensed; identifiers are repaired, and rows counted, after that. Of a store, only the
+    months that are needed by the day are read, and the totals that it keeps of the others.
     """
-    history = PriceHistory(stored, as_of)
-    history.check_repair(since=window_start(rules.screens, history.day))
+    history = PriceHistory(stored.read() if isinstance(stored, QuoteStore) else stored, as_of)
+    day, screens = history.day, rules.screens
+    in_view = history.stored.where(F.col("date") >= window_start(screens, day))
+    cuts = [day, *(screen.window_start(day) for screen in screens)]
+    if isinstance(stored, QuoteStore):
+        by_total, by_day = months_in_view(screens, day, day)
+        totals = checkpoint(condense(in_view.where(in_months(by_day)), cuts).unionByName(stored.month_totals(by_total)))
+    else:
+        totals = checkpoint(condense(in_view, cuts))
+    repaired = history.crosswalk.repair(totals)
+    require_same_row_count(totals, repaired)
     earlier = alerts.read() if earlier is None else earlier
-    alerts.save_watchlist(build_watchlist(history.listed(), history.day, earlier, rules), history.day)
-    log.info("saved the watchlist of %s", history.day)
-    return history.day
+    alerts.save_watchlist(build_watchlist(with_listing(repaired), day, earlier, rules), day)
+    log.info("saved the watchlist of %s", day)
+    return day
 
 
 def replay_watchlists(

@@ -5,9 +5,10 @@ Dates and other parameters are keyword arguments. A query that has to write gets
 ``streaming`` with a folder of your own.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 # The days that the queries assume unless they are given others.
 SCREEN_DAY = date(2024, 8, 30)
 UPDATE_DAY = date(2024, 9, 13)
 LOAD_DAY = date(2024, 10, 3)
+FETCH_TIME = datetime(2024, 9, 13, 18, tzinfo=UTC)

@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotesieve.queries import directory, history, ingest, models, reports, screens, streams, watchlists
+from quotesieve.queries import directory, fetching, history, ingest, models, reports, screens, streams, watchlists
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules that return a DataFrame."""
     return {
         name: function
-        for module in (ingest, history, screens, watchlists, reports, directory, streams, models)
+        for module in (ingest, history, screens, watchlists, reports, directory, fetching, streams, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

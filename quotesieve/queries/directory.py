@@ -1,10 +1,13 @@
 """Queries that build and check the company directory and the page cache."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.operators import crawling, directory
 from quotesieve.plans import directory as jobs
+from quotesieve.queries import FETCH_TIME
 from quotesieve.queries.history import open_history
 from quotesieve.session import new_folder, write_table
 from quotesieve.sources.directory import open_directory, read_directory_csv, write_directory_csv
@@ -64,10 +67,13 @@ def directory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.missing_securities(open_history(spark, data_dir).listed(), known)
 
 
-def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved list of pages that the report or a directory refresh needs and the cache lacks."""
+def pages_to_fetch(
+    spark: SparkSession, data_dir: str, max_age: timedelta | None = None, now: datetime = FETCH_TIME
+) -> DataFrame:
+    """The saved list of pages that the report or a directory refresh needs, and that are missing or too old."""
     tables = Tables(spark, data_dir)
-    wanted = crawling.pages_to_fetch(tables["saved_watchlist"], tables["company_links"], read_site(tables))
+    watchlist, links = tables["saved_watchlist"], tables["company_links"]
+    wanted = crawling.pages_to_fetch(watchlist, links, read_site(tables), now=now, max_age=max_age)
     return write_table(wanted, new_folder(spark, "pages-to-fetch"))
 
 

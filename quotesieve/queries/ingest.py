@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,3 +133,29 @@ def apply_retention(
     before = literal_table(spark, rows, record(*EXCHANGE_DAYS, n_before=LONG, expired=FLAG))
     after = store.read().groupBy(*day).agg(F.count("*").alias("n_after"))
     return before.join(after, day, "left").fillna({"n_after": 0})
+
+
+def prune_and_restore(
+    spark: SparkSession, data_dir: str, today: date = LOAD_DAY, weeks: int = RETENTION_WEEKS, wider_weeks: int = 104
+) -> DataFrame:
+    """One store's days after each of four runs: load, prune, load old-layout days back, prune to ``wider_weeks``."""
+    tables, root = Tables(spark, data_dir), new_folder(spark, "quotes")
+
+    def prune(store: QuoteStore, n_weeks: int) -> None:
+        store.expire(today, n_weeks)
+        # The store can't tell who wrote these folders, but this very call has made all that is below the root.
+        for folder in store.expired_folders():
+            folder.remove()
+
+    runs = (
+        lambda store: store.add(tables["stored_quotes"]),
+        lambda store: prune(store, weeks),
+        lambda store: store.add(layouts.legacy_equities(tables["legacy_quotes"])),
+        lambda store: prune(store, wider_weeks),
+    )
+    states = []
+    for run_no, run in enumerate(runs, start=1):
+        run(QuoteStore(spark, root))
+        days = day_summaries(QuoteStore(spark, root).read())
+        states.append(checkpoint(days.select(F.lit(run_no).alias("run_no"), "*")))
+    return reduce(DataFrame.union, states)

@@ -105,3 +105,7 @@ LINKS = record(name=TEXT, url=TEXT, page_pos=INT, link_pos=INT)
 LABELLED_VALUES = ArrayType(record(label=TEXT, value=TEXT))
 DIRECTORY = record(name=TEXT, url=TEXT, isin=TEXT, attrs=LABELLED_VALUES)
 SEARCH_RESULTS = record(term=TEXT, rank=INT, url=TEXT)
+
+# What the exchanges and the site answered, by address and try. An answer holds until a greater try takes over.
+FILE_ANSWERS = record(answer_id=LONG, url=TEXT, segment=LONG, try_no=INT, http_status=INT, delay_ms=INT, content=BYTES)
+SITE_ANSWERS = record(answer_id=LONG, url=TEXT, try_no=INT, http_status=INT, delay_ms=INT, body=TEXT)

@@ -2,8 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("quotesieve").config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     preferred = dict(_UNLESS_SET)
+    # Spark would start one listing task per folder, which takes ten times as long as one per core.
+    preferred["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(spark.sparkContext.defaultParallelism)
     if _is_local(spark):
         # On one machine, tables are small: one task per core, for shuffles and for scans alike.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         preferred["spark.sql.files.openCostInBytes"] = "1m"
+        preferred["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256k"
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -47,20 +49,6 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for a ``with`` block. Of blocks that overlap in threads, the first restores it."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        elif before != value:
-            spark.conf.set(key, before)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

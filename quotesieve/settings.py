@@ -10,7 +10,8 @@ from quotesieve.markets import EXCHANGES, INDEX_URL, RETENTION_WEEKS, Exchange
 from quotesieve.operators.fundamentals import NO_MATCH_TEXT
 from quotesieve.operators.screens import ALL_SCREENS
 from quotesieve.operators.watchlist import DAILY, PRESETS, WatchlistRules
-from quotesieve.sources.web import Downloader
+from quotesieve.sources.tables import Tables
+from quotesieve.sources.web import AnswerSource, Downloader, RecordedAnswers
 
 T = TypeVar("T")
 
@@ -25,6 +26,11 @@ class Settings:
     index_url: str = INDEX_URL
     no_match_text: str = NO_MATCH_TEXT
     downloads: Downloader = Downloader()
+    recorded_answers: bool = False
+
+    def answer_source(self, tables: Tables, name: str) -> AnswerSource:
+        """The web, or with ``recorded_answers`` the named input table."""
+        return RecordedAnswers(tables[name], self.downloads.timeout) if self.recorded_answers else self.downloads
 
 
 DEFAULT_SETTINGS = Settings()

@@ -1,6 +1,6 @@
 """Saved watchlists. They are both the screens' output and their memory of what has been reported."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,13 @@ class AlertHistory:
     def __init__(self, spark: SparkSession, root: str):
         self._table = PartitionedTable(spark, root, ALERTS, ["run_date"])
 
-    def read(self) -> DataFrame:
-        """All alerts."""
-        return self._table.read()
+    def read(self, run_dates: Collection[date] | None = None) -> DataFrame:
+        """The alerts of the given days, or all."""
+        return self._table.read(run_dates)
 
     def watchlist(self, day: date) -> DataFrame:
         """The watchlist that was saved for ``day``."""
-        return self.read().where(F.col("run_date") == day).drop("run_date")
+        return self.read([day]).drop("run_date")
 
     def save(self, alerts: DataFrame, run_dates: Iterable[date] = ()) -> None:
         """Replace the days that ``alerts`` have, and clear those of ``run_dates`` that they lack."""

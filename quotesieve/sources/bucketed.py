@@ -1,0 +1,65 @@
+"""A table that is changed key by key. A change reads and rewrites only the hash buckets that its keys fall in."""
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quotesieve.schemas import LONG, record
+from quotesieve.session import checkpoint
+from quotesieve.sources.files import Location, Note
+from quotesieve.sources.partitioned import PartitionedTable
+
+BUCKETS_KEY = "spark.quotesieve.buckets"
+_BUCKETS = 16
+
+
+class BucketedTable:
+    """A table under ``root``, with as many buckets as the setting ``BUCKETS_KEY`` said when it was first written.
+
+    Each bucket has two folders that take turns, and a note names the current ones. A change counts once that note is
+    written, so a stop leaves all of it or none.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
+        self._names, self._keys = schema.names, list(keys)
+        self._table = PartitionedTable(spark, root, record(*schema, folder=LONG), ["folder"])
+        self._note = Note(Location(spark, root) / "_notes")
+        self._n_buckets = self._note.read().get("n_buckets") or int(spark.conf.get(BUCKETS_KEY, str(_BUCKETS)))
+
+    def is_empty(self) -> bool:
+        return not self._folders()
+
+    def read(self) -> DataFrame:
+        """All rows. They stay readable while one more change is made."""
+        return self._read(self._folders())
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The buckets in which the keys of ``rows`` would be."""
+        return self._read(self._buckets_of(rows))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the buckets of ``rows`` by ``combine(stored, rows)``, which must keep a row for every key."""
+        rows = checkpoint(rows.select(*self._names))
+        if not (touched := self._buckets_of(rows)):
+            return
+        folders = self._folders()
+        following = {bucket: folders.get(bucket, 2 * bucket + 1) ^ 1 for bucket in touched}
+        is_odd = self._bucket().isin([bucket for bucket, folder in following.items() if folder % 2])
+        merged = combine(self._read(touched), rows)
+        self._table.replace(merged.withColumn("folder", 2 * self._bucket() + is_odd.cast("long")))
+        self._note.write({"n_buckets": self._n_buckets, "folders": sorted((folders | following).values())})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), self._n_buckets)
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _folders(self) -> dict[int, int]:
+        return {folder // 2: folder for folder in self._note.read().get("folders", ())}
+
+    def _read(self, buckets: Iterable[int]) -> DataFrame:
+        folders = self._folders()
+        return self._table.read([folders[bucket] for bucket in buckets if bucket in folders]).drop("folder")

@@ -1,5 +1,8 @@
 """Folder listings and small marker files, on any file system that Spark can read."""
 
+import json
+from contextlib import suppress
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -67,3 +70,23 @@ class Location:
         """Delete this path and all below it. Only for what the caller has itself made during this run."""
         file_system, path = self._resolve()
         file_system.delete(path, True)
+
+
+class Note:
+    """A small JSON object in a folder. Two files take turns, so a stop in mid-write leaves the version before."""
+
+    def __init__(self, folder: Location):
+        self._files = [folder / "even.json", folder / "odd.json"]
+
+    def read(self) -> dict:
+        """The last version that was written whole; before the first, nothing but its ``version``."""
+        versions = [{"version": -1}]
+        for file in self._files:
+            with suppress(json.JSONDecodeError):
+                versions.append(json.loads(file.read_text()))
+        return max(versions, key=lambda content: content["version"])
+
+    def write(self, content: dict) -> None:
+        """Replace the content. Dates are written as text."""
+        version = self.read()["version"] + 1
+        self._files[version % 2].write_text(json.dumps(content | {"version": version}, default=str))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from quotesieve.schemas import DATE, TEXT
-from quotesieve.session import checkpoint, literal_table, session_setting
+from quotesieve.session import checkpoint, literal_table
 from quotesieve.sources.files import Location
 
 # Spark's folder name for an empty text.
@@ -44,19 +44,24 @@ class PartitionedTable:
             }
         return found
 
-    def read(self) -> DataFrame:
-        """All rows, with the declared schema and in its column order."""
-        if not any(name.startswith(f"{self._keys[0]}=") for name in self._root.names()):
+    def read(self, only: Collection[date | int] | None = None) -> DataFrame:
+        """The rows, with the declared schema and in its column order.
+
+        Given ``only``, the folders of other values of the first key aren't even listed.
+        """
+        prefix = f"{self._keys[0]}="
+        names = {name for name in self._root.names() if name.startswith(prefix)}
+        if only is not None:
+            names &= {f"{prefix}{value}" for value in only}
+        if not names:
             return literal_table(self._spark, [], self._schema)
-        # Spark would start one listing task per folder, which takes ten times as long as one per core.
-        cores = str(self._spark.sparkContext.defaultParallelism)
-        with session_setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            rows = self._spark.read.schema(self._schema).parquet(str(self._root))
+        folders = [self._root] if only is None else [self._root / name for name in sorted(names)]
+        rows = self._spark.read.schema(self._schema).option("basePath", str(self._root)).parquet(*map(str, folders))
         texts = {key: F.coalesce(key, F.lit("")) for key in self._keys if self._schema[key].dataType == TEXT}
         return rows.withColumns(texts).select(*self._schema.names)
 
-    def replace(self, rows: DataFrame, covering: Collection[tuple] = (), clustered: bool = False) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty those of ``covering`` that get no rows.
+    def replace(self, rows: DataFrame, covering: Collection[tuple] = (), clustered: bool = False) -> set[tuple]:
+        """Replace the partitions that ``rows`` fall in. Those of ``covering`` that get none are emptied and returned.
 
         Spark stages the files and swaps each folder in when the job commits, so a partition never mixes old and
         new rows, and doing it again changes nothing.
@@ -71,15 +76,8 @@ class PartitionedTable:
             for filled in rows.select(*self._keys).distinct().collect():
                 outdated.pop(tuple(filled), None)
 
-        if clustered:
-            self._overwrite(rows)
-        else:
-            # Creating a file costs the same however small it is, so even a few rows are shared among all cores.
-            with session_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
-                self._overwrite(rows.hint("rebalance", *self._keys))
+        writer = (rows if clustered else rows.hint("rebalance", *self._keys)).write.partitionBy(*self._keys)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(str(self._root))
         for folder in outdated.values():
             rows.drop(*self._keys).limit(0).write.mode("overwrite").parquet(str(folder))
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy(*self._keys).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(str(self._root))
+        return set(outdated)

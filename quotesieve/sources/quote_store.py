@@ -1,8 +1,6 @@
 """The price store: quotes as Parquet, in one folder per exchange and date."""
 
-import json
 from collections.abc import Collection
-from contextlib import suppress
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -10,38 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotesieve.operators.calendar import ExchangeDay, collect_days, on_days
-from quotesieve.schemas import EXCHANGE_DAYS, QUOTES
+from quotesieve.functions.dates import in_months, period_start
+from quotesieve.operators.calendar import ExchangeDay, collect_days, is_on, on_days
+from quotesieve.operators.periods import CONDENSED, condense
+from quotesieve.schemas import DATE, EXCHANGE_DAYS, QUOTES, record
 from quotesieve.session import literal_table
-from quotesieve.sources.files import Location
+from quotesieve.sources.files import Location, Note
 from quotesieve.sources.partitioned import PartitionedTable
 
 
 class _State(NamedTuple):
-    """Which day folders don't count: those before ``horizon``, and those of loads that haven't finished."""
+    """The days whose folders don't count, being expired, or else emptied or half loaded, and the months whose totals
+    are up to date."""
 
-    horizon: date = date.min
-    unfinished: frozenset[ExchangeDay] = frozenset()
+    expired: frozenset[ExchangeDay]
+    void: frozenset[ExchangeDay]
+    totalled: frozenset[date]
+
+    def changing(self, days: Collection[ExchangeDay], **fields: frozenset[ExchangeDay]) -> "_State":
+        """The state with other ``fields``, in which the totals of the days' months no longer hold."""
+        return self._replace(totalled=self.totalled - {period_start(day, "month") for _, day in days}, **fields)
 
 
 class QuoteStore:
     """Days are added, replaced and expired whole. A store whose folder is missing is empty.
 
-    Beside the days lies a folder of small notes, of which the last one holds. It keeps the days of a load out of
-    sight until all are in place; without that, a stop between two of them would leave a gap below the latest
-    date, which no update would ever fill. One job at a time may write.
+    A note beside the days keeps those of a load out of sight until all are in place; without that, a stop between
+    two of them would leave a gap below the latest date, which no update would ever fill. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType = QUOTES):
         self.spark = spark
         self._table = PartitionedTable(spark, root, schema, EXCHANGE_DAYS.names)
-        self._notes = Location(spark, root) / "_notes"
+        self._totals = PartitionedTable(spark, f"{root}/_totals", record(*CONDENSED, period=DATE), ["period"])
+        self._note = Note(Location(spark, root) / "_notes")
         self._added_in_this_run: set[ExchangeDay] = set()
 
     def days(self) -> set[ExchangeDay]:
-        """The stored days, from the names of their folders."""
-        horizon, unfinished = self._state()
-        return {(exchange, day) for exchange, day in self._table.partitions() if day >= horizon} - unfinished
+        """The days that have rows, from the names of their folders."""
+        expired, void, _ = self._state()
+        return set(self._table.partitions()) - expired - void
 
     def days_table(self) -> DataFrame:
         """The stored days as rows of ``(exchange, date)``."""
@@ -49,70 +55,78 @@ class QuoteStore:
 
     def read(self) -> DataFrame:
         """The quotes of all stored days."""
-        horizon, unfinished = self._state()
-        quotes = self._table.read()
-        if unfinished:
-            return on_days(quotes, self.days())
-        return quotes.where(F.col("date") >= horizon) if horizon > date.min else quotes
+        expired, void, _ = self._state()
+        return self._table.read().where(~is_on(expired | void))
+
+    def month_totals(self, months: Collection[date]) -> DataFrame:
+        """The quotes of the months that begin on these dates, condensed. A month is summed up only when it changed."""
+        state = self._state()
+        if due := set(months) - state.totalled:
+            totals = condense(self.read().where(in_months(due))).withColumn("period", F.trunc("date", "month"))
+            self._totals.replace(totals, covering={(month,) for month in due})
+            self._save(state._replace(totalled=state.totalled | due))
+        return self._totals.read(months).drop("period")
 
     def add(self, quotes: DataFrame, days: Collection[ExchangeDay] | None = None) -> set[ExchangeDay]:
-        """Store the quotes of ``days``, by default all they have, except for days that are stored or expired.
+        """Store the quotes of ``days``, by default all they have, except for days that have rows already.
 
-        Returns the days that were added; one without rows isn't among them.
+        A day that has expired or was emptied is missing like any other. Returns the days that were added; one
+        without rows isn't among them.
         """
-        state = self._state()
-        offered = collect_days(quotes) if days is None else days
-        new = {(exchange, day) for exchange, day in offered if day >= state.horizon} - self.days()
+        new = set(collect_days(quotes) if days is None else days) - self.days()
         if not new:
             return new
-        self._note(state._replace(unfinished=state.unfinished | new))
-        self._table.replace(on_days(quotes, new), covering=new)
-        self._note(state._replace(unfinished=state.unfinished - new))
-        added = new & self.days()
+        state = self._state()
+        self._save(state._replace(expired=state.expired - new, void=state.void | new))
+        added = self.replace(quotes, new) & self.days()
         self._added_in_this_run |= added
         return added
 
     def replace(self, quotes: DataFrame, days: Collection[ExchangeDay] | None = None) -> set[ExchangeDay]:
         """Make each of ``days``, by default all that the quotes have, hold exactly those quotes. Returns the days."""
         days = collect_days(quotes) if days is None else set(days)
-        self._table.replace(on_days(quotes, days), covering=days)
-        state = self._state()
-        if state.unfinished & days:
-            self._note(state._replace(unfinished=state.unfinished - days))
+        state = self._state().changing(days)
+        self._save(state)
+        emptied = self._table.replace(on_days(quotes, days), covering=days)
+        self._save(state._replace(expired=state.expired - days, void=state.void - days | emptied))
         return days
 
     def expire(self, today: date, weeks: int) -> set[ExchangeDay]:
-        """Take the days more than ``weeks`` before ``today`` out of the store for good, and return them.
+        """Take the stored days more than ``weeks`` before ``today`` out of the store, and return them.
 
-        Zero weeks turns this off. A day's folder is deleted only if this very run added it. What an earlier
-        run wrote is never deleted here: it is no longer read, and ``expired_folders`` lists it.
+        Zero weeks turns this off. Later loads aren't affected. A day's folder is deleted only if this very run added
+        it. What an earlier run wrote is never deleted here: it is no longer read, and ``expired_folders`` lists it.
         """
         if weeks < 0:
             raise ValueError(f"weeks must not be negative: {weeks}")
-        horizon, state = today - timedelta(weeks=weeks), self._state()
-        if not weeks or horizon <= state.horizon:
-            return set()
-        expired = {(exchange, day) for exchange, day in self.days() if day < horizon}
-        self._note(state._replace(horizon=horizon))
-        folders = self._table.partitions()
-        for day in expired & self._added_in_this_run:
-            folders[day].remove()
-        return expired
+        old = {(exchange, day) for exchange, day in self.days() if weeks and day < today - timedelta(weeks=weeks)}
+        if old:
+            state, folders, own = self._state(), self._table.partitions(), old & self._added_in_this_run
+            expired, void = state.expired & folders.keys() | old - own, state.void & folders.keys() | own
+            self._save(state.changing(old, expired=expired, void=void))
+            for day in own:
+                folders[day].remove()
+        return old
 
     def expired_folders(self) -> list[Location]:
         """The folders of expired days that still take up space."""
-        horizon = self._state().horizon
-        return [folder for (_, day), folder in self._table.partitions().items() if day < horizon]
+        expired = self._state().expired
+        return [folder for day, folder in self._table.partitions().items() if day in expired]
+
+    def restore(self, first: date) -> set[ExchangeDay]:
+        """Undo a mistaken expiry for the days from ``first`` on whose folders are still there, and return them."""
+        state = self._state()
+        days = {(exchange, day) for exchange, day in state.expired & self._table.partitions().keys() if day >= first}
+        self._save(state.changing(days, expired=state.expired - days))
+        return days
 
     def _state(self) -> _State:
-        for name in reversed(self._notes.names()):
-            # A note that a stop has cut short is passed over.
-            with suppress(json.JSONDecodeError):
-                note = json.loads((self._notes / name).read_text())
-                unfinished = frozenset((exchange, date.fromisoformat(day)) for exchange, day in note["unfinished"])
-                return _State(date.fromisoformat(note["horizon"]), unfinished)
-        return _State()
-
-    def _note(self, state: _State) -> None:
-        text = json.dumps({"horizon": state.horizon, "unfinished": sorted(state.unfinished)}, default=date.isoformat)
-        (self._notes / f"{len(self._notes.names()):08d}.json").write_text(text)
+        note = self._note.read()
+        expired, void = (
+            frozenset((exchange, date.fromisoformat(day)) for exchange, day in note.get(name, ()))
+            for name in ("expired", "void")
+        )
+        return _State(expired, void, frozenset(map(date.fromisoformat, note.get("totalled", ()))))
+
+    def _save(self, state: _State) -> None:
+        self._note.write({name: sorted(values) for name, values in state._asdict().items()})

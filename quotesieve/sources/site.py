@@ -1,6 +1,6 @@
 """Opening what has been saved from the finance site."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.extraction import ExtractionRules
@@ -15,10 +15,12 @@ def read_rules(spark: SparkSession, path: str) -> ExtractionRules:
     return ExtractionRules.from_table(read_csv_or_parquet(spark, path, SELECTORS))
 
 
-def read_site(tables: Tables, index_url: str = INDEX_URL, rules: ExtractionRules | None = None) -> SavedSite:
-    """The site as an input folder has it. Either the directory or the saved searches may be absent."""
+def read_site(
+    tables: Tables, index_url: str = INDEX_URL, rules: ExtractionRules | None = None, pages: DataFrame | None = None
+) -> SavedSite:
+    """The site as an input folder has it, but for what is given. The directory or the saved searches may be absent."""
     return SavedSite(
-        pages=tables.for_parsing("site_pages"),
+        pages=tables.for_parsing("site_pages") if pages is None else pages,
         directory=tables.or_empty("company_directory"),
         search_results=tables.or_empty("search_results"),
         rules=rules or ExtractionRules.from_table(tables["page_selectors"]),

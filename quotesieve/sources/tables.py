@@ -1,4 +1,4 @@
-"""The input folder: one Parquet file or folder per table, each read with its declared schema."""
+"""The input folder, which jobs never change: one Parquet file or folder per table, each with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "company_links": schemas.LINKS,
     "company_directory": schemas.DIRECTORY,
     "search_results": schemas.SEARCH_RESULTS,
+    "file_answers": schemas.FILE_ANSWERS,
+    "site_answers": schemas.SITE_ANSWERS,
 }
 
 
@@ -42,19 +44,6 @@ class Tables:
         """The table, or no rows in its schema if the folder doesn't have it."""
         return self[name] if name in self else literal_table(self.spark, [], TABLE_SCHEMAS[name])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that is a folder of files, or start it.
-
-        The files are written aside and moved in. Spark's own append would also commit whatever a stopped append
-        has left behind, and those rows would then be there twice.
-        """
-        table = Location(self.spark, self.path(name))
-        incoming = table / "_incoming"
-        rows.select(*TABLE_SCHEMAS[name].names).write.mode("overwrite").parquet(str(incoming))
-        for file_name in incoming.names():
-            if file_name.endswith(".parquet"):
-                (incoming / file_name).move_to(table / file_name)
-
     def for_parsing(self, name: str) -> DataFrame:
         """A table of pages or files, spread over all cores if Spark would leave some of them idle.
 

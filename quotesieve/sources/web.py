@@ -1,4 +1,4 @@
-"""Downloading a table of URLs from many tasks. Every failure becomes a row, never an exception."""
+"""Answering a table of requests from many tasks, over HTTP or from a recording. Every failure becomes a row."""
 
 import time
 from collections.abc import Callable, Iterator
@@ -6,14 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import islice
+from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotesieve.functions.tasks import map_rows
-from quotesieve.schemas import BYTES, INT, TEXT, TIMESTAMP, record
+from quotesieve.operators.joins import bloom_join
+from quotesieve.schemas import BYTES, INT, LONG, TEXT, TIMESTAMP, record
+from quotesieve.session import checkpoint
 
 _IN_FLIGHT = 64
 _TOO_MANY_REQUESTS = 429
@@ -27,6 +31,19 @@ def http_get(url: str, timeout: float) -> bytes:
         return response.read()
 
 
+class AnswerSource(Protocol):
+    """Where requests get their answers."""
+
+    def download(self, requests: DataFrame) -> DataFrame:
+        """Add ``fetched_at``, ``http_status``, ``error`` and ``content`` to rows that each ask for another ``url``.
+
+        Each action on the result may make the requests again, so write it out before looking at it.
+        """
+
+    def with_segments(self, days: DataFrame) -> DataFrame:
+        """One row with a ``segment`` for each file in which the day at ``url`` is published."""
+
+
 @dataclass(frozen=True)
 class Downloader:
     """How to download. At most ``tasks`` times ``threads`` requests are open at once, whatever the cluster's size.
@@ -42,10 +59,6 @@ class Downloader:
     threads: int = 2
 
     def download(self, requests: DataFrame) -> DataFrame:
-        """Add ``fetched_at``, ``http_status``, ``error`` and ``content`` for each row's ``url``.
-
-        Each action on the result downloads again, so write it out before looking at it.
-        """
         url_at = requests.columns.index("url")
 
         def fetch_all(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -56,6 +69,9 @@ class Downloader:
         schema = record(*requests.schema, fetched_at=TIMESTAMP, http_status=INT, error=TEXT, content=BYTES)
         return map_rows(requests.repartition(self.tasks, "url"), fetch_all, schema, _IN_FLIGHT)
 
+    def with_segments(self, days: DataFrame) -> DataFrame:
+        return days.withColumn("segment", F.lit(0).cast(LONG))
+
     def _fetch(self, url: str) -> tuple[datetime, int | None, str | None, bytes | None]:
         """Try until there is an answer that another try wouldn't change, doubling the pause each time."""
         for attempt in range(self.attempts):
@@ -75,3 +91,40 @@ class Downloader:
                 cause = getattr(failure, "reason", failure)
                 status, error = None, "timeout" if isinstance(cause, TimeoutError) else str(cause) or repr(cause)
         return datetime.now(UTC), status, error, None
+
+
+@dataclass(frozen=True)
+class RecordedAnswers:
+    """Answers from a table like ``file_answers`` or ``site_answers``, for a cluster that can't reach the web itself.
+
+    A request gets the answer with the greatest ``try_no`` up to its own, which is 1 if it has none, and of those the
+    one with the least id. Without any, it gets status 404. An answer that took over ``timeout`` seconds isn't seen.
+    """
+
+    answers: DataFrame
+    timeout: float | None = None
+
+    def download(self, requests: DataFrame) -> DataFrame:
+        keys = [name for name in ("url", "segment") if name in self.answers.columns]
+        tries = requests.withColumn("asked", F.col("try_no") if "try_no" in requests.columns else F.lit(1))
+        rank = F.when(F.col("answered") <= F.col("asked"), F.struct(-F.col("answered"), "answer_id"))
+        offered = self.answers.select(*keys, F.col("try_no").alias("answered"), "answer_id")
+        # The answer is chosen without the bodies, of which only the chosen ones then leave the scan.
+        chosen = tries.join(offered, keys, "left").groupBy(*requests.columns)
+        chosen = checkpoint(chosen.agg(F.min(rank)["answer_id"].alias("answer_id")))
+        body = F.col("content" if "content" in self.answers.columns else "body").cast(BYTES).alias("content")
+        bodies = bloom_join(self.answers, chosen.select("answer_id")).select("answer_id", "http_status", "delay_ms", body)
+
+        too_slow = F.lit(False) if self.timeout is None else F.col("delay_ms") > 1000 * self.timeout
+        status = F.when(F.col("answer_id").isNull(), 404).otherwise(F.col("http_status"))
+        error = F.when(too_slow, "timeout").when(status.isNull(), "reset")
+        return chosen.join(bodies.hint("merge"), "answer_id", "left").select(
+            *requests.columns,
+            F.lit(datetime.now(UTC)).alias("fetched_at"),
+            F.when(error.isNull(), status).alias("http_status"),
+            error.alias("error"),
+            F.when(error.isNull(), F.col("content")).alias("content"),
+        )
+
+    def with_segments(self, days: DataFrame) -> DataFrame:
+        return days.join(self.answers.select("url", "segment").distinct(), "url", "left").fillna({"segment": 0})

@@ -8,6 +8,7 @@ from quotesieve.operators.extraction import ExtractionRules
 from quotesieve.operators.resolution import SavedSite
 from quotesieve.sources.alert_history import AlertHistory
 from quotesieve.sources.directory import open_directory
+from quotesieve.sources.downloads import DownloadLog, PageCache
 from quotesieve.sources.files import Location
 from quotesieve.sources.quote_store import QuoteStore
 from quotesieve.sources.site import read_site
@@ -15,7 +16,7 @@ from quotesieve.sources.tables import Tables
 
 
 class Workspace:
-    """The price store, the alert history and the company directory under ``root``, and room for other files."""
+    """The price store, alert history, company directory and downloads under ``root``, and room for other files."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root)
@@ -41,6 +42,19 @@ class Workspace:
         """The directory that was last saved here, or the input folder's if none has been."""
         return self.directory.read() if self.directory.version() >= 0 else tables.or_empty("company_directory")
 
+    def downloads(self, tables: Tables) -> DownloadLog:
+        """The day files that were downloaded here, after those of the input folder."""
+        return DownloadLog(tables.spark, self.path("downloads"), _given(tables, "day_files"))
+
+    def pages(self, tables: Tables) -> PageCache:
+        """The pages that were fetched here, over those of the input folder."""
+        return PageCache(_given(tables, "site_pages"), self.path("pages"))
+
     def site(self, tables: Tables, index_url: str, rules: ExtractionRules | None = None) -> SavedSite:
-        """The input folder's saved site, with the current directory."""
-        return replace(read_site(tables, index_url, rules), directory=self.current_directory(tables))
+        """The input folder's saved site, with the current pages and directory."""
+        site = read_site(tables, index_url, rules, self.pages(tables).read())
+        return replace(site, directory=self.current_directory(tables))
+
+
+def _given(tables: Tables, name: str) -> DataFrame:
+    return tables.for_parsing(name) if name in tables else tables.or_empty(name)

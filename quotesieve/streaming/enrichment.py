@@ -1,54 +1,62 @@
 """Streaming jobs over the saved site."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotesieve.operators.directory import entries_from, extend, link_details, one_per_name, unseen_links
-from quotesieve.operators.fundamentals import REPORT, build_report
-from quotesieve.operators.resolution import SavedSite
-from quotesieve.schemas import ALERTS, DIRECTORY, PAGES, record
-from quotesieve.sources.directory import open_directory
+from quotesieve.operators.fundamentals import FUNDAMENTALS, REPORT, attach, company_fundamentals
+from quotesieve.operators.resolution import COMPANY, SavedSite, companies_of
+from quotesieve.plans.directory import saved_once
+from quotesieve.schemas import ALERTS, DIRECTORY, PAGES, TEXT, record
+from quotesieve.session import checkpoint
+from quotesieve.sources.bucketed import BucketedTable
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
 
 
 class AlertReportStream(StreamJob):
-    """Enriches alerts as they arrive and adds them to their day's report, ``<folder>/reports/run_date=<day>``."""
+    """Enriches alerts as they arrive and adds them to their day's report, ``<folder>/reports/run_date=<day>``.
+
+    The site stands still, so a company is looked up once and then remembered.
+    """
 
     input_schema = ALERTS
 
     def __init__(self, spark: SparkSession, folder: str, site: SavedSite):
         super().__init__(spark, folder)
         self._site = site
-        self._reports = Journal(spark, f"{folder}/reports", record(ALERTS["run_date"], *REPORT), ["run_date"])
+        self._companies = BucketedTable(spark, f"{folder}/companies", FUNDAMENTALS, COMPANY)
+        self._reports = Journal(spark, f"{folder}/reports", record(ALERTS["run_date"], *REPORT), "run_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._reports.record(build_report(batch, self._site), batch_id)
+        new = checkpoint(companies_of(batch).join(self._companies.near(batch), COMPANY, "left_anti"))
+        if not new.isEmpty():
+            self._companies.merge(company_fundamentals(new, self._site), DataFrame.unionByName)
+        self._reports.record(attach(batch, self._companies.near(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self._reports.read().drop("batch")
 
 
 class DirectoryStream(StreamJob):
-    """Adds the companies behind unseen ``links`` to the directory ``<folder>/directory`` as their pages arrive.
+    """Adds the companies behind unseen ``links`` to the directory as their pages arrive.
 
-    The ``starting`` rows never change. An added row gives way if a page with a lesser URL arrives for its name.
+    The ``starting`` rows never change, so they and the unseen links are written once. Added rows are kept beside
+    them in ``<folder>/added``, where one gives way if a page with a lesser URL arrives for its name.
     """
 
     input_schema = PAGES
 
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame, starting: DataFrame):
         super().__init__(spark, folder)
-        self._links = links
-        self._directory = open_directory(spark, f"{folder}/directory")
-        if self._directory.version() < 0:
-            self._directory.write(starting.withColumn("added", F.lit(False)))
+        self._starting = saved_once(starting, f"{folder}/starting")
+        self._added = BucketedTable(spark, f"{folder}/added", DIRECTORY, ["name"])
+        self._unseen = BucketedTable(spark, f"{folder}/unseen", record(name=TEXT, url=TEXT), ["url"])
+        if self._unseen.is_empty():
+            self._unseen.merge(unseen_links(links, self._starting).dropDuplicates(["name", "url"]), DataFrame.union)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        current = self._directory.read()
-        starting, added = current.where(~F.col("added")), current.where("added").select(*DIRECTORY.names)
-        arrived = entries_from(link_details(unseen_links(self._links, starting), batch))
-        self._directory.write(extend(starting, one_per_name(added.unionByName(arrived))))
+        arrived = entries_from(link_details(self._unseen.near(batch), batch))
+        self._added.merge(arrived, lambda added, new: one_per_name(added.unionByName(new)))
 
     def result(self) -> DataFrame:
-        return self._directory.read()
+        return extend(self._starting, self._added.read())

@@ -4,7 +4,8 @@ Adding a batch to a table in place would count it twice when Spark repeats it af
 simply replaced, and a table that is derived from the journal comes out the same however often that is done.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +16,15 @@ from quotesieve.sources.partitioned import PartitionedTable
 
 
 class Journal:
-    """Rows kept by ``keys`` and then by ``batch``, so that one key's entries are read without the others'."""
+    """Rows kept by a date and then by ``batch``, so that one date's entries are read without listing the others'."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str] = ()):
-        self._table = PartitionedTable(spark, root, record(*schema, batch=LONG), [*keys, "batch"])
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str):
+        self._table = PartitionedTable(spark, root, record(*schema, batch=LONG), [key, "batch"])
 
     def record(self, rows: DataFrame, batch_id: int, clustered: bool = False) -> None:
         """Make ``rows`` the batch's entry. Rows that are still in their arriving files' order are ``clustered``."""
         self._table.replace(rows.withColumn("batch", F.lit(batch_id)), clustered=clustered)
 
-    def touched(self, batch_id: int) -> set:
-        """The values of the first key for which the batch brought rows."""
-        return {key[0] for key in self._table.partitions() if key[-1] == batch_id}
-
-    def read(self) -> DataFrame:
-        """All entries, with their ``batch``."""
-        return self._table.read()
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The entries of the given dates, or all, with their ``batch``."""
+        return self._table.read(dates)

@@ -1,24 +1,26 @@
 """Streaming jobs that load day files and their lines."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.functions.dates import date_in, day_file_date
+from quotesieve.functions.dates import day_file_date
 from quotesieve.markets import EXCHANGES, Exchange
-from quotesieve.operators.calendar import files_between
 from quotesieve.operators.day_files import CHECKED_ATTEMPTS, check_attempts, counting_attempts, unpack
 from quotesieve.operators.history import distinct_dates
 from quotesieve.operators.identifiers import with_listing
 from quotesieve.operators.layouts import normalize
-from quotesieve.schemas import DAY_FILES, FIGURES, LISTING, LONG, QUOTES, RAW_QUOTES, TIMESTAMP, record
+from quotesieve.schemas import DATE, DAY_FILES, FIGURES, LISTING, LONG, QUOTES, RAW_QUOTES, TIMESTAMP, record
 from quotesieve.sources.partitioned import PartitionedTable
 from quotesieve.sources.quote_store import QuoteStore
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
 
 _VERSIONS = record(*(QUOTES[name] for name in (*LISTING, "date", "alt_id", *FIGURES)), landed_at=TIMESTAMP)
+# Where attempts are filed whose name gives no trade date.
+_UNDATED = date(1970, 1, 1)
 
 
 class DayFileStream(StreamJob):
@@ -33,27 +35,25 @@ class DayFileStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, exchanges: Sequence[Exchange] = EXCHANGES):
         super().__init__(spark, folder)
         self._exchanges = exchanges
-        self._attempts = Journal(spark, f"{folder}/checked", CHECKED_ATTEMPTS)
-        self._unpacked = Journal(spark, f"{folder}/unpacked", record(*QUOTES, file_id=LONG), ["date"])
+        self._attempts = Journal(spark, f"{folder}/checked", record(*CHECKED_ATTEMPTS, date=DATE), "date")
+        self._unpacked = Journal(spark, f"{folder}/unpacked", record(*QUOTES, file_id=LONG), "date")
         self._store = QuoteStore(spark, f"{folder}/quotes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._attempts.record(check_attempts(batch, self._exchanges), batch_id, clustered=True)
-        attempts = self._attempts.read()
-        readable = attempts.where((F.col("batch") == batch_id) & F.col("fault").isNull())
-        dates = distinct_dates(readable.select(day_file_date().alias("date")).dropna())
-        if not dates:
-            return
-        records = unpack(batch, readable, self._exchanges)
+        dated = batch.withColumn("date", F.coalesce(day_file_date(), F.lit(_UNDATED)))
+        dates = distinct_dates(dated)
+        self._attempts.record(check_attempts(dated, self._exchanges), batch_id, clustered=True)
+        attempts = self._attempts.read(dates)
+        records = unpack(batch, attempts.where(F.col("batch") == batch_id), self._exchanges)
         self._unpacked.record(normalize(records, self._exchanges, keep=["file_id"]), batch_id, clustered=True)
 
-        counting = counting_attempts(files_between(attempts, dates[0], dates[-1]), "batch")
-        quotes = self._unpacked.read().join(counting, ["file_id", "batch"], "left_semi")
+        counting = counting_attempts(attempts, "batch")
+        quotes = self._unpacked.read(dates).join(counting, ["file_id", "batch"], "left_semi")
         self._store.replace(quotes, {(exchange.name, day) for exchange in self._exchanges for day in dates})
 
     def unreadable(self) -> DataFrame:
         """The attempts that were passed over, each with its ``fault``."""
-        return self._attempts.read().where(F.col("fault").isNotNull()).drop("batch")
+        return self._attempts.read().where(F.col("fault").isNotNull()).drop("date", "batch")
 
     def result(self) -> DataFrame:
         return self._store.read()
@@ -73,13 +73,13 @@ class QuoteUpsertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, exchanges: Sequence[Exchange] = EXCHANGES):
         super().__init__(spark, folder)
         self._exchanges = exchanges
-        self._versions = Journal(spark, f"{folder}/versions", _VERSIONS, ["date"])
+        self._versions = Journal(spark, f"{folder}/versions", _VERSIONS, "date")
         self._current = PartitionedTable(spark, f"{folder}/current", record(*_VERSIONS, n_versions=LONG), ["date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         quotes = with_listing(normalize(batch, self._exchanges, keep=["landed_at"]))
         self._versions.record(quotes, batch_id, clustered=True)
-        affected = self._versions.read().where(date_in("date", self._versions.touched(batch_id)))
+        affected = self._versions.read(distinct_dates(batch.select(day_file_date().alias("date")).dropna()))
         self._current.replace(_latest_versions(affected))
 
     def result(self) -> DataFrame:

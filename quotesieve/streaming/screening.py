@@ -6,19 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.functions.dates import date_in, period_start
+from quotesieve.functions.dates import MONTHS_IN, calendar_days, period_start
 from quotesieve.functions.prices import last_close
 from quotesieve.operators.highs import current_highs, standing_highs
-from quotesieve.operators.hits import window_start
+from quotesieve.operators.history import distinct_dates
+from quotesieve.operators.hits import months_in_view, window_start
 from quotesieve.operators.identifiers import Crosswalk, with_listing
-from quotesieve.operators.periods import period_totals
+from quotesieve.operators.periods import CONDENSED, as_condensed, condense, period_totals
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import DAILY, WatchlistRules
 from quotesieve.schemas import DATE, LISTING, LONG, MONEY, PRICE, QUOTES, TEXT, record
 from quotesieve.session import checkpoint
 from quotesieve.sources.alert_history import AlertHistory
+from quotesieve.sources.bucketed import BucketedTable
+from quotesieve.sources.files import Location, Note
 from quotesieve.sources.partitioned import PartitionedTable
-from quotesieve.sources.snapshots import Snapshots
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
 
@@ -39,7 +41,7 @@ class PeriodTotalStream(_StoredQuoteStream):
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk):
         super().__init__(spark, folder, crosswalk)
-        self._parts = Journal(spark, f"{folder}/parts", record(*_LISTING, *_SUMS, period=DATE, date=DATE), ["period"])
+        self._parts = Journal(spark, f"{folder}/parts", record(*_LISTING, *_SUMS, period=DATE, date=DATE), "period")
         totals = record(*_LISTING, *record(unit=TEXT, period=DATE), *_SUMS)
         self._totals = PartitionedTable(spark, f"{folder}/totals", totals, ["unit", "period"])
 
@@ -47,11 +49,12 @@ class PeriodTotalStream(_StoredQuoteStream):
         quotes = with_listing(self._crosswalk.repair(batch))
         counts = [F.count("*").alias("n_rows"), F.max("date").alias("date")]
         self._parts.record(period_totals(quotes, "month", *counts), batch_id)
-        parts, months = self._parts.read(), self._parts.touched(batch_id)
+        dates = distinct_dates(batch)
 
         def affected(unit: str) -> DataFrame:
-            in_periods = parts.withColumns({"unit": F.lit(unit), "period": F.trunc("period", unit)})
-            return in_periods.where(date_in("period", (period_start(month, unit) for month in months)))
+            starts = {period_start(day, unit) for day in dates}
+            months = [period_start(start, "month", -ahead) for start in starts for ahead in range(MONTHS_IN[unit])]
+            return self._parts.read(months).withColumns({"unit": F.lit(unit), "period": F.trunc("period", unit)})
 
         sums = [F.sum(name).alias(name) for name in ("n_rows", "value", "volume")]
         periods = affected("month").unionByName(affected("quarter")).groupBy(*LISTING, "unit", "period")
@@ -66,12 +69,11 @@ class TrailingHighStream(_StoredQuoteStream):
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk):
         super().__init__(spark, folder, crosswalk)
-        self.standing = Snapshots(spark, f"{folder}/standing", record(*_LISTING, date=DATE, high=PRICE))
+        self.standing = BucketedTable(spark, f"{folder}/standing", record(*_LISTING, date=DATE, high=PRICE), LISTING)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.standing.read()
-        arrived = with_listing(self._crosswalk.repair(batch)).select(*known.columns)
-        self.standing.write(standing_highs(known.unionByName(arrived)))
+        arrived = standing_highs(with_listing(self._crosswalk.repair(batch)))
+        self.standing.merge(arrived, lambda known, new: standing_highs(known.unionByName(new)))
 
     def result(self) -> DataFrame:
         return current_highs(self.standing.read())
@@ -81,37 +83,41 @@ class AlertStream(_StoredQuoteStream):
     """Saves a watchlist for every date that has quotes, to the alert history ``<folder>/alerts``.
 
     A batch has the run dates replayed that it can affect: just its own if it is on time, and the later ones too
-    if it is late. Only the alerts of the quarter in which that replay starts are read, and only the quotes that
-    the screens look back on.
+    if it is late. Quotes are read only of the months that those need by the day; of the others that the screens look
+    back on, their totals do. Only the alerts of the quarter in which the replay starts are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk, rules: WatchlistRules = DAILY):
         super().__init__(spark, folder, crosswalk)
         self._rules = rules
-        quotes = record(*_LISTING, date=DATE, high=PRICE, close=PRICE, volume=LONG, month=DATE)
-        self._quotes = Journal(spark, f"{folder}/quotes", quotes, ["month"])
+        self._quotes = Journal(spark, f"{folder}/quotes", record(*self.input_schema, month=DATE), "month")
+        self._totals = PartitionedTable(spark, f"{folder}/totals", record(*CONDENSED, month=DATE), ["month"])
+        self._calendar = Note(Location(spark, folder) / "calendar")
         self._alerts = AlertHistory(spark, f"{folder}/alerts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Rows without a listing are recorded too, since their date is a run date all the same.
-        repaired = self._crosswalk.repair(batch).withColumn("month", F.trunc("date", "month"))
-        self._quotes.record(repaired, batch_id, clustered=True)
-        months = self._quotes.touched(batch_id)
-        if not months:
+        if not (arrived := distinct_dates(batch)):
             return
-        quotes = self._quotes.read()
-        run_dates = self._affected_dates(quotes.where(F.col("month") >= min(months)), batch_id)
-        first_month = period_start(window_start(self._rules.screens, min(run_dates)), "month")
-        recent = with_listing(quotes.where(F.col("month") >= first_month))
-        self._alerts.save(replay(recent, run_dates, self._alerts.read(), self._rules), run_dates)
-
-    def _affected_dates(self, quotes: DataFrame, batch_id: int) -> list[date]:
+        month = F.trunc("date", "month")
+        quotes = with_listing(self._crosswalk.repair(batch)).withColumn("month", month)
+        self._quotes.record(quotes, batch_id, clustered=True)
+        touched = self._quotes.read({period_start(day, "month") for day in arrived})
+        self._totals.replace(condense(touched).withColumn("month", month))
+
+        run_dates = self._affected_dates(arrived)
+        by_total, by_day = months_in_view(self._rules.screens, run_dates[0], run_dates[-1])
+        days = as_condensed(self._quotes.read(by_day)).drop("batch")
+        earlier = self._alerts.read(calendar_days(period_start(run_dates[0], "quarter"), run_dates[0]))
+        alerts = replay(days.unionByName(self._totals.read(by_total)), run_dates, earlier, self._rules)
+        self._alerts.save(alerts, run_dates)
+
+    def _affected_dates(self, arrived: list[date]) -> list[date]:
         """A quote moves the screens while it is in their window, and what they report counts until the quarter ends."""
-        in_batch = dict(quotes.groupBy("date").agg(F.bool_or(F.col("batch") == batch_id)).collect())
-        arrived = sorted(filter(in_batch.get, in_batch))
+        known = sorted({*arrived, *map(date.fromisoformat, self._calendar.read().get("dates", ()))})
+        self._calendar.write({"dates": known})
         return [
             day
-            for day in in_batch
+            for day in known
             if day >= arrived[0] and window_start(self._rules.screens, period_start(day, "quarter")) <= arrived[-1]
         ]
 

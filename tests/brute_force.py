@@ -10,7 +10,9 @@ import re
 import statistics
 import zipfile
 from collections import defaultdict
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
+from hashlib import sha256
 from html.parser import HTMLParser
 
 from quotesieve.functions.dates import calendar_days
@@ -42,6 +44,16 @@ def file_records(attempt):
     ]
 
 
+def answer_to(answers, try_no=1):
+    """Of the answers recorded for one address, the one that a request gets."""
+    given = (row for row in answers if row["try_no"] <= try_no)
+    return min(given, key=lambda row: (-row["try_no"], row["answer_id"]), default={"http_status": 404})
+
+
+def digest(content):
+    return None if content is None else sha256(content.encode() if isinstance(content, str) else content).hexdigest()
+
+
 def day_file_rows(attempts):
     found, done = [], set()
     for attempt in sorted(attempts, key=lambda row: (row["fetched_at"], row["file_id"])):
@@ -115,6 +127,39 @@ class Loads:
     def stream_quotes(self):
         return downloaded_quotes(self._folder)
 
+    def download_day_files(self):
+        answers = defaultdict(lambda: defaultdict(list))
+        for row in read_table(self._folder, "file_answers"):
+            answers[row["url"]][row["segment"]].append(row)
+        planned = {(row["exchange"], row["date"], row["url"]) for row in run_sql(self._folder, "plan_ingest")}
+        for exchange, date, url in planned:
+            for segment, recorded in (answers[url] or {0: []}).items():
+                file = {"exchange": exchange, "file_name": f"{date:%Y%m%d}.csv", "segment": segment}
+                for try_no in (1, 2):
+                    answer = answer_to(recorded, try_no)
+                    error = "timeout" if (answer.get("delay_ms") or 0) > 2000 else None
+                    error = error or ("reset" if answer["http_status"] is None else None)
+                    status, content = (None, None) if error else (answer["http_status"], answer.get("content"))
+                    outcome = {"try_no": try_no, "http_status": status, "error": error}
+                    yield file | outcome | {"content_sha256": digest(content)}
+                    if file_records(file | outcome | {"content": content}) is not None:
+                        break
+
+    def prune_and_restore(self):
+        first = read_table(self._folder, "stored_quotes")
+        second = [row for row in first if row["date"] >= day("2023-03-23")]
+        present = {(row["exchange"], row["date"]) for row in second}
+        legacy = [row for row in run_sql(self._folder, "normalize_legacy_quotes") if row["series"] == "EQ"]
+        third = second + [row for row in legacy if (row["exchange"], row["date"]) not in present]
+        fourth = [row for row in third if row["date"] >= day("2022-10-06")]
+        for run_no, store in enumerate((first, second, third, fourth), start=1):
+            days = defaultdict(list)
+            for row in store:
+                days[row["exchange"], row["date"]].append((row["volume"] or 0, row["close"] or 0))
+            for (exchange, date), figures in days.items():
+                sums = {"volume": sum(n for n, _ in figures), "value": sum(n * close for n, close in figures)}
+                yield {"run_no": run_no, "exchange": exchange, "date": date, "n_rows": len(figures)} | sums
+
     def ingest_status(self):
         days = run_sql(self._folder, "business_days")
         return [self._status(**row) for row in days if day("07-19") <= row["date"] <= day("09-13")]
@@ -227,9 +272,9 @@ def index_position(url):
 class Site:
     """The page queries over an input folder. Each public method is named after its query."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, html=None):
         self._folder = folder
-        self._html = {row["url"]: row["html"] for row in read_table(folder, "site_pages")}
+        self._html = html or {row["url"]: row["html"] for row in read_table(folder, "site_pages")}
         self._trees = defaultdict(
             lambda: Node("", [], None), {url: TreeBuilder(html).root for url, html in self._html.items()}
         )
@@ -310,7 +355,8 @@ class Site:
 
     def fundamentals_report(self, watchlist=None):
         watchlist = read_table(self._folder, "saved_watchlist") if watchlist is None else watchlist
-        resolved = run_sql(self._folder, "resolve_company_urls", saved_watchlist=watchlist)
+        cached = [{"url": url, "html": html} for url, html in self._html.items()]
+        resolved = run_sql(self._folder, "resolve_company_urls", saved_watchlist=watchlist, site_pages=cached)
         pages = {(row["isin"], row["symbol"]): (row["url"], row["valid"]) for row in resolved}
         for row in watchlist:
             url, valid = pages.get((row["isin"], row["symbol"]), (None, False))
@@ -394,13 +440,13 @@ class Site:
                 "shadowed": row["isin"] is not None and max(namesakes) > row["name"],
             }
 
-    def pages_to_fetch(self):
+    def pages_to_fetch(self, stale=()):
         resolved = run_sql(self._folder, "resolve_company_urls")
         links = {self._facts[row["url"]][1] for row in resolved if row["valid"]}
         reasons = {url: "directory" for _, url in self._unseen}
         reasons |= {row["url"]: "statement" for row in self._series.values() if row["ratios_url"] in links}
         reasons |= {row["url"]: "company" for row in resolved}
-        missing = [url for url in reasons if url and self._html.get(url) is None]
+        missing = [url for url in reasons if url and (self._html.get(url) is None or url in stale)]
         return [{"url": url, "reason": reasons[url], "retry": url in self._html} for url in missing]
 
     def crawl_depth(self):
@@ -416,3 +462,53 @@ class Site:
                 queue.append(target)
         for url in self._html:
             yield {"url": url, "depth": depths.get(url), "n_inbound": sum(url in found for found in targets.values())}
+
+    @cached_property
+    def _answers(self):
+        answers = defaultdict(list)
+        for row in read_table(self._folder, "site_answers"):
+            answers[row["url"]].append(row)
+        return answers
+
+    def _request(self, url):
+        """The status of a first request, and its body if it succeeds."""
+        answer = answer_to(self._answers[url])
+        return answer["http_status"], answer["http_status"] == 200 and answer["body"] or None
+
+    def _after_fetching(self, urls):
+        return Site(self._folder, self._html | {url: body for url in urls if (body := self._request(url)[1])})
+
+    def _statement_urls(self, row):
+        link = self._facts[row["url"]][1] if row["status"] == "matched" else None
+        return set() if link is None else {self._series[link, field]["url"] for field in SERIES}
+
+    def fetch_company_pages(self):
+        for url in {url for _, url in self._unseen if url and self._html.get(url) is None}:
+            status, body = self._request(url)
+            outcome = {"error": None if status else "reset", "stored": bool(body), "html_sha256": digest(body)}
+            yield {"url": url, "http_status": status} | outcome
+
+    def refresh_page_cache(self):
+        now = datetime(2024, 9, 13, 18, tzinfo=UTC)
+        for row in read_table(self._folder, "site_pages"):
+            url, html, fetched_at = row["url"], row["html"], row["fetched_at"].replace(tzinfo=UTC)
+            due = html is None or fetched_at < now - timedelta(days=14)
+            status, body = self._request(url) if due else (None, None)
+            action = "kept" if not due else "failed" if not body else "unchanged" if body == html else "changed"
+            page = {"fetched_at": now if body else fetched_at, "html_sha256": digest(body or html)}
+            yield {"url": url, "action": action, "http_status": status} | page
+
+    def fresh_report(self):
+        site = self._after_fetching({row["url"] for row in self.fundamentals_report()} - {None})
+        site = site._after_fetching(set().union(*map(site._statement_urls, site.fundamentals_report())))
+        for row in site.fundamentals_report():
+            urls = site._statement_urls(row) | {row["url"]} - {None}
+            yield row | {"n_failed": sum(not self._request(url)[1] for url in urls)}
+
+    def recrawl_directory(self):
+        sections = [INDEX_URL + name for name in ["", *"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "Others"]]
+        site = self._after_fetching([*sections, *filter(index_position, self._html)])
+        known = {row["name"] for row in self._directory}
+        unseen = [(row["name"], row["url"]) for row in site.crawl_company_index() if row["name"] not in known]
+        added = site._after_fetching([url for _, url in unseen if url])._entries(unseen)
+        return [row | {"added": False} for row in self._directory] + [row | {"added": True} for row in added]

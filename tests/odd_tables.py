@@ -79,9 +79,33 @@ def odd_tables(seed=1):
         "company_links": _spoil(rng, links, []),
         "company_directory": directory,
         "search_results": _spoil(rng, results, ["url"]),
+        "file_answers": _file_answers(rng, companies),
+        "site_answers": _site_answers(rng, companies, pages),
     }
 
 
+def _as_answers(rng, rows):
+    """The rows as answers to various tries, some of them to the same, after various delays."""
+    return [
+        row | {"answer_id": number, "try_no": rng.choice([1, 1, 1, 2, 3]), "delay_ms": rng.choice([9, None, 2000, 2001])}
+        for number, row in enumerate(rng.sample(rows, len(rows)))
+    ]
+
+
+def _file_answers(rng, companies):
+    suffixes = {"NSE": "nse/{file_name}.zip", "BSE": "bse/{file_name}"}
+    files = _day_files(rng, companies)
+    urls = ["https://files.example/" + suffixes[row["exchange"]].format(**row) for row in files]
+    return _as_answers(rng, [row | {"url": url} for row, url in zip(files, urls, strict=True)])
+
+
+def _site_answers(rng, companies, cached):
+    later, *_ = _site(rng, [("NEWCOMER", "ZZN000000001", "799"), *companies[1:]])
+    bodies = [(url, body) for url, html in later.items() for body in (html, html, rng.choice([cached.get(url), ""]))]
+    statuses = [200] * 12 + [206, 404, 503, None]
+    return _as_answers(rng, [{"url": url, "body": body, "http_status": rng.choice(statuses)} for url, body in bodies])
+
+
 def _spoil(rng, rows, nullable, rate=0.03):
     """The rows in random order, some with nulls and some repeated."""
     rows = [row | {name: None for name in nullable if rng.random() < rate} for row in rows]

@@ -119,6 +119,33 @@ def run_queries(request, spark, folder):
         return {name: pool.submit(lambda query: rows(query(spark, folder)), queries[name]) for name in sorted(names)}
 
 
+@contextmanager
+def session_setting(spark, key, value):
+    """Change one SQL setting for a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def unreadable(paths):
+    """Spoil files for a ``with`` block, which thus fails if it reads any of them. It mustn't replace them either."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == bytes(len(content))
+        path.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

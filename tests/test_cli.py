@@ -10,9 +10,10 @@ from quotesieve.cli import main
 from quotesieve.operators.watchlist import BY_LISTING
 from quotesieve.queries.catalog import all_queries
 from quotesieve.settings import DEFAULT_SETTINGS, parse_settings
+from quotesieve.sources.tables import Tables
 from quotesieve.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_same_rows, column, day, day_file, quote, run_sql, write_tables
+from tests.support import assert_same_rows, column, day, day_file, quote, read_table, run_sql, write_tables
 
 SETTINGS = """
 retention_weeks = 26
@@ -96,6 +97,19 @@ def test_the_directory_is_kept_and_used_from_the_command_line(spark, odd_dir, tm
     assert spark.read.parquet(f"{tmp_path}/latest/typed").count() == 4
 
 
+def test_pages_are_fetched_from_the_command_line(spark, odd_dir, tmp_path):
+    (tmp_path / "settings.toml").write_text("recorded_answers = true")
+
+    def run(*words):
+        main([*words, f"--input={odd_dir}", f"--output={tmp_path}/out", f"--settings={tmp_path}/settings.toml"])
+
+    run("report", "--online")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/latest/typed"), brute_force.Site(odd_dir).fresh_report())
+    run("refresh-pages", "--days=14")
+    urls = column(Workspace(spark, tmp_path / "out").pages(Tables(spark, odd_dir)).read(), "url")
+    assert len(urls) == len(set(urls)) > len(read_table(odd_dir, "site_pages"))
+
+
 def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path):
     main(["query", "prefer_exchange", f"--input={odd_dir}", f"--output={tmp_path}"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/queries/prefer_exchange"), run_sql(odd_dir, "prefer_exchange"))

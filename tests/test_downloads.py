@@ -1,5 +1,7 @@
 """The download jobs, with a function in place of the network. All addresses and answers are made up for the tests."""
 
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -7,11 +9,15 @@ import pytest
 from quotesieve.markets import INDEX_URL
 from quotesieve.plans import fetching
 from quotesieve.plans.daily import run_daily
+from quotesieve.queries import fetching as queries
+from quotesieve.queries.directory import pages_to_fetch
 from quotesieve.settings import Settings
+from quotesieve.sources.downloads import DownloadLog, PageCache
 from quotesieve.sources.tables import Tables
 from quotesieve.sources.web import Downloader, http_get
-from tests.odd_tables import SELECTORS, zipped
-from tests.support import column, day, day_file, frame, quote, write_tables
+from tests import brute_force
+from tests.odd_tables import SELECTORS, START, zipped
+from tests.support import assert_same_rows, column, day, day_file, frame, quote, read_table, rows, write_tables
 
 
 def answering(answers):
@@ -35,9 +41,12 @@ def test_only_web_addresses_are_opened():
 
 
 def test_failures_do_not_stop_the_rest_and_are_tried_again_next_time(spark, tmp_path):
-    urls = ["good", "good", "flaky", "slow", "dead", "known"]
+    urls = ["good", "good", "flaky", "slow", "dead", "known", "cached"]
     links = frame(spark, "company_links", [{"name": url, "url": url} for url in urls])
-    directory, tables = frame(spark, "company_directory", [{"name": "known"}]), Tables(spark, tmp_path)
+    directory = frame(spark, "company_directory", [{"name": "known"}])
+    given = write_tables(tmp_path / "in", site_pages=[{"url": "cached", "html": "old"}, {"url": "slow"}])
+    untouched = Path(given, "site_pages.parquet").read_bytes()
+    cache = PageCache(Tables(spark, given)["site_pages"], tmp_path / "pages")
 
     answers = {
         "good": b"caf\xc3\xa9 \xff",
@@ -45,16 +54,18 @@ def test_failures_do_not_stop_the_rest_and_are_tried_again_next_time(spark, tmp_
         "slow": "timeout",
         "dead": [404, b""],
     }
-    outcome = fetching.fetch_company_pages(links, directory, tables, answering(answers))
+    outcome = fetching.fetch_company_pages(fetching.Crawl(cache, answering(answers)), links, directory)
     assert column(outcome, "url", "http_status", "error") == [
         ("dead", 404, "refused"),
         ("flaky", 200, None),
         ("good", 200, None),
         ("slow", None, "timeout"),
     ]
-    outcome = fetching.fetch_company_pages(links, directory, tables, answering({"slow": b"now"}))
+    outcome = fetching.fetch_company_pages(fetching.Crawl(cache, answering({"slow": b"now"})), links, directory)
     assert column(outcome, "url") == ["dead", "slow"]
-    assert column(tables["site_pages"], "url", "html") == [
+    assert Path(given, "site_pages.parquet").read_bytes() == untouched
+    assert column(cache.read(), "url", "html") == [
+        ("cached", "old"),
         ("flaky", "at last"),
         ("good", "café \ufffd"),
         ("slow", "now"),
@@ -63,9 +74,46 @@ def test_failures_do_not_stop_the_rest_and_are_tried_again_next_time(spark, tmp_
 
 def test_the_index_is_followed_from_page_to_page(spark, tmp_path):
     pages = {f"{INDEX_URL}A": f"<a href='{INDEX_URL}A?page=2'>next</a>".encode(), f"{INDEX_URL}A?page=2": b"<p>end"}
-    tables = Tables(spark, tmp_path)
-    fetching.fetch_index_pages(tables, INDEX_URL, answering(pages))
-    assert column(tables["site_pages"], "url") == sorted(pages)
+    cache = PageCache(frame(spark, "site_pages", []), tmp_path)
+    fetching.fetch_index(fetching.Crawl(cache, answering(pages)), follow_links=True)
+    assert column(cache.read(), "url") == sorted(pages)
+
+
+def test_only_old_and_failed_pages_are_refreshed(spark, tmp_path):
+    now = datetime(2024, 9, 13, 18, tzinfo=UTC)
+    limit, older = now - timedelta(days=14), now - timedelta(days=14, microseconds=1)
+    cached = [("young", "a", limit), ("same", "a", older), ("moved", "A", older), ("blank", "a", older), ("null", None, now)]
+    folder = write_tables(tmp_path, site_pages=[{"url": url, "html": html, "fetched_at": at} for url, html, at in cached])
+    source = answering({url: b"" if url == "blank" else b"a" for url, _, _ in cached})
+    assert column(queries.refresh_page_cache(spark, folder, source=source), "url", "action", "fetched_at") == [
+        ("blank", "failed", older),
+        ("moved", "changed", now),
+        ("null", "changed", now),
+        ("same", "unchanged", now),
+        ("young", "kept", limit),
+    ]
+    ageless = queries.refresh_page_cache(spark, folder, max_age=None, source=source)
+    assert column(ageless.where("action != 'kept'"), "url") == ["null"]
+
+
+def test_pages_beyond_a_maximum_age_are_planned_again(spark, odd_dir):
+    stale = {row["url"] for row in read_table(odd_dir, "site_pages") if row["fetched_at"] < START + timedelta(hours=3)}
+    site = brute_force.Site(odd_dir)
+    assert len(site.pages_to_fetch(stale)) > len(site.pages_to_fetch())
+    found = pages_to_fetch(spark, odd_dir, max_age=timedelta(hours=2), now=START + timedelta(hours=5))
+    assert_same_rows(found, site.pages_to_fetch(stale))
+
+
+def test_a_run_asks_only_for_what_the_log_cannot_read(spark, tmp_path):
+    planned = spark.sql("SELECT 'BSE' AS exchange, DATE(url) AS date, url FROM VALUES '2024-09-04', '2024-09-05' t(url)")
+    given = frame(spark, "day_files", [{"file_id": 7}])
+    for late in (b"<html>", day_file("BSE"), 404):
+        source = answering({"2024-09-04": day_file("BSE"), "2024-09-05": late})
+        fetching.download_day_files(planned, DownloadLog(spark, tmp_path, given), source)
+    log = DownloadLog(spark, tmp_path, given)
+    attempts = sorted(rows(log.read()), key=lambda row: (row["file_name"], row["fetched_at"]))
+    assert [(row["try_no"], row["fault"]) for row in attempts] == [(1, None), (1, "missing_columns"), (2, None)]
+    assert len(set(column(log.day_files(), "file_id"))) == 4
 
 
 def test_the_daily_job_downloads_what_it_needs(spark, tmp_path):

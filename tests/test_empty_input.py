@@ -8,7 +8,7 @@ from tests.odd_tables import SELECTORS
 from tests.support import run_queries, write_tables
 
 # These list what is missing, so they have most to say when there is nothing.
-LISTS_OF_GAPS = ("plan_ingest", "ingest_status", "index_coverage")
+LISTS_OF_GAPS = ("plan_ingest", "ingest_status", "index_coverage", "download_day_files")
 
 
 @pytest.fixture(scope="module")

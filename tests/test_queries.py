@@ -7,9 +7,8 @@ import pytest
 from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY
 from quotesieve.queries.catalog import all_queries
 from quotesieve.queries.definitions import has_sql_definition
-from quotesieve.session import session_setting
 from tests.brute_force import Loads, Site, file_records
-from tests.support import assert_same_rows, column, read_table, run_queries, run_sql
+from tests.support import assert_same_rows, column, read_table, run_queries, run_sql, session_setting
 
 QUERIES = all_queries()
 EXACT_QUERIES = [name for name in QUERIES if has_sql_definition(name) or hasattr(Site, name) or hasattr(Loads, name)]
@@ -40,7 +39,9 @@ def test_query(results, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["repair_identifiers", "daily_screen_hits", "fundamentals_report", "company_details", "crawl_depth"]
+    "name",
+    ["repair_identifiers", "daily_screen_hits", "fresh_report", "company_details", "crawl_depth"]
+    + ["fundamentals_report", "lookup_quotes", "read_day_files"],
 )
 def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, name):
     with (

@@ -10,7 +10,7 @@ from quotesieve.operators.fundamentals import NO_MATCH_TEXT, REPORT, build_repor
 from quotesieve.plans import daily, directory
 from quotesieve.plans.reporting import report_on_watchlist
 from quotesieve.queries.directory import index_coverage, reimport_directory
-from quotesieve.queries.reports import latest_report
+from quotesieve.queries.reports import latest_report, statement_series
 from quotesieve.sources.directory import open_directory
 from quotesieve.sources.partitioned import PartitionedTable
 from quotesieve.sources.site import read_site
@@ -19,7 +19,7 @@ from quotesieve.sources.tables import Tables
 from quotesieve.sources.workspace import Workspace
 from tests import brute_force
 from tests.odd_tables import SELECTORS
-from tests.support import assert_same_rows, column, day, frame, read_table, rows, run_sql, stop_after
+from tests.support import assert_same_rows, column, day, frame, read_table, rows, run_sql, stop_after, write_tables
 
 
 def csv_rows(folder):
@@ -147,6 +147,20 @@ def test_the_directory_survives_export_and_import(spark, data_dir):
     assert_same_rows(reimport_directory(spark, data_dir), expected)
 
 
+def test_any_number_of_labels_is_exported_and_read_back(spark, tmp_path):
+    attrs = [{"label": f"label {n:05d}", "value": str(n)} for n in range(21_000)]
+    entries = [{"name": f"c{n}", "url": "", "isin": None, "attrs": attrs[n::100]} for n in range(100)]
+    assert_same_rows(reimport_directory(spark, write_tables(tmp_path, company_directory=entries)), entries)
+
+
+def test_a_stray_tag_between_rows_changes_no_series(spark, odd_dir, tmp_path):
+    pages = read_table(odd_dir, "site_pages")
+    littered = [page | {"html": page["html"] and page["html"].replace("</tr>", "</tr><br>")} for page in pages]
+    folder = write_tables(tmp_path, site_pages=littered, page_selectors=read_table(odd_dir, "page_selectors"))
+    assert littered != pages
+    assert_same_rows(statement_series(spark, folder), brute_force.Site(odd_dir).statement_series())
+
+
 def test_index_coverage(spark, odd_dir):
     found = column(index_coverage(spark, odd_dir), "section_pos", "page_no", "status")
     saved = [(0, 1), (1, 1), (1, 2), (1, 10), (27, 1)]

@@ -6,15 +6,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quotesieve.operators.day_files import check_attempts, unpack
+from quotesieve.operators.graphs import shortest_depths
 from quotesieve.operators.history import PriceHistory
-from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY, look_up
+from quotesieve.operators.inspection import lookup_quotes
+from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY, bloom_join, look_up, measured_rows
 from quotesieve.operators.periods import period_totals
+from quotesieve.operators.resolution import resolve_urls
 from quotesieve.operators.watchlist import EVERY_SCREEN, build_watchlist
 from quotesieve.queries.catalog import all_queries
-from quotesieve.session import new_folder, session_setting, shared_folder
+from quotesieve.session import new_folder, shared_folder
 from quotesieve.sources.quote_store import QuoteStore
+from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
-from tests.support import day, frame, quote
+from tests.support import column, day, frame, quote, session_setting
 
 
 @pytest.fixture
@@ -85,6 +90,76 @@ def test_a_page_is_parsed_only_once(spark, odd_dir, plan_of, name):
     assert plan_of(all_queries()[name](spark, odd_dir)).count("EvalPython") == 1
 
 
+@pytest.fixture
+def plain(spark):
+    """A session without the library's preferred settings, in which nothing is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS_KEY, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def shuffles_of(rows, name):
+    """The plans below those shuffles that carry the named column."""
+    plan, found = rows._jdf.queryExecution().executedPlan(), []
+    waiting = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in waiting:
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange" and name in list(node.schema().names()):
+            found.append(node.toString())
+    return found
+
+
+@pytest.mark.parametrize("name", ["company_details", "directory_audit", "statement_series"])
+def test_only_what_is_extracted_from_pages_is_shuffled(plain, odd_dir, name):
+    result = all_queries()[name](plain, odd_dir)
+    # Tables this small are dealt out over the cores as they are read.
+    assert all("REPARTITION_BY_NUM" in plan.splitlines()[0] for plan in shuffles_of(result, "html"))
+
+
+def test_pages_are_validated_where_they_lie_or_else_thinned_out_first(spark, plain, odd_dir):
+    def shuffled_pages(session):
+        tables = Tables(session, odd_dir)
+        return shuffles_of(resolve_urls(tables["saved_watchlist"], read_site(tables, pages=tables["site_pages"])), "html")
+
+    assert not shuffled_pages(spark)
+    assert shuffled_pages(plain) and all("_bits" in plan for plan in shuffled_pages(plain))
+
+
+def test_files_are_unpacked_where_they_lie_or_else_thinned_out_first(spark, plain, odd_dir):
+    def shuffled_files(session):
+        files = Tables(session, odd_dir)["day_files"]
+        return shuffles_of(unpack(files, check_attempts(files)), "content")
+
+    assert not shuffled_files(spark)
+    assert ["_bits" in plan for plan in shuffled_files(plain)] == [True]
+
+
+def test_a_lookup_shuffles_only_likely_quotes_and_only_once(plain, odd_dir):
+    found = lookup_quotes(Tables(plain, odd_dir)["stored_quotes"], identifiers=["701"], symbols=["GOLDETF"])
+    assert ["_bits" in plan for plan in shuffles_of(found, "close")] == [True]
+
+
+def test_the_most_traded_securities_come_from_one_rollup(plain, odd_dir, plan_of):
+    assert "FileScan" not in plan_of(all_queries()["top_traded_securities"](plain, odd_dir))
+
+
+def test_a_search_writes_each_node_once(plain):
+    edges = plain.range(6).selectExpr("id AS source", "explode(array(id + 1, 0)) AS target")
+    depths = shortest_depths(plain.range(1).toDF("node"), edges)
+    assert column(depths, "node", "depth") == [(n, n) for n in range(7)]
+    assert plain.read.parquet(depths.inputFiles()[0].split("/depth=")[0]).count() == 7
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    passed = bloom_join(spark.range(400_000), spark.range(200_000))
+    assert passed.where("id < 200000").count() == 200_000 > passed.count() - 200
+
+
+def test_long_keys_count_against_a_broadcast(spark):
+    assert measured_rows(spark.range(10).selectExpr("repeat('x', 128000) AS url")) > 10_000
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "quotesieve-") in new_folder(spark, "anything")
 

@@ -1,12 +1,15 @@
 """Batch boundaries, arrival order and restarts must not change what a streaming job ends up with."""
 
 import random
+import shutil
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from quotesieve.operators.history import PriceHistory
+from quotesieve.operators.replay import replay
+from quotesieve.operators.watchlist import EVERY_SCREEN
 from quotesieve.sources.landing import landed_files
 from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
@@ -14,17 +17,21 @@ from quotesieve.streaming.enrichment import AlertReportStream, DirectoryStream
 from quotesieve.streaming.quotes import DayFileStream, QuoteUpsertStream
 from quotesieve.streaming.screening import AlertStream, PeriodTotalStream, TrailingHighStream
 from tests import brute_force
+from tests.odd_tables import DATES
 from tests.support import (
     HEADER,
+    alert,
     arrow_table,
     assert_same_rows,
     column,
     day,
     day_file,
+    frame,
     quote,
     read_table,
     run_sql,
     stop_after,
+    unreadable,
 )
 
 
@@ -130,3 +137,75 @@ def test_day_files_stream_straight_from_a_folder(spark, tmp_path):
     job = DayFileStream(spark, tmp_path / "job")
     job.start(landed_files(spark.readStream, str(tmp_path / "in"))).awaitTermination()
     assert column(job.result(), "exchange", "date") == [("BSE", day("09-04"))]
+
+
+def files_without(folder, name, value):
+    """The Parquet files below ``folder`` in which no row has this value."""
+    return [path for path in folder.rglob("*.parquet") if value not in pq.ParquetFile(path).read()[name].to_pylist()]
+
+
+@pytest.fixture
+def send(tmp_path):
+    def run(job, table, rows):
+        deliver(tmp_path / "landing", table, rows)
+        job.run(tmp_path / "landing")
+
+    return run
+
+
+def test_one_more_quote_touches_one_bucket_of_highs(spark, odd_dir, tmp_path, send, crosswalk):
+    job = TrailingHighStream(spark, tmp_path / "job", crosswalk)
+    send(job, "stored_quotes", [*read_table(odd_dir, "stored_quotes"), quote("09-03", 10)])
+    with unreadable(files_without(tmp_path / "job/standing", "symbol", "ALPHA")):
+        send(job, "stored_quotes", [quote("09-04", 9)])
+    alpha = job.result().where("symbol = 'ALPHA' AND exchange = 'NSE'")
+    assert column(alpha, "high_max", "last_date") == [(10, day("09-04"))]
+
+
+def test_one_more_day_of_alerts_reads_no_quotes_of_earlier_months(spark, odd_dir, tmp_path, send, crosswalk):
+    job = AlertStream(spark, tmp_path / "job", crosswalk)
+    send(job, "stored_quotes", [*read_table(odd_dir, "stored_quotes"), quote("05-15", 10, 1)])
+    quotes = [path for path in tmp_path.glob("job/quotes/**/*.parquet") if "month=2024-09" not in str(path)]
+    with unreadable([*quotes, *tmp_path.glob("job/alerts/run_date=2024-0[1-6]*/*.parquet")]):
+        send(job, "stored_quotes", [quote("09-04", 20, 1_000_000)])
+    assert column(job.result().where("symbol = 'ALPHA'"), "run_date") == [day("09-04")]
+
+
+def test_streamed_alerts_of_every_screen_equal_a_replay(spark, odd_dir, tmp_path, crosswalk):
+    stored = Tables(spark, odd_dir)["stored_quotes"]
+    expected = replay(PriceHistory(stored).listed(), DATES, frame(spark, "alert_history", []), EVERY_SCREEN)
+    assert_same_rows(AlertStream(spark, tmp_path, crosswalk, EVERY_SCREEN).backfill(stored, "date"), expected)
+
+
+def test_one_more_day_file_opens_no_other_day(spark, odd_dir, tmp_path, send):
+    job = DayFileStream(spark, tmp_path / "job")
+    send(job, "day_files", read_table(odd_dir, "day_files"))
+    attempt = {"file_id": -1, "exchange": "BSE", "file_name": "20240920.csv", "segment": 0, "http_status": 200}
+    with unreadable(tmp_path.glob("job/**/*.parquet")):
+        send(job, "day_files", [attempt | {"fetched_at": datetime.now(UTC), "content": day_file("BSE")}])
+    assert column(job.result().where("date = '2024-09-20'"), "symbol") == ["ALPHA"]
+
+
+def test_an_alert_for_a_known_company_reads_no_page(spark, odd_dir, tmp_path, send):
+    site = shutil.copytree(odd_dir, tmp_path / "site")
+    job = AlertReportStream(spark, tmp_path / "job", read_site(Tables(spark, site)))
+    send(job, "alert_history", read_table(odd_dir, "alert_history"))
+    known = job.result().where("status = 'matched'").first()
+    others = files_without(tmp_path / "job/companies", "symbol", known.symbol)
+    with unreadable([site / "site_pages.parquet", *others, *tmp_path.glob("job/reports/**/*.parquet")]):
+        send(job, "alert_history", [alert("09-20", "again", symbol=known.symbol, isin=known["isin"])])
+    assert column(job.result().where("filter = 'again'"), "market_cap") == [known.market_cap]
+
+
+def test_one_more_page_touches_one_bucket_of_the_directory(spark, tmp_path, send):
+    def page(url):
+        return {"url": url, "html": f"<div id=company_info><ul class=comdetl><li><span>ISIN</span><p>{url}</ul></div>"}
+
+    links = [{"name": f"company {n}", "url": f"{site}/{n}"} for n in range(100) for site in "ab"]
+    starting = frame(spark, "company_directory", [{"name": "company 0", "url": "old"}])
+    job = DirectoryStream(spark, tmp_path / "job", frame(spark, "company_links", links), starting)
+    send(job, "site_pages", [page(f"b/{n}") for n in range(100)])
+    others = files_without(tmp_path / "job/added", "url", "b/7") + files_without(tmp_path / "job/unseen", "url", "a/7")
+    with unreadable([*others, *tmp_path.glob("job/starting/*.parquet")]):
+        send(job, "site_pages", [page("a/7")])
+    assert column(job.result(), "url") == sorted({"old", "a/7", *(f"b/{n}" for n in range(1, 100))} - {"b/7"})
