@@ -1,4 +1,4 @@
-"""Exact copies by deterministic naming (after Karp, Miller and Rosenberg, 1972), with no hash that could collide.
+"""Exact copies by deterministic naming (after Karp, Miller and Rosenberg, 1972), whose identities cannot collide.
 
 Texts are cut into blocks of one size, and sorting the blocks gives equal ones the same integer name. Adjacent names
 are paired and the pairs named in the same way, which halves every document, until it is a single name. Two texts are
@@ -76,34 +76,38 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
     return named.groupBy("doc_id", *place).agg(F.concat_ws(",", *halves).cast("binary").alias("key"))
 
 
+def _place(key: Column) -> Column:
+    """Where in the sort a key goes. Spark samples these to choose the ranges, and whole blocks would be too large."""
+    return F.xxhash64(key)
+
+
 def _name_by_sorting(items: DataFrame, store: Store) -> DataFrame:
     """The items with a ``name`` in place of their ``key``: the row number of the key's first item in sorted order.
 
-    The sort goes on by document and position, so a key that has a third of all items gets a third of the partitions.
-    Each of them names it anew and reports the keys at its two edges, whose names are then made one.
+    Ranges go on by document and position, so a key that has a third of all items gets a third of the partitions.
+    Each of them names it anew and reports the keys at its first and last place, whose names are then made one.
     """
-    ordered = items.select("doc_id", "position", "width", "key").sort("key", "doc_id", "position")
+    placed = items.select("doc_id", "position", "width", "key", _place(F.col("key")).alias("place"))
+    ordered = placed.repartitionByRange("place", "doc_id", "position").sortWithinPartitions("place", "key")
     named = store(ordered.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_name_runs, _NAMED))
     first_name = F.min("name").over(Window.partitionBy("edge"))
-    # At most two rows for each partition of the sort.
+    # The keys of two places for each partition of the sort.
     renames = named.where("edge IS NOT NULL").select("name", first_name.alias("first_name"))
     renamed = named.where("edge IS NULL").join(F.broadcast(renames), "name", "left")
     return renamed.select("doc_id", "position", "width", F.coalesce("first_name", "name").alias("name"))
 
 
 def _name_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def edge(name: int, key: bytes) -> list[pa.RecordBatch]:
-        return _named_table([None], [None], [None], [name], [key]).to_batches()
-
-    first_name, last_name, last_key = 0, 0, None
+    first_place, last_name, last_key, edges = None, 0, None, []
     for batch in filter(len, batches):
-        *place, keys, rows = batch.columns
-        if last_key is None:
-            first_name = rows[0].as_py()
-            yield from edge(first_name, keys[0].as_py())
+        *item, keys, places, rows = batch.columns
         is_new = np.append(keys[0].as_py() != last_key, pc.not_equal(keys[1:], keys[:-1]))
-        names = np.maximum.accumulate(np.where(is_new, rows, last_name))
-        last_name, last_key = names[-1], keys[-1].as_py()
-        yield from _named_table(*place, names, pa.nulls(len(names), pa.binary())).to_batches()
-    if last_name != first_name:
-        yield from edge(last_name, last_key)
+        names, places = np.maximum.accumulate(np.where(is_new, rows, last_name)), places.to_numpy()
+        yield from _named_table(*item, names, pa.nulls(len(names), pa.binary())).to_batches()
+
+        first_place, last_name, last_key = places[0] if last_key is None else first_place, names[-1], keys[-1].as_py()
+        outer = [first_place, places[-1]]
+        edges = [edge for edge in edges if edge[0] in outer]
+        edges += [(places[n], names[n], keys[n].as_py()) for n in np.flatnonzero(is_new & np.isin(places, outer))]
+    for _, name, key in edges:
+        yield from _named_table([None], [None], [None], [name], [key]).to_batches()

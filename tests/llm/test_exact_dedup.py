@@ -1,7 +1,9 @@
 """Block names tell texts apart exactly as comparing them does."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotesieve.llm import exact_dedup
 from quotesieve.llm.exact_dedup import drop_exact_copies, exact_copies
 from tests.llm import brute_force
 from tests.llm.support import by_id, docs_frame, odd_corpus, prose
@@ -16,7 +18,10 @@ def test_texts_are_equal_but_for_white_space(spark):
     assert by_id(found, "keep_id", "group_size", "kept") == brute_force.exact_copies(DOCUMENTS)
 
 
-def test_a_block_that_fills_many_partitions_has_one_name(spark):
+@pytest.mark.parametrize("colliding", [False, True])
+def test_a_block_that_fills_many_partitions_has_one_name(spark, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(exact_dedup, "_place", lambda key: F.xxhash64(key) % 2)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
