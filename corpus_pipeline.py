@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.llm.exact_dedup import drop_exact_copies
 from quotesieve.llm.jaccard_join import drop_near_duplicates
-from quotesieve.llm.language_id import fit_language_identifier
+from quotesieve.llm.language_id import fit_language_identifier, has_letter
 from quotesieve.llm.packing import pack
 from quotesieve.llm.queries import END_ID, WORD_TOKENIZER
 from quotesieve.llm.steps import keep, working_tables
@@ -29,9 +29,10 @@ MIN_LANGUAGE_SCORE = 0.1
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that have no letter or fit none of them.
 
-    Every row is judged by its text alone, with or without a label. If no row has a label, none is accepted.
+    Every row is judged by its text alone, with or without a label. If there is nothing to learn, a letter is enough.
     """
-    return fit_language_identifier(docs).accepted(docs, MIN_LANGUAGE_SCORE)
+    identifier = fit_language_identifier(docs)
+    return identifier.accepted(docs, MIN_LANGUAGE_SCORE) if identifier.families else docs.where(has_letter())
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

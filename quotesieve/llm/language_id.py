@@ -50,6 +50,11 @@ _PREDICTION = record(lang_pred=TEXT, family=TEXT, score=DOUBLE)
 _MACHINES = record(problem=INT, weights=BYTES)
 
 
+def has_letter() -> Column:
+    """Whether ``text`` has a letter of any script."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def ngram_profile(text: str | None) -> np.ndarray | None:
     """The square roots of the relative n-gram frequencies, and a last 1 for the bias. None without a letter."""
     if not any(map(str.isalpha, text or "")):
@@ -153,7 +158,7 @@ def fit_language_identifier(
     """
     spark = docs.sparkSession
     labelled = one_per_id(docs.select("doc_id", "text", F.col("lang").cast("string")))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
