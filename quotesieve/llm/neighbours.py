@@ -35,7 +35,8 @@ def build_index(vectors: DataFrame, shard_components: int = 1 << 21) -> DataFram
         return index_table(shard["n_dims"][:1], shard["shard"][:1], [compress(part.ravel() for part in tree)])
 
     dealt, _ = _deal(vectors, "shard", shard_components)
-    return keep(dealt.groupBy("n_dims", "shard").applyInArrow(build, INDEX), "vantage-trees")
+    # Parquet would otherwise hold a hundred trees in memory before it first looks at their size.
+    return keep(dealt.groupBy("n_dims", "shard").applyInArrow(build, INDEX), "vantage-trees", maxRecordsPerFile=1)
 
 
 def nearest_neighbours(

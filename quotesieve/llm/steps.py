@@ -12,14 +12,14 @@ from quotesieve.sources.files import Location
 Store = Callable[[DataFrame], DataFrame]
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+def _write(rows: DataFrame, path: str, **options) -> DataFrame:
+    rows.write.options(**options).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into a table that stays for the rest of the application."""
-    return _write(rows, new_folder(rows.sparkSession, purpose))
+def keep(rows: DataFrame, purpose: str, **options) -> DataFrame:
+    """Compute ``rows`` into a table that stays for the rest of the application. Options go to the writer."""
+    return _write(rows, new_folder(rows.sparkSession, purpose), **options)
 
 
 @contextmanager
