@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import accumulate
 
+import duckdb
 import pytest
 
 from quotesieve.llm import queries
+from quotesieve.llm.definitions import EXACT_DUPLICATES_SQL, NEAR_DUPLICATES_SQL
 from tests.llm import brute_force
 from tests.llm.support import by_id, id_bytes, library_encoder, piece_model
-from tests.support import column, read_table, rows
+from tests.support import assert_same_rows, column, read_table, rows
 
 pytestmark = pytest.mark.slow
 
@@ -19,6 +21,12 @@ def digest(data):
     return sha256(data).hexdigest()
 
 
+def run_sql(folder, statement):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return database.sql(statement).to_arrow_table().to_pylist()
+
+
 @pytest.fixture(scope="module")
 def documents(sample_dir):
     return {row["doc_id"]: row["text"] or "" for row in read_table(sample_dir, "documents")}
@@ -41,8 +49,9 @@ def test_stored_token_ids(spark, sample_dir, documents):
 
 
 def test_near_duplicates(spark, sample_dir, documents):
-    found = by_id(queries.near_duplicates(spark, sample_dir), "n_shingles", "component_id")
-    assert found == brute_force.near_duplicate_groups(documents)
+    found = rows(queries.near_duplicates(spark, sample_dir))
+    assert by_id(found, "n_shingles", "component_id") == brute_force.near_duplicate_groups(documents)
+    assert_same_rows(found, run_sql(sample_dir, NEAR_DUPLICATES_SQL))
 
 
 def test_repeated_substrings(spark, sample_dir, documents):
@@ -94,6 +103,7 @@ def test_exact_duplicates(spark, sample_dir, documents):
     expected = {n: (*copies[n], digest(brute_force.collapsed(text).encode())) for n, text in documents.items()}
     found = queries.exact_duplicates(spark, sample_dir)
     assert by_id(found, "keep_id", "group_size", "kept", "text_sha256") == expected
+    assert_same_rows(found, run_sql(sample_dir, EXACT_DUPLICATES_SQL))
 
 
 def test_token_counts(spark, sample_dir, documents):
