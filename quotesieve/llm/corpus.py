@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.llm.arrays import begins_run
+from quotesieve.llm.tasks import shuffle_partitions
 from quotesieve.operators.joins import broadcast_if_small
 
 # A task's arrays take some twenty times the text that it works on at once.
@@ -74,7 +75,7 @@ class Blocking(NamedTuple):
 def plan_blocks(texts: DataFrame) -> Blocking:
     """Blocks that fit a task's memory, and smaller ones where those would leave shuffle partitions idle."""
     total = corpus_bytes(texts)
-    share = total // int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = total // shuffle_partitions(texts)
     n_bytes = min(max(share, _MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
     return Blocking(n_bytes, max(1, math.ceil(total / n_bytes)))
 

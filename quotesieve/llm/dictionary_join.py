@@ -16,18 +16,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotesieve.llm.arrays import Ragged, begins_run, compress, decompress
 from quotesieve.llm.corpus import Blocking, blocks
-from quotesieve.llm.tasks import table_maker
+from quotesieve.llm.tasks import grouped_in_turn, shuffle_partitions, table_maker
 from quotesieve.schemas import BYTES, LONG, record
 
-# Hash ranges are numbered from 0 upwards and blocks from -1 downwards, so that one column can address both.
+# One column addresses both kinds of group. Hash ranges count from 0 upwards. Blocks count from -1 downwards, with
+# their input partition in the upper 32 bits.
 _PARCELS = record(address=LONG, sender=LONG, n_entries=LONG, sizes=BYTES, data=BYTES)
 _parcel_table = table_maker(_PARCELS)
+# Multiples of the golden ratio lie evenly around a circle, however many there are.
+_GOLDEN = 0.6180339887498949
 
 
 class EncodedBlock(NamedTuple):
@@ -54,8 +57,8 @@ def dictionary_join(
     result_table = table_maker(schema)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, blocking.n_bytes):
-            address = -1 - block["row"][0].as_py()
+        for number, block in enumerate(blocks(batches, blocking.n_bytes)):
+            address = -1 - (block["partition"][0].as_py() << 32 | number)
             hashes, entries, arrays = encode(block)
             ranges = (hashes >> 32) * blocking.count >> 32
             firsts = np.flatnonzero(begins_run(ranges))
@@ -74,12 +77,18 @@ def dictionary_join(
             return result_table()
         return result_table(*decode(decompress(own["data"][0].as_py()), _unwrap(answers.sort_by("sender"))))
 
+    def delivered(parcels: DataFrame) -> GroupedData:
+        block = -1 - F.col("address")
+        first_turn = F.floor(F.shiftright(block, 32) * _GOLDEN * min(blocking.count, shuffle_partitions(parcels)))
+        turn = F.when(block < 0, F.col("address")).otherwise(first_turn + block.bitwiseAND(0xFFFFFFFF))
+        return grouped_in_turn(parcels, "address", turn, blocking.count)
+
     # Sorted, a partition gives the same blocks when its task is run again.
-    numbered = texts.sortWithinPartitions("doc_id").withColumn("row", F.monotonically_increasing_id())
+    ordered = texts.sortWithinPartitions("doc_id").withColumn("partition", F.spark_partition_id())
     # Both steps read the whole of one shuffle and skip the other's groups. A filter would be pushed below the
     # shuffle, and the corpus then be read and encoded twice.
-    sent = numbered.mapInArrow(send, _PARCELS).groupBy("address")
-    return sent.cogroup(sent.applyInArrow(answer, _PARCELS).groupBy("address")).applyInArrow(finish, schema)
+    sent = delivered(ordered.mapInArrow(send, _PARCELS))
+    return sent.cogroup(delivered(sent.applyInArrow(answer, _PARCELS))).applyInArrow(finish, schema)
 
 
 def counted_entries(hashes: np.ndarray, counts: np.ndarray) -> Ragged:

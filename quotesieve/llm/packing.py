@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.llm.arrays import Ragged
 from quotesieve.llm.corpus import MAX_BLOCK_BYTES, corpus_bytes, texts_of
-from quotesieve.llm.tasks import table_maker
+from quotesieve.llm.tasks import grouped_in_turn, table_maker
 from quotesieve.llm.vocabularies import TOKEN, Vocabulary
 from quotesieve.schemas import BYTES, LONG, record
 
@@ -126,7 +126,7 @@ def pack(
         return piece_table(doc_ids, starts, lengths, pieces, ids.sizes[owners], sequence_ids, offsets)
 
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(n_pools)))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, PIECES)
+    return grouped_in_turn(pooled, "pool", F.col("pool"), n_pools).applyInArrow(pack_pool, PIECES)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

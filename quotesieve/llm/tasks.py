@@ -1,9 +1,11 @@
-"""Building the Arrow tables that tasks hand back to Spark."""
+"""Handing groups of rows to tasks, and the Arrow tables that those hand back."""
 
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,3 +19,17 @@ def table_maker(schema: StructType) -> Callable[..., pa.Table]:
     """A function from columns, given as lists or arrays, to a table of ``schema``. Without any, the table is empty."""
     arrow_schema = to_arrow_schema(schema)
     return lambda *columns: pa.table(list(columns), schema=arrow_schema) if columns else arrow_schema.empty_table()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def grouped_in_turn(rows: DataFrame, key: str, turn: Column, n_groups: int) -> GroupedData:
+    """Group by ``key``, and deal the groups to the partitions like cards, by their number ``turn``.
+
+    Hashing a few large groups per partition would give some tasks several times the work of others.
+    """
+    n_partitions = min(n_groups, shuffle_partitions(rows))
+    numbered = rows.withColumn("turn", F.pmod(turn, F.lit(n_partitions)).cast("int"))
+    return numbered.repartitionById(n_partitions, "turn").groupBy("turn", key)
