@@ -1,6 +1,6 @@
 """The two ways in which Python runs inside tasks. Both move data in Arrow batches.
 
-Python is used only where Spark has nothing built in: ZIP archives, untidy HTML and downloads.
+Python is used only where Spark has nothing built in: ZIP archives, untidy CSV and HTML, and downloads.
 """
 
 from collections.abc import Callable, Iterable, Iterator
