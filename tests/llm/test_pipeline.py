@@ -1,5 +1,7 @@
 """The pipeline removes what was planted in a made-up corpus, and leaves the clean documents alone."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -53,7 +55,7 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     pieces = sorted(rows(corpus_pipeline.run(spark, folder)), key=lambda piece: piece["start"])
 
     ids = [{row["doc_id"] for row in docs} for docs in given_to.values()]
-    assert [before - after for before, after in zip(ids, ids[1:], strict=False)] == [{30, 31, 32}, {40, None}, {50}, {62}]
+    assert [before - after for before, after in pairwise(ids)] == [{30, 31, 32}, {40, None}, {50}, {62}]
     texts = CLEAN | {doc_id: PLANTED[doc_id].replace(PASSAGE, "") for doc_id in (60, 61)}
     assert by_id(given_to["packing"], "text", "n_chars", "key") == {n: (t, len(t), "kept") for n, t in texts.items()}
     for doc_id, text in texts.items():

@@ -16,7 +16,8 @@ from quotesieve.llm.vocabularies import JsonSegmenter, PieceSegmenter, tokenizer
 from tests.llm.support import ODD_TEXTS, by_id, docs_frame, id_bytes, library_encoder, odd_corpus, piece_model, prose
 
 TOKENIZERS = [BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_MODEL]
-FRAGMENTS = [*"abZéÉß sd'.,|<>=09\n\t\r▁\u00a0\u2003\u3000\u0085\x1c\u0301\u0338Σ日😀", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"abZéÉß sd'.,|<>=09\n\t\r▁\u00a0\u2003\u3000\u0085\x1c\u0301\u0338Σ日😀"]
+FRAGMENTS += ["  ", "the", "'ll", "<|endoftext|>"]
 # More than one block's worth, so that dictionaries of different blocks meet.
 GIVEN, DOCUMENTS = odd_corpus([prose(0, 60_000), *(prose(seed % 20, 800) for seed in range(60))])
 
