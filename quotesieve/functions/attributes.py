@@ -12,7 +12,7 @@ def value_of(pairs: Column | str, label: Column | str) -> Column:
 
 
 def values_of(pairs: str, labels: Column) -> Column:
-    """The ``value_of`` each of the distinct ``labels``, which must include the pairs' own. Both meet in a hash table."""
+    """The ``value_of`` each of the distinct ``labels``, which must include the pairs' own, by one hash join."""
     own = F.coalesce(F.array_distinct(F.array_compact(F.col(pairs)["label"])), F.array())
     values = F.map_from_arrays(own, F.transform(own, lambda label: value_of(pairs, label)))
     return F.map_values(F.map_zip_with(F.map_from_arrays(labels, labels), values, lambda label, _, value: value))

@@ -58,7 +58,7 @@ def company_fundamentals(watchlist: DataFrame, site: SavedSite) -> DataFrame:
 
 
 def attach(watchlist: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Every watchlist row with its company's fundamentals. Columns beyond those of a report are kept, and come first."""
+    """Every watchlist row with its company's fundamentals. Columns beyond a report's are kept, and come first."""
     report = watchlist.join(fundamentals, COMPANY, "left").fillna({"status": "no_url"})
     return report.select(*(name for name in report.columns if name not in REPORT.names), *REPORT.names)
 

@@ -113,7 +113,8 @@ class RecordedAnswers:
         chosen = tries.join(offered, keys, "left").groupBy(*requests.columns)
         chosen = checkpoint(chosen.agg(F.min(rank)["answer_id"].alias("answer_id")))
         body = F.col("content" if "content" in self.answers.columns else "body").cast(BYTES).alias("content")
-        bodies = bloom_join(self.answers, chosen.select("answer_id")).select("answer_id", "http_status", "delay_ms", body)
+        wanted = bloom_join(self.answers, chosen.select("answer_id"))
+        bodies = wanted.select("answer_id", "http_status", "delay_ms", body)
 
         too_slow = F.lit(False) if self.timeout is None else F.col("delay_ms") > 1000 * self.timeout
         status = F.when(F.col("answer_id").isNull(), 404).otherwise(F.col("http_status"))

@@ -475,8 +475,11 @@ class Site:
         answer = answer_to(self._answers[url])
         return answer["http_status"], answer["http_status"] == 200 and answer["body"] or None
 
+    def pages_after_fetching(self, urls):
+        return self._html | {url: body for url in urls if (body := self._request(url)[1])}
+
     def _after_fetching(self, urls):
-        return Site(self._folder, self._html | {url: body for url in urls if (body := self._request(url)[1])})
+        return Site(self._folder, self.pages_after_fetching(urls))
 
     def _statement_urls(self, row):
         link = self._facts[row["url"]][1] if row["status"] == "matched" else None

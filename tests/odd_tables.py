@@ -86,8 +86,9 @@ def odd_tables(seed=1):
 
 def _as_answers(rng, rows):
     """The rows as answers to various tries, some of them to the same, after various delays."""
+    tries, delays = [1, 1, 1, 2, 3], [9, None, 2000, 2001]
     return [
-        row | {"answer_id": number, "try_no": rng.choice([1, 1, 1, 2, 3]), "delay_ms": rng.choice([9, None, 2000, 2001])}
+        row | {"answer_id": number, "try_no": rng.choice(tries), "delay_ms": rng.choice(delays)}
         for number, row in enumerate(rng.sample(rows, len(rows)))
     ]
 

@@ -106,8 +106,9 @@ def test_pages_are_fetched_from_the_command_line(spark, odd_dir, tmp_path):
     run("report", "--online")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/latest/typed"), brute_force.Site(odd_dir).fresh_report())
     run("refresh-pages", "--days=14")
-    urls = column(Workspace(spark, tmp_path / "out").pages(Tables(spark, odd_dir)).read(), "url")
-    assert len(urls) == len(set(urls)) > len(read_table(odd_dir, "site_pages"))
+    cache = Workspace(spark, tmp_path / "out").pages(Tables(spark, odd_dir))
+    refreshed = brute_force.Site(odd_dir).pages_after_fetching(column(read_table(odd_dir, "site_pages"), "url"))
+    assert sorted(column(cache.read(), "url", "html")) == sorted(refreshed.items())
 
 
 def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path):

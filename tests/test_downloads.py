@@ -82,8 +82,10 @@ def test_the_index_is_followed_from_page_to_page(spark, tmp_path):
 def test_only_old_and_failed_pages_are_refreshed(spark, tmp_path):
     now = datetime(2024, 9, 13, 18, tzinfo=UTC)
     limit, older = now - timedelta(days=14), now - timedelta(days=14, microseconds=1)
-    cached = [("young", "a", limit), ("same", "a", older), ("moved", "A", older), ("blank", "a", older), ("null", None, now)]
-    folder = write_tables(tmp_path, site_pages=[{"url": url, "html": html, "fetched_at": at} for url, html, at in cached])
+    cached = [("young", "a", limit), ("same", "a", older), ("moved", "A", older), ("blank", "a", older)]
+    cached.append(("null", None, now))
+    pages = [{"url": url, "html": html, "fetched_at": at} for url, html, at in cached]
+    folder = write_tables(tmp_path, site_pages=pages)
     source = answering({url: b"" if url == "blank" else b"a" for url, _, _ in cached})
     assert column(queries.refresh_page_cache(spark, folder, source=source), "url", "action", "fetched_at") == [
         ("blank", "failed", older),
@@ -105,7 +107,8 @@ def test_pages_beyond_a_maximum_age_are_planned_again(spark, odd_dir):
 
 
 def test_a_run_asks_only_for_what_the_log_cannot_read(spark, tmp_path):
-    planned = spark.sql("SELECT 'BSE' AS exchange, DATE(url) AS date, url FROM VALUES '2024-09-04', '2024-09-05' t(url)")
+    urls = spark.sql("SELECT explode(array('2024-09-04', '2024-09-05')) AS url")
+    planned = urls.selectExpr("'BSE' AS exchange", "DATE(url) AS date", "url")
     given = frame(spark, "day_files", [{"file_id": 7}])
     for late in (b"<html>", day_file("BSE"), 404):
         source = answering({"2024-09-04": day_file("BSE"), "2024-09-05": late})

@@ -120,7 +120,8 @@ def test_only_what_is_extracted_from_pages_is_shuffled(plain, odd_dir, name):
 def test_pages_are_validated_where_they_lie_or_else_thinned_out_first(spark, plain, odd_dir):
     def shuffled_pages(session):
         tables = Tables(session, odd_dir)
-        return shuffles_of(resolve_urls(tables["saved_watchlist"], read_site(tables, pages=tables["site_pages"])), "html")
+        site = read_site(tables, pages=tables["site_pages"])
+        return shuffles_of(resolve_urls(tables["saved_watchlist"], site), "html")
 
     assert not shuffled_pages(spark)
     assert shuffled_pages(plain) and all("_bits" in plan for plan in shuffled_pages(plain))

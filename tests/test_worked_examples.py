@@ -370,9 +370,14 @@ def top_traded_securities():
 def outcomes(spark, tmp_path_factory):
     rules = [{"field": field, "identifier": text} for field, text in SELECTORS.items()]
     empty = dict.fromkeys(TABLE_SCHEMAS, ()) | {"page_selectors": rules}
-    folders = {name: write_tables(tmp_path_factory.mktemp(name), **empty | made()[0]) for name, made in EXAMPLES.items()}
+    root = tmp_path_factory.mktemp("examples")
+
+    def run(name):
+        tables, _ = EXAMPLES[name]()
+        return rows(all_queries()[name](spark, write_tables(root / name, **empty | tables)))
+
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda name: rows(all_queries()[name](spark, folders[name])), name) for name in folders}
+        return {name: pool.submit(run, name) for name in EXAMPLES}
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
