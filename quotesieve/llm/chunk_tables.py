@@ -14,6 +14,8 @@ from quotesieve.llm.dictionary_join import EncodedBlock, dictionary_join
 from quotesieve.llm.vocabularies import TOKEN, PieceSegmenter, Segmenter, Vocabulary
 from quotesieve.schemas import BYTES, LONG, TEXT, record
 
+# Words repeat, so larger blocks have fewer dictionary entries to shuffle for their size.
+_BLOCK_BYTES = 8 << 20
 _ENCODED = record(doc_id=LONG, n_tokens=LONG, ids=BYTES)
 
 
@@ -70,7 +72,7 @@ def encode_pieces(
         return (*columns, [_decode(vocabulary, own.as_py()) for own in columns[-1]]) if and_decode else columns
 
     texts, schema = texts_of(docs), record(*_ENCODED, text=TEXT) if and_decode else _ENCODED
-    return dictionary_join(texts, plan_blocks(texts), encode, segment, place, schema)
+    return dictionary_join(texts, plan_blocks(texts, _BLOCK_BYTES), encode, segment, place, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -116,4 +118,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return doc_ids, n_bytes, Ragged(frequencies * by_code[pairs & 0xFFFFFFFF], bounds).sums()
 
     texts, schema = texts_of(docs), record(doc_id=LONG, n_bytes=LONG, n_tokens=LONG)
-    return dictionary_join(texts, plan_blocks(texts), tally, count, add_up, schema)
+    return dictionary_join(texts, plan_blocks(texts, _BLOCK_BYTES), tally, count, add_up, schema)

@@ -16,8 +16,8 @@ from quotesieve.llm.arrays import begins_run
 from quotesieve.llm.tasks import shuffle_partitions
 from quotesieve.operators.joins import broadcast_if_small
 
-# A task's arrays take some twenty times the text that it works on at once.
-MAX_BLOCK_BYTES = 8 << 20
+# A task's arrays take some thirty times the text that it works on at once.
+BLOCK_BYTES = 3 << 20
 _MIN_BLOCK_BYTES = 256 << 10
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
@@ -72,11 +72,11 @@ class Blocking(NamedTuple):
     count: int
 
 
-def plan_blocks(texts: DataFrame) -> Blocking:
+def plan_blocks(texts: DataFrame, max_bytes: int = BLOCK_BYTES) -> Blocking:
     """Blocks that fit a task's memory, and smaller ones where those would leave shuffle partitions idle."""
     total = corpus_bytes(texts)
     share = total // shuffle_partitions(texts)
-    n_bytes = min(max(share, _MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    n_bytes = min(max(share, _MIN_BLOCK_BYTES), max_bytes)
     return Blocking(n_bytes, max(1, math.ceil(total / n_bytes)))
 
 

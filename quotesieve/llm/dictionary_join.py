@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from quotesieve.llm.arrays import Ragged, begins_run, compress, decompress
 from quotesieve.llm.corpus import Blocking, blocks
-from quotesieve.llm.tasks import grouped_in_turn, shuffle_partitions, table_maker
+from quotesieve.llm.tasks import grouped_in_turn, releasing, shuffle_partitions, table_maker
 from quotesieve.schemas import BYTES, LONG, record
 
 # One column addresses both kinds of group. Hash ranges count from 0 upwards. Blocks count from -1 downwards, with
@@ -55,6 +55,7 @@ def dictionary_join(
     order of its block's entries and returns the columns of ``schema``.
     """
     result_table = table_maker(schema)
+    encode, evaluate, decode = map(releasing, (encode, evaluate, decode))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(blocks(batches, blocking.n_bytes)):

@@ -6,17 +6,18 @@ only those two and so spends its weights on what sets them apart.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotesieve.functions.tasks import column_function
-from quotesieve.llm.arrays import Ragged, words_at
+from quotesieve.functions.tasks import column_function, map_rows
+from quotesieve.llm.arrays import words_at
 from quotesieve.llm.corpus import one_per_id, unused_name
 from quotesieve.llm.tasks import table_maker
 from quotesieve.schemas import BYTES, DOUBLE, INT, TEXT, record
@@ -47,6 +48,7 @@ _NGRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _MIXER = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 1 << 16
 _PREDICTION = record(lang_pred=TEXT, family=TEXT, score=DOUBLE)
+_PROFILES = record(lang=TEXT, draw=INT, profile=BYTES)
 _MACHINES = record(problem=INT, weights=BYTES)
 
 
@@ -71,15 +73,15 @@ def ngram_profile(text: str | None) -> np.ndarray | None:
     return np.sqrt(counts.astype(np.float32) / np.float32(counts[-1]))
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, tolerance: float = 0.02) -> np.ndarray:
+def fit_svm(features: Sequence[np.ndarray], signs: np.ndarray, cost: float, tolerance: float = 0.02) -> np.ndarray:
     """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008).
 
     Both sides weigh the same in all, however many examples each has.
     """
     share = np.where(signs > 0, np.mean(signs > 0), np.mean(signs < 0))
     ridge = share / cost
-    curvature = np.einsum("ij,ij->i", features, features) + ridge
-    duals, weights = np.zeros(len(signs)), np.zeros(features.shape[1], np.float32)
+    curvature = ridge + [row @ row for row in features]
+    duals, weights = np.zeros(len(signs)), np.zeros_like(features[0])
     shuffler, violation = np.random.default_rng(0), np.inf
     while violation > tolerance:
         violation = 0
@@ -182,9 +184,9 @@ def fit_language_identifier(
     machine_table = table_maker(_MACHINES)
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("lang", "ascending"), ("draw", "ascending")])
-        features = Ragged.from_arrow(rows["profile"], np.float32).values.reshape(len(rows), -1)
-        return machine_table(rows["problem"][:1], [fit_svm(features, rows["sign"].to_numpy(), cost).tobytes()])
+        order = pc.sort_indices(rows, [("lang", "ascending"), ("draw", "ascending")]).to_numpy()
+        features = [np.frombuffer(rows["profile"][row].as_buffer(), np.float32) for row in order]
+        return machine_table(rows["problem"][:1], [fit_svm(features, rows["sign"].to_numpy()[order], cost).tobytes()])
 
     fitted = sorted(examples.groupBy("problem").applyInArrow(fit, _MACHINES).collect())
     weights = np.stack([np.frombuffer(row.weights, np.float32) for row in fitted])
@@ -200,5 +202,8 @@ def _sample_profiles(labelled: DataFrame, sizes: Mapping[str, int], limit: int)
     chance = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, (1.2 * limit + 50) / size)))
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id"))
     drawn = labelled.where(lot <= chance[F.col("lang")]).withColumn("draw", draw).where(F.col("draw") <= limit)
-    profile = column_function(lambda text: ngram_profile(text).tobytes(), BYTES)
-    return drawn.select("lang", "draw", profile(F.col("text")).alias("profile"))
+
+    def profiled(rows: Iterable[tuple]) -> Iterator[tuple]:
+        return ((lang, number, ngram_profile(text).tobytes()) for lang, number, text in rows)
+
+    return map_rows(drawn.select("lang", "draw", "text"), profiled, _PROFILES, batch_size=128)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.llm.arrays import Ragged
-from quotesieve.llm.corpus import MAX_BLOCK_BYTES, corpus_bytes, texts_of
+from quotesieve.llm.corpus import BLOCK_BYTES, corpus_bytes, texts_of
 from quotesieve.llm.tasks import grouped_in_turn, table_maker
 from quotesieve.llm.vocabularies import TOKEN, Vocabulary
 from quotesieve.schemas import BYTES, LONG, record
@@ -92,7 +92,7 @@ def pack(
     end_id: int,
     capacity: int = 4096,
     max_padding: int = 8,
-    pool_bytes: int = MAX_BLOCK_BYTES,
+    pool_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Tokenize the documents, end each with ``end_id`` and place them in sequences of at most ``capacity`` ids.
 

@@ -1,6 +1,7 @@
 """Handing groups of rows to tasks, and the Arrow tables that those hand back."""
 
 from collections.abc import Callable
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,6 +22,18 @@ def table_maker(schema: StructType) -> Callable[..., pa.Table]:
     return lambda *columns: pa.table(list(columns), schema=arrow_schema) if columns else arrow_schema.empty_table()
 
 
+def releasing(step: Callable) -> Callable:
+    """The step, followed by giving back the memory that Arrow has freed. It would keep that, and NumPy can't use it."""
+
+    @wraps(step)
+    def run(*arguments):
+        result = step(*arguments)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return run
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from quotesieve.llm.arrays import Ragged, begins_run
-from quotesieve.llm.corpus import MAX_BLOCK_BYTES, blocks, texts_of
+from quotesieve.llm.corpus import blocks, texts_of
 from quotesieve.llm.tasks import table_maker
 from quotesieve.llm.vocabularies import Vocabulary
 from quotesieve.llm.wavelet import WaveletMatrix
 from quotesieve.schemas import BYTES, INT, LONG, record
 from quotesieve.session import literal_table
 
+_BYTES_AT_ONCE = 5 << 20
 _LONGS = ArrayType(LONG)
 # ``offset`` counts the tokens of the earlier shards of the same range of document ids.
 _SHARDS = record(
@@ -66,7 +67,7 @@ class TokenStore:
 
         def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = 0
-            for block in blocks(batches, MAX_BLOCK_BYTES):
+            for block in blocks(batches, _BYTES_AT_ONCE):
                 ids = vocabulary.load().encode(block["text"]).framed(after=[end_id])
                 number, doc_ids, lengths = block["range"][0].as_py(), block["doc_id"].to_numpy(), ids.sizes
                 firsts = np.flatnonzero(begins_run(ids.offsets[:-1] // shard_tokens))

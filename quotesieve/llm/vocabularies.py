@@ -20,6 +20,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from quotesieve.llm.arrays import Ragged
+from quotesieve.llm.tasks import releasing
 
 TOKEN = np.dtype("<u4")
 WORD_MARKER = "▁"
@@ -93,6 +94,7 @@ class Segmenter(ABC):
         """The number of tokens in each chunk."""
         return np.fromiter((len(self.ids_of(chunk)) for chunk in _strings(chunks)), np.uint32, len(chunks))
 
+    @releasing
     def encode(self, texts: pa.ChunkedArray) -> Ragged:
         """The ids of each text, as :data:`TOKEN`. The first chunks that a worker meets are remembered."""
         chunks, codes = self.cut(texts)

@@ -1,5 +1,6 @@
 """The ready-made reports on the sample tables, against the libraries and plain Python."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -114,6 +115,7 @@ def test_token_counts(spark, sample_dir, documents):
 
 def test_similar_embeddings(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_table(sample_dir, "embeddings")}
+    vectors = {n: v for n, v in vectors.items() if v and None not in v and any(v) and all(map(math.isfinite, v))}
     exact = brute_force.nearest_neighbours(vectors, [n for n in vectors if n % 20 == 0], 20)
     found = column(queries.similar_embeddings(spark, sample_dir), "query_id", "vec_id", "score")
     assert len(found) == len(exact)
