@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from itertools import accumulate
 
@@ -33,41 +34,56 @@ def documents(sample_dir):
     return {row["doc_id"]: row["text"] or "" for row in read_table(sample_dir, "documents")}
 
 
-def test_document_languages(spark, sample_dir):
+@pytest.fixture(scope="module")
+def running(request, spark, sample_dir):
+    """The queries of the selected tests, a few at a time. Each test is named after its query."""
+    names = [item.name for item in request.session.items if item.module is request.module]
+
+    def run(name):
+        return rows(getattr(queries, name.removeprefix("test_"))(spark, sample_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def report(request, running):
+    return running[request.node.name].result()
+
+
+def test_document_languages(report, sample_dir):
     labels = {row["doc_id"]: row["lang"] for row in read_table(sample_dir, "documents")}
-    found = by_id(queries.document_languages(spark, sample_dir), "held_out", "lang_pred", "score")
+    found = by_id(report, "held_out", "lang_pred", "score")
     assert {n: row[0] for n, row in found.items()} == {n: zlib.crc32(str(n).encode()) % 4 == 2 for n in labels}
     right = [labels[n] == language for n, (held_out, language, _) in found.items() if held_out]
     assert sum(right) > 0.97 * len(right)
     assert all(0 <= score <= 1 for _, _, score in found.values())
 
 
-def test_stored_token_ids(spark, sample_dir, documents):
+def test_stored_token_ids(report, documents):
     ids = {n: [*library_encoder(queries.BYTE_TOKENIZER)(documents[n]), 2] for n in sorted(documents)}
     starts = dict(zip(ids, accumulate(map(len, ids.values()), initial=0), strict=False))
     expected = {n: (starts[n], len(own), zlib.crc32(id_bytes(own))) for n, own in ids.items()}
-    assert by_id(queries.stored_token_ids(spark, sample_dir), "start", "n_tokens", "ids_crc32") == expected
+    assert by_id(report, "start", "n_tokens", "ids_crc32") == expected
 
 
-def test_near_duplicates(spark, sample_dir, documents):
-    found = rows(queries.near_duplicates(spark, sample_dir))
-    assert by_id(found, "n_shingles", "component_id") == brute_force.near_duplicate_groups(documents)
-    assert_same_rows(found, run_sql(sample_dir, NEAR_DUPLICATES_SQL))
+def test_near_duplicates(report, sample_dir, documents):
+    assert by_id(report, "n_shingles", "component_id") == brute_force.near_duplicate_groups(documents)
+    assert_same_rows(report, run_sql(sample_dir, NEAR_DUPLICATES_SQL))
 
 
-def test_repeated_substrings(spark, sample_dir, documents):
+def test_repeated_substrings(report, documents):
     spans, expected = defaultdict(list), {}
     for doc_id, *span in brute_force.repeated_spans(documents):
         spans[doc_id].append(span)
     for doc_id, text in documents.items():
         size, kept = len(text.encode()), brute_force.kept_bytes(text, spans[doc_id])
         expected[doc_id] = size, size - len(kept), len(spans[doc_id]), digest(kept)
-    found = queries.repeated_substrings(spark, sample_dir)
-    assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    assert by_id(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
-def test_repeated_lines(spark, sample_dir, documents):
-    found = by_id(queries.repeated_lines(spark, sample_dir), "n_bytes", "n_removed", "kept_sha256")
+def test_repeated_lines(report, documents):
+    found = by_id(report, "n_bytes", "n_removed", "kept_sha256")
     seen_texts, seen_lines = set(), set()
     for doc_id, text in sorted(documents.items()):
         (n_bytes, n_removed, kept), lines = found[doc_id], {line.strip() for line in text.split("\n")} - {""}
@@ -79,17 +95,17 @@ def test_repeated_lines(spark, sample_dir, documents):
         seen_lines |= lines
 
 
-def test_piece_round_trip(spark, sample_dir, documents):
+def test_piece_round_trip(report, documents):
     ids = {n: piece_model().encode(text, add_bos=True, add_eos=True) for n, text in documents.items()}
     decoded = {n: piece_model().decode(own).encode() for n, own in ids.items()}
     expected = {n: (len(own), digest(id_bytes(own)), digest(decoded[n])) for n, own in ids.items()}
-    assert by_id(queries.piece_round_trip(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256") == expected
+    assert by_id(report, "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 
-def test_packed_pieces(spark, sample_dir, documents):
+def test_packed_pieces(report, documents):
     ids = {n: [*library_encoder(queries.WORD_TOKENIZER)(text), 2] for n, text in documents.items()}
     placed, filled = Counter(), Counter()
-    for piece in sorted(rows(queries.packed_pieces(spark, sample_dir)), key=lambda piece: piece["offset"]):
+    for piece in sorted(report, key=lambda piece: piece["offset"]):
         doc_id, start, length, checksum, doc_tokens, sequence_id, offset = piece.values()
         assert checksum == zlib.crc32(id_bytes(ids[doc_id][start : start + length]))
         assert (doc_tokens, offset) == (len(ids[doc_id]), filled[sequence_id])
@@ -99,24 +115,23 @@ def test_packed_pieces(spark, sample_dir, documents):
     assert max(filled.values()) == 4096 and filled.total() > 0.99 * 4096 * len(filled)
 
 
-def test_exact_duplicates(spark, sample_dir, documents):
+def test_exact_duplicates(report, sample_dir, documents):
     copies = brute_force.exact_copies(documents)
     expected = {n: (*copies[n], digest(brute_force.collapsed(text).encode())) for n, text in documents.items()}
-    found = queries.exact_duplicates(spark, sample_dir)
-    assert by_id(found, "keep_id", "group_size", "kept", "text_sha256") == expected
-    assert_same_rows(found, run_sql(sample_dir, EXACT_DUPLICATES_SQL))
+    assert by_id(report, "keep_id", "group_size", "kept", "text_sha256") == expected
+    assert_same_rows(report, run_sql(sample_dir, EXACT_DUPLICATES_SQL))
 
 
-def test_token_counts(spark, sample_dir, documents):
+def test_token_counts(report, documents):
     counts = {n: len(library_encoder(queries.WORD_TOKENIZER)(text)) for n, text in documents.items()}
     expected = {n: (len(documents[n].encode()), count, count > 2048) for n, count in counts.items()}
-    assert by_id(queries.token_counts(spark, sample_dir), "n_bytes", "n_tokens", "over_limit") == expected
+    assert by_id(report, "n_bytes", "n_tokens", "over_limit") == expected
 
 
-def test_similar_embeddings(spark, sample_dir):
+def test_similar_embeddings(report, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_table(sample_dir, "embeddings")}
     vectors = {n: v for n, v in vectors.items() if v and None not in v and any(v) and all(map(math.isfinite, v))}
     exact = brute_force.nearest_neighbours(vectors, [n for n in vectors if n % 20 == 0], 20)
-    found = column(queries.similar_embeddings(spark, sample_dir), "query_id", "vec_id", "score")
+    found = column(report, "query_id", "vec_id", "score")
     assert len(found) == len(exact)
     assert len(set(found) & {(query_id, vec_id, score) for query_id, _, vec_id, score in exact}) >= 0.95 * len(exact)
