@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quotesieve.functions.tasks import column_function, map_rows
 from quotesieve.llm.arrays import words_at
 from quotesieve.llm.corpus import one_per_id, unused_name
-from quotesieve.llm.tasks import table_maker
+from quotesieve.llm.tasks import grouped_in_turn, table_maker
 from quotesieve.schemas import BYTES, DOUBLE, INT, TEXT, record
 from quotesieve.session import literal_table
 
@@ -188,7 +188,8 @@ def fit_language_identifier(
         features = [np.frombuffer(rows["profile"][row].as_buffer(), np.float32) for row in order]
         return machine_table(rows["problem"][:1], [fit_svm(features, rows["sign"].to_numpy()[order], cost).tobytes()])
 
-    fitted = sorted(examples.groupBy("problem").applyInArrow(fit, _MACHINES).collect())
+    by_problem = grouped_in_turn(examples, "problem", F.col("problem"), len(problems))
+    fitted = sorted(by_problem.applyInArrow(fit, _MACHINES).collect())
     weights = np.stack([np.frombuffer(row.weights, np.float32) for row in fitted])
     n_duels = [len(own) * (len(own) - 1) // 2 for own in members.values()]
     family_weights, *duels = np.split(weights, np.cumsum([len(members), *n_duels[:-1]]))
