@@ -4,6 +4,7 @@ import json
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
@@ -98,3 +99,15 @@ def test_the_corpus_is_encoded_and_shuffled_once(spark):
     counts = count_tokens(docs_frame(spark, [(1, "a b"), (2, "b c")]), tokenizer_path(WORD_TOKENIZER))
     counts.collect()
     assert "ReusedExchange" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_partition_that_is_computed_again_in_another_order_gives_the_same_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.exchange.reuse", "false")
+
+    def shuffled(batches):
+        return (batch.take(np.random.default_rng().permutation(len(batch))) for batch in batches)
+
+    docs = docs_frame(session, list(DOCUMENTS.items()), 1).select("doc_id", "text")
+    counts = count_tokens(docs.mapInArrow(shuffled, docs.schema), tokenizer_path(PIECE_MODEL))
+    assert by_id(counts, "n_tokens") == {doc_id: len(piece_model().encode(text)) for doc_id, text in DOCUMENTS.items()}
