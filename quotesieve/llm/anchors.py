@@ -75,4 +75,6 @@ def anchored_runs(texts: Ragged, window: int) -> Iterator[Runs]:
         owners = np.searchsorted(texts.offsets, base + firsts, "right") - 1
         inside = base + firsts + window <= texts.offsets[owners + 1]
         sizes, firsts = np.diff(firsts, append=len(chosen))[inside], firsts[inside]
-        yield Runs(owners[inside], base + firsts, sizes, hashes[chosen[firsts]], chosen[firsts] - firsts)
+        # The least hashes all begin with zeros. Mixed once more, they spread over all hash ranges.
+        anchors = hashes[chosen[firsts]] * _MIXER
+        yield Runs(owners[inside], base + firsts, sizes, anchors, chosen[firsts] - firsts)

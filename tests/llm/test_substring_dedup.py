@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotesieve.llm import substring_dedup
+from quotesieve.llm.anchors import anchored_runs
+from quotesieve.llm.arrays import Ragged
 from quotesieve.llm.substring_dedup import remove_repeated_spans, repeated_spans
 from quotesieve.llm.suffix_array import SuffixArray
 from tests.llm import brute_force
@@ -33,6 +35,12 @@ def test_suffixes_are_sorted_and_neighbours_measured(data, depth):
     assert suffixes.common_prefixes(suffixes.order).tolist() == expected
 
 
+def test_anchors_spread_evenly_over_the_hash_ranges():
+    data = np.frombuffer(prose(0, 50_000).encode(), np.uint8)
+    anchors = np.concatenate([runs.anchors for runs in anchored_runs(Ragged.from_sizes(data, [len(data)]), 200)])
+    assert np.bincount((anchors >> 60).astype(int), minlength=16).min() > len(anchors) / 32
+
+
 def test_every_repeated_window_is_found(spark):
     long, passage = prose(0, 60_000), prose(1, 80)
     just_enough, too_short = (prose(seed, 60).replace("é", "e")[:size] for seed, size in ((2, 200), (3, 199)))
