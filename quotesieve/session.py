@@ -38,7 +38,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         # On one machine, tables are small: one task per core, for shuffles and for scans alike.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         preferred["spark.sql.files.openCostInBytes"] = "1m"
-        preferred["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256k"
+        # Creating a file costs the same however small it is, so even a few rows are shared among all cores.
+        preferred["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

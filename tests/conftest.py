@@ -13,6 +13,7 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.driver.memory": "4g",
         # Tests run thousands of tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
