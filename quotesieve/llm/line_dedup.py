@@ -1,12 +1,14 @@
 """Removing blocks of lines that a document has in common with an earlier one, by aligning the two."""
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -19,6 +21,7 @@ from quotesieve.operators.joins import look_up
 from quotesieve.schemas import BYTES, INT, LONG, record
 
 # One distinct line of one document: its hash, its bytes, and line number, start and end of each occurrence in turn.
+# A run of several lines has only a hash.
 _LINES = record(doc_id=LONG, line=BYTES, size=INT, places=ArrayType(INT))
 _SPANS = record(doc_id=LONG, start=LONG, end=LONG)
 
@@ -37,25 +40,27 @@ def repeated_line_blocks(docs: DataFrame, min_block_bytes: int = 50, rare_docume
     Lines end at line feeds, and are compared by a 128-bit hash without the white space around them. Blank lines are
     passed over. Every line points to the first document that has it. A document overlaps an earlier one if a rare
     line points there, one of at most ``rare_documents`` documents. More frequent lines aren't given up: they make an
-    overlap once they add up to ``min_block_bytes``. A line that a million documents have thus makes a million pairs
-    at most. Each pair is aligned by patience diff. A block is a run of lines that are aligned and consecutive in both,
-    with ``min_block_bytes`` in all, and takes the line feed after it along. The earlier document keeps its copy.
+    overlap once they add up to ``min_block_bytes``. Short lines may each have come first somewhere else, so the
+    shortest runs of that size point to their first documents too. A line or run that a million documents have thus
+    makes a million pairs at most.
+
+    Each pair is aligned by patience diff. A block is a run of lines that are aligned and consecutive in both, with
+    ``min_block_bytes`` in all, and takes the line feed after it along. The earlier document keeps its copy. An
+    alignment keeps the order of lines, so of two blocks that have changed places within a pair, one stays.
 
     Texts that are null or empty have no blocks, long ones are aligned whole, and repeats within one document stay.
     Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty table
     gives no rows.
     """
     with working_tables(docs.sparkSession, "lines") as store:
-        shared = store(_shared_lines(store(map_rows(texts_of(docs), _distinct_lines, _LINES))))
-        overlaps = (F.min("n_documents") <= rare_documents) | (F.sum("weight") >= min_block_bytes)
-        pairs = (
-            shared.where("doc_id != first_id")
-            .withColumn("weight", F.col("size").cast("long") * F.size("places") / 3)
-            .groupBy(F.col("doc_id").alias("later"), F.col("first_id").alias("earlier"))
-            .agg(overlaps.alias("overlaps"), F.max("n_shared").alias("n_later"))
-            .where("overlaps")
-        )
-        blocks = map_rows(_common_lines(pairs, shared), lambda rows: _aligned_blocks(rows, min_block_bytes), _SPANS)
+        hashed = store(map_rows(texts_of(docs), partial(_lines_and_runs, min_bytes=min_block_bytes), _LINES))
+        shared = store(_with_first_holder(hashed.where("size IS NOT NULL")))
+        n_bytes = F.sum(F.col("size").cast("long") * F.size("places") / 3)
+        overlaps = (F.min("n_documents") <= rare_documents) | (n_bytes >= min_block_bytes)
+        by_lines = shared.groupBy("doc_id", "first_id").agg(overlaps.alias("overlaps")).where("overlaps")
+        by_runs = _with_first_holder(hashed.where("size IS NULL")).select("doc_id", "first_id")
+        pairs = by_lines.drop("overlaps").union(by_runs).where("doc_id != first_id").distinct().toDF("later", "earlier")
+        blocks = map_rows(_common_lines(pairs, shared), partial(_aligned_blocks, min_bytes=min_block_bytes), _SPANS)
         return keep(merge_spans(blocks), "line-blocks")
 
 
@@ -64,24 +69,40 @@ def remove_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     return cut_spans(docs, repeated_line_blocks(docs, **options))
 
 
-def _distinct_lines(rows: Iterable[tuple[int, str]]) -> Iterator[tuple]:
+def shortest_runs(sizes: Sequence[int], min_bytes: int) -> set[tuple[int, int]]:
+    """``(first, end)`` of the fewest lines with ``min_bytes`` that begin, and that end, with each shorter line.
+
+    Every line of a block either has that size itself or lies in such a run within the block.
+    """
+    reach, runs = [0, *accumulate(sizes)], set()
+    for number, size in enumerate(sizes):
+        if size < min_bytes:
+            runs.add((number, bisect_left(reach, reach[number] + min_bytes)))
+            runs.add((bisect_right(reach, reach[number + 1] - min_bytes) - 1, number + 1))
+    return {(first, end) for first, end in runs if first >= 0 and end < len(reach)}
+
+
+def _lines_and_runs(rows: Iterable[tuple[int, str]], min_bytes: int) -> Iterator[tuple]:
     for doc_id, text in rows:
-        data, found, number, start = text.encode(), {}, 0, 0
+        data, found, contents, start = text.encode(), {}, [], 0
         for line in data.split(b"\n"):
             end = min(start + len(line) + 1, len(data))
             if content := line.strip():
-                found.setdefault(content, []).extend((number, start, end))
-                number += 1
+                found.setdefault(content, []).extend((len(contents), start, end))
+                contents.append(content)
             start = end
+        digests = {content: xxhash.xxh3_128_digest(content) for content in found}
         for content, places in found.items():
-            yield doc_id, xxhash.xxh3_128_digest(content), len(content), places
+            yield doc_id, digests[content], len(content), places
+        runs = shortest_runs(list(map(len, contents)), min_bytes)
+        for run in sorted({b"".join(map(digests.get, contents[first:end])) for first, end in runs}):
+            yield doc_id, xxhash.xxh3_128_digest(run), None, None
 
 
-def _shared_lines(lines: DataFrame) -> DataFrame:
-    """The lines that several documents have, with ``first_id``, ``n_documents`` and their document's ``n_shared``."""
+def _with_first_holder(lines: DataFrame) -> DataFrame:
+    """The lines or runs that several documents have, with ``n_documents`` and the ``first_id`` of those."""
     holders = lines.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_documents"))
-    shared = look_up(lines, holders.where("n_documents > 1"), ["line"], "inner")
-    return shared.withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+    return look_up(lines, holders.where("n_documents > 1"), ["line"], "inner")
 
 
 def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -89,8 +110,10 @@ def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
 
     Lines are looked up from the side that has fewer, so a long document isn't copied for each of its short partners.
     """
-    sizes = shared.groupBy(F.col("doc_id").alias("earlier")).agg(F.max("n_shared").alias("n_earlier"))
-    sides = look_up(pairs, sizes, ["earlier"], "inner").selectExpr(
+    sizes = shared.groupBy("doc_id").count()
+    for side in ("later", "earlier"):
+        pairs = look_up(pairs, sizes.toDF(side, f"n_{side}"), [side], "inner")
+    sides = pairs.selectExpr(
         "if(n_later <= n_earlier, later, earlier) AS short", "if(n_later <= n_earlier, earlier, later) AS long"
     )
     in_short = shared.selectExpr("doc_id AS short", "line", "size", "places AS short_places")

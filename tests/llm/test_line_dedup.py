@@ -3,10 +3,11 @@
 import random
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quotesieve.llm.line_dedup import remove_repeated_lines
+from quotesieve.llm.line_dedup import remove_repeated_lines, shortest_runs
 from quotesieve.llm.patience import align
 from tests.llm.support import by_id, docs_frame, odd_corpus, prose
 
@@ -37,6 +38,15 @@ def test_a_unique_item_outweighs_repeated_ones():
     assert align("u}}}", "}}}u") == [(0, 3)]
 
 
+@given(st.lists(st.integers(1, 14), max_size=12))
+def test_long_lines_and_shortest_runs_cover_every_block(sizes):
+    runs = shortest_runs(sizes, 10) | {(n, n + 1) for n, size in enumerate(sizes) if size >= 10}
+    assert all(sum(sizes[first:end]) >= 10 for first, end in runs)
+    for start, stop in combinations(range(len(sizes) + 1), 2):
+        covered = {n for first, end in runs if start <= first and end <= stop for n in range(first, end)}
+        assert covered == (set(range(start, stop)) if sum(sizes[start:stop]) >= 10 else set())
+
+
 def test_common_blocks_go_from_the_later_document(spark):
     cases = [
         (f"{A}\n{B}\nshort\n{C}\n{D}", None),
@@ -57,6 +67,18 @@ def test_frequent_lines_are_not_given_up(spark):
     assert cleaned(spark, texts, rare_documents=5) == [texts[0], *(f"own line {n}\n" for n in range(1, 60))]
 
 
+@pytest.mark.parametrize("n_copies", [1, 40])
+def test_a_block_goes_although_its_lines_came_first_scattered_or_in_other_documents(spark, n_copies):
+    menu = ["Home page and news", "About the company", "Write to the editors"]
+    earlier = [f"\n{A}\n".join(menu), B, "before", "after", "\n".join(menu), f"before\n{B}\nafter"]
+    later = ["\n".join([*menu, f"own {n}", "before", B, "after"]) for n in range(n_copies)]
+    assert cleaned(spark, earlier + later) == [
+        *earlier[:-1],
+        "before\nafter",
+        *(f"own {n}\n" for n in range(n_copies)),
+    ]
+
+
 def test_long_lines_in_order_stay_only_where_they_come_first(spark):
     generator, lines = random.Random(0), [prose(seed, 15) + "\n" for seed in range(100, 3100)]
     chosen = [sorted(generator.sample(range(3000), size)) for size in [40] * 15 + [2000] + [40] * 15]
