@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotesieve.functions.tasks import column_function
 from quotesieve.llm.arrays import Ragged, hash_each, inverse
 from quotesieve.llm.corpus import plan_blocks, texts_of
-from quotesieve.llm.dictionary_join import EncodedBlock, dictionary_join
+from quotesieve.llm.dictionary_join import EncodedBlock, dictionary_join, merge_equal
 from quotesieve.llm.vocabularies import TOKEN, PieceSegmenter, Segmenter, Vocabulary
 from quotesieve.schemas import BYTES, LONG, TEXT, record
 
@@ -72,7 +72,7 @@ def encode_pieces(
         return (*columns, [_decode(vocabulary, own.as_py()) for own in columns[-1]]) if and_decode else columns
 
     texts, schema = texts_of(docs), record(*_ENCODED, text=TEXT) if and_decode else _ENCODED
-    return dictionary_join(texts, plan_blocks(texts, _BLOCK_BYTES), encode, segment, place, schema)
+    return dictionary_join(texts, plan_blocks(texts, _BLOCK_BYTES), encode, merge_equal, segment, place, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -118,4 +118,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return doc_ids, n_bytes, Ragged(frequencies * by_code[pairs & 0xFFFFFFFF], bounds).sums()
 
     texts, schema = texts_of(docs), record(doc_id=LONG, n_bytes=LONG, n_tokens=LONG)
-    return dictionary_join(texts, plan_blocks(texts, _BLOCK_BYTES), tally, count, add_up, schema)
+    return dictionary_join(texts, plan_blocks(texts, _BLOCK_BYTES), tally, merge_equal, count, add_up, schema)

@@ -9,9 +9,16 @@ Here each block of documents is dictionary-encoded first, and only its dictionar
 
 However frequent an item is, it has one entry per block. There are as many hash ranges as blocks, so every group is
 about the size of one dictionary. Entries that go the same way share a row.
+
+Among millions of blocks, one entry each is still too much for one group, and hardly any entries would go the same way.
+So many blocks are dealt into cohorts, each with a few wide hash ranges of its own. There, ``merge`` makes one entry of
+all that the cohort has for an item, and that dictionary is joined like a block's. Such tiers are added until no group
+has too many senders. Every item is still evaluated once, and with its count in the whole corpus.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +27,19 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotesieve.llm.arrays import Ragged, begins_run, compress, decompress
+from quotesieve.llm.arrays import Ragged, begins_run, compress, decompress, hash_each, inverse
 from quotesieve.llm.corpus import Blocking, blocks
 from quotesieve.llm.tasks import grouped_in_turn, releasing, shuffle_partitions, table_maker
 from quotesieve.schemas import BYTES, LONG, record
 
 # One column addresses both kinds of group. Hash ranges count from 0 upwards. Blocks count from -1 downwards, with
-# their input partition in the upper 32 bits.
+# their input partition in the upper 32 bits. To the next tier, a cohort's hash range is the block of that number.
 _PARCELS = record(address=LONG, sender=LONG, n_entries=LONG, sizes=BYTES, data=BYTES)
 _parcel_table = table_maker(_PARCELS)
 # Multiples of the golden ratio lie evenly around a circle, however many there are.
 _GOLDEN = 0.6180339887498949
+# About the most rows in one group, and the most among which one dictionary is shared out.
+_MAX_SENDERS = 1 << 15
 
 
 class EncodedBlock(NamedTuple):
@@ -45,6 +54,7 @@ def dictionary_join(
     texts: DataFrame,
     blocking: Blocking,
     encode: Callable[[pa.Table], EncodedBlock],
+    merge: Callable[[pa.BinaryArray], EncodedBlock],
     evaluate: Callable[[pa.BinaryArray, int], Ragged],
     decode: Callable[[list[np.ndarray], pa.BinaryArray], Sequence],
     schema: StructType,
@@ -52,26 +62,24 @@ def dictionary_join(
     """Run the three steps over ``texts`` ``(doc_id, text)``, whose ids must be unique.
 
     ``evaluate(entries, range_number)`` returns one row per entry. ``decode(arrays, values)`` gets those rows in the
-    order of its block's entries and returns the columns of ``schema``.
+    order of its block's entries and returns the columns of ``schema``. ``merge`` is :func:`merge_equal` or
+    :func:`merge_counted`, whichever fits the entries.
     """
     result_table = table_maker(schema)
-    encode, evaluate, decode = map(releasing, (encode, evaluate, decode))
+    encode, merge, evaluate, decode = map(releasing, (encode, merge, evaluate, decode))
+    n_cohorts, *later_tiers = _cohorts_by_tier(blocking.count)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(blocks(batches, blocking.n_bytes)):
-            address = -1 - (block["partition"][0].as_py() << 32 | number)
-            hashes, entries, arrays = encode(block)
-            ranges = (hashes >> 32) * blocking.count >> 32
-            firsts = np.flatnonzero(begins_run(ranges))
-            yield from _wrap(entries, np.append(firsts, len(ranges)), ranges[firsts], address).to_batches()
-            yield from _parcel_table([address], [address], [0], [b""], [compress(arrays)]).to_batches()
+            partition = block["partition"][0].as_py()
+            address, turn = -1 - (partition << 32 | number), int(partition * _GOLDEN * n_cohorts) + number
+            yield from _post(encode(block), address, turn, n_cohorts, blocking.count).to_batches()
 
     def answer(parcels: pa.Table) -> pa.Table:
         address = parcels["address"][0].as_py()
         if address < 0:
             return _parcel_table()
-        bounds = np.concatenate(([0], np.cumsum(parcels["n_entries"])))
-        return _wrap(evaluate(_unwrap(parcels), address), bounds, parcels["sender"].to_numpy(), address)
+        return _wrap(evaluate(_unwrap(parcels), address), _bounds(parcels), parcels["sender"].to_numpy(), address)
 
     def finish(own: pa.Table, answers: pa.Table) -> pa.Table:
         if own["address"][0].as_py() >= 0:
@@ -84,12 +92,44 @@ def dictionary_join(
         turn = F.when(block < 0, F.col("address")).otherwise(first_turn + block.bitwiseAND(0xFFFFFFFF))
         return grouped_in_turn(parcels, "address", turn, blocking.count)
 
+    def answers_to(sent: GroupedData, tiers: Sequence[int]) -> GroupedData:
+        if not tiers:
+            return delivered(sent.applyInArrow(answer, _PARCELS))
+
+        def pass_on(parcels: pa.Table) -> pa.Table:
+            address = parcels["address"][0].as_py()
+            if address < 0:
+                return _parcel_table()
+            # Sorted, a group gives the same dictionary when its task is run again.
+            parcels = parcels.sort_by("sender")
+            hashes, entries, (slots,) = merge(_unwrap(parcels))
+            merged = EncodedBlock(hashes, entries, [slots, _bounds(parcels), parcels["sender"].to_numpy()])
+            return _post(merged, -1 - address, address, tiers[0], blocking.count)
+
+        passed = delivered(sent.applyInArrow(pass_on, _PARCELS))
+        return delivered(passed.cogroup(answers_to(passed, tiers[1:])).applyInArrow(_hand_back, _PARCELS))
+
     # Sorted, a partition gives the same blocks when its task is run again.
     ordered = texts.sortWithinPartitions("doc_id").withColumn("partition", F.spark_partition_id())
     # Both steps read the whole of one shuffle and skip the other's groups. A filter would be pushed below the
     # shuffle, and the corpus then be read and encoded twice.
     sent = delivered(ordered.mapInArrow(send, _PARCELS))
-    return sent.cogroup(delivered(sent.applyInArrow(answer, _PARCELS))).applyInArrow(finish, schema)
+    return sent.cogroup(answers_to(sent, later_tiers)).applyInArrow(finish, schema)
+
+
+def merge_equal(entries: pa.BinaryArray) -> EncodedBlock:
+    """The dictionary of entries that are their items' own bytes, and the slot that each of them has in it."""
+    distinct = entries.dictionary_encode()
+    hashes = hash_each(distinct.dictionary)
+    by_hash = np.argsort(hashes)
+    slots = inverse(by_hash)[distinct.indices.to_numpy()]
+    return EncodedBlock(hashes[by_hash], Ragged.from_arrow(distinct.dictionary.take(by_hash)), [slots])
+
+
+def merge_counted(entries: pa.BinaryArray) -> EncodedBlock:
+    """The dictionary of :func:`counted_entries` with their counts added up, and the slot that each has in it."""
+    hashes, items, totals = total_counts(entries)
+    return EncodedBlock(hashes, counted_entries(hashes, totals), [items])
 
 
 def counted_entries(hashes: np.ndarray, counts: np.ndarray) -> Ragged:
@@ -98,12 +138,41 @@ def counted_entries(hashes: np.ndarray, counts: np.ndarray) -> Ragged:
     return Ragged.from_sizes(np.insert(hashes, np.flatnonzero(repeated) + 1, counts[repeated]), repeated + 1)
 
 
-def total_counts(entries: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """For :func:`counted_entries` of many blocks: which distinct item each is, and the total count of each item."""
-    rows = Ragged.from_arrow(entries, np.int64)
+def total_counts(entries: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For :func:`counted_entries` of many blocks: the distinct hashes, which one each entry has, and their totals."""
+    rows = Ragged.from_arrow(entries, np.uint64)
     hashes, counts = rows.values[rows.offsets[:-1]], np.where(rows.sizes > 1, rows.values[rows.offsets[1:] - 1], 1)
-    _, items = np.unique(hashes, return_inverse=True)
-    return items, np.bincount(items, counts).astype(np.int64)
+    distinct, items = np.unique(hashes, return_inverse=True)
+    return distinct, items, np.bincount(items, counts).astype(np.int64)
+
+
+def _cohorts_by_tier(n_blocks: int) -> list[int]:
+    """How many cohorts each tier has, down to one. The groups of all tiers have about equally many senders."""
+    n_tiers = next(n for n in count(1) if _MAX_SENDERS**n >= n_blocks)
+    n_senders = math.ceil(n_blocks ** (1 / n_tiers))
+    return [n_senders**tier for tier in reversed(range(n_tiers))]
+
+
+def _post(block: EncodedBlock, sender: int, turn: int, n_cohorts: int, n_groups: int) -> pa.Table:
+    """A block's entries for the hash ranges of the cohort whose ``turn`` it is, and its arrays for itself."""
+    ranges = (block.hashes >> 32) * math.ceil(n_groups / n_cohorts) >> 32
+    firsts = np.flatnonzero(begins_run(ranges))
+    addresses = ranges[firsts] * n_cohorts + turn % n_cohorts
+    parcels = _wrap(block.entries, np.append(firsts, len(ranges)), addresses, sender)
+    return pa.concat_tables([parcels, _parcel_table([sender], [sender], [0], [b""], [compress(block.arrays)])])
+
+
+def _hand_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+    """The values of a merged dictionary, for each of the senders whose entries went into it."""
+    address = -1 - own["address"][0].as_py()
+    if address < 0:
+        return _parcel_table()
+    slots, bounds, senders = decompress(own["data"][0].as_py())
+    return _wrap(Ragged.from_arrow(_unwrap(answers.sort_by("sender")).take(slots)), bounds, senders, address)
+
+
+def _bounds(parcels: pa.Table) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(parcels["n_entries"])))
 
 
 def _wrap(entries: Ragged, bounds: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from quotesieve.llm.arrays import Ragged, begins_run, hash_each, inverse, ranges
 from quotesieve.llm.corpus import plan_blocks
-from quotesieve.llm.dictionary_join import EncodedBlock, counted_entries, dictionary_join, total_counts
+from quotesieve.llm.dictionary_join import EncodedBlock, counted_entries, dictionary_join, merge_counted, total_counts
 from quotesieve.schemas import BYTES, LONG, record
 
 SHINGLE_SETS = record(doc_id=LONG, size=LONG, shared=ArrayType(LONG), digest=BYTES)
@@ -64,7 +64,7 @@ def ranked_shingle_sets(texts: DataFrame, width: int, min_percent: int) -> DataF
         return EncodedBlock(hashes, counted_entries(hashes, n_holders), arrays)
 
     def rank(entries: pa.BinaryArray, hash_range: int) -> Ragged:
-        items, frequencies = total_counts(entries)
+        _, items, frequencies = total_counts(entries)
         is_shared = frequencies > 1
         classes = np.round(_CLASSES_PER_DOUBLING * np.log2(frequencies[is_shared])).astype(np.int64)
         ranks = np.zeros(len(frequencies), np.int64)
@@ -87,4 +87,4 @@ def ranked_shingle_sets(texts: DataFrame, width: int, min_percent: int) -> DataF
         ]
         return doc_ids, sizes, pa.ListArray.from_arrays(sets.offsets, sets.values), digests
 
-    return dictionary_join(texts, blocking, post, rank, collect, SHINGLE_SETS)
+    return dictionary_join(texts, blocking, post, merge_counted, rank, collect, SHINGLE_SETS)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quotesieve.llm.anchors import Runs, anchored_runs, gram_bytes
 from quotesieve.llm.arrays import Ragged, ranges
 from quotesieve.llm.corpus import Blocking, plan_blocks, texts_of
-from quotesieve.llm.dictionary_join import EncodedBlock, counted_entries, dictionary_join, total_counts
+from quotesieve.llm.dictionary_join import EncodedBlock, counted_entries, dictionary_join, merge_counted, total_counts
 from quotesieve.llm.spans import cut_spans, merge_spans
 from quotesieve.llm.steps import Store, keep, working_tables
 from quotesieve.llm.suffix_array import SuffixArray
@@ -106,7 +106,7 @@ def _shared_segments(texts: DataFrame, blocking: Blocking, window: int) -> DataF
         return EncodedBlock(anchors, counted_entries(anchors, counts), arrays)
 
     def mark_shared(entries: pa.BinaryArray, _: int) -> Ragged:
-        items, totals = total_counts(entries)
+        _, items, totals = total_counts(entries)
         return Ragged(totals[items] > 1, np.arange(len(entries) + 1))
 
     def cut(arrays: list[np.ndarray], marks: pa.BinaryArray) -> list[pa.ChunkedArray]:
@@ -119,7 +119,7 @@ def _shared_segments(texts: DataFrame, blocking: Blocking, window: int) -> DataF
             tables.append(segment_table(*zip(*segments, strict=True)))
         return pa.concat_tables(tables).combine_chunks().columns
 
-    return dictionary_join(texts, blocking, count_anchors, mark_shared, cut, _SEGMENTS)
+    return dictionary_join(texts, blocking, count_anchors, merge_counted, mark_shared, cut, _SEGMENTS)
 
 
 def _cut_segments(text: Ragged, doc_ids: np.ndarray, runs: Runs, window: int) -> Iterator[tuple]:
