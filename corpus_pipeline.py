@@ -8,6 +8,7 @@ From the second stage on, rows without an id go, and rows that share one are one
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet and read by the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *cleaning, (last_name, last_stage) = STAGES
-    with working_tables(spark, "pipeline") as store:
+    with ExitStack() as tables:
         for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
+            # Each table is nearly as large as the corpus, so it goes as soon as the next one is written.
+            with tables.pop_all():
+                store = tables.enter_context(working_tables(spark, "pipeline"))
+                docs = store(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir), last_name)
 
 

@@ -1,6 +1,8 @@
 """The pipeline removes what was planted in a made-up corpus, and leaves the clean documents alone."""
 
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from quotesieve.llm.queries import WORD_TOKENIZER
+from quotesieve.session import shared_folder
 from tests.llm.support import CLASHING, by_id, id_bytes, library_encoder, prose
 from tests.support import rows
 
@@ -41,11 +44,12 @@ def write_documents(folder, texts, labelled=True):
 
 def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     folder = write_documents(tmp_path, [*(CLEAN | PLANTED).items(), (5, CLEAN[5]), (None, prose(99, 50))])
-    given_to = {}
+    given_to, shared = {}, Path(urlsplit(shared_folder(spark)).path)
 
     def watched(name, stage):
         def run(spark, docs, data_dir):
             assert docs.columns == SCHEMA.names
+            assert len(list(shared.glob("pipeline-*/*"))) == min(len(given_to), 1)
             given_to[name] = rows(docs)
             return stage(spark, docs, data_dir)
 
@@ -53,6 +57,7 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
     pieces = sorted(rows(corpus_pipeline.run(spark, folder)), key=lambda piece: piece["start"])
+    assert not list(shared.glob("pipeline-*"))
 
     ids = [{row["doc_id"] for row in docs} for docs in given_to.values()]
     assert [before - after for before, after in pairwise(ids)] == [{30, 31, 32}, {40, None}, {50}, {62}]
