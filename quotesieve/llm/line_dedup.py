@@ -3,12 +3,12 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,13 +17,15 @@ from quotesieve.llm.corpus import texts_of
 from quotesieve.llm.patience import align
 from quotesieve.llm.spans import cut_spans, merge_spans
 from quotesieve.llm.steps import keep, working_tables
-from quotesieve.operators.joins import look_up
+from quotesieve.operators.joins import bloom_join, broadcast_if_small, look_up
 from quotesieve.schemas import BYTES, INT, LONG, record
 
 # One distinct line of one document: its hash, its bytes, and line number, start and end of each occurrence in turn.
-# A run of several lines has only a hash.
+# A run of several lines has no size.
 _LINES = record(doc_id=LONG, line=BYTES, size=INT, places=ArrayType(INT))
 _SPANS = record(doc_id=LONG, start=LONG, end=LONG)
+# Each pass reaches this many times as many of a seed's holders as the one before.
+_GROWTH = 16
 
 
 class _Line(NamedTuple):
@@ -38,15 +40,15 @@ def repeated_line_blocks(docs: DataFrame, min_block_bytes: int = 50, rare_docume
     """``(doc_id, start, end)``: the bytes of the blocks that each document has in common with one of a smaller id.
 
     Lines end at line feeds, and are compared by a 128-bit hash without the white space around them. Blank lines are
-    passed over. Every line points to the first document that has it. A document overlaps an earlier one if a rare
-    line points there, one of at most ``rare_documents`` documents. More frequent lines aren't given up: they make an
-    overlap once they add up to ``min_block_bytes``. Short lines may each have come first somewhere else, so the
-    shortest runs of that size point to their first documents too. A line or run that a million documents have thus
-    makes a million pairs at most.
+    passed over. The result is that of aligning each document with every earlier one by patience diff. A block is a
+    run of lines that are aligned and consecutive in both, with ``min_block_bytes`` in all, and takes the line feed
+    after it along. The earlier document keeps its copy. An alignment keeps the order of lines, so of two blocks that
+    have changed places, one stays unless another earlier document aligns with it.
 
-    Each pair is aligned by patience diff. A block is a run of lines that are aligned and consecutive in both, with
-    ``min_block_bytes`` in all, and takes the line feed after it along. The earlier document keeps its copy. An
-    alignment keeps the order of lines, so of two blocks that have changed places within a pair, one stays.
+    Only pairs that can add to the result are aligned. Every block is covered by seeds that both documents have:
+    lines of its least size, and shortest runs of lines. A document first meets the first holder of each of its seeds.
+    While a seed is left over, it meets ever more of the other earlier holders, and in the end all. A seed of at most
+    ``rare_documents`` documents has them tried at once; that number changes the cost, but never the result.
 
     Texts that are null or empty have no blocks, long ones are aligned whole, and repeats within one document stay.
     Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty table
@@ -54,14 +56,25 @@ def repeated_line_blocks(docs: DataFrame, min_block_bytes: int = 50, rare_docume
     """
     with working_tables(docs.sparkSession, "lines") as store:
         hashed = store(map_rows(texts_of(docs), partial(_lines_and_runs, min_bytes=min_block_bytes), _LINES))
-        shared = store(_with_first_holder(hashed.where("size IS NOT NULL")))
-        n_bytes = F.sum(F.col("size").cast("long") * F.size("places") / 3)
-        overlaps = (F.min("n_documents") <= rare_documents) | (n_bytes >= min_block_bytes)
-        by_lines = shared.groupBy("doc_id", "first_id").agg(overlaps.alias("overlaps")).where("overlaps")
-        by_runs = _with_first_holder(hashed.where("size IS NULL")).select("doc_id", "first_id")
-        pairs = by_lines.drop("overlaps").union(by_runs).where("doc_id != first_id").distinct().toDF("later", "earlier")
-        blocks = map_rows(_common_lines(pairs, shared), partial(_aligned_blocks, min_bytes=min_block_bytes), _SPANS)
-        return keep(merge_spans(blocks), "line-blocks")
+        shared = store(_with_first_holder(hashed))
+        lines = shared.where("size IS NOT NULL")
+        seeds = shared.where(F.col("size").isNull() | (F.col("size") >= min_block_bytes)).where("doc_id != first_id")
+
+        def blocks(pairs: DataFrame, their_lines: DataFrame) -> DataFrame:
+            aligned = partial(_aligned_blocks, min_bytes=min_block_bytes)
+            return map_rows(_common_lines(pairs, their_lines), aligned, _SPANS)
+
+        spans = store(merge_spans(blocks(seeds.selectExpr("doc_id AS later", "first_id AS earlier").distinct(), lines)))
+        # A seed of two documents has no other holder to try.
+        left_over, turns = _occurrences(seeds.where("n_documents > 2")), range(max(rare_documents, 1))
+        while True:
+            left_over = store(_uncovered(left_over.where(F.col("n_documents") > turns.start), spans))
+            if not (n_left := left_over.count()):
+                return keep(spans, "line-blocks")
+            pairs = store(_further_pairs(left_over, n_left, seeds, turns))
+            paired = bloom_join(lines, pairs.select(F.explode(F.array("later", "earlier")).alias("doc_id")))
+            spans = store(merge_spans(spans.union(blocks(pairs, paired))))
+            turns = range(turns.stop, turns.stop * _GROWTH)
 
 
 def remove_repeated_lines(docs: DataFrame, **options) -> DataFrame:
@@ -84,19 +97,26 @@ def shortest_runs(sizes: Sequence[int], min_bytes: int) -> set[tuple[int, int]]:
 
 def _lines_and_runs(rows: Iterable[tuple[int, str]], min_bytes: int) -> Iterator[tuple]:
     for doc_id, text in rows:
-        data, found, contents, start = text.encode(), {}, [], 0
+        data, found, contents, starts, ends, start = text.encode(), {}, [], [], [], 0
         for line in data.split(b"\n"):
             end = min(start + len(line) + 1, len(data))
             if content := line.strip():
                 found.setdefault(content, []).extend((len(contents), start, end))
                 contents.append(content)
+                starts.append(start)
+                ends.append(end)
             start = end
         digests = {content: xxhash.xxh3_128_digest(content) for content in found}
         for content, places in found.items():
             yield doc_id, digests[content], len(content), places
-        runs = shortest_runs(list(map(len, contents)), min_bytes)
-        for run in sorted({b"".join(map(digests.get, contents[first:end])) for first, end in runs}):
-            yield doc_id, xxhash.xxh3_128_digest(run), None, None
+        sizes, runs = list(map(len, contents)), {}
+        # Blank lines between two long lines go only if one block has both, so such neighbours are a run as well.
+        bridges = {(first, first + 2) for first, both in enumerate(pairwise(sizes)) if min(both) >= min_bytes}
+        for first, end in sorted(shortest_runs(sizes, min_bytes) | bridges):
+            run = xxhash.xxh3_128_digest(b"".join(map(digests.get, contents[first:end])))
+            runs.setdefault(run, []).extend((first, starts[first], ends[end - 1]))
+        for run, places in runs.items():
+            yield doc_id, run, None, places
 
 
 def _with_first_holder(lines: DataFrame) -> DataFrame:
@@ -105,6 +125,31 @@ def _with_first_holder(lines: DataFrame) -> DataFrame:
     return look_up(lines, holders.where("n_documents > 1"), ["line"], "inner")
 
 
+def _occurrences(seeds: DataFrame) -> DataFrame:
+    extents = "transform(sequence(1, size(places) - 2, 3), n -> struct(places[n] AS start, places[n + 1] AS end))"
+    return seeds.select("doc_id", "line", "n_documents", F.inline(F.expr(extents)))
+
+
+def _uncovered(occurrences: DataFrame, spans: DataFrame) -> DataFrame:
+    """The occurrences of seeds that don't lie wholly within one of the merged ``spans``."""
+    is_span = F.col("line").isNull()
+    reach = F.max(F.when(is_span, F.col("end")).otherwise(0)).over(Window.partitionBy("doc_id").orderBy("start"))
+    marked = occurrences.unionByName(spans, allowMissingColumns=True).withColumn("reach", reach)
+    return marked.where(~is_span & (F.col("end") > F.col("reach"))).drop("reach")
+
+
+def _further_pairs(left_over: DataFrame, n_left: int, seeds: DataFrame, turns: range) -> DataFrame:
+    """Each document with those earlier holders of its left-over seeds whose turn is among ``turns``.
+
+    A turn lies below the seed's number of documents. It is drawn by a hash of the holder's id, so that a document
+    comes early for all its seeds or for none, and no seed's holders are gathered to be numbered.
+    """
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32 * F.col("n_documents")
+    holders = seeds.where((turn >= turns.start) & (turn < turns.stop)).selectExpr("line", "doc_id AS earlier")
+    wanted = broadcast_if_small(left_over.selectExpr("line", "doc_id AS later").distinct(), n_left)
+    return holders.join(wanted, "line").where("earlier < later").select("later", "earlier").distinct()
+
+
 def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     """For each pair, the later id and the lines that both have: their size and places in the later and the earlier.
 

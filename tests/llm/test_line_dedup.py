@@ -93,5 +93,39 @@ def test_long_lines_in_order_stay_only_where_they_come_first(spark):
     assert (found.columns, by_id(found, "text")) == (docs.columns, expected | {2**40: None})
 
 
+@pytest.mark.parametrize("n_copies", [1, 40])
+def test_copies_go_whole_although_their_lines_came_first_in_another_order(spark, n_copies):
+    first, second, *copies = cleaned(spark, [f"{A}\n{B}\n", *[f"{B}\n{A}\n"] * (1 + n_copies)])
+    assert first == f"{A}\n{B}\n" and second in (f"{A}\n", f"{B}\n")
+    assert copies == [""] * n_copies
+
+
+def test_the_one_holder_among_many_that_aligns_is_found(spark):
+    texts = [f"{B}\nown {n}\n{A}\n" if n in (57, 99) else f"{A}\nown {n}\n{B}\n" for n in range(100)]
+    found = cleaned(spark, texts, rare_documents=2)
+    assert [n for n, text in enumerate(found) if text != f"own {n}\n"] == [0, 57]
+
+
+def left_by_every_alignment(text, earlier_texts):
+    lines, gone = text.splitlines(keepends=True), set()
+    places = [place for place, line in enumerate(lines) if line.strip()]
+    own = [lines[place].strip() for place in places]
+    for earlier in earlier_texts:
+        other, blocks = [line for line in earlier.splitlines() if line], {}
+        left, right = ([n for n, line in enumerate(a) if line in b] for a, b in ((other, own), (own, other)))
+        for i, j in align([other[n] for n in left], [own[n] for n in right]):
+            blocks[left[i], right[j]] = [*blocks.pop((left[i] - 1, right[j] - 1), ()), right[j]]
+        for block in blocks.values():
+            if sum(len(own[n].encode()) for n in block) >= 50:
+                gone.update(range(places[block[0]], places[block[-1]] + 1))
+    return "".join(line for place, line in enumerate(lines) if place not in gone)
+
+
+def test_the_result_is_that_of_aligning_all_pairs(spark):
+    generator, lines = random.Random(1), [A, B, C, D, E, "", "", "}", *(letter * 26 for letter in "wxyz")]
+    texts = ["\n".join(generator.choices(lines, k=generator.randint(1, 9))) for _ in range(150)]
+    assert cleaned(spark, texts) == [left_by_every_alignment(text, texts[:n]) for n, text in enumerate(texts)]
+
+
 def test_an_empty_table(spark):
     assert cleaned(spark, []) == []
