@@ -40,13 +40,15 @@ def build_index(vectors: DataFrame, shard_components: int = 1 << 21) -> DataFram
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 5.0, block_components: int = 1 << 19
+    index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, block_components: int = 1 << 19
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products found, except with its own id.
+    """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products, except with its own id.
 
-    Ranks count from 1, ties go to the smaller ``vec_id``, and scores are exact in double precision. ``factor``
-    relaxes the trees' pruning: 1 is an exact search, and larger ones skip more and may miss neighbours. Queries are
-    dealt into blocks of about ``block_components`` numbers, and a task searches one tree for one block.
+    Ranks count from 1, ties go to the smaller ``vec_id``, and scores are exact in double precision. Queries are dealt
+    into blocks of about ``block_components`` numbers, and a task searches one tree for one block.
+
+    The search is exact unless a ``factor`` above 1 is given, which relaxes the trees' pruning. No such factor is safe
+    for all data: where the vectors' norms differ, it can lose most neighbours. Measure its :func:`recall` first.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")

@@ -45,11 +45,27 @@ def test_an_exact_search_over_shards_with_ties_and_odd_rows(spark):
     assert found_rows(found) == brute_force.nearest_neighbours(vectors, [n for n in vectors if n % 20 == 0], 7)
 
 
-def test_the_default_factor_keeps_recall_on_vectors_without_structure(spark):
+@pytest.mark.parametrize("options", [{}, {"factor": 5}])
+def test_recall_is_kept_on_unit_vectors_without_structure(spark, options):
     vectors = np.random.default_rng(2).normal(size=(4000, 64))
     table = frame(spark, list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist())))
     index, queries = build_index(table), table.where("vec_id % 40 = 0")
-    assert 0.95 < recall(nearest_neighbours(index, queries), nearest_neighbours(index, queries, factor=1)) <= 1
+    found = nearest_neighbours(index, queries, **options)
+    assert 0.95 < recall(found, nearest_neighbours(index, queries, factor=1)) <= 1
+
+
+@pytest.mark.parametrize(
+    "lengths", [np.append(np.ones(1999), 3), np.random.default_rng(3).lognormal(0, 0.5, 2000)], ids=["outlier", "mixed"]
+)
+def test_by_default_no_neighbour_is_lost_when_lengths_differ(spark, lengths):
+    directions = np.random.default_rng(4).normal(size=(len(lengths), 64))
+    vectors = dict(enumerate((directions * (lengths / np.linalg.norm(directions, axis=1))[:, None]).tolist()))
+    table = frame(spark, list(vectors.items()))
+    found = found_rows(nearest_neighbours(build_index(table), table.where("vec_id % 100 = 0")))
+    exact = brute_force.nearest_neighbours(vectors, range(0, len(vectors), 100), 20)
+    share_found = len({row[::2] for row in found} & {row[::2] for row in exact}) / len(exact)
+    assert share_found == 1
+    assert found == exact
 
 
 @pytest.mark.parametrize("given", [[], [(0, [1.0])], [(0, None)]])
