@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from quotesieve.functions.tasks import column_function, map_rows
 from quotesieve.llm.arrays import words_at
@@ -39,14 +40,13 @@ FAMILIES = {
     "Slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
     "Turkic": "az kk ky tk tr tt uz",
 }
-# The model has a machine per family and per pair of relatives, and travels with every task.
-MAX_LANGUAGES = 1000
 
 _FEATURE_BITS = 13
 # The first one to four bytes of a little-endian word, and a multiplier that mixes them into its highest bits.
 _NGRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _MIXER = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 1 << 16
+_MACHINES_AT_ONCE = 64
 _PREDICTION = record(lang_pred=TEXT, family=TEXT, score=DOUBLE)
 _PROFILES = record(lang=TEXT, draw=INT, profile=BYTES)
 _MACHINES = record(problem=INT, weights=BYTES)
@@ -148,22 +148,36 @@ class LanguageIdentifier:
         return predicted.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
 
 
+@dataclass(frozen=True)
+class _Problem:
+    """Telling the ``own`` languages from one ``rival``, or else from all others, by so many documents of each."""
+
+    own: Sequence[str]
+    rival: str | None
+    own_quota: int
+    other_quota: int
+
+    def sign(self, language: str, draw: int) -> int:
+        """The side that a drawn document is on, or 0 if it takes no part."""
+        if language in self.own:
+            return int(draw <= self.own_quota)
+        return -int(self.rival in (None, language) and draw <= self.other_quota)
+
+
 def fit_language_identifier(
     docs: DataFrame, families: Mapping[str, str] = FAMILIES, examples_per_side: int = 1000, cost: float = 10.0
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the documents that have a label and a letter.
 
-    Each machine is fitted in a task of its own, on at most ``examples_per_side`` whole documents for either of its
-    two sides. A side's languages share that number evenly, with one document each at least. Documents are drawn by
-    a hash of their id, so the model doesn't depend on partitioning. Rows without an id are left out, rows that share
-    one count once, and other columns are ignored. More than :data:`MAX_LANGUAGES` labels are refused.
+    Each machine is fitted in a task, on at most ``examples_per_side`` whole documents for either of its two sides. A
+    side's languages share that number evenly, with one document each at least. Documents are drawn by a hash of their
+    id, so the model doesn't depend on partitioning. Rows without an id are left out, rows that share one count once,
+    and other columns are ignored. Every label is learned. The model takes 32 KB a machine and travels with every task.
     """
     spark = docs.sparkSession
     labelled = one_per_id(docs.select("doc_id", "text", F.col("lang").cast("string")))
     labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
         return LanguageIdentifier([], np.empty(0))
 
@@ -171,38 +185,76 @@ def fit_language_identifier(
     members = defaultdict(list)
     for name, language in sorted((family_of.get(language, language), language) for language in sizes):
         members[name].append(language)
-    problems = [(own, sorted(sizes.keys() - own)) for own in members.values()]
-    problems += [([first], [second]) for own in members.values() for first, second in combinations(own, 2)]
-    roles = [
-        (language, number, sign, max(1, examples_per_side // len(side)))
-        for number, sides in enumerate(problems)
-        for sign, side in zip((1, -1), sides, strict=True)
-        for language in side
+
+    def quota(n_languages: int) -> int:
+        return max(1, examples_per_side // max(1, n_languages))
+
+    problems = [_Problem(own, None, quota(len(own)), quota(len(sizes) - len(own))) for own in members.values()]
+    problems += [
+        _Problem([first], second, examples_per_side, examples_per_side)
+        for own in members.values()
+        for first, second in combinations(own, 2)
     ]
-    roles = F.broadcast(literal_table(spark, roles, record(lang=TEXT, problem=INT, sign=INT, quota=INT)))
-    examples = _sample_profiles(labelled, sizes, examples_per_side).join(roles, "lang").where("draw <= quota")
+    batches = _in_batches(problems, sizes, examples_per_side)
+    needs = [(number, *_needs(batch.values())) for number, batch in enumerate(batches)]
+    needs = F.broadcast(literal_table(spark, needs, record(batch=INT, named=MapType(TEXT, INT), of_all=INT)))
+    is_needed = F.expr("draw <= greatest(of_all, try_element_at(named, lang))")
+    examples = _sample_profiles(labelled, sizes, examples_per_side).join(needs, is_needed).drop("named", "of_all")
     machine_table = table_maker(_MACHINES)
 
     def fit(rows: pa.Table) -> pa.Table:
         order = pc.sort_indices(rows, [("lang", "ascending"), ("draw", "ascending")]).to_numpy()
         features = [np.frombuffer(rows["profile"][row].as_buffer(), np.float32) for row in order]
-        return machine_table(rows["problem"][:1], [fit_svm(features, rows["sign"].to_numpy()[order], cost).tobytes()])
-
-    by_problem = grouped_in_turn(examples, "problem", F.col("problem"), len(problems))
-    fitted = sorted(by_problem.applyInArrow(fit, _MACHINES).collect())
+        languages, draws = (rows[name].take(order).to_pylist() for name in ("lang", "draw"))
+        batch, machines = batches[rows["batch"][0].as_py()], []
+        for problem in batch.values():
+            signs = np.array(list(map(problem.sign, languages, draws)))
+            taken = np.flatnonzero(signs)
+            machines.append(fit_svm([features[row] for row in taken], signs[taken], cost).tobytes())
+        return machine_table(list(batch), machines)
+
+    by_batch = grouped_in_turn(examples, "batch", F.col("batch"), len(batches))
+    fitted = sorted(by_batch.applyInArrow(fit, _MACHINES).collect())
     weights = np.stack([np.frombuffer(row.weights, np.float32) for row in fitted])
     n_duels = [len(own) * (len(own) - 1) // 2 for own in members.values()]
     family_weights, *duels = np.split(weights, np.cumsum([len(members), *n_duels[:-1]]))
     return LanguageIdentifier(list(map(Family, members, members.values(), duels)), family_weights)
 
 
+def _in_batches(problems: Sequence[_Problem], sizes: Mapping[str, int], limit: int) -> list[dict[int, _Problem]]:
+    """The problems by number. Small ones share a task, so that the other side isn't shuffled once for each."""
+    batches, room = [], -1
+    for number, problem in enumerate(problems):
+        n_examples = sum(min(sizes[language], problem.own_quota) for language in problem.own)
+        n_examples += min(sizes.get(problem.rival, 0), problem.other_quota)
+        if n_examples > room or len(batches[-1]) == _MACHINES_AT_ONCE:
+            batches.append({})
+            room = limit
+        batches[-1][number] = problem
+        room -= n_examples
+    return batches
+
+
+def _needs(problems: Iterable[_Problem]) -> tuple[list[tuple[str, int]], int]:
+    """How many documents the problems need of each language that they name, and how many of every language."""
+    quotas = defaultdict(int)
+    for problem in problems:
+        quotas[problem.rival] = max(quotas[problem.rival], problem.other_quota)
+        for language in problem.own:
+            quotas[language] = max(quotas[language], problem.own_quota)
+    of_all = quotas.pop(None, 0)
+    return list(quotas.items()), of_all
+
+
 def _sample_profiles(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
     """``(lang, draw, profile)`` for up to ``limit`` documents of each language, where ``draw`` counts from 1."""
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     # Somewhat more than are needed pass this filter, so that no language is gathered whole to be numbered.
-    chance = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, (1.2 * limit + 50) / size)))
+    chances = [(lang, (1.2 * limit + 50) / size) for lang, size in sizes.items()]
+    chances = F.broadcast(literal_table(labelled.sparkSession, chances, record(lang=TEXT, chance=DOUBLE)))
+    candidates = labelled.join(chances, "lang").where(lot <= F.col("chance"))
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id"))
-    drawn = labelled.where(lot <= chance[F.col("lang")]).withColumn("draw", draw).where(F.col("draw") <= limit)
+    drawn = candidates.withColumn("draw", draw).where(F.col("draw") <= limit)
 
     def profiled(rows: Iterable[tuple]) -> Iterator[tuple]:
         return ((lang, number, ngram_profile(text).tobytes()) for lang, number, text in rows)
