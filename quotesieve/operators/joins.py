@@ -15,6 +15,10 @@ _BYTES_PER_ROW = 128
 # A Bloom filter of this many 64-bit words lets one row in a hundred through by mistake at ten million keys.
 _BLOOM_WORDS = 1 << 21
 _MORE_THAN_ANY_PARTITION_COUNT = 1_000_000
+# A tile compares a million pairs, and a task takes a few dozen tiles.
+TILE_ROWS = 1024
+_TILES_PER_TASK = 32
+_MAX_TASKS = 200_000
 
 
 def fits_broadcast(side: DataFrame, max_rows: int) -> bool:
@@ -69,3 +73,32 @@ def among(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFra
         return rows.join(F.broadcast(renamed), equal, how)
     settled = bloom_join(rows, keys).join(renamed.coalesce(_MORE_THAN_ANY_PARTITION_COUNT).hint("merge"), equal, how)
     return settled if how == "left_semi" else settled.union(bloom_join(rows, keys, how))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The inner join on ``keys`` of two sides on both of which one key may have any number of rows.
+
+    The work for a key is the product of its two sides, and adaptive execution sees only their bytes. So rows are
+    counted first, and a large key's pairs are cut into tiles of about ``tile_rows`` squared, which are spread over
+    the tasks. Both sides are read twice.
+    """
+    code = F.xxhash64(*keys).alias("_code")
+    sides = left.select(code, F.lit(True).alias("is_left")).union(right.select(code, F.lit(False)))
+    n_rows, n_columns = (F.ceil(F.count_if(F.col("is_left") == side) / tile_rows) for side in (True, False))
+    grids = sides.groupBy("_code").agg(n_rows.alias("_rows"), n_columns.alias("_columns"))
+    grids = checkpoint(grids.where("_rows * _columns > 1"))
+    n_grids, n_tiles = grids.agg(F.count("*"), F.expr("sum(_rows * _columns)")).first()
+    if not n_grids:
+        return left.join(right, list(keys))
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, min(n_tiles // _TILES_PER_TASK, _MAX_TASKS))
+    tile = [*keys, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row goes to one strip of its key's grid, and there to every tile."""
+        n_own, n_other = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+        with_grid = side.withColumn("_code", code).join(broadcast_if_small(grids, n_grids), "_code", "left")
+        strip, across = F.pmod(F.hash(*side.columns), n_own), F.explode(F.sequence(F.lit(0), n_other - 1))
+        return with_grid.select(*side.columns, strip.alias(own), across.alias(other)).repartition(n_tasks, *tile)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile).drop("_row", "_column")

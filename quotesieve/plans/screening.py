@@ -75,6 +75,19 @@ def replay_watchlists(
     return alerts.read().where(F.col("run_date").between(first, history.day))
 
 
+def trial_replay(
+    stored: DataFrame, first: date, last: date, alerts: DataFrame, rules: WatchlistRules = DAILY
+) -> tuple[DataFrame, DataFrame]:
+    """The saved ``alerts`` of a range, and those that :func:`replay_watchlists` would put in their place."""
+    if first > last:
+        raise ValueError(f"the range starts on {first}, after its end on {last}")
+    history = PriceHistory(stored, last)
+    saved = alerts.where(F.col("run_date").between(first, history.day))
+    if run_dates := calendar_days(first, history.day):
+        return saved, checkpoint(replay(history.listed(), run_dates, alerts, rules))
+    return saved, saved
+
+
 def save_watchlists(watchlists: DataFrame, alerts: AlertHistory, rejects_path: str) -> None:
     """Save watchlist rows under the day in their ``date_str``; rows that name no day go to ``rejects_path``."""
     run_date = parse_date_key(F.col("date_str"))

@@ -8,6 +8,7 @@ Dates and other parameters are keyword arguments. A query that has to write gets
 from datetime import UTC, date, datetime
 
 # The days that the queries assume unless they are given others.
+REPLAY_START = date(2024, 6, 10)
 SCREEN_DAY = date(2024, 8, 30)
 UPDATE_DAY = date(2024, 9, 13)
 LOAD_DAY = date(2024, 10, 3)

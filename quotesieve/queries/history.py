@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotesieve.operators import identifiers, inspection, lineage, sketches
+from quotesieve.operators import identifiers, inspection, lineage, sketches, symbols, turnover
 from quotesieve.operators.calendar import days_present
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.periods import period_stats, reconcile_values
@@ -57,6 +57,22 @@ def security_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.securities(open_history(spark, data_dir).listed())
 
 
+def symbol_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that stood for two ISINs at once, where a lookup by symbol may pick the wrong security."""
+    return symbols.symbol_overlaps(open_history(spark, data_dir).listed())
+
+
+def listings_behind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that each alerted symbol stood for on the day of the alert, and which of them was meant."""
+    alerts = Tables(spark, data_dir)["alert_history"]
+    return symbols.listings_behind_alerts(alerts, open_history(spark, data_dir).listed())
+
+
+def gap_stand_ins(spark: SparkSession, data_dir: str, min_missed: int = 20) -> DataFrame:
+    """The long pauses in a listing's trading during which its symbol stood for another ISIN."""
+    return symbols.stand_ins(listing_gaps(spark, data_dir, min_missed), open_history(spark, data_dir).listed())
+
+
 def lookup_quotes(spark: SparkSession, data_dir: str, year: int = 2024, quarter: int = 2) -> DataFrame:
     """One quarter's daily quotes of the identifiers and symbols on the saved watchlist."""
     watchlist = Tables(spark, data_dir)["saved_watchlist"]
@@ -101,6 +117,17 @@ def reconcile_value(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY
     return reconcile_values(open_history(spark, data_dir, as_of).listed())
 
 
+def sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traded value by exchange, sector and month, with every subtotal."""
+    return turnover.turnover(open_history(spark, data_dir).repaired(), Tables(spark, data_dir)["company_directory"])
+
+
+def sector_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's monthly share of the traded value, and its growth beside the market's."""
+    directory = Tables(spark, data_dir)["company_directory"]
+    return turnover.sector_growth(open_history(spark, data_dir).repaired(), directory)
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of daily traded value per exchange and month, for setting value floors."""
     return sketches.value_quantiles(Tables(spark, data_dir)["stored_quotes"])

@@ -1,10 +1,11 @@
 """Queries that run single screens, and studies of how well they work."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotesieve.operators import highs, hits, lineage, screens, studies
+from quotesieve.operators import backtest, highs, hits, lineage, screens, studies
 from quotesieve.operators.alerts import not_yet_reported
 from quotesieve.operators.history import distinct_dates
 from quotesieve.operators.identifiers import with_listing
@@ -77,6 +78,22 @@ def alert_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.forward_returns(Tables(spark, data_dir)["alert_history"], open_history(spark, data_dir).listed())
 
 
+def backtest_screens(
+    spark: SparkSession,
+    data_dir: str,
+    tested: Sequence[screens.Screen] = screens.ALL_SCREENS,
+    holding_days: int = backtest.HOLDING_DAYS,
+) -> DataFrame:
+    """Each screen's hits followed as a portfolio through every stored date, beside the market."""
+    history = open_history(spark, data_dir)
+    return backtest.backtest(history.listed(), distinct_dates(history.stored), tested, holding_days)
+
+
+def backtest_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """What each screen's portfolio ended with and how deep it fell, to decide which screens to switch on."""
+    return backtest.summarize(backtest_screens(spark, data_dir, **options))
+
+
 def top_traded_securities(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY, places: int = 20) -> DataFrame:
     """Each month's most traded securities."""
     return studies.most_traded(period_totals(open_history(spark, data_dir, as_of).listed(), "month"), places)

@@ -1,5 +1,7 @@
 """Queries that feed an input table through a streaming job, in several runs, and return what the job has written."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotesieve.queries.history import open_history
@@ -7,9 +9,11 @@ from quotesieve.schemas import WATCHLIST
 from quotesieve.session import new_folder
 from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
+from quotesieve.streaming.downloads import LATENESS, RETRY_DEADLINE, SPELL_GAP, DownloadRetryStream, DownloadSpellStream
 from quotesieve.streaming.enrichment import AlertReportStream, DirectoryStream
 from quotesieve.streaming.quotes import DayFileStream, QuoteUpsertStream
 from quotesieve.streaming.screening import AlertStream, PeriodTotalStream, TrailingHighStream
+from quotesieve.streaming.silence import SILENCE_DAYS, SilentListingStream
 
 
 def stream_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +62,28 @@ def stream_directory_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     links, starting = tables["company_links"], tables["company_directory"]
     job = DirectoryStream(spark, new_folder(spark, "directory-stream"), links, starting)
     return job.backfill(tables.for_parsing("site_pages"), "fetched_at").drop("attrs")
+
+
+def stream_silent_listings(
+    spark: SparkSession, data_dir: str, silence_days: int = SILENCE_DAYS, lateness_days: int = 0
+) -> DataFrame:
+    """Each time that a listing stopped trading, reported when its silence had lasted long enough."""
+    history, folder = open_history(spark, data_dir), new_folder(spark, "silence-stream")
+    job = SilentListingStream(spark, folder, history.crosswalk, silence_days, lateness_days)
+    return job.backfill(history.stored, "date")
+
+
+def stream_download_outages(
+    spark: SparkSession, data_dir: str, gap: timedelta = SPELL_GAP, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """Each exchange's spells of download attempts, and whether all attempts of a spell failed."""
+    job = DownloadSpellStream(spark, new_folder(spark, "spell-stream"), gap, lateness)
+    return job.backfill(Tables(spark, data_dir)["day_files"], "fetched_at")
+
+
+def stream_download_retries(
+    spark: SparkSession, data_dir: str, deadline: timedelta = RETRY_DEADLINE, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """Each failed download with its retry and how that went, or with none if the deadline passed."""
+    job = DownloadRetryStream(spark, new_folder(spark, "retry-stream"), deadline, lateness)
+    return job.backfill(Tables(spark, data_dir)["day_files"], "fetched_at")

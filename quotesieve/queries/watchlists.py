@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotesieve.operators import alerts, watchlist
+from quotesieve.operators import alerts, reconciliation, watchlist
 from quotesieve.plans import screening
-from quotesieve.queries import SCREEN_DAY
+from quotesieve.queries import REPLAY_START, SCREEN_DAY
 from quotesieve.queries.history import open_history
 from quotesieve.schemas import WATCHLIST
 from quotesieve.session import literal_table, new_folder
@@ -40,7 +40,7 @@ def watchlist_by_listing(spark: SparkSession, data_dir: str, as_of: date = SCREE
 
 
 def replay_watchlists(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 6, 10), last: date = SCREEN_DAY
+    spark: SparkSession, data_dir: str, first: date = REPLAY_START, last: date = SCREEN_DAY
 ) -> DataFrame:
     """The watchlists of a range of days, rebuilt so that each sees what those before it reported."""
     tables = Tables(spark, data_dir)
@@ -49,6 +49,25 @@ def replay_watchlists(
     return replayed.select("run_date", *WATCHLIST.names)
 
 
+def _saved_and_replayed(spark: SparkSession, data_dir: str, first: date, last: date) -> tuple[DataFrame, DataFrame]:
+    tables = Tables(spark, data_dir)
+    return screening.trial_replay(tables["stored_quotes"], first, last, tables.or_empty("alert_history"))
+
+
+def reconcile_alerts(
+    spark: SparkSession, data_dir: str, first: date = REPLAY_START, last: date = SCREEN_DAY
+) -> DataFrame:
+    """The saved watchlists of a range of days beside a replay of them, per day and listing."""
+    return reconciliation.reconcile_alerts(*_saved_and_replayed(spark, data_dir, first, last))
+
+
+def alert_label_changes(
+    spark: SparkSession, data_dir: str, first: date = REPLAY_START, last: date = SCREEN_DAY
+) -> DataFrame:
+    """Every label that a replay of the range would keep, withdraw or add: the corrections to send to its readers."""
+    return reconciliation.label_changes(*_saved_and_replayed(spark, data_dir, first, last))
+
+
 def explain_watchlist(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY) -> DataFrame:
     """Why each of the day's hits is or isn't on the watchlist."""
     history = open_history(spark, data_dir, as_of)

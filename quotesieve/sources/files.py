@@ -39,6 +39,11 @@ class Location:
         lines = jvm.scala.Predef.genericWrapArray(entries).mkString("\n").split("\n")
         return sorted(line.rpartition("/")[2] for line in lines if line)
 
+    def make_folder(self) -> None:
+        """Create this folder and any above it, unless they exist."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def read_text(self) -> str:
         """The content of a small file; empty if the file is missing."""
         file_system, path = self._resolve()

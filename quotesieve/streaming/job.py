@@ -1,14 +1,13 @@
 """What all streaming jobs share: a file source, saved progress and a handler for each batch.
 
-No row is ever too late for these jobs, so no watermark could bound a state store. They keep their state in
-written tables instead, where other jobs can read it too.
+A job that is a plain ``StreamJob`` takes rows however late they come, and keeps its state in written tables, where
+other jobs can read it too. Those in ``stateful`` keep it in Spark's state store.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotesieve.sources.files import Location
@@ -32,18 +31,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def consume(self, stream: DataFrame, interval: str | None = None) -> None:
         """Process ``stream`` at an interval such as ``"5 minutes"``, or else until all that is there is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).foreachBatch(self.process).start()
+        writer.trigger(**trigger).foreachBatch(self.process).start().awaitTermination()
 
     def run(self, landing: str, max_files: int | None = None, interval: str | None = None) -> None:
         """Process the Parquet files that have come into ``landing`` since the last run, ``max_files`` per batch."""
         reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        self.start(reader.parquet(str(landing)), interval).awaitTermination()
+        self.consume(reader.parquet(str(landing)), interval)
 
     def backfill(self, rows: DataFrame, arrival: str, n_batches: int = 3) -> DataFrame:
         """Feed a stored table through the job as it once arrived, and return the result.

@@ -9,7 +9,7 @@ import math
 import re
 import statistics
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from hashlib import sha256
@@ -110,6 +110,68 @@ def replayed_alerts(folder, run_dates, history):
     return alerts
 
 
+def attempt_kind(attempt):
+    return "read" if file_records(attempt) is not None else "not_found" if attempt["http_status"] == 404 else "failed"
+
+
+def download_spells(attempts, gap=timedelta(minutes=30)):
+    spells = []
+    for row in sorted(attempts, key=lambda row: (row["exchange"], row["fetched_at"])):
+        exchange, time = row["exchange"], row["fetched_at"].replace(tzinfo=UTC)
+        if not spells or spells[-1]["exchange"] != exchange or time - spells[-1]["last_at"] > gap:
+            counts = {"n_read": 0, "n_not_found": 0, "n_failed": 0, "outage": True}
+            spells.append({"exchange": exchange, "first_at": time, "last_at": time} | counts)
+        spells[-1]["last_at"] = time
+        spells[-1][f"n_{attempt_kind(row)}"] += 1
+        spells[-1]["outage"] &= attempt_kind(row) == "failed"
+    return spells
+
+
+def download_retries(attempts, deadline=timedelta(hours=1)):
+    segment = ("exchange", "file_name", "segment")
+    attempts = [row | {"fetched_at": row["fetched_at"].replace(tzinfo=UTC)} for row in attempts]
+    outcomes = {"read": "recovered", "not_found": "not_found", "failed": "failed_again"}
+    for failure in (row for row in attempts if attempt_kind(row) == "failed"):
+        later = [
+            row
+            for row in attempts
+            if timedelta(0) < row["fetched_at"] - failure["fetched_at"] <= deadline
+            and all(row[name] == failure[name] for name in segment)
+        ]
+        retry = min(later, key=lambda row: (row["fetched_at"], row["file_id"]), default={})
+        yield {name: failure[name] for name in ("file_id", *segment, "fetched_at")} | {
+            "retry_id": retry.get("file_id"),
+            "retried_at": retry.get("fetched_at"),
+            "outcome": outcomes[attempt_kind(retry)] if retry else "not_retried",
+        }
+
+
+def reconciled_alerts(saved, replayed):
+    key = ("run_date", "exchange", "symbol", "isin")
+    sides = defaultdict(lambda: ([], []))
+    for side, alerts in enumerate((saved, replayed)):
+        for row in alerts:
+            sides[tuple(row[name] for name in key)][side].append(row["filter"] or "")
+    for values, (old, new) in sides.items():
+        before, after = (Counter(label for text in texts for label in text.split(", ") if label) for texts in (old, new))
+        same = len(old) == len(new) and before == after
+        yield dict(zip(key, values, strict=True)) | {
+            "status": "saved_only" if not new else "replayed_only" if not old else "same" if same else "differs",
+            "n_saved": len(old),
+            "n_replayed": len(new),
+            "shared": sorted((before & after).elements()),
+            "only_saved": sorted((before - after).elements()),
+            "only_replayed": sorted((after - before).elements()),
+        }
+
+
+def label_changes(reconciled):
+    for row in reconciled:
+        alert = {name: row[name] for name in ("run_date", "exchange", "symbol", "isin")}
+        for change, labels in (("kept", "shared"), ("withdrawn", "only_saved"), ("added", "only_replayed")):
+            yield from (alert | {"label": label, "change": change} for label in row[labels])
+
+
 class Loads:
     """The queries over day files and many run dates. Each public method is named after its query."""
 
@@ -188,6 +250,20 @@ class Loads:
         history = [row for row in read_table(self._folder, "alert_history") if row["run_date"] < day("06-10")]
         return replayed_alerts(self._folder, calendar_days(day("06-10"), day("08-30")), history)
 
+    def reconcile_alerts(self):
+        history = read_table(self._folder, "alert_history")
+        saved = [row for row in history if day("06-10") <= row["run_date"] <= day("08-30")]
+        return reconciled_alerts(saved, self.replay_watchlists())
+
+    def alert_label_changes(self):
+        return label_changes(self.reconcile_alerts())
+
+    def stream_download_outages(self):
+        return download_spells(self._attempts)
+
+    def stream_download_retries(self):
+        return download_retries(self._attempts)
+
     def stream_alerts(self):
         return replayed_alerts(self._folder, {date for _, date in self._days}, [])
 

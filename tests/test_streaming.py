@@ -135,7 +135,7 @@ def test_day_files_stream_straight_from_a_folder(spark, tmp_path):
     (tmp_path / "in/bse").mkdir(parents=True)
     (tmp_path / "in/bse/20240904.csv").write_bytes(day_file("BSE"))
     job = DayFileStream(spark, tmp_path / "job")
-    job.start(landed_files(spark.readStream, str(tmp_path / "in"))).awaitTermination()
+    job.consume(landed_files(spark.readStream, str(tmp_path / "in")))
     assert column(job.result(), "exchange", "date") == [("BSE", day("09-04"))]
 
 
