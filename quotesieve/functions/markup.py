@@ -1,164 +1,160 @@
-"""Just enough HTML reading for the extraction jobs. Spark's own XPath functions fail on ordinary pages.
+"""Finding elements in one page while the standard library's parser reads it. No tree is built.
 
-As in a browser, entities are decoded, tag case is free, end tags may be implied, and comments and scripts hold
-no elements. Misnested elements are never moved or cloned, but one that strays between a table's rows or cells isn't
-counted among them. Each tag takes constant time.
+Selectors may use tags, classes, ids, ``:nth-child(n)``, descendants, ``+`` and commas. As in a browser, end tags may be
+implied, and an element that strays between a table's rows or cells isn't counted among them.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
-from itertools import count
-
-_MARKUP = re.compile(
-    r"""<(?:
-        (?:(?=(script|style|textarea|title)[\s/>]))?                   # an element that holds only text
-        (/?[a-z][^\s/>]*+)                                             # the tag's name
-        ((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))*+)>              # its attributes
-        ((?(1).*?(?=</\1[\s/>]|\Z)))                                   # that text
-      | !--(?:-?>|.*?(?:--!?>|\Z))                                     # a comment
-      | /?[a-z].*                                                      # a tag cut off by the end of the page
-      | [!?/][^>]*>?                                                   # a doctype or the like
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
-_LONG_NUMERIC_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+from html.parser import HTMLParser
 
+_STEP = re.compile(r"(\+?)([A-Za-z][\w-]*|\*|)((?:[.#][\w-]+)*)(?::nth-child\(([0-9]+)\))?((?:[.#][\w-]+)*)")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_SECTIONS = frozenset(("thead", "tbody", "tfoot"))
-_CELLS = frozenset(("td", "th"))
-# The elements that give a table its shape, and those that may stand directly in them.
-_FRAME = _SECTIONS | {"table", "tr"}
-_TABLE_PARTS = _SECTIONS | _CELLS | {"tr", "caption", "colgroup"}
-_IN_FRAME = _TABLE_PARTS | {"col", "form", "script", "style", "template"}
-# No tag inside one of these ends an element outside it.
-_WALLS = _CELLS | {"table", "caption", "button", "object", "template"}
-_BLOCKS = _HEADINGS | set(
-    "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form header hr "
-    "li main menu nav ol p pre section summary table ul".split()
+_BLOCKS = frozenset(
+    "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table ul".split()
 )
-_PARAGRAPH_WALLS = _WALLS | _BLOCKS
-_ITEM_WALLS = _PARAGRAPH_WALLS - {"address", "div", "p"}
-# For a start tag: the open elements that it ends, and those past which it doesn't look for one.
-_ENDED_BY_START = {
-    **dict.fromkeys(_CELLS, (_CELLS | {"caption", "colgroup"}, {"tr", "table"})),
-    "tr": ({"tr", "caption", "colgroup"}, _SECTIONS | {"table"}),
-    **dict.fromkeys(_SECTIONS, (_SECTIONS | {"caption", "colgroup"}, {"table"})),
-    "li": ({"li"}, _ITEM_WALLS),
-    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_WALLS)),
-    "a": ({"a"}, _WALLS),
-    "option": ({"option"}, _WALLS | {"select"}),
-    "body": ({"head"}, _WALLS),
-}
-# For an end tag: the elements past which it doesn't look for its own, if not the usual walls.
-_END_TAG_WALLS = {
-    **dict.fromkeys(_CELLS | _SECTIONS | {"tr", "table"}, {"table"}),
-    "li": _WALLS | {"ol", "ul"},
-    "span": _PARAGRAPH_WALLS,
-}
-# The element that is implied between a parent and a child.
-_IMPLIED = {("table", "tr"): "tbody", **{(parent, cell): "tr" for parent in _SECTIONS | {"table"} for cell in _CELLS}}
+_SECTIONS = ("tbody", "thead", "tfoot")
+_FRAME = frozenset(("table", "tr", *_SECTIONS))
+# The parts of a table, each with the elements in which it stands. The first of those is implied if none is open.
+_PARENTS = {"td": ("tr",), "th": ("tr",), "tr": _SECTIONS, **dict.fromkeys((*_SECTIONS, "caption", "colgroup"), ("table",))}
+# No tag inside one of these ends an element outside it.
+_WALLS = frozenset(("table", "td", "th", "caption"))
+# The elements that end at the next of their kind, with the walls that hide one from the other.
+_REPEATING = {"li": _WALLS | {"ol", "ul"}, "dd": _WALLS | {"dl"}, "dt": _WALLS | {"dl"}, "a": _WALLS, "option": _WALLS}
+
+# Alternatives of steps. A step says whether it follows the one before, its tag, its classes and ids, and its place.
+Selector = tuple[tuple[tuple[bool, str, frozenset[str], int | None], ...], ...]
+
+
+def selector(text: str) -> Selector:
+    """Split a selector into its alternatives and their steps. Any other CSS is refused, not misread."""
+
+    def step(part: str) -> tuple:
+        if part in ("", "+") or not (match := _STEP.fullmatch(part)):
+            raise ValueError(f"unsupported selector: {text!r}")
+        names = frozenset(re.findall(r"[.#][\w-]+", match[3] + match[5]))
+        return bool(match[1]), match[2].strip("*").lower(), names, match[4] and int(match[4])
+
+    return tuple(tuple(map(step, one.split() or [""])) for one in re.sub(r"\s*\+\s*", " +", text).split(","))
 
 
 def _decode(text: str) -> str:
     # Python refuses to convert thousands of digits, and eight are already beyond Unicode.
-    return unescape(_LONG_NUMERIC_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
 
 
-def _decode_in_attribute(entity: re.Match) -> str:
-    """Only whole names count here, so that the ``&copy`` in ``?a=1&copy=2`` stays."""
-    return _decode(entity[0]) if entity[1] in html5 or entity[1].startswith("#") else entity[0]
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element, numbered in document order. Those inside it are the ones from ``index + 1`` up to ``end``."""
+
+    tag: str
+    attrs: list[tuple[str, str | None]]
+    index: int
+    text_start: int
+    # The rests of selectors that any element inside may go on with, and those that only its next child may.
+    inside: frozenset
+    next_child: Collection = ()
+    n_children: int = 0
+    end: int = 0
+    text_end: int = 0
 
+    def attribute(self, name: str) -> str | None:
+        """The first attribute of this name. Only whole entities count, so the ``&copy`` in ``?a=1&copy=2`` stays."""
+        raw = next((value or "" for key, value in self.attrs if key == name), None)
+        return raw and re.sub(r"&(#\w+;?|\w+[;=]?)", lambda m: _decode(m[0]) if m[1] in html5 or "#" in m[1] else m[0], raw)
 
-class Element:
-    """One element. Those inside it are ``page.elements[index + 1 : end]``; ``nth`` counts siblings from 1."""
+    def names(self) -> set[str]:
+        classes = (self.attribute("class") or "").split()
+        return {f"#{self.attribute('id') or ''}", *(f".{name}" for name in classes)}
 
-    __slots__ = ("tag", "source", "parent", "nth", "following", "last_child", "index", "end", "text_start", "text_end")
 
-    def __init__(self, tag: str, source: str, parent: "Element | None", index: int, text_start: int):
-        self.tag, self.source, self.parent, self.index, self.text_start = tag, source, parent, index, text_start
-        self.nth = self.following = self.last_child = self.end = self.text_end = None
-        if parent and (parent.tag not in _FRAME or tag in _IN_FRAME):
-            before, parent.last_child, self.nth = parent.last_child, self, 1
-            if before:
-                before.following, self.nth = self, before.nth + 1
+class Page(HTMLParser):
+    """``found`` has the elements that each of the selectors matches, in document order. A tag takes constant time."""
 
-    def attribute(self, name: str) -> str | None:
-        """The attribute's decoded value; the first, if the tag repeats it."""
-        for key, *values in _ATTRIBUTE.findall(self.source):
-            if key.lower() == name:
-                return _ENTITY.sub(_decode_in_attribute, "".join(values))
-        return None
-
-
-class Page:
-    """The elements of a page in document order, after a nameless ``root`` that holds them all."""
-
-    def __init__(self, html: str):
-        pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self.root = Element("", "", None, 0, 0)
-        # For each tag, where its open elements stand in the stack of all that are open.
-        self._depths = defaultdict(list, {"": [0]})
-        self.elements, self._open, self._texts = [self.root], [self.root], pieces[::5]
-        tags = zip(count(1), pieces[2::5], pieces[3::5], pieces[4::5], strict=False)
-        for position, tag, source, inner in tags:
-            if not tag:
-                continue
-            if tag[0] != "/":
-                self._start_tag(tag.lower(), source, position)
-                if inner and tag.lower() in ("textarea", "title"):
-                    self._texts[position] = inner
-            else:
-                self._end_tag(tag[1:].lower(), position)
-        self._close_from(0, len(self._texts))
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
+    def __init__(self, html: str, *selectors: Selector):
+        super().__init__()
+        self.found: list[list[Element]] = [[] for _ in selectors]
+        starts = frozenset((number, steps) for number, each in enumerate(selectors) for steps in each if not steps[0][0])
+        self._open, self._depths = [Element("", [], 0, 0, starts)], defaultdict(list)
+        self._n_elements, self._texts = 1, []
+        # Entities are kept from the parser, which would decode too much of an address.
+        self.feed(re.sub(r"\r\n?", "\n", html).replace("&", "&amp;").replace("<!-->", "<!---->") + "<")
+        self._close_from(1)
 
     def text(self, element: Element) -> str:
         """All text inside an element, decoded and untrimmed."""
-        return "".join(map(_decode, self._texts[element.text_start : element.text_end]))
-
-    def _start_tag(self, tag: str, source: str, position: int) -> None:
-        if tag in _ENDED_BY_START:
-            ended, walls = _ENDED_BY_START[tag]
-            self._close(ended, walls, position)
-        if tag in _TABLE_PARTS and self._open[-1].tag not in _FRAME and (frame := self._innermost(_FRAME)):
-            self._close_from(frame + 1, position)
+        return "".join(self._texts[element.text_start : element.text_end])
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(start, report)
+
+    def handle_data(self, data: str) -> None:
+        if self.cdata_elem not in ("script", "style"):
+            self._texts.append(_decode(data.replace("&amp;", "&") if self.cdata_elem else data))
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in _PARENTS and (table := self._innermost(("table",))):
+            if self._innermost(_PARENTS[tag]) < table:
+                self.handle_starttag(_PARENTS[tag][0], [])
+            self._close_from(self._innermost(_PARENTS[tag]) + 1)
+        if tag in _REPEATING:
+            self._close(("dd", "dt") if tag in ("dd", "dt") else (tag,), _REPEATING[tag])
         if tag in _BLOCKS:
-            self._close(("p",), _PARAGRAPH_WALLS, position)
-        if implied := _IMPLIED.get((self._open[-1].tag, tag)):
-            self._start_tag(implied, "", position)
-        self.elements.append(Element(tag, source, self._open[-1], len(self.elements), position))
+            self._close(("p",), _WALLS)
+        element = Element(tag, attrs, self._n_elements, len(self._texts), self._open[-1].inside)
+        self._match(element, self._open[-1])
         self._depths[tag].append(len(self._open))
-        self._open.append(self.elements[-1])
+        self._open.append(element)
+        self._n_elements += 1
         if tag in _VOID:
-            self._end_tag(tag, position)
-
-    def _end_tag(self, tag: str, position: int) -> None:
-        if tag in ("body", "html"):
-            return
-        if self._open[-1].tag == tag:
-            return self._close_from(len(self._open) - 1, position)
-        closed = self._close(_HEADINGS if tag in _HEADINGS else (tag,), _END_TAG_WALLS.get(tag, _WALLS), position)
-        if tag == "p" and not closed:
-            self._start_tag(tag, "", position)
-            self._end_tag(tag, position)
-
-    def _close(self, tags: Collection[str], walls: Collection[str], position: int) -> bool:
-        """End the innermost open element among ``tags`` and all inside it, unless one of ``walls`` comes first."""
-        depth = self._innermost(tags)
-        if closes := depth > 0 and depth >= self._innermost(walls):
-            self._close_from(depth, position)
-        return closes
+            self._close_from(len(self._open) - 1)
+
+    handle_startendtag = handle_starttag
+
+    def handle_endtag(self, tag: str) -> None:
+        walls = ("table",) if tag in _PARENTS or tag == "table" else _REPEATING.get(tag, _WALLS)
+        if tag not in ("body", "html") and not self._close((tag,), walls | _BLOCKS if tag == "span" else walls) and tag == "p":
+            self.handle_starttag(tag, [])
+            self.handle_endtag(tag)
+
+    def _match(self, element: Element, parent: Element) -> None:
+        is_child = parent.tag not in _FRAME or element.tag in _PARENTS or element.tag in ("form", "script", "style")
+        parent.n_children += is_child
+        for_next = []
+        for number, steps in (*parent.inside, *parent.next_child) if is_child else parent.inside:
+            _, tag, names, nth = steps[0]
+            if (tag and tag != element.tag) or (nth is not None and not (is_child and nth == parent.n_children)):
+                continue
+            if names and not (element.attrs and names <= element.names()):
+                continue
+            if not steps[1:]:
+                self.found[number] += [element] * (self.found[number][-1:] != [element])
+            elif steps[1][0]:
+                for_next.append((number, steps[1:]))
+            else:
+                element.inside |= {(number, steps[1:])}
+        if is_child:
+            parent.next_child = for_next
 
     def _innermost(self, tags: Collection[str]) -> int:
         return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
 
-    def _close_from(self, depth: int, position: int) -> None:
+    def _close(self, tags: Sequence[str], walls: Collection[str]) -> bool:
+        """End the innermost open element among ``tags`` and all inside it, unless one of ``walls`` comes first."""
+        depth = len(self._open) - 1 if self._open[-1].tag in tags else self._innermost(tags)
+        if closes := depth > 0 and (depth == len(self._open) - 1 or depth >= self._innermost(walls)):
+            self._close_from(depth)
+        return closes
+
+    def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
-            element.end, element.text_end = len(self.elements), position
+            element.end, element.text_end = self._n_elements, len(self._texts)
             self._depths[element.tag].pop()

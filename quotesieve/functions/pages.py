@@ -1,13 +1,14 @@
 """Columns read from the ``html`` of a page. Python only cuts out texts; Spark cleans and converts them."""
 
+from bisect import bisect_left
 from collections.abc import Mapping
+from operator import attrgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotesieve.functions.css import Selector, select, selector
-from quotesieve.functions.markup import Page
+from quotesieve.functions.markup import Element, Page, Selector, selector
 from quotesieve.functions.tasks import column_function
 from quotesieve.schemas import INT, LABELLED_VALUES, TEXT, record
 
@@ -22,9 +23,8 @@ def company_links() -> Column:
     """The ``(name, url)`` of each company link on an index page, in document order."""
 
     def read(html: str) -> list[tuple[str, str]]:
-        page = Page(html)
-        links = ((page.text(link), link.attribute("href")) for link in select(page, _COMPANY_LINK))
-        return [(name, url) for name, url in links if url is not None]
+        page = Page(html, _COMPANY_LINK)
+        return [(page.text(link), url) for link in page.found[0] if (url := link.attribute("href")) is not None]
 
     return column_function(read, ArrayType(record(name=TEXT, url=TEXT)))("html")
 
@@ -33,34 +33,41 @@ def link_targets() -> Column:
     """The different addresses that a page links to, unresolved."""
 
     def read(html: str) -> list[str]:
-        return sorted({anchor.attribute("href") for anchor in select(Page(html), _ANCHOR)} - {None})
+        return sorted({anchor.attribute("href") for anchor in Page(html, _ANCHOR).found[0]} - {None})
 
     return column_function(read, ArrayType(TEXT))("html")
 
 
-def labelled_details() -> Column:
+def _places_inside(outer: Element, elements: list[Element]) -> range:
+    """Where those of the elements stand that ``outer`` holds."""
+    return range(*(bisect_left(elements, index, key=attrgetter("index")) for index in (outer.index + 1, outer.end)))
+
+
+def read_details(html: str) -> list[tuple[str, str]]:
     """The ``(label, value)`` pairs in a company page's last details list, up to the first incomplete item."""
+    page, details = Page(html, _INFO_BLOCK, _DETAIL_LIST, _ITEM, _LABEL, _VALUE), {}
+    blocks, lists, items, labels, values = page.found
+    if not (blocks and (own_lists := _places_inside(blocks[0], lists))):
+        return []
+    for item in map(items.__getitem__, _places_inside(lists[own_lists[-1]], items)):
+        own_labels, own_values = _places_inside(item, labels), _places_inside(item, values)
+        if not (own_labels and own_values):
+            break
+        details[page.text(labels[own_labels[0]]).strip(":")] = values[own_values[0]]
+    return [(label, page.text(value)) for label, value in details.items()]
 
-    def read(html: str) -> list[tuple[str, str]]:
-        page, details = Page(html), {}
-        blocks = select(page, _INFO_BLOCK)
-        lists = select(page, _DETAIL_LIST, blocks[0]) if blocks else []
-        for item in select(page, _ITEM, lists[-1]) if lists else []:
-            labels, values = select(page, _LABEL, item), select(page, _VALUE, item)
-            if not (labels and values):
-                break
-            details[page.text(labels[0]).strip(":")] = page.text(values[0])
-        return list(details.items())
 
-    return column_function(read, LABELLED_VALUES)("html")
+def labelled_details() -> Column:
+    """What :func:`read_details` finds on a company page."""
+    return column_function(read_details, LABELLED_VALUES)("html")
 
 
 def first_text_and_href(text_at: Selector, href_at: Selector) -> Column:
     """The ``text`` of the first element that one selector matches and the ``href`` of the first of another."""
 
     def read(html: str) -> tuple[str | None, str | None]:
-        page = Page(html)
-        texts, links = select(page, text_at), select(page, href_at)
+        page = Page(html, text_at, href_at)
+        texts, links = page.found
         return page.text(texts[0]) if texts else None, links[0].attribute("href") if links else None
 
     return column_function(read, record(text=TEXT, href=TEXT))("html")
@@ -70,8 +77,8 @@ def cells(kind: Column, selectors: Mapping[str, Mapping[str, Selector]], n_texts
     """For each field of ``selectors[kind]``: ``field``, ``n_cells`` that match and the ``texts`` of the first few."""
 
     def read(html: str, page_kind: str) -> list[tuple[str, int, list[str]]]:
-        page = Page(html)
-        found = {field: select(page, wanted) for field, wanted in selectors[page_kind].items()}
-        return [(field, len(matches), list(map(page.text, matches[:n_texts]))) for field, matches in found.items()]
+        page = Page(html, *selectors[page_kind].values())
+        found = zip(selectors[page_kind], page.found, strict=True)
+        return [(field, len(matches), list(map(page.text, matches[:n_texts]))) for field, matches in found]
 
     return column_function(read, ArrayType(record(field=TEXT, n_cells=INT, texts=ArrayType(TEXT))))(F.col("html"), kind)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions.addresses import STATEMENT_PAGES, statement_urls
-from quotesieve.functions.css import Selector, selector
+from quotesieve.functions.markup import Selector, selector
 from quotesieve.functions.numbers import parse_figure
 from quotesieve.functions.pages import cells, first_text_and_href
 from quotesieve.functions.prices import total

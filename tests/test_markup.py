@@ -6,13 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotesieve.functions.css import select, selector
-from quotesieve.functions.markup import Page
+from quotesieve.functions.markup import Page, selector
+from quotesieve.functions.pages import read_details
 
 
 def texts(html, wanted):
-    page = Page(html)
-    return [page.text(element) for element in select(page, selector(wanted))]
+    page = Page(html, selector(wanted))
+    return [page.text(element) for element in page.found[0]]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +64,7 @@ def test_a_stray_link_in_a_table_is_still_found():
 def test_a_megabyte_of_unmatched_tags_takes_linear_time(start, repeated):
     def seconds(n_bytes):
         began = time.process_time()
-        Page(start + repeated * (n_bytes // len(repeated)))
+        Page(start + repeated * (n_bytes // len(repeated)), selector("div b, b + b"))
         return time.process_time() - began
 
     assert seconds(1_000_000) < 40 * seconds(100_000)
@@ -80,7 +80,7 @@ def test_a_megabyte_of_unmatched_tags_takes_linear_time(start, repeated):
     ],
 )
 def test_attributes(tag, expected):
-    assert Page(tag).elements[1].attribute("href") == expected
+    assert Page(tag, selector("a")).found[0][0].attribute("href") == expected
 
 
 @pytest.mark.parametrize("text", ["", "a,", "a > b", "a[href]", "li:first-child", "li:nth-child(2n)", "a +"])
@@ -90,11 +90,26 @@ def test_other_css_is_refused(text):
 
 
 TAGS = st.sampled_from("table tbody tr td li ul p a span div script title h1 body br".split())
-PIECES = TAGS.map("<{}>".format) | TAGS.map("</{}>".format) | st.sampled_from(["<", "</", "<!--", "-->", "<a x='", "x"])
+SCRAPS = st.sampled_from(["<", "</", "<![", "<!--", "-->", "<a x='", "x"])
+PIECES = TAGS.map("<{}>".format) | TAGS.map("</{}>".format) | SCRAPS
 
 
 @settings(deadline=None)
 @given(st.lists(PIECES | st.text(max_size=3)).map("".join))
 def test_any_text_gives_properly_nested_elements(html):
-    for element in Page(html).elements[1:]:
-        assert element.parent.index < element.index < element.end <= element.parent.end
+    (elements,) = Page(html, selector("*")).found
+    assert [element.index for element in elements] == list(range(1, len(elements) + 1))
+    for outer in elements:
+        assert outer.index < outer.end
+        assert all(inner.end <= outer.end for inner in elements[outer.index : outer.end - 1])
+
+
+def test_nested_details_take_linear_time():
+    def seconds(depth):
+        items = "".join(f"<li><span>label {n}:</span><p>{n}</p><ul>" for n in range(depth))
+        began = time.process_time()
+        details = read_details(f"<div id=company_info><ul class=comdetl>{items}")
+        assert details == [(f"label {n}", str(n)) for n in range(depth)]
+        return time.process_time() - began
+
+    assert seconds(20_000) < 40 * seconds(2_000)
