@@ -11,21 +11,29 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotesieve.operators import backtest
 from quotesieve.operators.calendar import plan_downloads
-from quotesieve.operators.history import PriceHistory
+from quotesieve.operators.history import PriceHistory, distinct_dates
+from quotesieve.operators.identifiers import Crosswalk
+from quotesieve.operators.reconciliation import reconcile_alerts
 from quotesieve.plans import daily, directory, fetching, ingest, reporting, screening
 from quotesieve.queries.catalog import all_queries
 from quotesieve.session import build_session, checkpoint, write_table
 from quotesieve.settings import DEFAULT_SETTINGS, parse_settings
+from quotesieve.sources.directory_json import write_directory_json
 from quotesieve.sources.landing import landed_files, read_csv_store
+from quotesieve.sources.quote_index import QuoteIndex
 from quotesieve.sources.site import read_rules
 from quotesieve.sources.tables import Tables
 from quotesieve.sources.workspace import Workspace
+from quotesieve.streaming.downloads import DownloadRetryStream, DownloadSpellStream
 from quotesieve.streaming.enrichment import AlertReportStream, DirectoryStream
 from quotesieve.streaming.quotes import DayFileStream, QuoteUpsertStream
 from quotesieve.streaming.screening import AlertStream, PeriodTotalStream, TrailingHighStream
+from quotesieve.streaming.silence import SilentListingStream
 
 _STREAMS = ("day-files", "upserts", "totals", "highs", "alerts", "reports", "directory")
+_WATCHING_STREAMS = ("silences", "outages", "retries")
 
 
 class Commands:
@@ -107,6 +115,28 @@ class Commands:
         quotes, alerts = self._started.quotes.read(), self._started.alerts
         screening.replay_watchlists(quotes, self.args.first, self.args.today, alerts, self.settings.watchlist)
 
+    def reconcile(self) -> None:
+        """Compare the watchlists since a date with a replay of them, without changing any."""
+        quotes, alerts = self._started.quotes.read(), self._started.alerts.read()
+        sides = screening.trial_replay(quotes, self.args.first, self.args.today, alerts, self.settings.watchlist)
+        write_table(reconcile_alerts(*sides), self.workspace.path("reconciled")).groupBy("status").count().show()
+
+    def backtest(self) -> None:
+        """Follow the hits of the watchlist's screens through the stored history, beside the market."""
+        history, screens = PriceHistory(self._started.quotes.read()), self.settings.watchlist.screens
+        days = backtest.backtest(history.listed(), distinct_dates(history.stored), screens, self.args.days)
+        backtest.summarize(write_table(days, self.workspace.path("backtest"))).orderBy("portfolio").show()
+
+    def index_quotes(self) -> None:
+        """Copy the repaired store into the layout that lookup reads."""
+        QuoteIndex.write(PriceHistory(self._started.quotes.read()).repaired(), self.workspace.path("quote-index"))
+
+    def lookup(self) -> None:
+        """Write the quotes of some securities, as of the last index-quotes, and show the latest."""
+        args, index = self.args, QuoteIndex(self.spark, self.workspace.path("quote-index"))
+        found = index.lookup(args.identifiers, args.symbols, since=args.since)
+        write_table(found, self.workspace.path("lookup")).orderBy("date", ascending=False).show()
+
     def report(self) -> None:
         """Write the report named latest on a saved or hand-edited watchlist."""
         args, settings = self.args, self.settings
@@ -135,27 +165,46 @@ class Commands:
         fetching.refresh_pages(self._crawl(), datetime.now(UTC), max_age).groupBy("action").count().show()
 
     def export_directory(self) -> None:
-        """Write the directory as CSV to directory.csv in the output folder."""
-        directory.export_directory(self.workspace.current_directory(self.tables), self.workspace.path("directory.csv"))
+        """Write the directory to directory.csv in the output folder, or as JSON lines to directory.json."""
+        current = self.workspace.current_directory(self.tables)
+        if self.args.json:
+            write_directory_json(current, self.workspace.path("directory.json"))
+        else:
+            directory.export_directory(current, self.workspace.path("directory.csv"))
 
     def import_directory(self) -> None:
-        """Make a CSV file the current directory."""
-        directory.import_directory(self.spark, self.args.csv, self.workspace.directory)
+        """Make CSV or JSON lines the current directory. Lines of JSON that are no entries go to quarantined-lines."""
+        place = (self.spark, self.args.path, self.workspace.directory)
+        if self.args.json:
+            directory.import_directory_json(*place, self.workspace.path("quarantined-lines"))
+        else:
+            directory.import_directory(*place)
 
     def stream(self) -> None:
         """Run a streaming job on the Parquet files that arrive in a landing folder."""
         args, tables, settings = self.args, self.tables, self.settings
-        place = (self.spark, self.workspace.path(f"streams/{args.name}"))
+        place, waits = (self.spark, self.workspace.path(f"streams/{args.name}")), settings.streams
+        of_downloads = (waits.download_lateness, settings.exchanges)
+
+        def crosswalk() -> Crosswalk:
+            return PriceHistory(tables["stored_quotes"]).crosswalk
+
         jobs = {
             "day-files": lambda: DayFileStream(*place, settings.exchanges),
             "upserts": lambda: QuoteUpsertStream(*place, settings.exchanges),
-            "totals": lambda: PeriodTotalStream(*place, PriceHistory(tables["stored_quotes"]).crosswalk),
-            "highs": lambda: TrailingHighStream(*place, PriceHistory(tables["stored_quotes"]).crosswalk),
-            "alerts": lambda: AlertStream(*place, PriceHistory(tables["stored_quotes"]).crosswalk, settings.watchlist),
+            "totals": lambda: PeriodTotalStream(*place, crosswalk()),
+            "highs": lambda: TrailingHighStream(*place, crosswalk()),
+            "alerts": lambda: AlertStream(*place, crosswalk(), settings.watchlist),
             "reports": lambda: AlertReportStream(*place, self.workspace.site(tables, settings.index_url)),
             "directory": lambda: DirectoryStream(*place, tables["company_links"], tables.or_empty("company_directory")),
+            "silences": lambda: SilentListingStream(*place, crosswalk(), waits.silence_days, waits.quote_lateness_days),
+            "outages": lambda: DownloadSpellStream(*place, waits.spell_gap, *of_downloads),
+            "retries": lambda: DownloadRetryStream(*place, waits.retry_deadline, *of_downloads),
         }
-        jobs[args.name]().run(args.landing, args.max_files, args.interval)
+        job = jobs[args.name]()
+        job.run(args.landing, args.max_files, args.interval)
+        if args.finish and args.name in _WATCHING_STREAMS:
+            job.finish()
 
     def query(self) -> None:
         """Run a ready-made query on the input folder and write its result to queries/NAME in the output folder."""
@@ -200,6 +249,14 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.restore).add_argument("--first", type=date.fromisoformat, required=True)
     command(Commands.watchlist, dated=True)
     command(Commands.replay, dated=True).add_argument("--first", type=date.fromisoformat, required=True)
+    command(Commands.reconcile, dated=True).add_argument("--first", type=date.fromisoformat, required=True)
+    command(Commands.backtest).add_argument("--days", type=int, default=backtest.HOLDING_DAYS, help="holding time")
+    command(Commands.index_quotes)
+
+    options = command(Commands.lookup)
+    options.add_argument("--identifiers", nargs="+", default=(), help="ISINs or exchange codes")
+    options.add_argument("--symbols", nargs="+", default=())
+    options.add_argument("--since", type=date.fromisoformat)
 
     options = command(Commands.report)
     options.add_argument("--watchlist", help="CSV or Parquet; by default the input table saved_watchlist")
@@ -213,14 +270,19 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--name", default=uuid.uuid4().hex, help="give the same name again to resume after a stop")
 
     command(Commands.refresh_pages).add_argument("--days", type=float, help="the greatest age that a page may have")
-    command(Commands.export_directory)
-    command(Commands.import_directory).add_argument("csv")
+
+    as_json = {"action": "store_true", "help": "JSON lines instead of CSV"}
+    command(Commands.export_directory).add_argument("--json", **as_json)
+    options = command(Commands.import_directory)
+    options.add_argument("path")
+    options.add_argument("--json", **as_json)
 
     options = command(Commands.stream)
-    options.add_argument("name", choices=_STREAMS)
+    options.add_argument("name", choices=_STREAMS + _WATCHING_STREAMS)
     options.add_argument("--landing", required=True)
     options.add_argument("--max-files", type=int, help="files per batch")
     options.add_argument("--interval", help="such as '5 minutes'; without it the job ends when it has caught up")
+    options.add_argument("--finish", action="store_true", help="then settle what waits, as if no more rows came")
 
     command(Commands.query).add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     return parser

@@ -95,3 +95,23 @@ def crawl_depths(pages: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
     depths = shortest_depths(urls.where(is_index_page(index_url)).toDF("node"), links)
     inbound = links.groupBy(F.col("target").alias("url")).agg(F.count("*").alias("n_inbound"))
     return urls.join(depths.toDF("url", "depth"), "url", "left").join(inbound, "url", "left").fillna({"n_inbound": 0})
+
+
+def page_references(pages: DataFrame, links: DataFrame, searches: DataFrame, directory: DataFrame) -> DataFrame:
+    """For each page: its size, and how many link names, search terms and directory entries lead to it.
+
+    ``shows_isin`` says whether it contains the ISIN of the entry with the greatest name; it is null without either.
+    That takes the page's text into the join, so pass pages that are stored by URL, which then aren't shuffled.
+    """
+    mentions = (
+        links.select("url", F.lit("n_link_names").alias("kind"), "name")
+        .union(searches.select("url", F.lit("n_search_terms"), "term"))
+        .unionByName(directory.select("url", F.lit("n_entries").alias("kind"), "name", "isin"), allowMissingColumns=True)
+    )
+    kind, counts = F.col("kind"), ["n_link_names", "n_search_terms", "n_entries"]
+    by_url = mentions.distinct().groupBy("url")
+    isin = F.max_by("isin", F.when(kind == "n_entries", F.col("name"))).alias("isin")
+    references = by_url.agg(isin, *(F.count_if(kind == name).alias(name) for name in counts))
+    size, shows_isin = F.octet_length("html").cast("long"), F.col("html").contains(F.col("isin"))
+    joined = pages.join(references.hint("shuffle_hash"), "url", "left").fillna(0, counts)
+    return joined.select("url", size.alias("n_bytes"), *counts, shows_isin.alias("shows_isin"))

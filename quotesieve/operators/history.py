@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.operators.identifiers import Crosswalk, is_new_layout, require_same_row_count, with_listing
+from quotesieve.operators.identifiers import Crosswalk, is_new_layout, with_listing
 
 _RECENT = timedelta(weeks=1)
 
@@ -47,7 +47,3 @@ class PriceHistory:
     def listed(self) -> DataFrame:
         """The repaired rows that belong to a known listing."""
         return with_listing(self.repaired())
-
-    def check_repair(self) -> None:
-        """Raise ``RowCountError`` if repair adds or loses any row."""
-        require_same_row_count(self.stored, self.repaired())

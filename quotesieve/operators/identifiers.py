@@ -4,7 +4,7 @@ Old BSE rows carry the scrip code in ``isin``, a padded name in ``symbol`` and n
 every BSE listing would seem to start on the day of the change and no screen could look back past it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from quotesieve.functions.prices import total, traded_value
 from quotesieve.markets import BSE
 from quotesieve.operators.joins import fits_broadcast, look_up
 from quotesieve.operators.periods import as_condensed
+from quotesieve.session import checkpoint
 
 
 class RowCountError(RuntimeError):
@@ -66,6 +67,10 @@ class Crosswalk:
         )
         return cls(entries, n_rows)
 
+    def fixed(self) -> "Crosswalk":
+        """The same crosswalk, worked out once for a job that uses it again and again."""
+        return replace(self, entries=checkpoint(self.entries))
+
     def ambiguous_codes(self) -> DataFrame:
         """The codes whose old rows can't be repaired because they have several entries."""
         return self.entries.where("ambiguous").select("code")

@@ -21,9 +21,13 @@ _TILES_PER_TASK = 32
 _MAX_TASKS = 200_000
 
 
+def _max_broadcast_rows(side: DataFrame) -> int:
+    return int(side.sparkSession.conf.get(MAX_BROADCAST_ROWS_KEY, str(_MAX_BROADCAST_ROWS)))
+
+
 def fits_broadcast(side: DataFrame, max_rows: int) -> bool:
     """Whether a join side that is known to have at most ``max_rows`` rows may be sent to every executor."""
-    return max_rows <= int(side.sparkSession.conf.get(MAX_BROADCAST_ROWS_KEY, str(_MAX_BROADCAST_ROWS)))
+    return max_rows <= _max_broadcast_rows(side)
 
 
 def measured_rows(side: DataFrame) -> int:
@@ -47,6 +51,20 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), list(keys), how)
 
 
+def look_up_by_use(rows: DataFrame, table: DataFrame, key: str, n_uses: str) -> DataFrame:
+    """The inner join with a ``table`` of one short row per key, whose column ``n_uses`` counts that key's ``rows``.
+
+    If n rows may be broadcast, fewer than n keys can each have more than an n-th of all uses. Those are broadcast, and
+    only the rows of the others are shuffled, none of which is hot. ``rows`` are read twice.
+    """
+    total, n_keys = table.agg(F.sum(n_uses), F.count("*")).first()
+    if fits_broadcast(table, n_keys):
+        return rows.join(F.broadcast(table.drop(n_uses)), key)
+    is_hot = F.col(n_uses) > total // max(_max_broadcast_rows(table), 1)
+    hot, others = F.broadcast(table.where(is_hot).drop(n_uses)), table.where(~is_hot).drop(n_uses)
+    return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(others.hint("merge"), key))
+
+
 def bloom_join(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that equal one of ``wanted`` in all its columns, and a few others; with ``left_anti``, the rest.
 

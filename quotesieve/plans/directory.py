@@ -17,8 +17,10 @@ from quotesieve.operators.directory import (
     unseen_links,
 )
 from quotesieve.operators.ordering import number_rows
+from quotesieve.schemas import DIRECTORY
 from quotesieve.session import write_table
 from quotesieve.sources.directory import read_directory_csv, write_directory_csv
+from quotesieve.sources.directory_json import read_directory_json
 from quotesieve.sources.files import Location
 from quotesieve.sources.snapshots import Snapshots
 
@@ -73,7 +75,24 @@ def export_directory(directory: DataFrame, path: str) -> DataFrame:
     return flatten(numbered)
 
 
+def sound_json_entries(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """The directory rows in the JSON lines at ``path``. Other lines go to ``quarantine_path`` as bytes, with why."""
+    lines = read_directory_json(spark, path)
+    faulty = lines.where("fault IS NOT NULL").select("file", F.col("line").cast("binary"), "fault")
+    if n_faulty := write_table(faulty, quarantine_path).count():
+        log.warning("%d lines of %s are no directory entries; see %s", n_faulty, path, quarantine_path)
+    return lines.where("fault IS NULL").select(*DIRECTORY.names)
+
+
 def import_directory(spark: SparkSession, path: str, saved: Snapshots) -> None:
     """Save the CSV at ``path`` as the directory. A row needs a name and a URL, and a name counts once."""
-    entries = one_per_name(read_directory_csv(spark, path).dropna(subset=["name", "url"]))
-    saved.write(entries.withColumn("added", F.lit(False)).orderBy("name"))
+    _replace_directory(saved, read_directory_csv(spark, path).dropna(subset=["name", "url"]))
+
+
+def import_directory_json(spark: SparkSession, path: str, saved: Snapshots, quarantine_path: str) -> None:
+    """Save the sound JSON lines at ``path`` as the directory. A name counts once."""
+    _replace_directory(saved, sound_json_entries(spark, path, quarantine_path))
+
+
+def _replace_directory(saved: Snapshots, entries: DataFrame) -> None:
+    saved.write(one_per_name(entries).withColumn("added", F.lit(False)).orderBy("name"))

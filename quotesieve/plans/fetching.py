@@ -76,12 +76,24 @@ class Crawl:
         return n_stored
 
 
-def fetch_company_pages(crawl: Crawl, links: DataFrame, directory: DataFrame) -> DataFrame:
-    """Fetch the pages that the cache lacks behind links whose name the directory lacks, and say how each went."""
-    crawl.fetch(not_cached(unseen_links(links, directory).select("url").distinct(), crawl.pages))
+def fetch_company_pages(crawl: Crawl, links: DataFrame, directory: DataFrame, cached_too: bool = False) -> DataFrame:
+    """Fetch the pages behind links whose name the directory lacks, and say how each request went.
+
+    Pages that the cache has are left alone, unless ``cached_too`` is set.
+    """
+    urls = unseen_links(links, directory).where("url != ''").select("url").distinct()
+    crawl.fetch(urls if cached_too else not_cached(urls, crawl.pages))
     return crawl.outcomes
 
 
+def cache_report(crawl: Crawl) -> DataFrame:
+    """Every URL that is cached or was requested, with its ``action``: ``kept``, ``fetched`` or ``failed``."""
+    action = F.when(F.col("stored").isNull(), "kept").when(F.col("stored"), "fetched").otherwise("failed")
+    cached = crawl.pages.select("url", F.sha2("html", 256).alias("html_sha256"))
+    both = cached.join(crawl.outcomes.drop("html_sha256"), "url", "full")
+    return both.select("url", action.alias("action"), "http_status", "html_sha256")
+
+
 def refresh_pages(crawl: Crawl, now: datetime, max_age: timedelta | None = None) -> DataFrame:
     """Fetch again the cached pages that have no content or are older than ``max_age``.
 

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotesieve.markets import PLACEHOLDER_ISIN
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.identifiers import with_listing
 from quotesieve.operators.ordering import number_rows
 from quotesieve.schemas import FIGURES, LISTING
 from quotesieve.session import write_table
+from quotesieve.sources.checked_write import Written, write_checked
 
 log = logging.getLogger(__name__)
 
@@ -17,16 +19,23 @@ log = logging.getLogger(__name__)
 _MAX_FILES = 100_000
 
 
-def repair_history(stored: DataFrame, report_path: str) -> DataFrame:
-    """All stored quotes under their current identifiers, with their calendar ``quarter``.
+def repair_history(stored: DataFrame, path: str, report_path: str) -> Written:
+    """Write all stored quotes to ``path`` under their current identifiers, with their calendar ``quarter``.
 
-    Fails if repair changes the number of rows. Scrip codes with several identities are listed at ``report_path``.
+    The write itself checks that repair keeps the number of rows and a checksum of their figures, and raises
+    ``ConservationError`` if not. It also counts the rows that the screens can't use or can't tell apart. Scrip codes
+    with several identities are listed at ``report_path``.
     """
-    history = PriceHistory(stored)
-    history.check_repair()
-    if n_ambiguous := write_table(history.crosswalk.ambiguous_codes(), report_path).count():
+    crosswalk = PriceHistory(stored).crosswalk
+    if n_ambiguous := write_table(crosswalk.ambiguous_codes(), report_path).count():
         log.warning("%d scrip codes have several identities and stay unrepaired; see %s", n_ambiguous, report_path)
-    return history.repaired().withColumn("quarter", F.quarter("date"))
+    conserved = {"n_rows": F.count("*"), "checksum": F.sum(F.hash("exchange", "date", *FIGURES))}
+    measured = {
+        "n_unlisted": F.count_if(F.col("symbol").isNull() | F.col("isin").isNull()),
+        "n_placeholder": F.count_if(F.col("isin") == PLACEHOLDER_ISIN),
+        "n_without_code": F.count_if(F.col("alt_id").isNull()),
+    }
+    return write_checked(stored.withColumn("quarter", F.quarter("date")), crosswalk.repair, path, conserved, measured)
 
 
 def export_history(stored: DataFrame, path: str) -> DataFrame:

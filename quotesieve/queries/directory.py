@@ -11,6 +11,8 @@ from quotesieve.queries import FETCH_TIME
 from quotesieve.queries.history import open_history
 from quotesieve.session import new_folder, write_table
 from quotesieve.sources.directory import open_directory, read_directory_csv, write_directory_csv
+from quotesieve.sources.directory_json import write_directory_json
+from quotesieve.sources.page_archive import PageArchive
 from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
 
@@ -55,6 +57,13 @@ def reimport_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_directory_csv(spark, path)
 
 
+def reimport_directory_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory as it comes back from its export as JSON lines, which is how other programs get and change it."""
+    path = new_folder(spark, "directory-json")
+    write_directory_json(Tables(spark, data_dir)["company_directory"], path)
+    return jobs.sound_json_entries(spark, path, new_folder(spark, "quarantined-lines"))
+
+
 def directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each directory entry checked against its saved page."""
     tables = Tables(spark, data_dir)
@@ -77,6 +86,14 @@ def pages_to_fetch(
     return write_table(wanted, new_folder(spark, "pages-to-fetch"))
 
 
+def page_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the page cache by URL, and say what refers to each page, to see which are worth refreshing."""
+    tables, archive = Tables(spark, data_dir), PageArchive(spark, new_folder(spark, "page-archive"))
+    archive.append(tables["site_pages"])
+    referring = (tables.or_empty(name) for name in ("company_links", "search_results", "company_directory"))
+    return crawling.page_references(archive.read(), *referring)
+
+
 def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each index page is in the cache; a crawl misses the companies on those that aren't."""
     return crawling.index_coverage(Tables(spark, data_dir).for_parsing("site_pages"))

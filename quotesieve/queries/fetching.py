@@ -40,9 +40,11 @@ def download_day_files(
 
 
 def fetch_company_pages(spark: SparkSession, data_dir: str, source: AnswerSource | None = None) -> DataFrame:
-    """How each request went for the pages that the cache lacks of companies that the directory lacks."""
+    """The page cache after the pages of all companies that the directory lacks were requested, and how that went."""
     tables = Tables(spark, data_dir)
-    return fetching.fetch_company_pages(_crawl(tables, source), tables["company_links"], tables["company_directory"])
+    crawl = _crawl(tables, source)
+    fetching.fetch_company_pages(crawl, tables["company_links"], tables["company_directory"], cached_too=True)
+    return fetching.cache_report(crawl)
 
 
 def refresh_page_cache(

@@ -3,14 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotesieve.markets import PLACEHOLDER_ISIN
 from quotesieve.operators import identifiers, inspection, lineage, sketches, symbols, turnover
 from quotesieve.operators.calendar import days_present
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.periods import period_stats, reconcile_values
 from quotesieve.plans.history import export_history, repair_history
 from quotesieve.queries import SCREEN_DAY
-from quotesieve.session import new_folder
+from quotesieve.schemas import LONG, record
+from quotesieve.session import literal_table, new_folder
+from quotesieve.sources.checked_write import Written
+from quotesieve.sources.quote_index import QuoteIndex
 from quotesieve.sources.tables import Tables
 
 
@@ -19,10 +24,21 @@ def open_history(spark: SparkSession, data_dir: str, as_of: date | None = None)
     return PriceHistory(Tables(spark, data_dir)["stored_quotes"], as_of)
 
 
+def _repaired(spark: SparkSession, data_dir: str) -> Written:
+    stored = Tables(spark, data_dir)["stored_quotes"].drop("year", "month", "day", "ym")
+    return repair_history(stored, new_folder(spark, "repaired"), new_folder(spark, "ambiguous-codes"))
+
+
 def repair_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored quote, with old BSE rows under their current symbol and ISIN."""
-    repaired = repair_history(Tables(spark, data_dir)["stored_quotes"], new_folder(spark, "ambiguous-codes"))
-    return repaired.drop("year", "month", "day", "ym")
+    return _repaired(spark, data_dir).rows
+
+
+def repair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was counted while the repaired history was written: one row, or none if the store is empty."""
+    metrics = _repaired(spark, data_dir).metrics
+    schema = record(n_rows=LONG, n_unlisted=LONG, n_placeholder=LONG, n_without_code=LONG)
+    return literal_table(spark, [tuple(metrics[name] for name in schema.names)], schema).where("n_rows > 0")
 
 
 def scrip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +101,14 @@ def lookup_quotes(spark: SparkSession, data_dir: str, year: int = 2024, quarter:
     )
 
 
+def alerted_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the repaired history by identifier, and look up all quotes of the latest watchlist's securities."""
+    index = QuoteIndex.write(open_history(spark, data_dir).repaired(), new_folder(spark, "quote-index"))
+    alerts = Tables(spark, data_dir)["alert_history"]
+    latest = alerts.where(F.col("run_date") == alerts.agg(F.max("run_date")).scalar())
+    return index.lookup(latest.where(F.col("isin") != PLACEHOLDER_ISIN).select("isin"), latest.select("symbol"))
+
+
 def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ISINs under which the saved watchlist's symbols are stored."""
     tables = Tables(spark, data_dir)

@@ -26,6 +26,14 @@ _UNLESS_SET = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# A stream's state goes to the executors' disks instead of their heaps, and a batch saves only its changes.
+_ON_A_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Without ``master``, spark-submit's choice holds."""
@@ -40,6 +48,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         preferred["spark.sql.files.openCostInBytes"] = "1m"
         # Creating a file costs the same however small it is, so even a few rows are shared among all cores.
         preferred["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
+    else:
+        preferred |= _ON_A_CLUSTER
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -3,6 +3,7 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
+from datetime import timedelta
 from decimal import Decimal
 from typing import Any, TypeVar
 
@@ -12,10 +13,23 @@ from quotesieve.operators.screens import ALL_SCREENS
 from quotesieve.operators.watchlist import DAILY, PRESETS, WatchlistRules
 from quotesieve.sources.tables import Tables
 from quotesieve.sources.web import AnswerSource, Downloader, RecordedAnswers
+from quotesieve.streaming.downloads import LATENESS, RETRY_DEADLINE, SPELL_GAP
+from quotesieve.streaming.silence import SILENCE_DAYS
 
 T = TypeVar("T")
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How long the watching streams wait. The file gives the durations of downloads in minutes."""
+
+    silence_days: int = SILENCE_DAYS
+    quote_lateness_days: int = 0
+    spell_gap: timedelta = SPELL_GAP
+    retry_deadline: timedelta = RETRY_DEADLINE
+    download_lateness: timedelta = LATENESS
+
+
 @dataclass(frozen=True)
 class Settings:
     """The settings of the jobs, with their defaults."""
@@ -27,6 +41,7 @@ class Settings:
     no_match_text: str = NO_MATCH_TEXT
     downloads: Downloader = Downloader()
     recorded_answers: bool = False
+    streams: StreamSettings = StreamSettings()
 
     def answer_source(self, tables: Tables, name: str) -> AnswerSource:
         """The web, or with ``recorded_answers`` the named input table."""
@@ -46,10 +61,13 @@ def parse_settings(text: str) -> Settings:
     chosen = watchlist.pop("screens", [screen.name for screen in preset.screens])
     watchlist["screens"] = [_named(screens, name) for name in chosen]
     downloads = {key: float(v) if isinstance(v, Decimal) else v for key, v in changes.pop("downloads", {}).items()}
+    waits = changes.pop("streams", {})
+    streams = {key: wait if key.endswith("_days") else timedelta(minutes=float(wait)) for key, wait in waits.items()}
 
     changes["exchanges"] = list(_change_each(EXCHANGES, changes.get("exchanges", {})).values())
     changes["watchlist"] = _change(preset, watchlist)
     changes["downloads"] = _change(Downloader(), downloads)
+    changes["streams"] = _change(StreamSettings(), streams)
     return _change(DEFAULT_SETTINGS, changes)
 
 

@@ -15,6 +15,7 @@ from quotesieve.functions.attributes import values_of
 from quotesieve.functions.tasks import map_rows
 from quotesieve.operators.directory import GROWN_DIRECTORY
 from quotesieve.schemas import DIRECTORY
+from quotesieve.sources.csv_blocks import CHUNK_CHARS, csv_blocks
 from quotesieve.sources.csv_files import write_wide_csv
 from quotesieve.sources.snapshots import Snapshots
 
@@ -54,23 +55,26 @@ def write_directory_csv(directory: DataFrame, path: str) -> None:
     write_wide_csv(directory.select(cells), [*_FIXED, *map(_header, labels)], path)
 
 
-def read_directory_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_directory_csv(spark: SparkSession, path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Read a directory from CSV. Headers may be in any case and order; cells without a value give no label.
 
-    Each file is read by its own header in a task. Spark's reader would put every label into the plan.
+    Each file is read by its own header, and by as many tasks as its size calls for.
     """
-    return map_rows(spark.read.format("binaryFile").load(path).select("path", "content"), _entries, DIRECTORY)
+    return map_rows(csv_blocks(spark, path, chunk_chars), _entries, DIRECTORY, batch_size=500)
 
 
-def _entries(files: Iterable[tuple[str, bytes]]) -> Iterator[tuple]:
+def _records(text: str) -> Iterator[list[str | None]]:
+    return csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
+
+
+def _entries(blocks: Iterable[tuple[str, str, str]]) -> Iterator[tuple]:
     csv.field_size_limit(sys.maxsize)
-    for path, content in files:
-        lines = csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""), quoting=csv.QUOTE_NOTNULL)
-        headers = [header or "" for header in next(lines, _FIXED)]
+    for path, first_line, lines in blocks:
+        headers = [header or "" for header in next(_records(first_line), ())]
         places = {header.lower(): place for place, header in enumerate(headers)}
         if missing := [name for name in _FIXED if name not in places]:
             raise ValueError(f"{path} lacks the columns {missing}")
-        for cells in filter(None, lines):
+        for cells in filter(None, _records(lines)):
             filled = {place: cell for place, cell in enumerate(cells[: len(headers)]) if cell is not None}
             fixed = [filled.pop(places[name], None) for name in _FIXED]
             yield *fixed, sorted((_label(headers[place]), cell) for place, cell in filled.items())

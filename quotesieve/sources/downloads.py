@@ -4,30 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.operators.joins import among
-from quotesieve.schemas import DAY_FILES, INT, PAGES, TEXT, record
-from quotesieve.sources.bucketed import BucketedTable
+from quotesieve.schemas import DAY_FILES, INT, TEXT, record
+from quotesieve.sources.page_archive import PageArchive
 from quotesieve.sources.partitioned import PartitionedTable
 
 _LOGGED = record(*DAY_FILES, try_no=INT, fault=TEXT, run=INT)
 
 
-def _overlaid(pages: DataFrame, newer: DataFrame) -> DataFrame:
-    return among(pages, newer.select("url"), "left_anti").unionByName(newer)
-
-
 class PageCache:
     """The ``given`` pages, which are never changed, overlaid by those fetched into ``root``. A URL has one row."""
 
     def __init__(self, given: DataFrame, root: str):
         self._given = given
-        self._fetched = BucketedTable(given.sparkSession, root, PAGES, ["url"])
+        self._fetched = PageArchive(given.sparkSession, root)
 
     def read(self) -> DataFrame:
-        return self._given if self._fetched.is_empty() else _overlaid(self._given, self._fetched.read())
+        if self._fetched.is_empty():
+            return self._given
+        fetched = self._fetched.read()
+        return among(self._given, fetched.select("url"), "left_anti").unionByName(fetched)
 
     def store(self, pages: DataFrame) -> None:
         """Add or replace pages, of which no two may have the same URL."""
-        self._fetched.merge(pages, _overlaid)
+        self._fetched.append(pages)
 
 
 class DownloadLog:

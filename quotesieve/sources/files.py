@@ -24,6 +24,11 @@ class Location:
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._text)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> "Location":
+        """The same place, named in full with its file system."""
+        file_system, path = self._resolve()
+        return Location(self._spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -23,13 +23,18 @@ def _key_value(text: str, kind: DataType) -> str | date | int:
 
 
 class PartitionedTable:
-    """A table under ``root``, partitioned by ``keys``, which are never null. A missing folder is an empty table."""
+    """A table under ``root``, partitioned by ``keys``, which are never null. A missing folder is an empty table.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
+    Each file is sorted by ``order``, if that is given, so that a filter on those columns skips most of its pages.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str], order: Sequence[str] = ()
+    ):
         self._spark = spark
         self._root = Location(spark, root)
         self._schema = schema
-        self._keys = list(keys)
+        self._keys, self._order = list(keys), order
 
     def partitions(self) -> dict[tuple, Location]:
         """The folder of each partition, by key values. No data file is opened."""
@@ -76,7 +81,9 @@ class PartitionedTable:
             for filled in rows.select(*self._keys).distinct().collect():
                 outdated.pop(tuple(filled), None)
 
-        writer = (rows if clustered else rows.hint("rebalance", *self._keys)).write.partitionBy(*self._keys)
+        dealt = rows if clustered else rows.hint("rebalance", *self._keys)
+        ordered = dealt.sortWithinPartitions(*self._keys, *self._order) if self._order else dealt
+        writer = ordered.write.partitionBy(*self._keys)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(str(self._root))
         for folder in outdated.values():
             rows.drop(*self._keys).limit(0).write.mode("overwrite").parquet(str(folder))

@@ -1,4 +1,4 @@
-"""The price store: quotes as Parquet, in one folder per exchange and date."""
+"""The price store: quotes as Parquet, in one folder per exchange and date, and there in the order of their ISINs."""
 
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -39,7 +39,7 @@ class QuoteStore:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType = QUOTES):
         self.spark = spark
-        self._table = PartitionedTable(spark, root, schema, EXCHANGE_DAYS.names)
+        self._table = PartitionedTable(spark, root, schema, EXCHANGE_DAYS.names, order=["isin"])
         self._totals = PartitionedTable(spark, f"{root}/_totals", record(*CONDENSED, period=DATE), ["period"])
         self._note = Note(Location(spark, root) / "_notes")
         self._added_in_this_run: set[ExchangeDay] = set()

@@ -1,14 +1,16 @@
 """Streaming jobs over the saved site."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotesieve.operators.directory import entries_from, extend, link_details, one_per_name, unseen_links
 from quotesieve.operators.fundamentals import FUNDAMENTALS, REPORT, attach, company_fundamentals
+from quotesieve.operators.joins import bloom_join
 from quotesieve.operators.resolution import COMPANY, SavedSite, companies_of
 from quotesieve.plans.directory import saved_once
-from quotesieve.schemas import ALERTS, DIRECTORY, PAGES, TEXT, record
+from quotesieve.schemas import ALERTS, DIRECTORY, LONG, PAGES, record
 from quotesieve.session import checkpoint
-from quotesieve.sources.bucketed import BucketedTable
+from quotesieve.sources.partitioned import PartitionedTable
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
 
@@ -16,7 +18,7 @@ from quotesieve.streaming.journal import Journal
 class AlertReportStream(StreamJob):
     """Enriches alerts as they arrive and adds them to their day's report, ``<folder>/reports/run_date=<day>``.
 
-    The site stands still, so a company is looked up once and then remembered.
+    The site stands still, so a company is looked up once, and written once with the batch that first named it.
     """
 
     input_schema = ALERTS
@@ -24,14 +26,19 @@ class AlertReportStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, site: SavedSite):
         super().__init__(spark, folder)
         self._site = site
-        self._companies = BucketedTable(spark, f"{folder}/companies", FUNDAMENTALS, COMPANY)
+        self._companies = PartitionedTable(spark, f"{folder}/companies", record(*FUNDAMENTALS, batch=LONG), ["batch"])
         self._reports = Journal(spark, f"{folder}/reports", record(ALERTS["run_date"], *REPORT), "run_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(companies_of(batch).join(self._companies.near(batch), COMPANY, "left_anti"))
+        known = self._looked_up(batch).where(F.col("batch") < batch_id)
+        new = checkpoint(companies_of(batch).join(known, COMPANY, "left_anti"))
         if not new.isEmpty():
-            self._companies.merge(company_fundamentals(new, self._site), DataFrame.unionByName)
-        self._reports.record(attach(batch, self._companies.near(batch)), batch_id)
+            self._companies.replace(company_fundamentals(new, self._site).withColumn("batch", F.lit(batch_id)))
+        self._reports.record(attach(batch, self._looked_up(batch).drop("batch")), batch_id)
+
+    def _looked_up(self, alerts: DataFrame) -> DataFrame:
+        """The remembered companies that the alerts name, and seldom another. The rest don't leave their scan."""
+        return bloom_join(self._companies.read(), alerts.select(*COMPANY))
 
     def result(self) -> DataFrame:
         return self._reports.read().drop("batch")
@@ -40,8 +47,8 @@ class AlertReportStream(StreamJob):
 class DirectoryStream(StreamJob):
     """Adds the companies behind unseen ``links`` to the directory as their pages arrive.
 
-    The ``starting`` rows never change, so they and the unseen links are written once. Added rows are kept beside
-    them in ``<folder>/added``, where one gives way if a page with a lesser URL arrives for its name.
+    The ``starting`` rows never change, so they and the unseen links are written once. Each batch adds its own
+    entries to ``<folder>/added``. Of several for one name, the one with the least URL is chosen on reading.
     """
 
     input_schema = PAGES
@@ -49,14 +56,13 @@ class DirectoryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame, starting: DataFrame):
         super().__init__(spark, folder)
         self._starting = saved_once(starting, f"{folder}/starting")
-        self._added = BucketedTable(spark, f"{folder}/added", DIRECTORY, ["name"])
-        self._unseen = BucketedTable(spark, f"{folder}/unseen", record(name=TEXT, url=TEXT), ["url"])
-        if self._unseen.is_empty():
-            self._unseen.merge(unseen_links(links, self._starting).dropDuplicates(["name", "url"]), DataFrame.union)
+        unseen = unseen_links(links, self._starting).select("name", "url").distinct()
+        self._unseen = saved_once(unseen, f"{folder}/unseen")
+        self._added = PartitionedTable(spark, f"{folder}/added", record(*DIRECTORY, batch=LONG), ["batch"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = entries_from(link_details(self._unseen.near(batch), batch))
-        self._added.merge(arrived, lambda added, new: one_per_name(added.unionByName(new)))
+        arrived = entries_from(link_details(bloom_join(self._unseen, batch.select("url")), batch))
+        self._added.replace(arrived.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return extend(self._starting, self._added.read())
+        return extend(self._starting, one_per_name(self._added.read()))

@@ -1,14 +1,14 @@
 """Streaming jobs over stored quotes. Each repairs identifiers with a crosswalk that is fixed when it is opened."""
 
-from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from quotesieve.functions.dates import MONTHS_IN, calendar_days, period_start
 from quotesieve.functions.prices import last_close
-from quotesieve.operators.highs import current_highs, standing_highs
+from quotesieve.operators.highs import HIGH_WEEKS, current_highs, standing_highs
 from quotesieve.operators.history import distinct_dates
 from quotesieve.operators.hits import months_in_view, window_start
 from quotesieve.operators.identifiers import Crosswalk, with_listing
@@ -16,15 +16,17 @@ from quotesieve.operators.periods import CONDENSED, as_condensed, condense, peri
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import DAILY, WatchlistRules
 from quotesieve.schemas import DATE, LISTING, LONG, MONEY, PRICE, QUOTES, TEXT, record
-from quotesieve.session import checkpoint
+from quotesieve.session import literal_table
 from quotesieve.sources.alert_history import AlertHistory
-from quotesieve.sources.bucketed import BucketedTable
 from quotesieve.sources.files import Location, Note
 from quotesieve.sources.partitioned import PartitionedTable
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
+from quotesieve.streaming.keyed_state import Decision, kept_rows, keyed_state
+from quotesieve.streaming.stateful import StatefulJob
 
 _LISTING = [QUOTES[name] for name in LISTING]
+_HIGHS = record(*_LISTING, date=DATE, high=PRICE)
 _SUMS = record(n_rows=LONG, value=MONEY, volume=LONG, close=PRICE)
 
 
@@ -33,7 +35,7 @@ class _StoredQuoteStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk):
         super().__init__(spark, folder)
-        self._crosswalk = replace(crosswalk, entries=checkpoint(crosswalk.entries))
+        self._crosswalk = crosswalk.fixed()
 
 
 class PeriodTotalStream(_StoredQuoteStream):
@@ -64,19 +66,41 @@ class PeriodTotalStream(_StoredQuoteStream):
         return self._totals.read()
 
 
-class TrailingHighStream(_StoredQuoteStream):
-    """Keeps each listing's 52-week high current, remembering only the highs that could still take its place."""
+def _keep_standing(highs: list[tuple]) -> Decision:
+    """Of one listing's ``(date, high)`` rows, those of the last 52 weeks that no later one matches."""
+    latest, *earlier = sorted(highs, reverse=True)
+    standing = [latest]
+    for day, high in earlier:
+        if high > standing[-1][1] and latest[0] - day <= timedelta(weeks=HIGH_WEEKS):
+            standing.append((day, high))
+    return Decision(kept=standing)
+
+
+class TrailingHighStream(StatefulJob):
+    """Keeps each listing's 52-week high current, remembering only the highs that could still take its place.
+
+    Those are in Spark's state store, from which the result is read. A batch saves the listings that it has rows for.
+    No row is too late: a listing's own latest date decides what it may forget, so there is no watermark.
+    """
+
+    input_schema = record(*_HIGHS, alt_id=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk):
-        super().__init__(spark, folder, crosswalk)
-        self.standing = BucketedTable(spark, f"{folder}/standing", record(*_LISTING, date=DATE, high=PRICE), LISTING)
+        super().__init__(spark, folder, _HIGHS)
+        self._crosswalk = crosswalk.fixed()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = standing_highs(with_listing(self._crosswalk.repair(batch)))
-        self.standing.merge(arrived, lambda known, new: standing_highs(known.unionByName(new)))
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return standing_highs(with_listing(self._crosswalk.repair(batch)))
+
+    def tracker(self, admitted: DataFrame) -> DataStreamWriter:
+        return keyed_state(admitted, LISTING, _keep_standing).writeStream.format("noop")
+
+    def standing(self) -> DataFrame:
+        """The day highs that the job remembers."""
+        return kept_rows(self.state()) if self.has_state() else literal_table(self.spark, [], _HIGHS)
 
     def result(self) -> DataFrame:
-        return current_highs(self.standing.read())
+        return current_highs(self.standing())
 
 
 class AlertStream(_StoredQuoteStream):

@@ -1,6 +1,5 @@
 """Listings that stop trading. No row announces that, so each listing sets a timer in the state store."""
 
-from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
@@ -13,7 +12,6 @@ from quotesieve.functions.prices import last_close
 from quotesieve.operators.identifiers import Crosswalk, with_listing
 from quotesieve.operators.intervals import bin_start
 from quotesieve.schemas import DATE, LISTING, LONG, PRICE, QUOTES, TEXT, record
-from quotesieve.session import checkpoint
 from quotesieve.streaming.keyed_state import DAY_MICROS, Decision, keyed_state
 from quotesieve.streaming.stateful import WatermarkedJob
 
@@ -71,7 +69,7 @@ class SilentListingStream(WatermarkedJob):
         if silence_days < 1:
             raise ValueError(f"a silence must last at least a day, not {silence_days}")
         super().__init__(spark, folder, timedelta(days=lateness_days), horizon=timedelta(0))
-        self._crosswalk = replace(crosswalk, entries=checkpoint(crosswalk.entries))
+        self._crosswalk = crosswalk.fixed()
         self._days_to_report = silence_days + 1
 
     def time(self) -> Column:

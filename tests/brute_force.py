@@ -562,10 +562,12 @@ class Site:
         return set() if link is None else {self._series[link, field]["url"] for field in SERIES}
 
     def fetch_company_pages(self):
-        for url in {url for _, url in self._unseen if url and self._html.get(url) is None}:
-            status, body = self._request(url)
-            outcome = {"error": None if status else "reset", "stored": bool(body), "html_sha256": digest(body)}
-            yield {"url": url, "http_status": status} | outcome
+        requested = {url for _, url in self._unseen if url}
+        for url in requested | self._html.keys():
+            status, body = self._request(url) if url in requested else (None, None)
+            action = "kept" if url not in requested else "fetched" if body else "failed"
+            page = digest(body or self._html.get(url))
+            yield {"url": url, "action": action, "http_status": status, "html_sha256": page}
 
     def refresh_page_cache(self):
         now = datetime(2024, 9, 13, 18, tzinfo=UTC)

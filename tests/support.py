@@ -1,5 +1,7 @@
 """Building small inputs, and comparing results as multisets."""
 
+import os
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -77,6 +79,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def deliver(landing, table, rows):
+    """Add a file to a landing folder. Streams take files in the order of their times, so those are kept apart."""
+    landing.mkdir(exist_ok=True)
+    number = len(list(landing.iterdir()))
+    pq.write_table(arrow_table(table, rows), landing / f"{number}.parquet")
+    os.utime(landing / f"{number}.parquet", (time.time() + number,) * 2)
+
+
 def read_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -146,6 +156,25 @@ def unreadable(paths):
         path.write_bytes(content)
 
 
+@contextmanager
+def rows_written(folder):
+    """A list that gets the number of rows in the Parquet files that a ``with`` block adds below ``folder``."""
+    before, counted = set(folder.rglob("*.parquet")), []
+    yield counted
+    counted.append(sum(pq.read_metadata(path).num_rows for path in set(folder.rglob("*.parquet")) - before))
+
+
+def shuffles_of(rows, name):
+    """The plans below those shuffles that carry the named column."""
+    plan, found = rows._jdf.queryExecution().executedPlan(), []
+    waiting = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    for node in waiting:
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange" and name in list(node.schema().names()):
+            found.append(node.toString())
+    return found
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

@@ -1,6 +1,7 @@
 """The command line and the settings file."""
 
 import re
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -28,6 +29,10 @@ excluded_prefixes = []
 [screens.monthly_surge]
 ratio = 1.5
 floor = 0
+
+[streams]
+silence_days = 7
+spell_gap = 0.5
 """
 
 
@@ -38,6 +43,7 @@ def test_settings_change_only_what_they_name():
     (screen,) = settings.watchlist.screens
     assert (screen.ratio, screen.floor, screen.rising_close) == (Decimal("1.5"), 0, True)
     assert [exchange.only_series for exchange in settings.exchanges] == [("EQ", "BE"), ()]
+    assert (settings.streams.silence_days, settings.streams.spell_gap) == (7, timedelta(seconds=30))
     assert (settings.watchlist.excluded_prefixes, settings.watchlist.excluded_suffixes) == ((), ("ETF",))
 
 
@@ -69,6 +75,14 @@ def test_a_store_is_kept_and_screened_from_the_command_line(spark, tmp_path, cap
         run(*words, "--today=2024-09-03")
         assert column(workspace.alerts.read(), "symbol", "run_date") == [("ADANIX", day("09-02"))]
 
+    run("reconcile", "--first=2024-08-30", "--today=2024-09-03")
+    assert column(spark.read.parquet(workspace.path("reconciled")), "status") == ["same"]
+    run("backtest", "--days=5")
+    assert column(spark.read.parquet(workspace.path("backtest")), "wealth") == [1, 1, 1, 2]
+    run("index-quotes")
+    run("lookup", "--symbols", "ADANIX", "OTHER", "--since=2024-09-01")
+    assert column(spark.read.parquet(workspace.path("lookup")), "close") == [20]
+
 
 def test_a_store_of_csv_files_in_two_layouts_is_taken_over(spark, tmp_path):
     (tmp_path / "old/bse").mkdir(parents=True)
@@ -90,6 +104,8 @@ def test_the_directory_is_kept_and_used_from_the_command_line(spark, odd_dir, tm
     run("refresh-directory")
     run("export-directory")
     run("import-directory", f"{tmp_path}/directory.csv")
+    run("export-directory", "--json")
+    run("import-directory", f"{tmp_path}/directory.json", "--json")
     names = ("name", "url", "isin")
     expected = column(brute_force.Site(odd_dir).refresh_directory(), *names)
     assert column(Workspace(spark, tmp_path).directory.read(), *names) == expected
@@ -120,6 +136,11 @@ def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path)
     totals = spark.read.parquet(f"{tmp_path}/streams/totals/totals")
     assert column(totals, "unit", "value") == [("month", 1000), ("quarter", 1000)]
 
+    landing = write_tables(tmp_path / "attempts", day_files=read_table(odd_dir, "day_files"))
+    main(["stream", "outages", f"--landing={landing}", "--finish", f"--input={odd_dir}", f"--output={tmp_path}"])
+    spells = spark.read.parquet(f"{tmp_path}/streams/outages/settled")
+    assert_same_rows(spells, brute_force.Loads(odd_dir).stream_download_outages())
+
 
 def test_every_query_is_documented():
     listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)

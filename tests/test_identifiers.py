@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from quotesieve.markets import PLACEHOLDER_ISIN
 from quotesieve.operators.graphs import component_roots, shortest_depths
 from quotesieve.operators.history import PriceHistory
-from quotesieve.operators.identifiers import Crosswalk, RowCountError
+from quotesieve.operators.identifiers import Crosswalk, RowCountError, require_same_row_count
 from quotesieve.operators.inspection import lookup_quotes
 from quotesieve.operators.lineage import securities
 from quotesieve.plans.history import export_history, repair_history
 from quotesieve.schemas import INT, record
 from quotesieve.session import literal_table
+from quotesieve.sources.checked_write import ConservationError
 from tests.support import column, day, frame, quote
 
 
@@ -37,7 +38,9 @@ BSE_ROWS = [
 
 
 def test_old_rows_get_the_one_identity_of_the_latest_day(spark, tmp_path):
-    repaired = repair_history(frame(spark, "stored_quotes", BSE_ROWS), str(tmp_path / "ambiguous"))
+    stored = frame(spark, "stored_quotes", BSE_ROWS)
+    repaired, metrics = repair_history(stored, str(tmp_path / "repaired"), str(tmp_path / "ambiguous"))
+    assert (metrics["n_rows"], metrics["n_unlisted"], metrics["n_without_code"]) == (10, 3, 1)
     assert column(repaired.where("quarter = 2"), "volume", "alt_id", "symbol", "isin") == [
         (0, "1", "NOW", "ZZNOW"),
         (1, "2", None, None),
@@ -54,12 +57,15 @@ def test_the_crosswalk_does_not_depend_on_the_as_of_date(spark, as_of, effective
     assert column(history.listed().where("date < '2024-07-01'"), "symbol") == ["NOW"]
 
 
-def test_a_crosswalk_that_multiplies_rows_is_caught(spark):
+def test_a_crosswalk_that_multiplies_rows_is_caught(spark, tmp_path, monkeypatch):
     history = PriceHistory(frame(spark, "stored_quotes", BSE_ROWS))
     entries = history.crosswalk.entries
     history.crosswalk = Crosswalk(entries.union(entries), 4)
     with pytest.raises(RowCountError, match=r"\+2"):
-        history.check_repair()
+        require_same_row_count(history.stored, history.repaired())
+    monkeypatch.setattr(Crosswalk, "of_day", lambda *_: history.crosswalk)
+    with pytest.raises(ConservationError, match="n_rows went from 10 to 12"):
+        repair_history(history.stored, str(tmp_path / "repaired"), str(tmp_path / "ambiguous"))
 
 
 def test_lookup_arguments_are_optional(spark):

@@ -10,7 +10,7 @@ from quotesieve.operators.day_files import check_attempts, unpack
 from quotesieve.operators.graphs import shortest_depths
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.inspection import lookup_quotes
-from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY, bloom_join, look_up, measured_rows
+from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY, bloom_join, look_up, look_up_by_use, measured_rows
 from quotesieve.operators.periods import period_totals
 from quotesieve.operators.resolution import resolve_urls
 from quotesieve.operators.watchlist import EVERY_SCREEN, build_watchlist
@@ -19,7 +19,7 @@ from quotesieve.session import new_folder, shared_folder
 from quotesieve.sources.quote_store import QuoteStore
 from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
-from tests.support import column, day, frame, quote, session_setting
+from tests.support import column, day, frame, quote, session_setting, shuffles_of
 
 
 @pytest.fixture
@@ -79,7 +79,9 @@ def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(spark, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["rolling_highs", "listing_gaps", "alert_forward_returns", "top_traded_securities", "surge_threshold_sweep"]
+    "name",
+    ["rolling_highs", "listing_gaps", "alert_forward_returns", "top_traded_securities", "surge_threshold_sweep"]
+    + ["sector_turnover", "listings_behind_alerts", "backtest_screens"],
 )
 def test_no_step_pairs_all_rows_or_runs_in_one_task(spark, odd_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(all_queries()[name](spark, odd_dir)))
@@ -99,17 +101,6 @@ def plain(spark):
     return session
 
 
-def shuffles_of(rows, name):
-    """The plans below those shuffles that carry the named column."""
-    plan, found = rows._jdf.queryExecution().executedPlan(), []
-    waiting = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
-    for node in waiting:
-        waiting += [node.children().apply(n) for n in range(node.children().size())]
-        if node.nodeName() == "Exchange" and name in list(node.schema().names()):
-            found.append(node.toString())
-    return found
-
-
 @pytest.mark.parametrize("name", ["company_details", "directory_audit", "statement_series"])
 def test_only_what_is_extracted_from_pages_is_shuffled(plain, odd_dir, name):
     result = all_queries()[name](plain, odd_dir)
@@ -157,6 +148,14 @@ def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
     assert passed.where("id < 200000").count() == 200_000 > passed.count() - 200
 
 
+def test_keys_in_heavy_use_are_broadcast_and_the_others_shuffled(plain, plan_of):
+    plain.conf.set(MAX_BROADCAST_ROWS_KEY, "10")
+    rows = plain.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    joined = look_up_by_use(rows, rows.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")), "key", "n")
+    assert sorted(column(joined, "id", "least")) == [(n, n if n % 3 else 0) for n in range(3000)]
+    assert re.search("SortMergeJoin.*LeftAnti", plan_of(joined), re.DOTALL)
+
+
 def test_long_keys_count_against_a_broadcast(spark):
     assert measured_rows(spark.range(10).selectExpr("repeat('x', 128000) AS url")) > 10_000
 

@@ -4,7 +4,6 @@ import random
 import shutil
 from datetime import UTC, datetime, timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from quotesieve.operators.history import PriceHistory
@@ -21,25 +20,21 @@ from tests.odd_tables import DATES
 from tests.support import (
     HEADER,
     alert,
-    arrow_table,
     assert_same_rows,
     column,
     day,
     day_file,
+    deliver,
     frame,
     quote,
     read_table,
+    rows_written,
     run_sql,
     stop_after,
     unreadable,
 )
 
 
-def deliver(landing, table, rows):
-    landing.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
-
-
 @pytest.fixture
 def shuffled_run(odd_dir, tmp_path):
     """Feed a table to a job in three random batches, with a stop just before the second is noted as done."""
@@ -84,7 +79,7 @@ def test_period_totals(spark, odd_dir, shuffled_run, crosswalk):
 def test_trailing_highs_remember_52_weeks_at_most(spark, odd_dir, shuffled_run, crosswalk):
     job = shuffled_run(lambda folder: TrailingHighStream(spark, folder, crosswalk), "stored_quotes")
     assert_same_rows(job.result(), run_sql(odd_dir, "stream_trailing_highs"))
-    remembered = job.standing.read().join(job.result(), ["exchange", "symbol", "isin"])
+    remembered = job.standing().join(job.result(), ["exchange", "symbol", "isin"])
     assert remembered.where("datediff(last_date, date) > 364").isEmpty()
 
 
@@ -139,11 +134,6 @@ def test_day_files_stream_straight_from_a_folder(spark, tmp_path):
     assert column(job.result(), "exchange", "date") == [("BSE", day("09-04"))]
 
 
-def files_without(folder, name, value):
-    """The Parquet files below ``folder`` in which no row has this value."""
-    return [path for path in folder.rglob("*.parquet") if value not in pq.ParquetFile(path).read()[name].to_pylist()]
-
-
 @pytest.fixture
 def send(tmp_path):
     def run(job, table, rows):
@@ -153,13 +143,14 @@ def send(tmp_path):
     return run
 
 
-def test_one_more_quote_touches_one_bucket_of_highs(spark, odd_dir, tmp_path, send, crosswalk):
+def test_a_trading_day_saves_the_highs_of_its_own_listings_only(spark, tmp_path, send, crosswalk):
     job = TrailingHighStream(spark, tmp_path / "job", crosswalk)
-    send(job, "stored_quotes", [*read_table(odd_dir, "stored_quotes"), quote("09-03", 10)])
-    with unreadable(files_without(tmp_path / "job/standing", "symbol", "ALPHA")):
-        send(job, "stored_quotes", [quote("09-04", 9)])
-    alpha = job.result().where("symbol = 'ALPHA' AND exchange = 'NSE'")
-    assert column(alpha, "high_max", "last_date") == [(10, day("09-04"))]
+    send(job, "stored_quotes", [quote("09-03", 10, symbol=f"S{n}") for n in range(2000)])
+    send(job, "stored_quotes", [quote("09-04", 9, symbol=f"S{n}") for n in range(228)])
+    assert job.state(readChangeFeed=True, changeStartBatchId=1).count() == 228
+    by_date = job.result().groupBy("last_date", "high_max").count()
+    assert column(by_date, "last_date", "high_max", "count") == [(day("09-03"), 10, 1772), (day("09-04"), 10, 228)]
+    assert not list(tmp_path.glob("job/**/*.parquet"))
 
 
 def test_one_more_day_of_alerts_reads_no_quotes_of_earlier_months(spark, odd_dir, tmp_path, send, crosswalk):
@@ -191,13 +182,15 @@ def test_an_alert_for_a_known_company_reads_no_page(spark, odd_dir, tmp_path, se
     job = AlertReportStream(spark, tmp_path / "job", read_site(Tables(spark, site)))
     send(job, "alert_history", read_table(odd_dir, "alert_history"))
     known = job.result().where("status = 'matched'").first()
-    others = files_without(tmp_path / "job/companies", "symbol", known.symbol)
-    with unreadable([site / "site_pages.parquet", *others, *tmp_path.glob("job/reports/**/*.parquet")]):
+    with unreadable([site / "site_pages.parquet", *tmp_path.glob("job/reports/**/*.parquet")]):
         send(job, "alert_history", [alert("09-20", "again", symbol=known.symbol, isin=known["isin"])])
     assert column(job.result().where("filter = 'again'"), "market_cap") == [known.market_cap]
+    with rows_written(tmp_path / "job/companies") as written:
+        send(job, "alert_history", [alert("09-23", "new", symbol=f"NEW{n % 50}") for n in range(100)])
+    assert written == [50]
 
 
-def test_one_more_page_touches_one_bucket_of_the_directory(spark, tmp_path, send):
+def test_fifty_more_pages_write_fifty_entries(spark, tmp_path, send):
     def page(url):
         return {"url": url, "html": f"<div id=company_info><ul class=comdetl><li><span>ISIN</span><p>{url}</ul></div>"}
 
@@ -205,7 +198,8 @@ def test_one_more_page_touches_one_bucket_of_the_directory(spark, tmp_path, send
     starting = frame(spark, "company_directory", [{"name": "company 0", "url": "old"}])
     job = DirectoryStream(spark, tmp_path / "job", frame(spark, "company_links", links), starting)
     send(job, "site_pages", [page(f"b/{n}") for n in range(100)])
-    others = files_without(tmp_path / "job/added", "url", "b/7") + files_without(tmp_path / "job/unseen", "url", "a/7")
-    with unreadable([*others, *tmp_path.glob("job/starting/*.parquet")]):
-        send(job, "site_pages", [page("a/7")])
-    assert column(job.result(), "url") == sorted({"old", "a/7", *(f"b/{n}" for n in range(1, 100))} - {"b/7"})
+    earlier = [*tmp_path.glob("job/added/*/*.parquet"), *tmp_path.glob("job/starting/*.parquet")]
+    with rows_written(tmp_path / "job") as written, unreadable(earlier):
+        send(job, "site_pages", [page(f"a/{n}") for n in range(50, 100)])
+    assert written == [50]
+    assert column(job.result(), "url") == sorted(["old", *(f"{'a' if n >= 50 else 'b'}/{n}" for n in range(1, 100))])
