@@ -41,3 +41,37 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
 """
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, max(text) FROM benchmark WHERE item_id IS NOT NULL GROUP BY item_id
+), occurrences AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(tf) OVER (PARTITION BY id) AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences
+    WHERE NOT is_item
+    GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS w,
+        50 + (50 * n * n_documents) // n_terms AS m, w * ((1000000000 * tf) // (1000 * tf + 20 * m)) AS impact
+    FROM postings, corpus
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM occurrences WHERE is_item) JOIN impacts USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 50
+"""

@@ -1,9 +1,11 @@
-"""Ready-made reports: each operator with its production settings over a folder's ``documents`` or ``embeddings``.
+"""Ready-made reports: each operator with its production settings over the tables of a folder.
 
 Bulky outputs such as ids and texts are reported as digests, by which two runs can be compared. Tokenizer files are
 taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,15 @@ from quotesieve.llm.corpus import texts_of
 from quotesieve.llm.exact_dedup import collapse_whitespace, exact_copies
 from quotesieve.llm.jaccard_join import near_duplicate_groups
 from quotesieve.llm.language_id import fit_language_identifier
+from quotesieve.llm.lexical_search import build_lexical_index, search
 from quotesieve.llm.line_dedup import repeated_line_blocks
 from quotesieve.llm.neighbours import build_index, nearest_neighbours
 from quotesieve.llm.packing import pack
+from quotesieve.llm.resampling import importance_ranks
 from quotesieve.llm.spans import kept_bytes, with_spans
 from quotesieve.llm.substring_dedup import repeated_spans
 from quotesieve.llm.token_store import TokenStore
+from quotesieve.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from quotesieve.llm.vocabularies import tokenizer_path
 from quotesieve.session import new_folder
 
@@ -25,12 +30,22 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
@@ -110,3 +125,18 @@ def similar_embeddings(spark: SparkSession, data_dir: str, query_every: int = 20
     """The 20 largest inner products, among all vectors, of each vector whose id ``query_every`` divides."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), **options)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+    """Whether each of the ``pages`` is allowed or blocked, by a rule or else by the character models."""
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), rules)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that BM25 ranks highest for each ``benchmark`` item: where it may have leaked into the corpus."""
+    return search(build_lexical_index(_documents(spark, data_dir)), _benchmark(spark, data_dir), query_id="item_id")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for the ``benchmark`` texts, and its rank if it is among the 5 % that are drawn."""
+    return importance_ranks(_documents(spark, data_dir), _benchmark(spark, data_dir))

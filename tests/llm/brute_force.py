@@ -1,7 +1,10 @@
 """The operators' results, worked out in the plainest way for corpora that fit in memory."""
 
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations, groupby
 
 
@@ -76,3 +79,99 @@ def nearest_neighbours(vectors, query_ids, k):
         best = sorted((-inner_product(query, vector), vec_id) for vec_id, vector in others.items())[:k]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1)]
     return sorted(found)
+
+
+def lower_ascii(text):
+    return re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
+
+
+def terms(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+
+def bm25_ranking(documents, queries, k=50, k1=20, b=50):
+    counts = {doc_id: Counter(terms(text)) for doc_id, text in documents.items() if terms(text)}
+    lengths, frequencies = {n: own.total() for n, own in counts.items()}, Counter(t for own in counts.values() for t in own)
+    n_terms, found = sum(lengths.values()), []
+    for query_id, text in queries.items():
+        weights = {t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * frequencies[t] + 1))) for t in terms(text)}
+        scores = []
+        for doc_id, own in counts.items():
+            norm = 100 - b + b * lengths[doc_id] * len(counts) // n_terms
+            shared = weights.keys() & own.keys()
+            scores.append((-sum(weights[t] * (10**9 * own[t] // (1000 * own[t] + k1 * norm)) for t in shared), doc_id))
+        found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1) if score]
+    return sorted(found)
+
+
+def feature_buckets(text, max_words=3, n_buckets=10_000):
+    words = terms(text)
+    runs = (words[start : start + n] for n in range(1, max_words + 1) for start in range(len(words) - n + 1))
+    return Counter(zlib.crc32(" ".join(run).encode()) % n_buckets for run in runs)
+
+
+def importance_ranks(documents, target_texts, percent=5, min_words=20, seed=42):
+    own = {doc_id: feature_buckets(text) for doc_id, text in documents.items()}
+    source, target, found = Counter(), Counter(), {}
+    for total, parts in ((source, own.values()), (target, map(feature_buckets, target_texts))):
+        for part in parts:
+            total.update(part)
+    in_source, in_target = source.total() + 10_000, target.total() + 10_000
+    ratios = [(target[n] + 1) * in_source / ((source[n] + 1) * in_target) for n in range(10_000)]
+    for doc_id, buckets in own.items():
+        weight = sum(count * math.floor(1000 * math.log(ratios[n])) for n, count in buckets.items())
+        uniform = (int(sha256(f"{seed}:{doc_id}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+        found[doc_id] = buckets.total(), weight, weight + math.floor(-1000 * math.log(-math.log(uniform)))
+    long = sorted((-found[n][2], n) for n, text in documents.items() if len(terms(text)) >= min_words)
+    ranks = {n: rank for rank, (_, n) in enumerate(long[: len(long) * percent // 100], 1)}
+    return {doc_id: (*values, ranks.get(doc_id)) for doc_id, values in found.items()}
+
+
+def ruled_url(url, rules):
+    """Host, path, and the name and verdict of the rule that fits."""
+    address = (url or "").partition("://")[2].split("#")[0].split("?")[0]
+    host, slash, rest = address.partition("/")
+    host, path = lower_ascii(host), slash + rest
+    fitting = [
+        (len(own + start), verdict, own + start)
+        for verdict, own, start in rules
+        if (host == own or host.endswith(f".{own}")) and path.startswith(start)
+    ]
+    _, verdict, name = max(fitting, default=(0, None, None))
+    return host, path, name, verdict
+
+
+class CharacterModel:
+    def __init__(self, texts, order=4, min_count=2):
+        self._order, self._min_count, self._followers = order, min_count, defaultdict(Counter)
+        for text in texts:
+            for context, symbol in self._events(text):
+                for start in range(order + 1):
+                    self._followers[context[start:]][symbol] += 1
+
+    def _events(self, text):
+        symbols = ("start",) * self._order + (*text.encode(), "end")
+        return [(symbols[n : n + self._order], symbols[n + self._order]) for n in range(len(symbols) - self._order)]
+
+    def _probability(self, context, symbol):
+        shorter, followers = self._probability(context[1:], symbol) if context else 1 / 256, self._followers[context]
+        if followers.total() < self._min_count:
+            return shorter
+        return (followers[symbol] + len(followers) * shorter) / (followers.total() + len(followers))
+
+    def mean_log_likelihood(self, text):
+        events = Counter(self._events(text))
+        return sum(n * math.log(self._probability(*event)) for event, n in events.items()) / events.total()
+
+
+def is_held_out(url):
+    return zlib.crc32(sha256(lower_ascii(url).encode()).digest()[:16]) % 5 == 0
+
+
+def url_scores(urls, rules):
+    def trained(verdict):
+        return {lower_ascii(url) for url in urls if ruled_url(url, rules)[3] == verdict and not is_held_out(url)}
+
+    rejected, accepted = CharacterModel(trained("block")), CharacterModel(trained("allow") - trained("block"))
+    texts = {url: lower_ascii(url) for url in urls}
+    return {url: rejected.mean_log_likelihood(text) - accepted.mean_log_likelihood(text) for url, text in texts.items()}

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from quotesieve.llm import queries
-from quotesieve.llm.definitions import EXACT_DUPLICATES_SQL, NEAR_DUPLICATES_SQL
+from quotesieve.llm.definitions import BENCHMARK_MATCHES_SQL, EXACT_DUPLICATES_SQL, NEAR_DUPLICATES_SQL
 from tests.llm import brute_force
 from tests.llm.support import by_id, id_bytes, library_encoder, piece_model
 from tests.support import assert_same_rows, column, read_table, rows
@@ -25,7 +25,8 @@ def digest(data):
 
 def run_sql(folder, statement):
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
@@ -135,3 +136,26 @@ def test_similar_embeddings(report, sample_dir):
     found = column(report, "query_id", "vec_id", "score")
     assert len(found) == len(exact)
     assert len(set(found) & {(query_id, vec_id, score) for query_id, _, vec_id, score in exact}) >= 0.95 * len(exact)
+
+
+def test_url_verdicts(report, sample_dir):
+    urls = {row["page_id"]: row["url"] for row in read_table(sample_dir, "pages")}
+    scores = brute_force.url_scores(urls.values(), queries.URL_RULES)
+    assert sorted(row["page_id"] for row in report) == sorted(urls)
+    for page_id, *judged, score, p_block in map(dict.values, report):
+        host, path, rule, verdict = brute_force.ruled_url(urls[page_id], queries.URL_RULES)
+        assert judged == [host, path, rule, verdict or ("block" if p_block > 0.5 else "allow")]
+        assert score == pytest.approx(scores[urls[page_id]], abs=1e-6)
+    held_out = [row for row in report if row["rule"] and brute_force.is_held_out(urls[row["page_id"]])]
+    assert sum((row["p_block"] > 0.5) == (row["verdict"] == "block") for row in held_out) > 0.8 * len(held_out)
+
+
+def test_benchmark_matches(report, sample_dir, documents):
+    items = {row["item_id"]: row["text"] for row in read_table(sample_dir, "benchmark")}
+    assert sorted(tuple(row.values()) for row in report) == brute_force.bm25_ranking(documents, items)
+    assert_same_rows(report, run_sql(sample_dir, BENCHMARK_MATCHES_SQL))
+
+
+def test_benchmark_like_sample(report, sample_dir, documents):
+    expected = brute_force.importance_ranks(documents, column(read_table(sample_dir, "benchmark"), "text"))
+    assert by_id(report, "n_features", "weight", "score", "rank") == expected
