@@ -13,6 +13,7 @@ from html.entities import html5
 from html.parser import HTMLParser
 
 _STEP = re.compile(r"(\+?)([A-Za-z][\w-]*|\*|)((?:[.#][\w-]+)*)(?::nth-child\(([0-9]+)\))?((?:[.#][\w-]+)*)")
+_ENTITY = re.compile(r"&(#\w+;?|\w+[;=]?)")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote center dd details div dl dt fieldset figcaption figure footer form "
@@ -21,7 +22,8 @@ _BLOCKS = frozenset(
 _SECTIONS = ("tbody", "thead", "tfoot")
 _FRAME = frozenset(("table", "tr", *_SECTIONS))
 # The parts of a table, each with the elements in which it stands. The first of those is implied if none is open.
-_PARENTS = {"td": ("tr",), "th": ("tr",), "tr": _SECTIONS, **dict.fromkeys((*_SECTIONS, "caption", "colgroup"), ("table",))}
+_PARENTS = {"td": ("tr",), "th": ("tr",), "tr": _SECTIONS}
+_PARENTS |= dict.fromkeys((*_SECTIONS, "caption", "colgroup"), ("table",))
 # No tag inside one of these ends an element outside it.
 _WALLS = frozenset(("table", "td", "th", "caption"))
 # The elements that end at the next of their kind, with the walls that hide one from the other.
@@ -66,7 +68,7 @@ class Element:
     def attribute(self, name: str) -> str | None:
         """The first attribute of this name. Only whole entities count, so the ``&copy`` in ``?a=1&copy=2`` stays."""
         raw = next((value or "" for key, value in self.attrs if key == name), None)
-        return raw and re.sub(r"&(#\w+;?|\w+[;=]?)", lambda m: _decode(m[0]) if m[1] in html5 or "#" in m[1] else m[0], raw)
+        return raw and _ENTITY.sub(lambda one: _decode(one[0]) if one[1] in html5 or "#" in one[1] else one[0], raw)
 
     def names(self) -> set[str]:
         classes = (self.attribute("class") or "").split()
@@ -81,7 +83,7 @@ class Page(HTMLParser):
     def __init__(self, html: str, *selectors: Selector):
         super().__init__()
         self.found: list[list[Element]] = [[] for _ in selectors]
-        starts = frozenset((number, steps) for number, each in enumerate(selectors) for steps in each if not steps[0][0])
+        starts = frozenset((n, steps) for n, each in enumerate(selectors) for steps in each if not steps[0][0])
         self._open, self._depths = [Element("", [], 0, 0, starts)], defaultdict(list)
         self._n_elements, self._texts = 1, []
         # Entities are kept from the parser, which would decode too much of an address.
@@ -120,7 +122,8 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         walls = ("table",) if tag in _PARENTS or tag == "table" else _REPEATING.get(tag, _WALLS)
-        if tag not in ("body", "html") and not self._close((tag,), walls | _BLOCKS if tag == "span" else walls) and tag == "p":
+        closed = tag in ("body", "html") or self._close((tag,), walls | _BLOCKS if tag == "span" else walls)
+        if tag == "p" and not closed:
             self.handle_starttag(tag, [])
             self.handle_endtag(tag)
 

@@ -1,7 +1,7 @@
 """The state of the page cache: what it still lacks, and how its pages hang together."""
 
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from quotesieve.session import checkpoint, literal_table
 
 # Why a page may be needed, most pressing first.
 _REASONS = ("company", "statement", "directory")
+_REFERENCES = ("n_link_names", "n_search_terms", "n_entries")
 
 
 def is_fresh(now: datetime | None = None, max_age: timedelta | None = None) -> Column:
@@ -97,21 +98,20 @@ def crawl_depths(pages: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
     return urls.join(depths.toDF("url", "depth"), "url", "left").join(inbound, "url", "left").fillna({"n_inbound": 0})
 
 
-def page_references(pages: DataFrame, links: DataFrame, searches: DataFrame, directory: DataFrame) -> DataFrame:
-    """For each page: its size, and how many link names, search terms and directory entries lead to it.
+def references_by_url(links: DataFrame, searches: DataFrame, directory: DataFrame) -> DataFrame:
+    """How many link names, search terms and directory entries lead to each URL, and the last entry's ``isin``."""
+    sources = (links.select("url", "name"), searches.selectExpr("url", "term AS name"), directory.drop("attrs"))
+    tagged = (source.withColumn("kind", F.lit(name)) for source, name in zip(sources, _REFERENCES, strict=True))
+    mentions, kind = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged), F.col("kind")
+    isin = F.max_by("isin", F.when(kind == "n_entries", F.col("name"))).alias("isin")
+    return mentions.distinct().groupBy("url").agg(isin, *(F.count_if(kind == name).alias(name) for name in _REFERENCES))
+
+
+def page_references(pages: DataFrame, references: DataFrame) -> DataFrame:
+    """Each page's size and its :func:`references_by_url`, and whether it ``shows_isin``, which is null without either.
 
-    ``shows_isin`` says whether it contains the ISIN of the entry with the greatest name; it is null without either.
     That takes the page's text into the join, so pass pages that are stored by URL, which then aren't shuffled.
     """
-    mentions = (
-        links.select("url", F.lit("n_link_names").alias("kind"), "name")
-        .union(searches.select("url", F.lit("n_search_terms"), "term"))
-        .unionByName(directory.select("url", F.lit("n_entries").alias("kind"), "name", "isin"), allowMissingColumns=True)
-    )
-    kind, counts = F.col("kind"), ["n_link_names", "n_search_terms", "n_entries"]
-    by_url = mentions.distinct().groupBy("url")
-    isin = F.max_by("isin", F.when(kind == "n_entries", F.col("name"))).alias("isin")
-    references = by_url.agg(isin, *(F.count_if(kind == name).alias(name) for name in counts))
     size, shows_isin = F.octet_length("html").cast("long"), F.col("html").contains(F.col("isin"))
-    joined = pages.join(references.hint("shuffle_hash"), "url", "left").fillna(0, counts)
-    return joined.select("url", size.alias("n_bytes"), *counts, shows_isin.alias("shows_isin"))
+    joined = pages.join(references.hint("shuffle_hash"), "url", "left").fillna(0, _REFERENCES)
+    return joined.select("url", size.alias("n_bytes"), *_REFERENCES, shows_isin.alias("shows_isin"))

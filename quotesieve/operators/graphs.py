@@ -4,6 +4,7 @@ Both work with aggregates and equi-joins alone. No neighbour list is ever built,
 its edges, and each pass is stored in the shared folder, so a lost executor repeats at most one of them.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,18 @@ from quotesieve.operators.joins import broadcast_if_small, look_up, measured_row
 from quotesieve.session import new_folder, write_table
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``(node, root)`` for each node of the undirected edges ``(a, b)`` that isn't the least of its component.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    The number of edges never grows, and a chain takes a logarithmic number of passes.
+    The number of edges never grows, and a chain takes a logarithmic number of passes. Each is written with ``store``,
+    by default to a table that stays for the rest of the application.
     """
     folder = new_folder(edges.sparkSession, "components")
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     for number in count():
         # A table, unlike a checkpoint, has a true size; estimates would be squared by each pass's joins.
-        links = write_table(links.distinct(), f"{folder}/{number}")
+        links = store(links.distinct()) if store else write_table(links.distinct(), f"{folder}/{number}")
         if _are_stars(links):
             return links.toDF("node", "root")
         links = _small_star(_large_star(links))

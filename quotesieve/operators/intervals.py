@@ -71,8 +71,8 @@ def range_join(
     # A point is copied for each width, so only those are used that some interval needs.
     needed = intervals.where(first <= last).select(_ALL_BINS.width_for(first, last)).distinct().collect()
     bins = Bins(sorted(width for (width,) in needed) or [1])
-    near = tiled_join(bins.of_points(points, place), bins.of_intervals(intervals, first, last), [*keys, *BIN], tile_rows)
-    return near.where(place.between(first, last)).drop(*BIN)
+    sides = bins.of_points(points, place), bins.of_intervals(intervals, first, last)
+    return tiled_join(*sides, [*keys, *BIN], tile_rows).where(place.between(first, last)).drop(*BIN)
 
 
 def overlap_join(

@@ -66,6 +66,10 @@ def label_changes(saved: DataFrame, replayed: DataFrame) -> DataFrame:
     Kept and withdrawn rows together are the saved labels, and kept and added ones the replayed labels.
     """
     before, after = (side.select(*_ALERT, F.explode(_labels()).alias("label")) for side in (saved, replayed))
-    changes = {"kept": before.intersectAll(after), "withdrawn": before.exceptAll(after), "added": after.exceptAll(before)}
+    changes = {
+        "kept": before.intersectAll(after),
+        "withdrawn": before.exceptAll(after),
+        "added": after.exceptAll(before),
+    }
     kept, withdrawn, added = (rows.withColumn("change", F.lit(name)) for name, rows in changes.items())
     return kept.union(withdrawn).union(added)

@@ -91,7 +91,7 @@ def page_references(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, archive = Tables(spark, data_dir), PageArchive(spark, new_folder(spark, "page-archive"))
     archive.append(tables["site_pages"])
     referring = (tables.or_empty(name) for name in ("company_links", "search_results", "company_directory"))
-    return crawling.page_references(archive.read(), *referring)
+    return crawling.page_references(archive.read(), archive.dealt_alike(crawling.references_by_url(*referring)))
 
 
 def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

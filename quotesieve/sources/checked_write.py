@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 from quotesieve.session import write_table
@@ -34,7 +35,7 @@ def write_checked(
     going_in, coming_out, all_measures = Observation(), Observation(), {**conserved, **measured}
     result = step(source.observe(going_in, *_named(conserved))).observe(coming_out, *_named(all_measures))
     written = write_table(result, path)
-    before, after = going_in.get, coming_out.get
+    before, after = _observed(going_in), _observed(coming_out)
     if not before or _changes(before, after):
         before, after = _measure(source, conserved), _measure(written, all_measures)
     if changes := _changes(before, after):
@@ -46,6 +47,14 @@ def _named(measures: Measures) -> list[Column]:
     return [measure.alias(name) for name, measure in measures.items()]
 
 
+def _observed(observation: Observation) -> dict[str, Any]:
+    """Nothing is observed where Spark has dropped a part of the plan that can give no rows, and asking then fails."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
+
 def _measure(rows: DataFrame, measures: Measures) -> dict[str, Any]:
     return rows.agg(*_named(measures)).first().asDict()
 

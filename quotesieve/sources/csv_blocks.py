@@ -37,8 +37,8 @@ def csv_blocks(spark: SparkSession, path: str, chunk_chars: int = CHUNK_CHARS) -
 
     notes = chunks.withColumn("text", F.length("text")).repartition("path").sortWithinPartitions(*_PLACE.names)
     cuts = map_rows(notes, _cuts, record(*_PLACE, end=LONG, block=LONG))
-    finished = F.struct("block", F.expr("left(text, int(end))").alias("part"))
-    unfinished = F.struct(F.expr("block + int(end > 0)").alias("block"), F.expr("substr(text, int(end) + 1)").alias("part"))
+    finished = F.expr("struct(block, left(text, int(end)) AS part)")
+    unfinished = F.expr("struct(block + int(end > 0) AS block, substr(text, int(end) + 1) AS part)")
     parts = chunks.join(cuts, _PLACE.names).select(*_PLACE.names, F.inline(F.array(finished, unfinished)))
     in_order = F.sort_array(F.collect_list(F.struct("split", "chunk", "part")))
     blocks = checkpoint(parts.groupBy("path", "block").agg(F.array_join(in_order["part"], "").alias("text")))

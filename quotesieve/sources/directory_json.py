@@ -26,7 +26,7 @@ def read_directory_json(spark: SparkSession, path: str) -> DataFrame:
     The faults are ``not_utf8``, ``malformed``, ``not_an_object``, ``missing_field`` and ``wrong_type``. Files are split
     by line, and each line is parsed into a variant, so its shape needn't be known and a bad one harms no other.
     """
-    lines = spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_path AS file", "value AS line")
     # Spark's parser stops after the first value. Inside a list, it has to get through the whole line.
     listed = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(",0]"))).try_cast("array<variant>")
     parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("listed", listed)

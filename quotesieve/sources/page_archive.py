@@ -37,23 +37,28 @@ class PageArchive:
         if self.is_empty():
             return literal_table(self._spark, [], PAGES)
         stored = self._spark.table(self._register())
-        versions = stored.groupBy(F.col("url").alias("renewed")).agg(F.max("version").alias("last"), F.count("*").alias("n"))
+        by_url = stored.groupBy(F.col("url").alias("renewed"))
+        versions = by_url.agg(F.max("version").alias("last"), F.count("*").alias("n"))
         replaced = (F.col("url") == F.col("renewed")) & (F.col("version") < F.col("last"))
         # A hash table of a bucket's renewed URLs saves sorting its pages.
         return stored.join(versions.where("n > 1").hint("shuffle_hash"), replaced, "left_anti").drop("version")
 
+    def dealt_alike(self, rows: DataFrame) -> DataFrame:
+        """Other rows with a ``url``, in one partition per bucket. Joined to these, the pages needn't move."""
+        return rows.repartition(self.n_buckets, "url")
+
     def append(self, pages: DataFrame) -> None:
         """Add or replace pages, of which no two may have the same URL. Nothing else is written."""
         table = self._register()
         version = (self._spark.table(table).agg(F.max("version")).first()[0] or 0) + 1
-        # Partitions and buckets use the same hash, so each task writes one file.
-        rows = pages.select(*PAGES.names, F.lit(version).alias("version")).repartition(self.n_buckets, "url")
+        rows = self.dealt_alike(pages.select(*PAGES.names, F.lit(version).alias("version")))
         rows.write.bucketBy(self.n_buckets, "url").sortBy("url").saveAsTable(table, "parquet", "append")
 
     def _register(self) -> str:
         """Make the folder known to the session's catalog, with its present files, and return the table's name."""
         folder = str(self._folder)
-        table, quoted = f"pages_{sha256(folder.encode()).hexdigest()[:32]}", folder.replace("\\", "\\\\").replace("'", "\\'")
+        table = f"pages_{sha256(folder.encode()).hexdigest()[:32]}"
+        quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
         self._folder.make_folder()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_STORED.toDDL()}) USING parquet "

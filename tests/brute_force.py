@@ -153,7 +153,7 @@ def reconciled_alerts(saved, replayed):
         for row in alerts:
             sides[tuple(row[name] for name in key)][side].append(row["filter"] or "")
     for values, (old, new) in sides.items():
-        before, after = (Counter(label for text in texts for label in text.split(", ") if label) for texts in (old, new))
+        before, after = (Counter(filter(None, ", ".join(texts).split(", "))) for texts in (old, new))
         same = len(old) == len(new) and before == after
         yield dict(zip(key, values, strict=True)) | {
             "status": "saved_only" if not new else "replayed_only" if not old else "same" if same else "differs",

@@ -30,7 +30,8 @@ def records(text):
 
 def test_a_file_is_cut_only_between_records_whatever_its_quotes(spark, tmp_path, small_splits):
     pieces = ['"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "\r", "x", "é😀"]
-    texts = {f"{seed}.csv": '"a\nb",c\n' + "".join(random.Random(seed).choices(pieces, k=25_000)) + "\n" for seed in (1, 2)}
+    bodies = ("".join(random.Random(seed).choices(pieces, k=25_000)) for seed in (1, 2))
+    texts = {f"{number}.csv": f'"a\nb",c\n{body}\n' for number, body in enumerate(bodies)}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
     blocks = rows(csv_blocks(spark, str(tmp_path), chunk_chars=12))
@@ -41,13 +42,13 @@ def test_a_file_is_cut_only_between_records_whatever_its_quotes(spark, tmp_path,
 
 
 def test_no_row_holds_a_whole_file(spark, tmp_path, small_splits):
-    lines = "".join(f'"two\nlines, ""{n}""",u{n},,company {n}\r\n' for n in range(3000))
+    lines = "".join(f'"two\nlines, ""{n}""",u{n},,firm {n}\r\n' for n in range(3000))
     (tmp_path / "large.csv").write_text(f"Note,URL,isin,name\r\n{lines}")
     (tmp_path / "other.csv").write_text("name,url,isin\nlast,u,ZZ1")
     (tmp_path / "empty.csv").write_text("")
     assert csv_blocks(spark, str(tmp_path), 2000).agg(F.max(F.length("records"))).first()[0] < 2100
     expected = [
-        {"name": f"company {n}", "url": f"u{n}", "isin": None, "attrs": [{"label": "note", "value": f'two\nlines, "{n}"'}]}
+        {"name": f"firm {n}", "url": f"u{n}", "isin": None, "attrs": [{"label": "note", "value": f'two\nlines, "{n}"'}]}
         for n in range(3000)
     ]
     expected.append({"name": "last", "url": "u", "isin": "ZZ1", "attrs": []})

@@ -66,7 +66,8 @@ def test_no_interval_has_more_than_two_bins(spark):
 def test_a_hot_symbol_is_joined_by_bins_in_time(spark, capsys):
     """A hundred thousand ISINs in turn: five billion pairs to a join on the symbol alone."""
     turns = spark.range(100_000).selectExpr("'NSE' AS exchange", "'HOT' AS symbol", "string(id) AS isin", "id")
-    overlaps = symbol_overlaps(turns.withColumn("date", F.expr("explode(sequence(date_from_unix_date(int(id)), date_from_unix_date(int(id) + 1)))")))
+    first = F.date_from_unix_date(F.col("id").cast("int"))
+    overlaps = symbol_overlaps(turns.withColumn("date", F.explode(F.array(first, F.date_add(first, 1)))))
     assert column(overlaps.groupBy("n_days").count(), "n_days", "count") == [(1, 99_999)]
     overlaps.explain()
     assert not re.search("Cartesian|NestedLoop", capsys.readouterr().out)

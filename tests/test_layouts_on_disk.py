@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotesieve.operators.crawling import page_references
+from quotesieve.operators.crawling import page_references, references_by_url
 from quotesieve.operators.inspection import lookup_quotes
 from quotesieve.sources import checked_write, quote_index
 from quotesieve.sources.checked_write import ConservationError, write_checked
@@ -39,8 +39,9 @@ def test_archived_pages_are_joined_without_a_shuffle_in_a_later_session(spark, o
     later = spark.newSession()
     later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     archive, tables = PageArchive(later, tmp_path), Tables(later, odd_dir)
-    referring = [tables[name] for name in ("company_links", "search_results", "company_directory")]
-    archived, plain = (page_references(source, *referring) for source in (archive.read(), tables["site_pages"]))
+    references = references_by_url(*(tables[name] for name in ("company_links", "search_results", "company_directory")))
+    archived = page_references(archive.read(), archive.dealt_alike(references))
+    plain = page_references(tables["site_pages"], references)
     assert archive.n_buckets == 5 and shuffles_of(plain, "html") and not shuffles_of(archived, "html")
     assert_same_rows(archived, plain)
 
@@ -67,7 +68,9 @@ def index(request, spark, many_quotes, tmp_path_factory):
         return QuoteIndex.write(many_quotes, tmp_path_factory.mktemp("index") / "quotes", rows_per_group=2000)
 
 
-@pytest.mark.parametrize("wanted", [{"identifiers": ["isin1234"]}, {"identifiers": ["alt_id1234"]}, {"symbols": ["symbol1234"]}], ids=str)
+@pytest.mark.parametrize(
+    "wanted", [{"identifiers": ["isin1234"]}, {"identifiers": ["alt_id1234"]}, {"symbols": ["symbol1234"]}], ids=str
+)
 def test_a_lookup_of_one_security_reads_a_small_part(index, many_quotes, wanted):
     assert_same_rows(index.lookup(**wanted), lookup_quotes(many_quotes, **wanted))
     assert 50 <= rows_scanned(index.lookup(**wanted)) <= 4000

@@ -151,7 +151,8 @@ def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
 def test_keys_in_heavy_use_are_broadcast_and_the_others_shuffled(plain, plan_of):
     plain.conf.set(MAX_BROADCAST_ROWS_KEY, "10")
     rows = plain.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
-    joined = look_up_by_use(rows, rows.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")), "key", "n")
+    table = rows.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n_uses"))
+    joined = look_up_by_use(rows, table, "key", "n_uses")
     assert sorted(column(joined, "id", "least")) == [(n, n if n % 3 else 0) for n in range(3000)]
     assert re.search("SortMergeJoin.*LeftAnti", plan_of(joined), re.DOTALL)
 

@@ -15,7 +15,7 @@ from quotesieve.queries import watchlists
 from quotesieve.sources.tables import Tables
 from tests import brute_force
 from tests.odd_tables import DATES
-from tests.support import alert, assert_same_rows, column, day, frame, quote, rows
+from tests.support import alert, assert_same_rows, day, frame, quote, rows
 
 
 def company(name, isin, *sectors):
