@@ -1,7 +1,8 @@
 """NumPy helpers for tasks: rows of uneven length, runs of equal values, and compact arrays."""
 
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import wraps
 from itertools import chain
 from typing import Self
 
@@ -80,6 +81,17 @@ class Ragged:
         return Ragged.from_sizes(values, self.sizes + len(before) + len(after))
 
 
+def may_overflow(function: Callable) -> Callable:
+    """The function without warnings about infinite and undefined results. NumPy's own decorator can't be pickled."""
+
+    @wraps(function)
+    def run(*arguments, **options):
+        with np.errstate(over="ignore", invalid="ignore"):
+            return function(*arguments, **options)
+
+    return run
+
+
 def begins_run(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first or differs from the one before it."""
     begins = np.ones(len(values), bool)

@@ -2,77 +2,116 @@
 
 Vectors come as an integer ``vec_id`` and an array ``embedding``. One takes no part if it is null, empty or zero, or
 has a null or non-finite component. Rows without an id are left out, and of rows that share one, the greatest vector
-counts. Vectors meet only those of their own length. Other columns are ignored, and an empty table gives no rows.
+counts. Vectors meet only those of their own length, and a pair whose product overflows a double has no score and is
+left out. Other columns are ignored, and an empty table gives no rows.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotesieve.llm.arrays import compress, decompress
+from quotesieve.llm.arrays import compress, decompress, may_overflow
 from quotesieve.llm.corpus import one_per_id
-from quotesieve.llm.steps import keep
+from quotesieve.llm.ranking import best_per_query
+from quotesieve.llm.regions import by_length, find_centres, regions_of
+from quotesieve.llm.steps import Store, keep, working_tables
 from quotesieve.llm.tasks import table_maker
 from quotesieve.llm.vantage_tree import VantageTree
+from quotesieve.operators.joins import broadcast_if_small
 from quotesieve.schemas import BYTES, DOUBLE, INT, LONG, record
 
-INDEX = record(n_dims=INT, shard=INT, tree=BYTES)
+# A shard is one ``part`` of a region. ``centre`` is the mean of its vectors, and ``lot`` a hash between 0 and 1.
+INDEX = record(n_dims=INT, region=INT, part=INT, centre=BYTES, tree=BYTES, lot=DOUBLE)
+_SHARD = ["n_dims", "region", "part"]
 _FOUND = record(query_id=LONG, vec_id=LONG, score=DOUBLE)
 # What a vector's id and its places in a search count for, in components.
 _ROW_COMPONENTS = 64
+_MAX_REGIONS = 1024
+# Each wave of a search covers this many times as many shards as the one before.
+_GROWTH = 16
 
 
-def build_index(vectors: DataFrame, shard_components: int = 1 << 21) -> DataFrame:
-    """A stored table with one tree per shard. Every vector is in one, dealt by a hash of its id so that copies of one
-    vector spread like any others. A shard holds about ``shard_components`` numbers."""
-    index_table = table_maker(INDEX)
+class Effort(NamedTuple):
+    """How often a query has searched a shard, and been compared with a vector. A repeated task counts again."""
+
+    n_visits: Accumulator
+    n_compared: Accumulator
+
+    @classmethod
+    def new(cls, spark: SparkSession) -> "Effort":
+        return cls(spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0))
+
+
+def build_index(vectors: DataFrame, shard_components: int = 1 << 21, sample_components: int = 1 << 20) -> DataFrame:
+    """A stored table with one tree per shard of about ``shard_components`` numbers. Every vector is in one.
+
+    Vectors go to the region of their nearest centre. Centres are fitted on a sample of about ``sample_components``
+    numbers, which affects the speed of a search and not its exact result. A region that is too large for a shard is
+    dealt into parts by a hash of the id, so copies of one vector spread like any others.
+    """
+    usable = _usable(vectors)
+    total = usable.agg(_components()).first()[0] or 1
+    sample = usable.where(_lot("vec_id") < sample_components / total).toArrow().sort_by("vec_id")
+    per_row = min(math.ceil(total / shard_components), _MAX_REGIONS) / max(len(sample), 1)
+    centres = {n: find_centres(own, round(len(own) * per_row)) for n, (_, own) in by_length(sample).items()}
+    stored_shape = record(*INDEX[:-1])
 
     def build(shard: pa.Table) -> pa.Table:
-        tree = VantageTree.build(*_as_arrays(shard))
-        return index_table(shard["n_dims"][:1], shard["shard"][:1], [compress(part.ravel() for part in tree)])
+        ((_, matrix),) = by_length(shard).values()
+        tree = VantageTree.build(shard["vec_id"].to_numpy(), matrix)
+        parts = [(tree.vectors / len(matrix)).sum(axis=0).tobytes()], [compress(part.ravel() for part in tree)]
+        return table_maker(stored_shape)(*(shard[name][:1] for name in _SHARD), *parts)
 
-    dealt, _ = _deal(vectors, "shard", shard_components)
-    # Parquet would otherwise hold a hundred trees in memory before it first looks at their size.
-    return keep(dealt.groupBy("n_dims", "shard").applyInArrow(build, INDEX), "vantage-trees", maxRecordsPerFile=1)
+    def region(embeddings: pa.Array) -> pa.Array:
+        return regions_of(embeddings, centres)
+
+    with working_tables(vectors.sparkSession, "regions") as store:
+        placed = usable.withColumn("region", F.arrow_udf(region, INT).asNondeterministic()("embedding"))
+        sizes = store(placed.groupBy("n_dims", "region").agg(F.ceil(_components() / shard_components).alias("n_parts")))
+        sized = placed.join(broadcast_if_small(sizes, sizes.count()), ["n_dims", "region"], "left")
+        dealt = sized.withColumn("part", F.pmod(F.hash("vec_id"), F.coalesce("n_parts", F.lit(1))).cast("int"))
+        trees = dealt.groupBy(*_SHARD).applyInArrow(build, stored_shape).withColumn("lot", _lot(*_SHARD))
+        # Parquet would otherwise hold a hundred trees in memory before it first looks at their size.
+        return keep(trees, "vantage-trees", maxRecordsPerFile=1)
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, block_components: int = 1 << 19
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    factor: float = 1.0,
+    block_components: int = 1 << 22,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products, except with its own id.
 
-    Ranks count from 1, ties go to the smaller ``vec_id``, and scores are exact in double precision. Queries are dealt
-    into blocks of about ``block_components`` numbers, and a task searches one tree for one block.
+    Ranks count from 1, ties go to the smaller ``vec_id``, and scores are exact in double precision.
+
+    Trees stay in the tasks that read them, and queries are broadcast in blocks of about ``block_components`` numbers.
+    A query first searches its home, the region with the most promising centre, and then the other shards in growing
+    waves. Its k-th score so far is a floor, by which it skips whole shards and nodes, and below which nothing is
+    shuffled. On vectors without structure little can be skipped, and a search costs nearly as much as a scan.
 
     The search is exact unless a ``factor`` above 1 is given, which relaxes the trees' pruning. No such factor is safe
     for all data: where the vectors' norms differ, it can lose most neighbours. Measure its :func:`recall` first.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor must be at least 1")
-    found_table = table_maker(_FOUND)
-
-    def search(trees: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(trees) or not len(block):
-            return found_table()
-        (ids, vectors, vantages, shells), n_dims = decompress(trees["tree"][0].as_py()), trees["n_dims"][0].as_py()
-        tree = VantageTree(ids, vectors.reshape(-1, n_dims), vantages.reshape(-1, n_dims + 1), shells.reshape(-1, 2))
-        query_ids, query_vectors = _as_arrays(block.sort_by("vec_id"))
-        best = tree.search(query_ids, query_vectors, min(k, len(ids)), factor)
-        rows, places = np.nonzero(best.scores > -np.inf)
-        return found_table(query_ids[rows], best.ids[rows, places], best.scores[rows, places])
-
-    def for_each(rows: DataFrame, name: str, last: int) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(last)))).groupBy("n_dims", "shard", "block")
-
-    blocks, n_blocks = _deal(queries, "block", block_components)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    found = for_each(index, "block", n_blocks - 1).cogroup(for_each(blocks, "shard", last_shard))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.applyInArrow(search, _FOUND).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    spark, usable = index.sparkSession, _usable(queries)
+    settings, n_shards = _Settings(k, factor, effort or Effort.new(spark)), index.count()
+    n_blocks = math.ceil((usable.agg(_components() + 2 * k * F.count("*")).first()[0] or 1) / block_components)
+    with working_tables(spark, "neighbours") as store:
+        dealt = store(usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks)).repartition(n_blocks, "block"))
+        blocks = (dealt.where(F.col("block") == number).toArrow() for number in range(n_blocks))
+        results = [_search_block(index, n_shards, block, settings, store) for block in blocks]
+        return keep(reduce(DataFrame.union, results), "neighbours")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -82,18 +121,93 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return n_hits / n_wanted if n_wanted else 1.0
 
 
-def _deal(vectors: DataFrame, name: str, components: int) -> tuple[DataFrame, int]:
-    """The vectors that take part, with ``n_dims`` and their group's number as ``name``, and the number of groups."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The vectors that take part, with their length as ``n_dims``."""
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     # Spark sorts NaN above infinity.
     least, greatest = F.array_min("embedding"), F.array_max("embedding")
     is_whole = F.size(F.array_compact("embedding")) == F.size("embedding")
     takes_part = is_whole & (least > -math.inf) & (greatest < math.inf) & ((least != 0) | (greatest != 0))
-    usable = one_per_id(typed, "vec_id", "embedding").where(takes_part).withColumn("n_dims", F.size("embedding"))
-    total = usable.agg(F.sum(F.col("n_dims") + _ROW_COMPONENTS)).first()[0] or 1
-    n_groups = math.ceil(total / components)
-    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int")), n_groups
-
-
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    return one_per_id(typed, "vec_id", "embedding").where(takes_part).withColumn("n_dims", F.size("embedding"))
+
+
+def _components() -> Column:
+    return F.sum(F.col("n_dims") + _ROW_COMPONENTS)
+
+
+def _lot(*names: str) -> Column:
+    return F.pmod(F.xxhash64(*names), F.lit(2**32)) / 2**32
+
+
+class _Settings(NamedTuple):
+    k: int
+    factor: float
+    effort: Effort
+
+
+class _Queries(NamedTuple):
+    """Queries of one length by ascending id, with the region of each one's home and its k-th score so far."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    homes: np.ndarray
+    floors: np.ndarray
+
+
+@may_overflow
+def _with_homes(block: pa.Table, index: DataFrame) -> dict[int, _Queries]:
+    block, found = block.sort_by("vec_id"), {}
+    lengths = by_length(block)
+    # One row per region. All lengths together have about ``_MAX_REGIONS`` more than one each.
+    regions = sorted(index.where((F.col("part") == 0) & F.col("n_dims").isin(*lengths)).drop("tree").collect())
+    for n_dims, (places, vectors) in lengths.items():
+        own = [(row.region, np.frombuffer(row.centre)) for row in regions if row.n_dims == n_dims]
+        numbers, centres = map(np.array, zip(*own or [(-1, np.zeros(n_dims))], strict=True))
+        homes = np.concatenate([(some @ centres.T).argmax(axis=1) for some in np.array_split(vectors, len(centres))])
+        ids = block["vec_id"].to_numpy()[places]
+        found[n_dims] = _Queries(ids, vectors, numbers[homes], np.full(len(ids), -np.inf))
+    return found
+
+
+def _search_block(index: DataFrame, n_shards: int, block: pa.Table, settings: _Settings, store: Store) -> DataFrame:
+    queries = _with_homes(block, index)
+
+    def improved(best: DataFrame | None, shards: Column) -> DataFrame:
+        sent = index.sparkSession.sparkContext.broadcast(queries)
+        found = index.where(shards).mapInArrow(partial(_search_shards, sent, settings, best is None), _FOUND)
+        candidates = found if best is None else found.union(best.drop("rank"))
+        best = store(best_per_query(candidates, "query_id", "vec_id", settings.k, n_shards))
+        sent.destroy()
+        return best
+
+    best, start, end = improved(None, F.col("part") == 0), 0, _GROWTH
+    while start < n_shards:
+        kth = best.where(F.col("rank") == settings.k).toArrow()
+        for own in queries.values():
+            _, places, rows = np.intersect1d(own.ids, kth["query_id"].to_numpy(), return_indices=True)
+            own.floors[places] = kth["score"].to_numpy()[rows]
+        best = improved(best, (F.col("lot") >= start / n_shards) & (F.col("lot") < end / n_shards))
+        start, end = end, end * _GROWTH
+    return best
+
+
+def _search_shards(
+    sent: Broadcast, settings: _Settings, at_home: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Search each shard for the queries whose home it is, or else for the others that it may have something for."""
+    for shard in (row for batch in batches for row in batch.to_struct_array()):
+        n_dims, region, part = (shard[name].as_py() for name in _SHARD)
+        if (queries := sent.value.get(n_dims)) is None:
+            continue
+        ids, vectors, vantages, shells = decompress(shard["tree"].as_buffer())
+        tree = VantageTree(ids, vectors.reshape(-1, n_dims), vantages.reshape(-1, n_dims + 1), shells.reshape(-1, 2))
+        is_due = ((queries.homes == region) & (part == 0)) == at_home
+        chosen = np.flatnonzero(is_due & tree.may_reach(queries.vectors, queries.floors))
+        if len(chosen):
+            query_ids, query_vectors, _, floors = (values[chosen] for values in queries)
+            best = tree.search(query_ids, query_vectors, min(settings.k, len(ids)), settings.factor, floors)
+            settings.effort.n_visits.add(len(chosen))
+            settings.effort.n_compared.add(best.n_compared)
+            rows, places = np.nonzero(np.isfinite(best.scores) & (best.scores >= floors[:, None]))
+            found = table_maker(_FOUND)(query_ids[rows], best.ids[rows, places], best.scores[rows, places])
+            yield from found.to_batches()

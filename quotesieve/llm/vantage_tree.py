@@ -9,15 +9,18 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from quotesieve.llm.arrays import may_overflow
+
 _LEAF_SIZE = 64
 # Distances lie between 0 and 2 and, being square roots of rounded sums, are right to within this much.
 _ROUNDING = 1e-6
 _PAIRS_AT_ONCE = 4096
 
 
+@may_overflow
 def _norms(vectors: np.ndarray) -> np.ndarray:
     greatest = np.abs(vectors).max(axis=1)
-    return greatest * np.linalg.norm(vectors / greatest[:, None], axis=1)
+    return np.minimum(greatest * np.linalg.norm(vectors / greatest[:, None], axis=1), np.finfo(float).max)
 
 
 def _distances(cosines: np.ndarray) -> np.ndarray:
@@ -55,13 +58,26 @@ class VantageTree(NamedTuple):
             extents += [(start, start + half), (start + half, end)]
         return cls(ids[order], vectors[order], vantages, shells)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> "Search":
+    @may_overflow
+    def may_reach(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Whether any vector may score as much as each query's floor, judging by a ball that holds them all."""
+        scale, query_norms = _norms(self.vectors).max(), _norms(queries)
+        centre = (self.vectors / scale).mean(axis=0)
+        radius = np.linalg.norm(self.vectors / scale - centre, axis=1).max()
+        at_most = np.minimum(queries / query_norms[:, None] @ centre + radius, 1)
+        return at_most + _ROUNDING >= floors / query_norms / scale
+
+    @may_overflow
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float, floors: np.ndarray | float = -np.inf
+    ) -> "Search":
         """The ``k`` best points for all queries at once, never the one with the query's own id.
 
         A query skips a node if the triangle inequality puts all its points farther away than ``1 / factor`` times
-        the k-th best distance so far. With a factor of 1 nothing that matters is skipped.
+        the k-th best distance so far. With a factor of 1 nothing that matters is skipped. Points that score less
+        than the query's floor don't matter.
         """
-        search = Search(self, query_ids, queries, k)
+        search = Search(self, query_ids, queries, k, floors)
         everyone, home = np.arange(len(queries)), np.empty(len(queries), np.int64)
 
         def children(node: int, start: int, end: int, rows: np.ndarray) -> zip:
@@ -95,12 +111,12 @@ class VantageTree(NamedTuple):
 class Search:
     """The best ``ids`` and ``scores`` so far for each query, best first. An empty place has minus infinity."""
 
-    def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray):
         self._tree, self._query_ids, self._queries = tree, query_ids, queries
         self._query_norms, self._scale = _norms(queries), _norms(tree.vectors).max()
         self.directions = queries / self._query_norms[:, None]
         self.ids, self.scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
-        self.radii, self.n_compared = np.full(len(queries), np.inf), 0
+        self.radii, self.n_compared = _distances(floors / self._query_norms / self._scale), 0
 
     def scan(self, start: int, end: int, rows: np.ndarray) -> None:
         """Offer the points of one leaf to the queries ``rows``."""
@@ -117,9 +133,11 @@ class Search:
         for first in range(0, len(pairs), _PAIRS_AT_ONCE):
             row, point = pairs[first : first + _PAIRS_AT_ONCE].T
             scores[row, point] = np.cumsum(self._queries[rows[row]] * vectors[point], axis=1)[:, -1]
+        scores[~np.isfinite(scores)] = -np.inf
 
         ids = np.hstack((self.ids[rows], np.broadcast_to(ids, scores.shape)))
         scores = np.hstack((self.scores[rows], scores))
         best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
         self.ids[rows], self.scores[rows] = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
-        self.radii[rows] = _distances(self.scores[rows, -1] / self._query_norms[rows] / self._scale)
+        reached = _distances(self.scores[rows, -1] / self._query_norms[rows] / self._scale)
+        self.radii[rows] = np.minimum(self.radii[rows], reached)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotesieve.llm.neighbours import build_index, nearest_neighbours, recall
+from quotesieve.llm.neighbours import Effort, build_index, nearest_neighbours, recall
 from quotesieve.llm.vantage_tree import VantageTree
 from tests.llm import brute_force
 from tests.support import column
@@ -14,7 +14,7 @@ from tests.support import column
 
 def frame(spark, given):
     vectors = spark.createDataFrame(given, "vec_id long, embedding array<double>")
-    return vectors.withColumns({name: F.lit("other") for name in ("shard", "block", "score", "rank", "n_dims")})
+    return vectors.withColumns({name: F.lit("other") for name in ("region", "block", "score", "rank", "n_dims")})
 
 
 def found_rows(result):
@@ -68,6 +68,23 @@ def test_by_default_no_neighbour_is_lost_when_lengths_differ(spark, lengths):
     assert found == exact
 
 
+def test_whole_shards_of_other_clusters_are_skipped(spark):
+    generator = np.random.default_rng(5)
+    centres = generator.normal(size=(30, 32))
+    clustered = centres[generator.integers(30, size=3000)] + generator.normal(0, 0.1, (3000, 32))
+    vectors, effort = dict(enumerate(clustered.tolist())), Effort.new(spark)
+    table = frame(spark, list(vectors.items()))
+    index = build_index(table, shard_components=8000)
+    found = nearest_neighbours(index, table.where("vec_id % 100 = 0"), k=5, effort=effort)
+    assert found_rows(found) == brute_force.nearest_neighbours(vectors, range(0, 3000, 100), 5)
+    assert index.count() > 30 and effort.n_visits.value < 0.2 * 30 * index.count()
+
+
+def test_a_pair_whose_product_overflows_is_left_out(spark):
+    table = frame(spark, [(0, [1e200, 1e200]), (1, [1e200, -1e200]), (2, [1e308, 1.7e308]), (3, [1.0, 2.0])])
+    assert found_rows(nearest_neighbours(build_index(table), table.where("vec_id = 0"))) == [(0, 1, 3, 1e200 + 2e200)]
+
+
 @pytest.mark.parametrize("given", [[], [(0, [1.0])], [(0, None)]])
 def test_nothing_to_find(spark, given):
     table = frame(spark, given)
