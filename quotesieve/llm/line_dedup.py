@@ -12,20 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quotesieve.functions.logic import is_true
 from quotesieve.functions.tasks import map_rows
 from quotesieve.llm.corpus import texts_of
 from quotesieve.llm.patience import align
 from quotesieve.llm.spans import cut_spans, merge_spans
 from quotesieve.llm.steps import keep, working_tables
-from quotesieve.operators.joins import bloom_join, broadcast_if_small, look_up
+from quotesieve.operators.joins import bloom_join, look_up
 from quotesieve.schemas import BYTES, INT, LONG, record
 
 # One distinct line of one document: its hash, its bytes, and line number, start and end of each occurrence in turn.
 # A run of several lines has no size.
 _LINES = record(doc_id=LONG, line=BYTES, size=INT, places=ArrayType(INT))
 _SPANS = record(doc_id=LONG, start=LONG, end=LONG)
-# Each pass reaches this many times as many of a seed's holders as the one before.
-_GROWTH = 16
 
 
 class _Line(NamedTuple):
@@ -40,41 +39,29 @@ def repeated_line_blocks(docs: DataFrame, min_block_bytes: int = 50, rare_docume
     """``(doc_id, start, end)``: the bytes of the blocks that each document has in common with one of a smaller id.
 
     Lines end at line feeds, and are compared by a 128-bit hash without the white space around them. Blank lines are
-    passed over. The result is that of aligning each document with every earlier one by patience diff. A block is a
-    run of lines that are aligned and consecutive in both, with ``min_block_bytes`` in all, and takes the line feed
-    after it along. The earlier document keeps its copy. An alignment keeps the order of lines, so of two blocks that
-    have changed places, one stays unless another earlier document aligns with it.
-
-    Only pairs that can add to the result are aligned. Every block is covered by seeds that both documents have:
-    lines of its least size, and shortest runs of lines. A document first meets the first holder of each of its seeds.
-    While a seed is left over, it meets ever more of the other earlier holders, and in the end all. A seed of at most
-    ``rare_documents`` documents has them tried at once; that number changes the cost, but never the result.
-
-    Texts that are null or empty have no blocks, long ones are aligned whole, and repeats within one document stay.
-    Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty table
-    gives no rows.
+    passed over. A block is a run of lines that are consecutive in both documents, with ``min_block_bytes`` in all, and
+    takes the line feed after it along. The earlier document keeps its copy. Every block is covered by *seeds* that
+    both have: lines of its least size, and shortest runs of lines.
+
+    A line is rare if at most ``rare_documents`` have it. All documents that share a seed with a rare line are aligned
+    by patience diff, each pair once, and aligned blocks go. An alignment keeps the order of lines, so of two blocks
+    that have changed places, one may stay. A seed without a rare line is boilerplate, and says nothing about which
+    documents belong together. It is aligned on its own with its place in its first holder, and goes from all others.
+
+    Texts that are null or empty have no blocks, and repeats within one document stay. A long text is aligned whole, at
+    up to thirty times its size in memory. Rows without an id are left out, rows that share one count once, other
+    columns are ignored, and an empty table gives no rows.
     """
     with working_tables(docs.sparkSession, "lines") as store:
         hashed = store(map_rows(texts_of(docs), partial(_lines_and_runs, min_bytes=min_block_bytes), _LINES))
         shared = store(_with_first_holder(hashed))
-        lines = shared.where("size IS NOT NULL")
-        seeds = shared.where(F.col("size").isNull() | (F.col("size") >= min_block_bytes)).where("doc_id != first_id")
-
-        def blocks(pairs: DataFrame, their_lines: DataFrame) -> DataFrame:
-            aligned = partial(_aligned_blocks, min_bytes=min_block_bytes)
-            return map_rows(_common_lines(pairs, their_lines), aligned, _SPANS)
-
-        spans = store(merge_spans(blocks(seeds.selectExpr("doc_id AS later", "first_id AS earlier").distinct(), lines)))
-        # A seed of two documents has no other holder to try.
-        left_over, turns = _occurrences(seeds.where("n_documents > 2")), range(max(rare_documents, 1))
-        while True:
-            left_over = store(_uncovered(left_over.where(F.col("n_documents") > turns.start), spans))
-            if not (n_left := left_over.count()):
-                return keep(spans, "line-blocks")
-            pairs = store(_further_pairs(left_over, n_left, seeds, turns))
-            paired = bloom_join(lines, pairs.select(F.explode(F.array("later", "earlier")).alias("doc_id")))
-            spans = store(merge_spans(spans.union(blocks(pairs, paired))))
-            turns = range(turns.stop, turns.stop * _GROWTH)
+        seeds = store(_seeds(shared, min_block_bytes, rare_documents))
+        pairs = store(_partners(seeds.where("has_rare_line")))
+        paired = pairs.select(F.explode(F.array("later", "earlier")).alias("doc_id"))
+        common = _common_lines(pairs, bloom_join(shared.where("size IS NOT NULL"), paired))
+        aligned = map_rows(common, partial(_aligned_blocks, min_bytes=min_block_bytes), _SPANS)
+        boilerplate = seeds.where("NOT has_rare_line AND doc_id != first_id").select(*_SPANS.names)
+        return keep(merge_spans(aligned.union(boilerplate)), "line-blocks")
 
 
 def remove_repeated_lines(docs: DataFrame, **options) -> DataFrame:
@@ -125,29 +112,24 @@ def _with_first_holder(lines: DataFrame) -> DataFrame:
     return look_up(lines, holders.where("n_documents > 1"), ["line"], "inner")
 
 
-def _occurrences(seeds: DataFrame) -> DataFrame:
+def _seeds(shared: DataFrame, min_bytes: int, rare_documents: int) -> DataFrame:
+    """Each occurrence of a shared seed, with its ``start`` and ``end`` and whether it ``has_rare_line``."""
+    is_seed = F.col("size").isNull() | (F.col("size") >= min_bytes)
+    is_rare_line = F.col("size").isNotNull() & (F.col("n_documents") <= rare_documents)
     extents = "transform(sequence(1, size(places) - 2, 3), n -> struct(places[n] AS start, places[n + 1] AS end))"
-    return seeds.select("doc_id", "line", "n_documents", F.inline(F.expr(extents)))
-
-
-def _uncovered(occurrences: DataFrame, spans: DataFrame) -> DataFrame:
-    """The occurrences of seeds that don't lie wholly within one of the merged ``spans``."""
-    is_span = F.col("line").isNull()
-    reach = F.max(F.when(is_span, F.col("end")).otherwise(0)).over(Window.partitionBy("doc_id").orderBy("start"))
-    marked = occurrences.unionByName(spans, allowMissingColumns=True).withColumn("reach", reach)
-    return marked.where(~is_span & (F.col("end") > F.col("reach"))).drop("reach")
-
-
-def _further_pairs(left_over: DataFrame, n_left: int, seeds: DataFrame, turns: range) -> DataFrame:
-    """Each document with those earlier holders of its left-over seeds whose turn is among ``turns``.
-
-    A turn lies below the seed's number of documents. It is drawn by a hash of the holder's id, so that a document
-    comes early for all its seeds or for none, and no seed's holders are gathered to be numbered.
-    """
-    turn = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32 * F.col("n_documents")
-    holders = seeds.where((turn >= turns.start) & (turn < turns.stop)).selectExpr("line", "doc_id AS earlier")
-    wanted = broadcast_if_small(left_over.selectExpr("line", "doc_id AS later").distinct(), n_left)
-    return holders.join(wanted, "line").where("earlier < later").select("later", "earlier").distinct()
+    occurrences = shared.where(is_seed | is_rare_line).select("*", F.inline(F.expr(extents)))
+    from_the_end = Window.partitionBy("doc_id").orderBy(F.desc("start"))
+    next_rare = F.min(F.when(is_rare_line, F.col("start"))).over(from_the_end)
+    marked = occurrences.withColumn("has_rare_line", is_true(next_rare < F.col("end")))
+    return marked.where(is_seed).select("doc_id", "line", "first_id", "start", "end", "has_rare_line")
+
+
+def _partners(seeds: DataFrame) -> DataFrame:
+    """The distinct pairs ``(later, earlier)`` that share one of the seeds, none of which has many holders."""
+    # Copies share many seeds, so each set of holders is paired only once.
+    holders = seeds.groupBy("line").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).select("ids").distinct()
+    later = holders.select("ids", F.posexplode("ids").alias("n_earlier", "later"))
+    return later.select("later", F.explode(F.slice("ids", 1, F.col("n_earlier"))).alias("earlier")).distinct()
 
 
 def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:

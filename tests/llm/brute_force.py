@@ -5,7 +5,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import combinations, groupby
+from itertools import combinations, groupby, islice
 
 
 def shingle_set(text, width=5):
@@ -91,10 +91,11 @@ def terms(text):
 
 def bm25_ranking(documents, queries, k=50, k1=20, b=50):
     counts = {doc_id: Counter(terms(text)) for doc_id, text in documents.items() if terms(text)}
-    lengths, frequencies = {n: own.total() for n, own in counts.items()}, Counter(t for own in counts.values() for t in own)
+    lengths = {doc_id: own.total() for doc_id, own in counts.items()}
+    holders = Counter(term for own in counts.values() for term in own)
     n_terms, found = sum(lengths.values()), []
     for query_id, text in queries.items():
-        weights = {t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * frequencies[t] + 1))) for t in terms(text)}
+        weights = {t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holders[t] + 1))) for t in terms(text)}
         scores = []
         for doc_id, own in counts.items():
             norm = 100 - b + b * lengths[doc_id] * len(counts) // n_terms
@@ -175,3 +176,81 @@ def url_scores(urls, rules):
     rejected, accepted = CharacterModel(trained("block")), CharacterModel(trained("allow") - trained("block"))
     texts = {url: lower_ascii(url) for url in urls}
     return {url: rejected.mean_log_likelihood(text) - accepted.mean_log_likelihood(text) for url, text in texts.items()}
+
+
+def patience_matches(a, b):
+    """Patience diff by plain recursion, over lists of ``(place, line)``. Returns pairs of places."""
+    n_equal = next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x[1] != y[1]), min(len(a), len(b)))
+    if n_equal:
+        return [(a[n][0], b[n][0]) for n in range(n_equal)] + patience_matches(a[n_equal:], b[n_equal:])
+    ending = []
+    while a and b and a[-1][1] == b[-1][1]:
+        ending, a, b = [(a[-1][0], b[-1][0]), *ending], a[:-1], b[:-1]
+    common = {line for _, line in a} & {line for _, line in b}
+    places = [[[n for n, (_, own) in enumerate(side) if own == line] for side in (a, b)] for line in common]
+    unique = [sides for sides in places if len(sides[0]) == len(sides[1]) == 1]
+    chains = [[]]
+    for i, j in sorted(pair for sides in unique or places for pair in zip(*sides, strict=False)):
+        chains.insert(0, [*max((chain for chain in chains if not chain or chain[-1][1] < j), key=len), (i, j)])
+    matches, after_a, after_b = [], 0, 0
+    for i, j in max(chains, key=len):
+        matches += [*patience_matches(a[after_a:i], b[after_b:j]), (a[i][0], b[j][0])]
+        after_a, after_b = i + 1, j + 1
+    return matches + (patience_matches(a[after_a:], b[after_b:]) if matches else []) + ending
+
+
+def line_seeds(lines, min_bytes):
+    """``(first, end)`` of long lines, two long neighbours, and the shortest runs that a short line begins or ends."""
+    for place, line in enumerate(lines):
+        onward = ((place, end) for end in range(place + 1, len(lines) + 1))
+        backward = ((first, place + 1) for first in range(place, -1, -1))
+        for runs in (onward, backward):
+            yield from islice((run for run in runs if sum(map(len, lines[slice(*run)])) >= min_bytes), 1)
+        if place and min(len(lines[place - 1]), len(line)) >= min_bytes:
+            yield place - 1, place + 1
+
+
+def without_repeated_lines(documents, min_bytes=50, rare_documents=20):
+    whole = {doc_id: re.findall(rb"[^\n]*\n|[^\n]+", text.encode()) for doc_id, text in sorted(documents.items())}
+    lines = {doc_id: [line.strip() for line in own if line.strip()] for doc_id, own in whole.items()}
+    n_holders, holders, kept = Counter(line for own in lines.values() for line in set(own)), defaultdict(set), {}
+    for doc_id, own in lines.items():
+        partners, gone = set(), []
+        for first, end in line_seeds(own, min_bytes):
+            earlier = holders[tuple(own[first:end])] - {doc_id}
+            holders[tuple(own[first:end])].add(doc_id)
+            if min(map(n_holders.get, own[first:end])) <= rare_documents:
+                partners |= earlier
+            elif earlier:
+                gone.append((first, end))
+        for other in map(lines.get, partners):
+            common, firsts = set(other) & set(own), {}
+            for i, j in patience_matches(*([x for x in enumerate(side) if x[1] in common] for side in (other, own))):
+                firsts[i + 1, j + 1] = firsts.pop((i, j), j)
+            gone += [(first, end) for (_, end), first in firsts.items() if sum(map(len, own[first:end])) >= min_bytes]
+        places = [place for place, line in enumerate(whole[doc_id]) if line.strip()]
+        cut = {place for first, end in gone for place in range(places[first], places[end - 1] + 1)}
+        kept[doc_id] = b"".join(line for place, line in enumerate(whole[doc_id]) if place not in cut).decode()
+    return kept
+
+
+def identified_language(machines, text):
+    """Language, family and score by the two stages, from the rows of a model's table."""
+    if not any(character.isalpha() for character in text or ""):
+        return "und", None, 0
+    data = f" {text.lower()}   ".encode()
+    grams = [int.from_bytes(data[start : start + n], "little") for start in range(len(data) - 3) for n in (1, 2, 3, 4)]
+    counts = Counter(gram * 0x9E3779B1 % 2**32 >> 19 for gram in grams)
+
+    def value(machine):
+        weights = memoryview(machine["weights"]).cast("f")
+        return weights[-1] + sum(weights[bucket] * math.sqrt(n / len(grams)) for bucket, n in counts.items())
+
+    best, second, *_ = sorted((-value(row), row["family"], row["language"]) for row in machines if row["rival"] is None)
+    margins = defaultdict(list)
+    for duel in (row for row in machines if row["family"] == best[1] and row["rival"]):
+        margins[duel["language"]].append(value(duel))
+        margins[duel["rival"]].append(-value(duel))
+    standings = [(-sum(margin > 0 for margin in own), -min(own), language) for language, own in margins.items()]
+    _, narrowest, language = min(standings, default=(0, -math.inf, best[2]))
+    return language, best[1], math.tanh(max(min(second[0] - best[0], -2 * narrowest), 0))

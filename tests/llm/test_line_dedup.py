@@ -7,8 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quotesieve.llm import line_dedup
 from quotesieve.llm.line_dedup import remove_repeated_lines, shortest_runs
 from quotesieve.llm.patience import align
+from tests.llm import brute_force
 from tests.llm.support import by_id, docs_frame, odd_corpus, prose
 
 A, B, C, D, E, F, G, H = (prose(seed, 15) for seed in range(8))
@@ -96,35 +98,41 @@ def test_long_lines_in_order_stay_only_where_they_come_first(spark):
 @pytest.mark.parametrize("n_copies", [1, 40])
 def test_copies_go_whole_although_their_lines_came_first_in_another_order(spark, n_copies):
     first, second, *copies = cleaned(spark, [f"{A}\n{B}\n", *[f"{B}\n{A}\n"] * (1 + n_copies)])
-    assert first == f"{A}\n{B}\n" and second in (f"{A}\n", f"{B}\n")
+    assert first == f"{A}\n{B}\n" and second in ((f"{A}\n", f"{B}\n") if n_copies == 1 else ("",))
     assert copies == [""] * n_copies
 
 
-def test_the_one_holder_among_many_that_aligns_is_found(spark):
+def test_frequent_lines_go_in_any_order(spark):
     texts = [f"{B}\nown {n}\n{A}\n" if n in (57, 99) else f"{A}\nown {n}\n{B}\n" for n in range(100)]
     found = cleaned(spark, texts, rare_documents=2)
-    assert [n for n, text in enumerate(found) if text != f"own {n}\n"] == [0, 57]
+    assert [n for n, text in enumerate(found) if text != f"own {n}\n"] == [0]
 
 
-def left_by_every_alignment(text, earlier_texts):
-    lines, gone = text.splitlines(keepends=True), set()
-    places = [place for place, line in enumerate(lines) if line.strip()]
-    own = [lines[place].strip() for place in places]
-    for earlier in earlier_texts:
-        other, blocks = [line for line in earlier.splitlines() if line], {}
-        left, right = ([n for n, line in enumerate(a) if line in b] for a, b in ((other, own), (own, other)))
-        for i, j in align([other[n] for n in left], [own[n] for n in right]):
-            blocks[left[i], right[j]] = [*blocks.pop((left[i] - 1, right[j] - 1), ()), right[j]]
-        for block in blocks.values():
-            if sum(len(own[n].encode()) for n in block) >= 50:
-                gone.update(range(places[block[0]], places[block[-1]] + 1))
-    return "".join(line for place, line in enumerate(lines) if place not in gone)
+@given(st.lists(st.integers(0, 6)), st.lists(st.integers(0, 6)))
+def test_an_alignment_is_that_of_plain_recursion(a, b):
+    assert align(a, b) == brute_force.patience_matches(list(enumerate(a)), list(enumerate(b)))
 
 
-def test_the_result_is_that_of_aligning_all_pairs(spark):
+@pytest.mark.parametrize("rare_documents", [50, 150], ids=["some_lines_rare", "all_lines_rare"])
+def test_the_result_is_that_of_plain_python(spark, rare_documents):
     generator, lines = random.Random(1), [A, B, C, D, E, "", "", "}", *(letter * 26 for letter in "wxyz")]
     texts = ["\n".join(generator.choices(lines, k=generator.randint(1, 9))) for _ in range(150)]
-    assert cleaned(spark, texts) == [left_by_every_alignment(text, texts[:n]) for n, text in enumerate(texts)]
+    expected = brute_force.without_repeated_lines(dict(enumerate(texts)), rare_documents=rare_documents)
+    assert cleaned(spark, texts, rare_documents=rare_documents) == list(expected.values())
+
+
+def test_logs_are_aligned_only_where_they_share_a_rare_line(spark, monkeypatch):
+    generator, events = random.Random(2), [f"status of unit {n}" for n in range(8)]
+    texts = ["\n".join([*generator.choices(events, k=100), prose(n // 2, 15)]) for n in range(400)]
+    common_lines, aligned = line_dedup._common_lines, []
+
+    def recording(pairs, lines):
+        aligned.extend(pairs.collect())
+        return common_lines(pairs, lines)
+
+    monkeypatch.setattr(line_dedup, "_common_lines", recording)
+    assert cleaned(spark, texts) == list(brute_force.without_repeated_lines(dict(enumerate(texts))).values())
+    assert sorted(aligned) == [(n + 1, n) for n in range(0, 400, 2)]
 
 
 def test_an_empty_table(spark):

@@ -84,16 +84,10 @@ def test_repeated_substrings(report, documents):
 
 
 def test_repeated_lines(report, documents):
-    found = by_id(report, "n_bytes", "n_removed", "kept_sha256")
-    seen_texts, seen_lines = set(), set()
-    for doc_id, text in sorted(documents.items()):
-        (n_bytes, n_removed, kept), lines = found[doc_id], {line.strip() for line in text.split("\n")} - {""}
-        if not lines & seen_lines:
-            assert (n_removed, kept) == (0, digest(text.encode()))
-        if text in seen_texts and n_bytes > 100:
-            assert n_removed == n_bytes
-        seen_texts.add(text)
-        seen_lines |= lines
+    kept = {doc_id: text.encode() for doc_id, text in brute_force.without_repeated_lines(documents).items()}
+    sizes = {doc_id: len(text.encode()) for doc_id, text in documents.items()}
+    expected = {doc_id: (size, size - len(kept[doc_id]), digest(kept[doc_id])) for doc_id, size in sizes.items()}
+    assert by_id(report, "n_bytes", "n_removed", "kept_sha256") == expected
 
 
 def test_piece_round_trip(report, documents):
@@ -133,9 +127,7 @@ def test_similar_embeddings(report, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_table(sample_dir, "embeddings")}
     vectors = {n: v for n, v in vectors.items() if v and None not in v and any(v) and all(map(math.isfinite, v))}
     exact = brute_force.nearest_neighbours(vectors, [n for n in vectors if n % 20 == 0], 20)
-    found = column(report, "query_id", "vec_id", "score")
-    assert len(found) == len(exact)
-    assert len(set(found) & {(query_id, vec_id, score) for query_id, _, vec_id, score in exact}) >= 0.95 * len(exact)
+    assert sorted(column(report, "query_id", "rank", "vec_id", "score")) == exact
 
 
 def test_url_verdicts(report, sample_dir):
