@@ -3,23 +3,32 @@
 With all sets in one order, rarest shingle first, two similar sets must share a shingle of their short prefixes. Sets
 are joined on those, pairs are thinned out by their sizes, by the positions of the shingle and by their suffixes, and
 what is left is intersected, once per pair. Shingles are compared by 64-bit hashes, and thresholds in integers.
+
+The suffix filter bounds the Hamming distance of two suffixes from below. It goes by a signature of fixed size (Sandes,
+Teodoro and Melo, 2020), so it runs inside the join, before a pair is shuffled or either set is fetched.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quotesieve.llm.corpus import texts_of, without
 from quotesieve.llm.shingles import ranked_shingle_sets
 from quotesieve.llm.steps import Store, keep, working_tables
+from quotesieve.llm.tasks import table_maker
 from quotesieve.operators.graphs import component_roots
-from quotesieve.operators.joins import look_up
-from quotesieve.schemas import LONG
+from quotesieve.operators.joins import look_up, tiled_join
+from quotesieve.schemas import INT, LONG, record
 
-_SUFFIX_FILTER_DEPTH = 2
+_SIGNATURE_WORDS = 16
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_SIGNED = record(set_id=LONG, size=LONG, own_group=LONG, shingle=LONG, left=INT, signature=ArrayType(LONG))
+_SETS_AT_ONCE = 256
 
 
 class SimilarPairs(NamedTuple):
@@ -44,9 +53,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, min_percent: int = 75
     with working_tables(docs.sparkSession, "jaccard-join") as store:
         join = _PrefixJoin(docs, width, min_percent, store)
         tried = store(join.pairs_with_leaders())
-        first_roots = component_roots(join.verify(tried))
+        first_roots = component_roots(join.verify(tried), store)
         rest = join.pairs_across(first_roots).join(tried, ["a", "b"], "left_anti")
-        roots = component_roots(join.verify(rest).select("a", "b").union(first_roots))
+        roots = component_roots(join.verify(rest).select("a", "b").union(first_roots), store)
         members = look_up(join.members, roots.withColumnRenamed("node", "set_id"), ["set_id"])
         groups = members.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id"))
         return keep(groups, "near-duplicates")
@@ -71,14 +80,14 @@ class _PrefixJoin:
     """The steps of the join over one corpus.
 
     A posting ``(size, set_id, left)`` stands for a prefix shingle of a set, which has ``left`` shingles from that
-    one on. A candidate is ``(a, b, left_a, left_b)``, with the smaller set as ``a`` and the postings' ``left`` of a
-    shingle that both have.
+    one on. A candidate is ``(a, b)``, with the smaller set as ``a``. Filters judge a pair as if the shingle on which
+    it was joined were the first that both have, which is true at least once.
     """
 
     def __init__(self, docs: DataFrame, width: int, min_percent: int, store: Store):
         if width < 1 or not 0 < min_percent <= 100:
             raise ValueError("width must be positive, and min_percent between 1 and 100")
-        self._percent = min_percent
+        self._percent, self._store = min_percent, store
         sets = store(ranked_shingle_sets(texts_of(docs), width, min_percent))
         copies = sets.where("digest IS NOT NULL")
         firsts = copies.groupBy("digest").agg(F.min("doc_id").alias("set_id"))
@@ -105,11 +114,7 @@ class _PrefixJoin:
         pairs = joined.select(F.least("posting", "other").alias("x"), F.greatest("posting", "other").alias("y"))
         sizes_fit = 100 * F.col("x.size") >= self._percent * F.col("y.size")
         enough_left = self._enough(F.least("x.left", "y.left"), F.col("x.size"), F.col("y.size"))
-        return (
-            pairs.where(sizes_fit & enough_left)
-            .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-            .agg(F.max("x.left").alias("left_a"), F.max("y.left").alias("left_b"))
-        )
+        return pairs.where(sizes_fit & enough_left).selectExpr("x.set_id AS a", "y.set_id AS b").distinct()
 
     def pairs_with_leaders(self) -> DataFrame:
         """Candidates of each set with the leaders of its prefix shingles.
@@ -124,65 +129,70 @@ class _PrefixJoin:
     def pairs_across(self, roots: DataFrame | None) -> DataFrame:
         """All candidates whose sets ``roots`` ``(node, root)`` doesn't already put in one group.
 
-        A set first meets the other groups that have its shingle, and only then their members. Pairs within a group
-        are thus never formed, and a group whose best member would fail the positional filter is passed over whole.
+        Where a group has several sets with a shingle, another set first meets the group and only then its members.
+        Pairs within a group are thus never formed, and a group whose best member would fail the positional filter is
+        passed over whole. The pairs of a frequent shingle are spread over the tasks in tiles.
         """
+        probes = self._store(self._contested_postings(roots))
+        # The smaller set of a pair needs only a shorter prefix, as its partner is at least as large.
+        size, left, apart = F.col("posting.size"), F.col("posting.left"), F.col("own_group") != F.col("group")
+        index = probes.where(self._enough(left, size, size)).toDF("shingle", "other", "group", "other_signature")
+        extremes = F.min("other.size").alias("least_size"), F.max("other.left").alias("most_left")
+        groups = index.groupBy("shingle", "group").agg(F.count("*").alias("n_sets"), *extremes)
+        crowds, least_size = self._store(groups.where("n_sets > 1")), F.col("least_size")
+        within_reach = apart & (least_size <= size) & self._enough(F.least(left, "most_left"), size, least_size)
+        met = self._store(tiled_join(probes, crowds, ["shingle"]).where(within_reach).select(*probes.columns, "group"))
+        alone = self._store(index.join(crowds, ["shingle", "group"], "left_anti"))
+        joined = tiled_join(probes, alone, ["shingle"]).unionByName(tiled_join(met, index, ["shingle", "group"]))
+
+        differing = " + ".join(f"bit_count(signature[{n}] ^ other_signature[{n}])" for n in range(_SIGNATURE_WORDS))
+        at_most = F.expr(f"(posting.left + other.left - ({differing})) div 2")
+        suffixes_fit = self._enough(at_most, size, F.col("other.size"))
+        return self._candidates(joined.where(apart & (F.col("other") < F.col("posting")) & suffixes_fit))
+
+    def _contested_postings(self, roots: DataFrame | None) -> DataFrame:
+        """``(shingle, posting, own_group, signature)`` for the prefix shingles that more than one group has."""
         sets = self._sets.withColumn("root", F.col("set_id"))
         if roots is not None:
             sets = self._sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        probes = self._postings(sets, F.coalesce("root", "set_id").alias("own_group"))
-        # The smaller set of a pair needs only a shorter prefix, as its partner is at least as large.
-        size, left = F.col("posting.size"), F.col("posting.left")
-        index = probes.where(self._enough(left, size, size)).toDF("shingle", "other", "group")
-        groups = index.groupBy("shingle", "group").agg(
-            F.min("other.size").alias("least_size"), F.max("other.left").alias("most_left")
-        )
-        met = look_up(probes, groups, ["shingle"], "inner").where(
-            (F.col("own_group") != F.col("group"))
-            & (F.col("least_size") <= size)
-            & self._enough(F.least(left, "most_left"), size, F.col("least_size"))
-        )
-        return self._candidates(met.join(index, ["shingle", "group"]).where("other < posting"))
+        postings = self._postings(sets, F.coalesce("root", "set_id").alias("own_group"))
+        shingles = postings.groupBy("shingle").agg((F.min("own_group") != F.max("own_group")).alias("is_contested"))
+        contested = look_up(postings, shingles.where("is_contested"), ["shingle"], "inner")
+        by_set = contested.groupBy("posting.set_id", "own_group").agg(F.collect_list("posting.left").alias("lefts"))
+        signed = by_set.join(self._sets, "set_id").mapInArrow(_signed_postings, _SIGNED)
+        return signed.select("shingle", F.struct("size", "set_id", "left").alias("posting"), "own_group", "signature")
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """``(a, b, similarity)`` for the candidates that reach the threshold."""
-        percent = self._percent
-
-        def overlaps(*columns: pa.Array) -> pa.Array:
-            return pa.array([_overlap(percent, *pair) for pair in zip(*map(_values, columns), strict=True)], pa.int64())
-
         for side in "ab":
             candidates = candidates.join(self._sets.toDF(side, f"size_{side}", f"shared_{side}"), side)
-        total = F.col("size_a") + F.col("size_b")
-        overlap = F.arrow_udf(overlaps, LONG).asNondeterministic()("shared_a", "shared_b", "left_a", "left_b", total)
-        links = candidates.withColumn("overlap", overlap)
-        links = links.where(self._enough(F.col("overlap"), F.col("size_a"), F.col("size_b")))
-        return links.select("a", "b", (F.col("overlap") / (total - F.col("overlap"))).alias("similarity"))
-
-
-def _values(column: pa.Array) -> list:
-    if pa.types.is_list(column.type):
-        return [row.values.to_numpy() for row in column]
-    return column.to_pylist()
+        # Spark moves no filter below a generator, and so doesn't intersect once for the filter and once for the result.
+        intersection = F.array_intersect("shared_a", "shared_b")
+        measured = candidates.withColumn("overlap", F.explode(F.array(F.size(intersection))))
+        overlap, size_a, size_b = map(F.col, ("overlap", "size_a", "size_b"))
+        links = measured.where(self._enough(overlap, size_a, size_b))
+        return links.select("a", "b", (overlap / (size_a + size_b - overlap)).alias("similarity"))
 
 
-def overlap_bound(first: np.ndarray, second: np.ndarray, depth: int = _SUFFIX_FILTER_DEPTH) -> int:
-    """The suffix filter: no fewer than two ascending arrays have in common, from a few binary searches.
+def suffix_signatures(shingles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row of bits for each suffix with one of the ascending ``lengths``, in which every shingle has flipped one.
 
-    Both are split at the middle value of one. On either side, they share at most what the shorter part holds.
+    A shingle that two suffixes share flips the same bit in both. So they differ in no more bits than shingles.
     """
-    if not (depth and len(first) and len(second)):
-        return min(len(first), len(second))
-    middle = len(first) // 2
-    place = int(second.searchsorted(first[middle]))
-    found = int(place < len(second) and second[place] == first[middle])
-    before = overlap_bound(first[:middle], second[:place], depth - 1)
-    return before + found + overlap_bound(first[middle + 1 :], second[place + found :], depth - 1)
-
-
-def _overlap(percent: int, a: np.ndarray, b: np.ndarray, left_a: int, left_b: int, total_size: int) -> int:
-    """The size of the intersection, or 0 if the suffixes from a common shingle on show that it is too small."""
-    at_most = min(len(a) - left_a, len(b) - left_b) + overlap_bound(a[-left_a:], b[-left_b:])
-    if (100 + percent) * at_most < percent * total_size:
-        return 0
-    return len(np.intersect1d(a, b, assume_unique=True))
+    mixed = shingles[::-1][: lengths[-1]].astype(np.uint64) * _MIXER
+    words, bits = np.divmod(((mixed ^ mixed >> 32) * _MIXER >> 32) % (64 * _SIGNATURE_WORDS), 64)
+    flips = np.zeros((len(lengths), _SIGNATURE_WORDS), np.uint64)
+    np.bitwise_xor.at(flips, (np.searchsorted(lengths, np.arange(len(mixed)), "right"), words), np.uint64(1) << bits)
+    return np.bitwise_xor.accumulate(flips)
+
+
+def _signed_postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_set(row: pa.StructScalar) -> tuple[np.ndarray, ...]:
+        shingles, lefts = row["shared"].values.to_numpy(), np.sort(row["lefts"].values.to_numpy())
+        repeated = (np.full(len(lefts), row[name].as_py()) for name in ("set_id", "size", "own_group"))
+        return *repeated, shingles[-lefts], lefts, suffix_signatures(shingles, lefts).view(np.int64)
+
+    for sets in (batch.slice(n, _SETS_AT_ONCE) for batch in batches for n in range(0, len(batch), _SETS_AT_ONCE)):
+        *columns, words = map(np.concatenate, zip(*map(of_set, sets.to_struct_array()), strict=True))
+        signatures = pa.ListArray.from_arrays(np.arange(len(words) + 1) * _SIGNATURE_WORDS, words.ravel())
+        yield from table_maker(_SIGNED)(*columns, signatures).to_batches()

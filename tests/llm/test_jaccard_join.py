@@ -7,7 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quotesieve.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, overlap_bound, similar_pairs
+from quotesieve.llm import jaccard_join
+from quotesieve.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs, suffix_signatures
+from quotesieve.session import shared_folder
+from quotesieve.sources.files import Location
 from tests.llm import brute_force
 from tests.llm.support import by_id, docs_frame, odd_corpus, prose
 from tests.support import column
@@ -26,15 +29,38 @@ def drifting_copies(seed, n_words, n_copies, vocabulary):
     return [" ".join(words) for words in texts]
 
 
-@given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)))
+def overlap_bound(a, b):
+    first, second = (suffix_signatures(np.array(sorted(side)), np.unique([1, len(side)]))[-1] for side in (a, b))
+    return (len(a) + len(b) - np.bitwise_count(first ^ second).sum()) // 2
+
+
+@given(st.sets(st.integers(0, 40), min_size=1), st.sets(st.integers(0, 40), min_size=1))
 def test_the_suffix_filter_never_underestimates(a, b):
-    assert len(a & b) <= overlap_bound(np.array(sorted(a)), np.array(sorted(b))) <= min(len(a), len(b))
+    assert len(a & b) <= overlap_bound(a, b) <= max(len(a), len(b))
 
 
 def test_the_suffix_filter_prunes():
     assert overlap_bound(np.arange(100), np.arange(100, 200)) < 30
 
 
+def test_of_texts_made_from_the_same_paragraphs_few_are_intersected(spark, monkeypatch):
+    generator, paragraphs = random.Random(0), [prose(seed, 50) for seed in range(40)]
+    documents = {n: " ".join(generator.sample(paragraphs, 8)) for n in range(400)}
+    verify, n_verified = jaccard_join._PrefixJoin.verify, []
+
+    def counting(join, candidates):
+        n_verified.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "verify", counting)
+    before = set(Location(spark, shared_folder(spark)).names())
+    found = near_duplicate_groups(docs_frame(spark, list(documents.items())))
+    assert by_id(found, "n_shingles", "component_id") == brute_force.near_duplicate_groups(documents)
+    assert n_verified[-1] < len(documents) and sum(n_verified) < 20 * len(documents)
+    left_behind = set(Location(spark, shared_folder(spark)).names()) - before
+    assert not [name for name in left_behind if name.startswith(("components", "jaccard"))]
+
+
 def test_groups_are_those_of_all_links(spark):
     long = prose(0, 50_000)
     texts = [long, long[3000:], "Few Words", "few\twords", "few words more", "É", "é"]
