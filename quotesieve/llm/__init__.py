@@ -2,7 +2,8 @@
 
 An operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless its docstring says otherwise:
 
-* a null text is an empty text, and a text of any length is processed whole;
+* a null text is an empty text;
+* a long text is processed whole, by one task that needs up to thirty times its size in memory;
 * a row without an id is left out;
 * rows that share an id are one document, which has the greatest of their texts;
 * an empty table gives an empty result with the usual columns;

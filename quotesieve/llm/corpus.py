@@ -39,12 +39,14 @@ def unused_name(rows: DataFrame, wish: str) -> str:
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have a ``key``, and of those that share one, one with the greatest ``content``.
 
+    Among equal contents the other columns decide, as JSON, so the choice never depends on the order of rows.
     Keys seldom repeat, and finding that out reads only them. The contents are shuffled only if some do.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    best = F.max_by(F.struct(*map(column, rows.columns)), F.struct(content))
+    others = F.to_json(F.struct(*map(column, rows.drop(content).columns)))
+    best = F.max_by(F.struct(*map(column, rows.columns)), F.struct(content, others))
     return rows.groupBy(key).agg(best.alias("best")).select("best.*")
 
 

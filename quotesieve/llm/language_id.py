@@ -3,26 +3,31 @@
 Every decision is made by a linear support vector machine over hashed byte n-grams of the whole text. A family's
 machine tells it from all others. Within a family, each pair of languages has a machine of its own, which has seen
 only those two and so spends its weights on what sets them apart.
+
+Labels and machines stay in tables, so their number is not bounded by any one process's memory.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from quotesieve.functions.tasks import column_function, map_rows
 from quotesieve.llm.arrays import words_at
-from quotesieve.llm.corpus import one_per_id, unused_name
+from quotesieve.llm.corpus import column, one_per_id, unused_name
+from quotesieve.llm.steps import keep, working_tables
 from quotesieve.llm.tasks import grouped_in_turn, table_maker
-from quotesieve.schemas import BYTES, DOUBLE, INT, TEXT, record
-from quotesieve.session import literal_table
+from quotesieve.operators.joins import among, broadcast_if_small, look_up, measured_rows
+from quotesieve.operators.ordering import number_rows
+from quotesieve.schemas import BYTES, DOUBLE, TEXT, record
 
 UNDETERMINED = "und"
 # ISO 639-1 codes of related languages. A label that isn't here is a family of its own.
@@ -47,9 +52,9 @@ _NGRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _MIXER = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 1 << 16
 _MACHINES_AT_ONCE = 64
-_PREDICTION = record(lang_pred=TEXT, family=TEXT, score=DOUBLE)
-_PROFILES = record(lang=TEXT, draw=INT, profile=BYTES)
-_MACHINES = record(problem=INT, weights=BYTES)
+_JUDGEMENT = record(best=DOUBLE, family=TEXT, language=TEXT, runner_up=DOUBLE, margin=DOUBLE)
+# A family's own machine has no ``rival``, and names the first of its languages. A duel is positive for ``language``.
+MACHINES = record(family=TEXT, language=TEXT, rival=TEXT, weights=BYTES)
 
 
 def has_letter() -> Column:
@@ -100,7 +105,7 @@ class Family:
 
     name: str
     languages: Sequence[str]
-    duels: np.ndarray
+    duels: Sequence[np.ndarray]
 
     def decide(self, profile: np.ndarray) -> tuple[str, float]:
         """The language that wins most duels, and its narrowest margin. That margin also settles ties."""
@@ -114,54 +119,85 @@ class Family:
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
-    """The fitted model: one row of ``family_weights`` for each of the ``families``."""
+class ModelBlock:
+    """Some of a model's ``families`` in memory, in the order of their names, each with a row of ``family_weights``."""
 
     families: Sequence[Family]
     family_weights: np.ndarray
 
-    def identify(self, text: str | None) -> tuple[str, str | None, float]:
-        """Language, family and a score that is 0 on either decision's boundary and 0.96 at the machines' margin."""
+    def judge(self, text: str | None) -> tuple[float, str, str, float, float] | None:
+        """The best family's value, name and language, the next best value, and the language's margin."""
         profile = ngram_profile(text)
         if profile is None or not self.families:
-            return UNDETERMINED, None, 0.0
-        values = self.family_weights @ profile
-        runner_up, best = np.sort(np.append(values, -np.inf))[-2:]
+            return None
+        # Row by row, so that a machine's value doesn't depend on which others are in its block.
+        values = np.vecdot(self.family_weights, profile)
+        runner_up, best = np.sort(np.append(values, -np.inf))[-2:].tolist()
         family = self.families[values.argmax()]
         language, margin = family.decide(profile)
-        return language, family.name, float(np.tanh(max(min(best - runner_up, 2 * margin), 0)))
+        return best, family.name, language, runner_up, float(margin)
 
-    def prediction(self, text: Column) -> Column:
-        """A struct ``(lang_pred, family, score)`` from the whole text and nothing else.
 
-        A text that is null or has no letter is ``und`` with score 0, as is every text if nothing could be learned.
-        Ties go to the first name in alphabetical order.
+class LanguageIdentifier:
+    """The fitted model, a table of ``MACHINES`` at 32 KB each. Tasks get it in blocks of about ``block_bytes``.
+
+    With one block, which holds a thousand machines, texts are judged where they lie. With more, they are read once for
+    each, and the best judgements are joined back to them. The result is the same.
+    """
+
+    def __init__(self, machines: DataFrame, block_bytes: int = 32 << 20):
+        n_bytes = F.length("weights") + F.octet_length(F.concat_ws("", "family", "language", "rival"))
+        self.machines = machines
+        self.n_blocks = math.ceil((machines.agg(F.sum(n_bytes)).first()[0] or 0) / block_bytes)
+
+    def block(self, number: int) -> ModelBlock:
+        own = self.machines.where(F.pmod(F.xxhash64("family"), max(self.n_blocks, 1)) == number).collect()
+        own.sort(key=lambda row: (row.family, row.rival is not None, row.language, row.rival))
+        families, family_weights = [], []
+        for name, (machine, *duels) in groupby(own, attrgetter("family")):
+            languages = sorted({machine.language, *(duel.rival for duel in duels)})
+            families.append(Family(name, languages, [np.frombuffer(duel.weights, np.float32) for duel in duels]))
+            family_weights.append(np.frombuffer(machine.weights, np.float32))
+        return ModelBlock(families, np.array(family_weights))
+
+    def with_prediction(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add to every row a struct ``(lang_pred, family, score)``, from its whole ``text`` and nothing else.
+
+        The score is 0 on either decision's boundary and 0.96 at the machines' margin. A text that is null or has no
+        letter is ``und`` with score 0, as is every text if nothing could be learned. Ties go to the first name in
+        alphabetical order.
         """
-        return column_function(self.identify, _PREDICTION)(text)
+        judged, found = self._with_judgement(docs, name), F.col(name)
+        clearness = F.least(found["best"] - found["runner_up"], 2 * found["margin"])
+        prediction = F.struct(
+            F.coalesce(found["language"], F.lit(UNDETERMINED)).alias("lang_pred"),
+            found["family"].alias("family"),
+            F.tanh(F.greatest(clearness, F.lit(0.0))).alias("score"),
+        )
+        return judged.withColumn(name, prediction)
 
     def accepted(self, docs: DataFrame, min_score: float, languages: Sequence[str] | None = None) -> DataFrame:
         """The rows, unchanged, whose text is identified with at least ``min_score`` as one of ``languages``."""
         name = unused_name(docs, "prediction")
         language = F.col(name)["lang_pred"]
         wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))
-        predicted = docs.withColumn(name, self.prediction(F.col("text")))
-        return predicted.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
+        return self.with_prediction(docs, name).where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
 
+    def _with_judgement(self, docs: DataFrame, name: str) -> DataFrame:
+        def judgement(number: int) -> Column:
+            return column_function(self.block(number).judge, _JUDGEMENT)("text")
 
-@dataclass(frozen=True)
-class _Problem:
-    """Telling the ``own`` languages from one ``rival``, or else from all others, by so many documents of each."""
-
-    own: Sequence[str]
-    rival: str | None
-    own_quota: int
-    other_quota: int
-
-    def sign(self, language: str, draw: int) -> int:
-        """The side that a drawn document is on, or 0 if it takes no part."""
-        if language in self.own:
-            return int(draw <= self.own_quota)
-        return -int(self.rival in (None, language) and draw <= self.other_quota)
+        if self.n_blocks <= 1:
+            return docs.withColumn(name, judgement(0))
+        key = unused_name(docs, f"{name}_digest")
+        keyed = docs.withColumn(key, F.sha2(F.coalesce("text", F.lit("")), 256))
+        with working_tables(docs.sparkSession, "judgements") as store:
+            parts = [store(keyed.select(key, judgement(n).alias("own")).distinct()) for n in range(self.n_blocks)]
+            ranked = F.sort_array(F.collect_list(F.when(F.col("own").isNotNull(), F.struct(-F.col("own.best"), "own"))))
+            first, second = (F.get(ranked, place)["own"] for place in (0, 1))
+            merged = first.withField("runner_up", F.greatest(first["runner_up"], second["best"]))
+            by_text = keep(reduce(DataFrame.union, parts).groupBy(key).agg(merged.alias(name)), "judgements")
+        return look_up(keyed, by_text, [key]).select(*map(column, docs.columns), name)
 
 
 def fit_language_identifier(
@@ -170,93 +206,82 @@ def fit_language_identifier(
     """Learn from the ``text`` and ``lang`` of the documents that have a label and a letter.
 
     Each machine is fitted in a task, on at most ``examples_per_side`` whole documents for either of its two sides. A
-    side's languages share that number evenly, with one document each at least. Documents are drawn by a hash of their
-    id, so the model doesn't depend on partitioning. Rows without an id are left out, rows that share one count once,
-    and other columns are ignored. Every label is learned. The model takes 32 KB a machine and travels with every task.
+    side's families, and their languages, share that number evenly. So every label is learned, in a time that grows in
+    proportion to their number. Documents are drawn by a hash of their id, so the model doesn't depend on partitioning.
+    Rows without an id are left out, rows that share one count once, and other columns are ignored.
     """
-    spark = docs.sparkSession
     labelled = one_per_id(docs.select("doc_id", "text", F.col("lang").cast("string")))
     labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
-    sizes = dict(labelled.groupBy("lang").count().collect())
-    if not sizes:
-        return LanguageIdentifier([], np.empty(0))
-
-    family_of = {language: name for name, languages in families.items() for language in languages.split()}
-    members = defaultdict(list)
-    for name, language in sorted((family_of.get(language, language), language) for language in sizes):
-        members[name].append(language)
-
-    def quota(n_languages: int) -> int:
-        return max(1, examples_per_side // max(1, n_languages))
-
-    problems = [_Problem(own, None, quota(len(own)), quota(len(sizes) - len(own))) for own in members.values()]
-    problems += [
-        _Problem([first], second, examples_per_side, examples_per_side)
-        for own in members.values()
-        for first, second in combinations(own, 2)
-    ]
-    batches = _in_batches(problems, sizes, examples_per_side)
-    needs = [(number, *_needs(batch.values())) for number, batch in enumerate(batches)]
-    needs = F.broadcast(literal_table(spark, needs, record(batch=INT, named=MapType(TEXT, INT), of_all=INT)))
-    is_needed = F.expr("draw <= greatest(of_all, try_element_at(named, lang))")
-    examples = _sample_profiles(labelled, sizes, examples_per_side).join(needs, is_needed).drop("named", "of_all")
-    machine_table = table_maker(_MACHINES)
+    family = F.coalesce(*(F.when(F.col("lang").isin(own.split()), name) for name, own in families.items()), "lang")
+    with working_tables(docs.sparkSession, "languages") as store:
+        labels = store(labelled.groupBy("lang").count().withColumn("family", family))
+        sample = store(_sample(labelled, labels, examples_per_side))
+        machines = _family_machines(sample, examples_per_side, cost).union(_duel_machines(sample, labels, cost))
+        return LanguageIdentifier(keep(machines, "language-machines"))
 
-    def fit(rows: pa.Table) -> pa.Table:
-        order = pc.sort_indices(rows, [("lang", "ascending"), ("draw", "ascending")]).to_numpy()
-        features = [np.frombuffer(rows["profile"][row].as_buffer(), np.float32) for row in order]
-        languages, draws = (rows[name].take(order).to_pylist() for name in ("lang", "draw"))
-        batch, machines = batches[rows["batch"][0].as_py()], []
-        for problem in batch.values():
-            signs = np.array(list(map(problem.sign, languages, draws)))
-            taken = np.flatnonzero(signs)
-            machines.append(fit_svm([features[row] for row in taken], signs[taken], cost).tobytes())
-        return machine_table(list(batch), machines)
-
-    by_batch = grouped_in_turn(examples, "batch", F.col("batch"), len(batches))
-    fitted = sorted(by_batch.applyInArrow(fit, _MACHINES).collect())
-    weights = np.stack([np.frombuffer(row.weights, np.float32) for row in fitted])
-    n_duels = [len(own) * (len(own) - 1) // 2 for own in members.values()]
-    family_weights, *duels = np.split(weights, np.cumsum([len(members), *n_duels[:-1]]))
-    return LanguageIdentifier(list(map(Family, members, members.values(), duels)), family_weights)
-
-
-def _in_batches(problems: Sequence[_Problem], sizes: Mapping[str, int], limit: int) -> list[dict[int, _Problem]]:
-    """The problems by number. Small ones share a task, so that the other side isn't shuffled once for each."""
-    batches, room = [], -1
-    for number, problem in enumerate(problems):
-        n_examples = sum(min(sizes[language], problem.own_quota) for language in problem.own)
-        n_examples += min(sizes.get(problem.rival, 0), problem.other_quota)
-        if n_examples > room or len(batches[-1]) == _MACHINES_AT_ONCE:
-            batches.append({})
-            room = limit
-        batches[-1][number] = problem
-        room -= n_examples
-    return batches
-
-
-def _needs(problems: Iterable[_Problem]) -> tuple[list[tuple[str, int]], int]:
-    """How many documents the problems need of each language that they name, and how many of every language."""
-    quotas = defaultdict(int)
-    for problem in problems:
-        quotas[problem.rival] = max(quotas[problem.rival], problem.other_quota)
-        for language in problem.own:
-            quotas[language] = max(quotas[language], problem.own_quota)
-    of_all = quotas.pop(None, 0)
-    return list(quotas.items()), of_all
-
-
-def _sample_profiles(labelled: DataFrame, sizes: Mapping[str, int], limit: int) -> DataFrame:
-    """``(lang, draw, profile)`` for up to ``limit`` documents of each language, where ``draw`` counts from 1."""
+
+def _sample(labelled: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` documents of each language. ``place`` counts those of a family, its languages taking turns."""
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     # Somewhat more than are needed pass this filter, so that no language is gathered whole to be numbered.
-    chances = [(lang, (1.2 * limit + 50) / size) for lang, size in sizes.items()]
-    chances = F.broadcast(literal_table(labelled.sparkSession, chances, record(lang=TEXT, chance=DOUBLE)))
-    candidates = labelled.join(chances, "lang").where(lot <= F.col("chance"))
+    sized = labelled.join(broadcast_if_small(labels, measured_rows(labels)), "lang")
+    candidates = sized.where(lot <= (1.2 * limit + 50) / F.col("count"))
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id"))
+    place = F.row_number().over(Window.partitionBy("family").orderBy("draw", "lang"))
     drawn = candidates.withColumn("draw", draw).where(F.col("draw") <= limit)
+    return drawn.select("family", "lang", place.alias("place"), "text")
+
+
+def _family_machines(sample: DataFrame, limit: int, cost: float) -> DataFrame:
+    """Small families share a task, and each task gets the same bounded background of all families to tell them from."""
+    own = sample.where(F.col("place") <= limit)
+    numbered = number_rows(own.groupBy("family").count(), "count", "family")
+    n_families, n_examples = numbered.agg(F.count("*"), F.sum("count")).first()
+    n_batches = max(math.ceil(n_families / _MACHINES_AT_ONCE), math.ceil((n_examples or 1) / limit))
+    earliest = own.select("family", "place").orderBy("place", F.xxhash64("family")).limit(2 * limit)
+    background = among(own, earliest).withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
+    dealt = own.join(numbered.select("family", (F.col("position") % n_batches).alias("batch")), "family")
+    examples = dealt.withColumn("is_own", F.lit(True)).unionByName(background.withColumn("is_own", F.lit(False)))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        features, (names, languages, is_own) = _in_order(rows, "family", "lang", "is_own")
+        machines = []
+        for name in np.unique(names[is_own]):
+            ours, others = np.flatnonzero(is_own & (names == name)), np.flatnonzero(~is_own & (names != name))[:limit]
+            signs = np.repeat([1, -1], [len(ours), len(others)])
+            weights = fit_svm([features[row] for row in (*ours, *others)], signs, cost)
+            machines.append((name, languages[ours[0]], None, weights.tobytes()))
+        return table_maker(MACHINES)(*map(list, zip(*machines, strict=True)))
+
+    return grouped_in_turn(_with_profiles(examples), "batch", F.col("batch"), n_batches).applyInArrow(fit, MACHINES)
+
+
+def _duel_machines(sample: DataFrame, labels: DataFrame, cost: float) -> DataFrame:
+    """Only the families that were named have several languages, so their list bounds the number of duels."""
+    opposed = sample.join(labels.selectExpr("family", "lang AS opponent"), "family").where("lang != opponent")
+    sides = {"language": F.least("lang", "opponent"), "rival": F.greatest("lang", "opponent")}
+
+    def fit(rows: pa.Table) -> pa.Table:
+        features, (labels, languages) = _in_order(rows, "lang", "language")
+        weights = fit_svm(features, np.where(labels == languages, 1, -1), cost)
+        return table_maker(MACHINES)(*(rows[name][:1] for name in MACHINES.names[:-1]), [weights.tobytes()])
+
+    return _with_profiles(opposed.withColumns(sides)).groupBy(*sides).applyInArrow(fit, MACHINES)
+
+
+def _with_profiles(examples: DataFrame) -> DataFrame:
+    """The examples with a ``profile`` in place of their text, so that a task's memory doesn't depend on its length."""
 
     def profiled(rows: Iterable[tuple]) -> Iterator[tuple]:
-        return ((lang, number, ngram_profile(text).tobytes()) for lang, number, text in rows)
+        return ((*others, ngram_profile(text).tobytes()) for *others, text in rows)
+
+    others = examples.drop("text")
+    schema = record(*others.schema, profile=BYTES)
+    return map_rows(examples.select(*others.columns, "text"), profiled, schema, batch_size=128)
+
 
-    return map_rows(drawn.select("lang", "draw", "text"), profiled, _PROFILES, batch_size=128)
+def _in_order(rows: pa.Table, *names: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The examples' profiles, not copied, and their named columns, in an order that doesn't depend on the shuffle."""
+    order = pc.sort_indices(rows, [("place", "ascending"), ("family", "ascending")]).to_numpy()
+    features = [np.frombuffer(rows["profile"][row].as_buffer(), np.float32) for row in order]
+    return features, [rows[name].take(order).to_numpy() for name in names]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotesieve.llm.chunk_tables import count_tokens, encode_pieces
-from quotesieve.llm.corpus import texts_of
+from quotesieve.llm.corpus import one_per_id, texts_of
 from quotesieve.llm.exact_dedup import collapse_whitespace, exact_copies
 from quotesieve.llm.jaccard_join import near_duplicate_groups
 from quotesieve.llm.language_id import fit_language_identifier
@@ -53,9 +53,8 @@ def _sha256(value: Column | str) -> Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of them are ``held_out`` of the learning, to judge it by."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = _documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
-    identifier = fit_language_identifier(docs.where("NOT held_out"))
-    predicted = docs.withColumn("found", identifier.prediction(F.col("text")))
+    docs = one_per_id(_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out")))
+    predicted = fit_language_identifier(docs.where("NOT held_out")).with_prediction(docs, "found")
     return predicted.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.family")
 
 
@@ -133,7 +132,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 documents that BM25 ranks highest for each ``benchmark`` item: where it may have leaked into the corpus."""
+    """The 50 documents that BM25 ranks highest for each ``benchmark`` item, which show where it may have leaked."""
     return search(build_lexical_index(_documents(spark, data_dir)), _benchmark(spark, data_dir), query_id="item_id")
 
 

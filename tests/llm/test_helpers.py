@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from quotesieve.llm.arrays import Ragged, compress, decompress
-from quotesieve.llm.corpus import blocks, without
+from quotesieve.llm.corpus import blocks, one_per_id, without
 from quotesieve.llm.spans import cut_spans, merge_spans
 from quotesieve.llm.steps import working_tables
 from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY
@@ -51,3 +51,10 @@ def test_working_tables_are_removed_even_after_a_failure(spark):
         assert file.exists()
         raise KeyError
     assert not file.exists()
+
+
+def test_the_choice_among_rows_with_one_id_and_text_does_not_depend_on_their_order(spark):
+    given_rows = [(1, "same", "de", {"a": 1}), (1, "same", "fr", {}), (1, "less", "zz", None)]
+    for order in (given_rows, given_rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string, lang string, tags map<string, int>").coalesce(1)
+        assert column(one_per_id(docs), "lang") == ["fr"]
