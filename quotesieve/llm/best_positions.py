@@ -27,7 +27,7 @@ class Ranking(NamedTuple):
     def offered(self, doc_ids: np.ndarray, scores: np.ndarray, k: int) -> "Ranking":
         """The best ``k`` of these and some other documents."""
         hopeful = scores >= self.bar(k)
-        doc_ids, scores = np.concatenate((self.doc_ids, doc_ids[hopeful])), np.concatenate((self.scores, scores[hopeful]))
+        doc_ids, scores = np.append(self.doc_ids, doc_ids[hopeful]), np.append(self.scores, scores[hopeful])
         best = np.lexsort((doc_ids, -scores))[:k]
         return Ranking(doc_ids[best], scores[best])
 
@@ -61,7 +61,7 @@ class ImpactLists:
             direct = ranges(fronts, np.minimum(stride, ends - fronts))
             docs = np.unique(self._docs[direct[~seen[direct]]])
             ranking = ranking.offered(self._doc_ids[docs], self._score(docs, is_wanted, seen), k)
-            first_unseen = [marks.find(0, front, end) for front, end in zip(fronts.tolist(), ends.tolist(), strict=True)]
+            first_unseen = [marks.find(0, *rest) for rest in zip(fronts.tolist(), ends.tolist(), strict=True)]
             fronts, ends = _unfinished(np.array(first_unseen), ends)
             if self._impacts[fronts - 1].sum() < ranking.bar(k):
                 break

@@ -36,7 +36,11 @@ from quotesieve.schemas import BYTES, INT, LONG, record
 INDEX = record(n_documents=LONG, n_terms=LONG, terms=ArrayType(BYTES), frequencies=ArrayType(INT), postings=BYTES)
 _FOUND = record(query_id=LONG, doc_id=LONG, score=LONG)
 # Parquet would otherwise hold a hundred blocks in memory before it first looks at their size.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 # What a query's term counts for besides its bytes.
 _TERM_BYTES = 32
 
@@ -46,8 +50,8 @@ class Bm25:
     """BM25 in whole numbers, so that scores don't depend on the order of sums. By default k1 is 2 and b is 0.5.
 
     With N documents that have L terms in all, a term that df of them hold has the weight
-    ``floor(1000 * ln((2N + 2) / (2df + 1)))``. A document of n terms has the norm ``m = 100 - b + (b * n * N) // L``. If
-    it holds the term tf times, that adds ``weight * (10**9 * tf // (1000 * tf + k1 * m))`` to its score.
+    ``floor(1000 * ln((2N + 2) / (2df + 1)))``. A document of n terms has the norm ``m = 100 - b + (b * n * N) // L``.
+    If it holds the term tf times, that adds ``weight * (10**9 * tf // (1000 * tf + k1 * m))`` to its score.
     """
 
     k1_tenths: int = 20
@@ -213,7 +217,9 @@ class _QueryBlock(NamedTuple):
         return ImpactLists(*map(np.concatenate, zip(*parts, strict=True)), len(self.vocabulary))
 
 
-def _search_task(sent: Broadcast, k: int, n_postings: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_task(
+    sent: Broadcast, k: int, n_postings: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     queries: _QueryBlock = sent.value
     rankings = [Ranking()] * len(queries.ids)
     for shard in queries.shards(batches, n_postings):

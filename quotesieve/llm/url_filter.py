@@ -62,8 +62,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], **options) -> DataFrame:
     The verdict is that of the rule that fits; see :func:`apply_rules`. Without one it is ``block`` if ``p_block`` is
     above ``threshold``, and ``allow`` at or below it. The other options are those of :func:`block_probabilities`.
 
-    Each row is judged by its URL alone, so null and repeated ids and repeated rows all stay. A null URL is an empty one,
-    and a long one counts whole. Other columns are ignored, and an empty table gives no rows.
+    Each row is judged by its URL alone, so null and repeated ids and repeated rows all stay. A null URL is an empty
+    one, and a long one counts whole. Other columns are ignored, and an empty table gives no rows.
     """
     judged = _judged(pages.select("page_id", "url"), rules, **options)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score", "p_block")

@@ -76,7 +76,8 @@ def test_blocks_shards_and_merging_steps_change_nothing(spark, corpus, monkeypat
     _, documents = corpus
     first, second = (build_lexical_index(docs_frame(spark, list(documents.items())[n::2]), 2000) for n in (0, 1))
     options = {"k": 7, "scoring": Bm25(12, 75), "shard_postings": 500, "query_block_bytes": 15_000}
-    assert ranked(first.union(second), ODD_QUERIES, **options) == brute_force.bm25_ranking(documents, QUERIES, 7, 12, 75)
+    expected = brute_force.bm25_ranking(documents, QUERIES, k=7, k1=12, b=75)
+    assert ranked(first.union(second), ODD_QUERIES, **options) == expected
 
 
 def test_a_term_that_every_document_has_scores_nothing(spark):
