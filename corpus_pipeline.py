@@ -33,7 +33,7 @@ def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Every row is judged by its text alone, with or without a label. If there is nothing to learn, a letter is enough.
     """
     identifier = fit_language_identifier(docs)
-    return identifier.accepted(docs, MIN_LANGUAGE_SCORE) if identifier.families else docs.where(has_letter())
+    return identifier.accepted(docs, MIN_LANGUAGE_SCORE) if identifier.n_blocks else docs.where(has_letter())
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
