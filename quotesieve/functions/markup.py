@@ -60,7 +60,7 @@ class Element:
     text_start: int
     # The rests of selectors that any element inside may go on with, and those that only its next child may.
     inside: frozenset
-    next_child: Collection = ()
+    next_child: frozenset = frozenset()
     n_children: int = 0
     end: int = 0
     text_end: int = 0
@@ -70,9 +70,17 @@ class Element:
         raw = next((value or "" for key, value in self.attrs if key == name), None)
         return raw and _ENTITY.sub(lambda one: _decode(one[0]) if one[1] in html5 or "#" in one[1] else one[0], raw)
 
-    def names(self) -> set[str]:
-        classes = (self.attribute("class") or "").split()
-        return {f"#{self.attribute('id') or ''}", *(f".{name}" for name in classes)}
+
+def _advance(element: Element, place: int | None, rests: Collection[tuple]) -> tuple[set[int], frozenset, frozenset]:
+    """The selectors that end at the element, and what is left of others for its descendants and its next sibling."""
+    names = {f"#{element.attribute('id') or ''}", *(f".{name}" for name in (element.attribute("class") or "").split())}
+    taken = [
+        (number, tuple(rest))
+        for number, ((_, tag, wanted, nth), *rest) in rests
+        if tag in ("", element.tag) and nth in (None, place) and wanted <= names
+    ]
+    inside, after = ({(n, rest) for n, rest in taken if rest and rest[0][0] == follows} for follows in (False, True))
+    return {n for n, rest in taken if not rest}, element.inside | inside if inside else element.inside, frozenset(after)
 
 
 class Page(HTMLParser):
@@ -85,7 +93,7 @@ class Page(HTMLParser):
         self.found: list[list[Element]] = [[] for _ in selectors]
         starts = frozenset((n, steps) for n, each in enumerate(selectors) for steps in each if not steps[0][0])
         self._open, self._depths = [Element("", [], 0, 0, starts)], defaultdict(list)
-        self._n_elements, self._texts = 1, []
+        self._n_elements, self._texts, self._cases = 1, [], {}
         # Entities are kept from the parser, which would decode too much of an address.
         self.feed(re.sub(r"\r\n?", "\n", html).replace("&", "&amp;").replace("<!-->", "<!---->") + "<")
         self._close_from(1)
@@ -94,7 +102,12 @@ class Page(HTMLParser):
         """All text inside an element, decoded and untrimmed."""
         return "".join(self._texts[element.text_start : element.text_end])
 
+    def updatepos(self, start: int, end: int) -> int:
+        """Count no lines."""
+        return end
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Pass over ``<![...>`` as browsers do. The parser would raise an error."""
         return self.parse_bogus_comment(start, report)
 
     def handle_data(self, data: str) -> None:
@@ -102,7 +115,7 @@ class Page(HTMLParser):
             self._texts.append(_decode(data.replace("&amp;", "&") if self.cdata_elem else data))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _PARENTS and (table := self._innermost(("table",))):
+        if tag in _PARENTS and self._open[-1].tag not in _PARENTS[tag] and (table := self._innermost(("table",))):
             if self._innermost(_PARENTS[tag]) < table:
                 self.handle_starttag(_PARENTS[tag][0], [])
             self._close_from(self._innermost(_PARENTS[tag]) + 1)
@@ -130,21 +143,14 @@ class Page(HTMLParser):
     def _match(self, element: Element, parent: Element) -> None:
         is_child = parent.tag not in _FRAME or element.tag in _PARENTS or element.tag in ("form", "script", "style")
         parent.n_children += is_child
-        for_next = []
-        for number, steps in (*parent.inside, *parent.next_child) if is_child else parent.inside:
-            _, tag, names, nth = steps[0]
-            if (tag and tag != element.tag) or (nth is not None and not (is_child and nth == parent.n_children)):
-                continue
-            if names and not (element.attrs and names <= element.names()):
-                continue
-            if not steps[1:]:
-                self.found[number] += [element] * (self.found[number][-1:] != [element])
-            elif steps[1][0]:
-                for_next.append((number, steps[1:]))
-            else:
-                element.inside |= {(number, steps[1:])}
-        if is_child:
-            parent.next_child = for_next
+        place, after = (parent.n_children, parent.next_child) if is_child else (None, frozenset())
+        # Rows and cells are much alike, so most cases have been seen before.
+        if (case := (parent.inside, after, place, element.tag, *element.attrs)) not in self._cases:
+            self._cases[case] = _advance(element, place, parent.inside | after)
+        ended, element.inside, for_next = self._cases[case]
+        parent.next_child = for_next if is_child else parent.next_child
+        for number in ended:
+            self.found[number].append(element)
 
     def _innermost(self, tags: Collection[str]) -> int:
         return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
