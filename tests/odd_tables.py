@@ -143,6 +143,7 @@ def _stored_quotes(rng, companies):
                     rows.append(quote(when, rng.choice([None, 30]), 1, **names))
     rows = _spoil(rng, rows, ["symbol", "isin", "alt_id", "open", "high", "low", "close", "volume"], 0.015)
     rows.append(quote("09-02", symbol="TWIN", isin="ZZ2", exchange="BSE", alt_id=companies[11][2]))
+    rows += [quote(when, symbol=companies[9][0], isin="ZZ3", alt_id=None) for when in ("01-31", "07-24")]
     return rows + [
         quote(when, exchange=name) for name in ("nse", "", "A/B=C", "12") for when in ("2023-02-16", "08-30")
     ]
