@@ -41,12 +41,14 @@ def listings_behind_alerts(alerts: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def stand_ins(gaps: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each pause in trading, the other ISINs that lived under the same symbol and exchange meanwhile.
+    """For each pause in trading, the other listings that lived under the same symbol meanwhile, on any exchange.
 
-    Such a pause is likely a mix-up of identifiers, and the surge that follows it no news.
+    Trading has then likely gone on elsewhere or under another ISIN, and the surge that follows the pause is no news.
     """
     pauses = checkpoint(gaps.withColumns({"since": F.date_add("last_seen", 1), "until": F.date_sub("resumed", 1)}))
-    others = checkpoint(lives(quotes).withColumnRenamed("isin", "other_isin"))
-    met = overlap_join(pauses, ("since", "until"), others, _LIFE, ["exchange", "symbol"]).where("isin != other_isin")
+    others = checkpoint(lives(quotes).withColumnsRenamed({"exchange": "other_exchange", "isin": "other_isin"}))
+    met = overlap_join(pauses, ("since", "until"), others, _LIFE, ["symbol"])
     shared = _in_common(("since", "first_date"), ("until", "last_date"))
-    return met.select(*LISTING, "last_seen", "resumed", "other_isin", *shared)
+    return met.where("exchange != other_exchange OR isin != other_isin").select(
+        *LISTING, "last_seen", "resumed", "other_exchange", "other_isin", *shared
+    )

@@ -85,7 +85,7 @@ def listings_behind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_stand_ins(spark: SparkSession, data_dir: str, min_missed: int = 20) -> DataFrame:
-    """The long pauses in a listing's trading during which its symbol stood for another ISIN."""
+    """The other listings that its symbol stood for during each long pause in a listing's trading."""
     return symbols.stand_ins(listing_gaps(spark, data_dir, min_missed), open_history(spark, data_dir).listed())
 
 
