@@ -60,6 +60,21 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """The session, or on one machine a copy with no more shuffle partitions than cores.
+
+    Every batch of a stream writes files for each partition of its state, and Spark can't merge small ones.
+    """
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if not _is_local(spark) or int(spark.conf.get(key)) <= cores:
+        return spark
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | {key: str(cores)}).items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quotesieve.functions.logic import is_true
 from quotesieve.schemas import FLAG, LONG, TIMESTAMP, record
-from quotesieve.session import literal_table
+from quotesieve.session import literal_table, session_for_state
 from quotesieve.sources.files import Location
 from quotesieve.sources.partitioned import PartitionedTable
 from quotesieve.streaming.job import StreamJob
@@ -74,8 +74,8 @@ class StatefulJob(StreamJob):
         self._inbox.make_folder()
         # Folders that the tracker is done with go while it looks for new ones.
         options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
-        admitted = self.spark.readStream.schema(self._admitted_schema).options(**options).parquet(str(self._inbox))
-        writer = self.tracker(admitted).option("checkpointLocation", f"{self.folder}/state")
+        reader = session_for_state(self.spark).readStream.schema(self._admitted_schema).options(**options)
+        writer = self.tracker(reader.parquet(str(self._inbox))).option("checkpointLocation", f"{self.folder}/state")
         self._tracker = writer.trigger(processingTime=_POLLING).start()
         try:
             self._tracker.processAllAvailable()
