@@ -7,7 +7,7 @@ along so that later shards stop sooner. Only those best documents are shuffled.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -15,7 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -26,7 +25,7 @@ from quotesieve.llm.best_positions import ImpactLists, Ranking
 from quotesieve.llm.corpus import BLOCK_BYTES, blocks, column, texts_of
 from quotesieve.llm.ranking import best_per_query
 from quotesieve.llm.steps import keep, working_tables
-from quotesieve.llm.tasks import table_maker
+from quotesieve.llm.tasks import sent_to_tasks, table_maker
 from quotesieve.llm.words import WORD_BYTES, words_of
 from quotesieve.operators.joins import bloom_join, look_up
 from quotesieve.schemas import BYTES, INT, LONG, record
@@ -128,10 +127,9 @@ def search(
         results = []
         for turn in range(n_turns):
             block = weighted.where(F.pmod(F.xxhash64("query_id"), n_turns) == turn).toArrow()
-            sent = spark.sparkContext.broadcast(_QueryBlock.of(block, scoring, n_documents, n_terms))
-            found = index.mapInArrow(partial(_search_task, sent, k, shard_postings), _FOUND)
-            results.append(store(best_per_query(found, "query_id", "doc_id", k, n_blocks)))
-            sent.destroy()
+            with sent_to_tasks(spark, _QueryBlock.of(block, scoring, n_documents, n_terms)) as fetch:
+                found = index.mapInArrow(partial(_search_task, fetch, k, shard_postings), _FOUND)
+                results.append(store(best_per_query(found, "query_id", "doc_id", k, n_blocks)))
         return keep(reduce(DataFrame.union, results), "search-results").withColumnRenamed("query_id", query_id)
 
 
@@ -218,9 +216,9 @@ class _QueryBlock(NamedTuple):
 
 
 def _search_task(
-    sent: Broadcast, k: int, n_postings: int, batches: Iterable[pa.RecordBatch]
+    fetch: Callable[[], _QueryBlock], k: int, n_postings: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    queries: _QueryBlock = sent.value
+    queries = fetch()
     rankings = [Ranking()] * len(queries.ids)
     for shard in queries.shards(batches, n_postings):
         rankings = [shard.search(terms, k, ranking) for terms, ranking in zip(queries.terms, rankings, strict=True)]

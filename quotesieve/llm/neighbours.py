@@ -7,13 +7,13 @@ left out. Other columns are ignored, and an empty table gives no rows.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Accumulator, Broadcast
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from quotesieve.llm.corpus import one_per_id
 from quotesieve.llm.ranking import best_per_query
 from quotesieve.llm.regions import by_length, find_centres, regions_of
 from quotesieve.llm.steps import Store, keep, working_tables
-from quotesieve.llm.tasks import table_maker
+from quotesieve.llm.tasks import sent_to_tasks, table_maker
 from quotesieve.llm.vantage_tree import VantageTree
 from quotesieve.operators.joins import broadcast_if_small
 from quotesieve.schemas import BYTES, DOUBLE, INT, LONG, record
@@ -173,12 +173,10 @@ def _search_block(index: DataFrame, n_shards: int, block: pa.Table, settings: _S
     queries = _with_homes(block, index)
 
     def improved(best: DataFrame | None, shards: Column) -> DataFrame:
-        sent = index.sparkSession.sparkContext.broadcast(queries)
-        found = index.where(shards).mapInArrow(partial(_search_shards, sent, settings, best is None), _FOUND)
-        candidates = found if best is None else found.union(best.drop("rank"))
-        best = store(best_per_query(candidates, "query_id", "vec_id", settings.k, n_shards))
-        sent.destroy()
-        return best
+        with sent_to_tasks(index.sparkSession, queries) as fetch:
+            found = index.where(shards).mapInArrow(partial(_search_shards, fetch, settings, best is None), _FOUND)
+            candidates = found if best is None else found.union(best.drop("rank"))
+            return store(best_per_query(candidates, "query_id", "vec_id", settings.k, n_shards))
 
     best, start, end = improved(None, F.col("part") == 0), 0, _GROWTH
     while start < n_shards:
@@ -192,12 +190,13 @@ def _search_block(index: DataFrame, n_shards: int, block: pa.Table, settings: _S
 
 
 def _search_shards(
-    sent: Broadcast, settings: _Settings, at_home: bool, batches: Iterable[pa.RecordBatch]
+    fetch: Callable[[], dict[int, _Queries]], settings: _Settings, at_home: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Search each shard for the queries whose home it is, or else for the others that it may have something for."""
+    block = fetch()
     for shard in (row for batch in batches for row in batch.to_struct_array()):
         n_dims, region, part = (shard[name].as_py() for name in _SHARD)
-        if (queries := sent.value.get(n_dims)) is None:
+        if (queries := block.get(n_dims)) is None:
             continue
         ids, vectors, vantages, shells = decompress(shard["tree"].as_buffer())
         tree = VantageTree(ids, vectors.reshape(-1, n_dims), vantages.reshape(-1, n_dims + 1), shells.reshape(-1, 2))

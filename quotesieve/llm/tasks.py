@@ -1,11 +1,13 @@
 """Handing groups of rows to tasks, and the Arrow tables that those hand back."""
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +36,19 @@ def releasing(step: Callable) -> Callable:
     return run
 
 
+@contextmanager
+def sent_to_tasks[T](spark: SparkSession, value: T) -> Iterator[Callable[[], T]]:
+    """Broadcast a value until the block ends, as a function with which a task gets its copy.
+
+    Spark alone would send only the names of the value's classes, which executors without this package can't look up.
+    """
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    try:
+        yield lambda: pickle.loads(sent.value)
+    finally:
+        sent.destroy()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

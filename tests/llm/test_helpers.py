@@ -9,10 +9,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from quotesieve.functions.tasks import map_rows
 from quotesieve.llm.arrays import Ragged, compress, decompress
 from quotesieve.llm.corpus import blocks, one_per_id, without
 from quotesieve.llm.spans import cut_spans, merge_spans
 from quotesieve.llm.steps import working_tables
+from quotesieve.llm.tasks import sent_to_tasks
 from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY
 from tests.llm.support import by_id, docs_frame
 from tests.support import column
@@ -58,3 +60,12 @@ def test_the_choice_among_rows_with_one_id_and_text_does_not_depend_on_their_ord
     for order in (given_rows, given_rows[::-1]):
         docs = spark.createDataFrame(order, "doc_id long, text string, lang string, tags map<string, int>").coalesce(1)
         assert column(one_per_id(docs), "lang") == ["fr"]
+
+
+def test_a_value_reaches_tasks_that_cannot_import_its_class(spark):
+    class Unknown:
+        number = 7
+
+    one = spark.range(1, numPartitions=1)
+    with sent_to_tasks(spark, Unknown()) as fetch:
+        assert column(map_rows(one, lambda rows: [(fetch().number,) for _ in rows], one.schema), "id") == [7]
