@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from quotesieve.llm.arrays import Ragged, begins_run, compress, decompress, hash_each, inverse
 from quotesieve.llm.corpus import Blocking, blocks
-from quotesieve.llm.tasks import grouped_in_turn, releasing, shuffle_partitions, table_maker
+from quotesieve.llm.tasks import grouped_in_turn, partitions_for, releasing, table_maker
 from quotesieve.schemas import BYTES, LONG, record
 
 # One column addresses both kinds of group. Hash ranges count from 0 upwards. Blocks count from -1 downwards, with
@@ -88,7 +88,7 @@ def dictionary_join(
 
     def delivered(parcels: DataFrame) -> GroupedData:
         block = -1 - F.col("address")
-        first_turn = F.floor(F.shiftright(block, 32) * _GOLDEN * min(blocking.count, shuffle_partitions(parcels)))
+        first_turn = F.floor(F.shiftright(block, 32) * _GOLDEN * partitions_for(parcels, blocking.count))
         turn = F.when(block < 0, F.col("address")).otherwise(first_turn + block.bitwiseAND(0xFFFFFFFF))
         return grouped_in_turn(parcels, "address", turn, blocking.count)
 

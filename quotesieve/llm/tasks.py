@@ -1,5 +1,6 @@
 """Handing groups of rows to tasks, and the Arrow tables that those hand back."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ import quotesieve
 # Tasks carry the helpers they call, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(quotesieve)
 
+# A group is a few MB, so a task takes about as much as one that scans a file.
+_GROUPS_PER_TASK = 32
+_MAX_TASKS = 200_000
+
 
 def table_maker(schema: StructType) -> Callable[..., pa.Table]:
     """A function from columns, given as lists or arrays, to a table of ``schema``. Without any, the table is empty."""
@@ -53,11 +58,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, n_groups: int) -> int:
+    """The tasks that share so many groups: the session's shuffle partitions, and more once each would get too many.
+
+    A task's input, and the work that goes with a lost executor, thus stay small on a cluster that nobody has tuned.
+    """
+    needed = min(math.ceil(n_groups / _GROUPS_PER_TASK), _MAX_TASKS)
+    return min(n_groups, max(shuffle_partitions(rows), needed))
+
+
 def grouped_in_turn(rows: DataFrame, key: str, turn: Column, n_groups: int) -> GroupedData:
     """Group by ``key``, and deal the groups to the partitions like cards, by their number ``turn``.
 
     Hashing a few large groups per partition would give some tasks several times the work of others.
     """
-    n_partitions = min(n_groups, shuffle_partitions(rows))
+    n_partitions = partitions_for(rows, n_groups)
     numbered = rows.withColumn("turn", F.pmod(turn, F.lit(n_partitions)).cast("int"))
     return numbered.repartitionById(n_partitions, "turn").groupBy("turn", key)

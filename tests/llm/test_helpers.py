@@ -8,13 +8,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from quotesieve.functions.tasks import map_rows
 from quotesieve.llm.arrays import Ragged, compress, decompress
 from quotesieve.llm.corpus import blocks, one_per_id, without
 from quotesieve.llm.spans import cut_spans, merge_spans
 from quotesieve.llm.steps import working_tables
-from quotesieve.llm.tasks import sent_to_tasks
+from quotesieve.llm.tasks import grouped_in_turn, partitions_for, sent_to_tasks
 from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY
 from tests.llm.support import by_id, docs_frame
 from tests.support import column
@@ -69,3 +71,14 @@ def test_a_value_reaches_tasks_that_cannot_import_its_class(spark):
     one = spark.range(1, numPartitions=1)
     with sent_to_tasks(spark, Unknown()) as fetch:
         assert column(map_rows(one, lambda rows: [(fetch().number,) for _ in rows], one.schema), "id") == [7]
+
+
+@pytest.mark.parametrize(("n_groups", "n_tasks"), [(5, 5), (256, 8), (257, 9), (10**6, 31_250), (10**9, 200_000)])
+def test_tasks_grow_with_the_groups(spark, n_groups, n_tasks):
+    assert partitions_for(spark.range(1), n_groups) == n_tasks
+
+
+def test_many_groups_are_dealt_evenly_to_more_tasks_than_the_session_sets(spark):
+    groups = grouped_in_turn(spark.range(384), "id", F.col("id"), 384)
+    placed = groups.applyInArrow(lambda group: pa.table({"task": [TaskContext.get().partitionId()]}), "task long")
+    assert sorted(column(placed, "task")) == [task for task in range(12) for _ in range(32)]
