@@ -7,7 +7,6 @@ equal exactly if they end on the same level with the same name.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,11 @@ from quotesieve.llm.corpus import texts_of, without
 from quotesieve.llm.steps import Store, keep, working_tables
 from quotesieve.llm.tasks import table_maker
 from quotesieve.operators.joins import look_up
-from quotesieve.schemas import BYTES, INT, LONG, record
+from quotesieve.schemas import BYTES, INT, LONG, TEXT, record
 
 # Either the name of the item at ``position`` of a document's ``width`` items, or of a key at a partition's ``edge``.
-_NAMED = record(doc_id=LONG, position=INT, width=INT, name=LONG, edge=BYTES)
+# A document's first block may carry the ``digest`` of its whole text.
+_NAMED = record(doc_id=LONG, position=INT, width=INT, digest=TEXT, name=LONG, edge=BYTES)
 _named_table = table_maker(_NAMED)
 
 
@@ -32,12 +32,18 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 def exact_copies(
-    docs: DataFrame, normalize: Callable[[Column], Column] | None = collapse_whitespace, block_bytes: int = 1024
+    docs: DataFrame,
+    normalize: Callable[[Column], Column] | None = collapse_whitespace,
+    block_bytes: int = 1024,
+    digest: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept)`` for every document: the smallest id and the number of its equal texts.
 
     Texts are compared whole, after ``normalize``, and a null text equals an empty one. Rows without an id are left
     out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
+
+    ``digest`` turns the bytes that are compared into a string, which is returned as a further column ``digest``. It is
+    computed while the blocks are cut, which saves normalising the corpus again, and has no say in what is equal.
     """
     text = normalize(F.col("text")) if normalize else F.col("text")
     width = F.greatest(F.ceil(F.length("data") / block_bytes), F.lit(1)).cast("int")
@@ -47,21 +53,22 @@ def exact_copies(
         .withColumn("width", width)
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
         .withColumn("key", F.substring("data", F.col("position") * block_bytes + 1, block_bytes))
+        .withColumn("digest", F.when(F.col("position") == 0, digest(F.col("data"))) if digest else _no_digest())
     )
     with working_tables(docs.sparkSession, "block-names") as store:
-        identities = []
-        for level in count():
-            named = _name_by_sorting(items, store)
-            identities.append(named.where("width = 1").select("doc_id", F.lit(level).alias("level"), "name"))
-            if named.where("width > 1").isEmpty():
-                break
-            items = _adjacent_pairs(named.where("width > 1"))
-        identified = reduce(DataFrame.union, identities)
+        levels = [_name_by_sorting(items, store)]
+        while not (unfinished := levels[-1].where("width > 1")).isEmpty():
+            levels.append(_name_by_sorting(_adjacent_pairs(unfinished), store))
+        numbered = (named.withColumn("level", F.lit(level)) for level, named in enumerate(levels))
+        identified = reduce(DataFrame.union, numbered).where("width = 1").select("doc_id", "level", "name")
         groups = identified.groupBy("level", "name").agg(
             F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
         copies = look_up(identified, groups, ["level", "name"], "inner")
-        return keep(copies.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept"), "exact-copies")
+        copies = copies.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
+        if digest:
+            copies = copies.join(levels[0].where("position = 0").select("doc_id", "digest").hint("merge"), "doc_id")
+        return keep(copies, "exact-copies")
 
 
 def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
@@ -69,11 +76,16 @@ def drop_exact_copies(docs: DataFrame, **options) -> DataFrame:
     return without(docs, exact_copies(docs, **options).where("NOT kept"))
 
 
+def _no_digest() -> Column:
+    return F.lit(None).cast(TEXT)
+
+
 def _adjacent_pairs(named: DataFrame) -> DataFrame:
     """Items whose keys spell two neighbouring names. The last name of an odd number stands alone."""
     halves = [F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1)]
     place = F.shiftright("position", 1).alias("position"), F.shiftright(F.col("width") + 1, 1).alias("width")
-    return named.groupBy("doc_id", *place).agg(F.concat_ws(",", *halves).cast("binary").alias("key"))
+    pairs = named.groupBy("doc_id", *place).agg(F.concat_ws(",", *halves).cast("binary").alias("key"))
+    return pairs.withColumn("digest", _no_digest())
 
 
 def _place(key: Column) -> Column:
@@ -87,14 +99,14 @@ def _name_by_sorting(items: DataFrame, store: Store) -> DataFrame:
     Ranges go on by document and position, so a key that has a third of all items gets a third of the partitions.
     Each of them names it anew and reports the keys at its first and last place, whose names are then made one.
     """
-    placed = items.select("doc_id", "position", "width", "key", _place(F.col("key")).alias("place"))
+    placed = items.select("doc_id", "position", "width", "digest", "key", _place(F.col("key")).alias("place"))
     ordered = placed.repartitionByRange("place", "doc_id", "position").sortWithinPartitions("place", "key")
     named = store(ordered.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_name_runs, _NAMED))
     first_name = F.min("name").over(Window.partitionBy("edge"))
     # The keys of two places for each partition of the sort.
     renames = named.where("edge IS NOT NULL").select("name", first_name.alias("first_name"))
     renamed = named.where("edge IS NULL").join(F.broadcast(renames), "name", "left")
-    return renamed.select("doc_id", "position", "width", F.coalesce("first_name", "name").alias("name"))
+    return renamed.select("doc_id", "position", "width", "digest", F.coalesce("first_name", "name").alias("name"))
 
 
 def _name_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,4 +122,4 @@ def _name_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = [edge for edge in edges if edge[0] in outer]
         edges += [(places[n], names[n], keys[n].as_py()) for n in np.flatnonzero(is_new & np.isin(places, outer))]
     for _, name, key in edges:
-        yield from _named_table([None], [None], [None], [name], [key]).to_batches()
+        yield from _named_table([None], [None], [None], [None], [name], [key]).to_batches()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.llm.chunk_tables import count_tokens, encode_pieces
 from quotesieve.llm.corpus import one_per_id, texts_of
-from quotesieve.llm.exact_dedup import collapse_whitespace, exact_copies
+from quotesieve.llm.exact_dedup import exact_copies
 from quotesieve.llm.jaccard_join import near_duplicate_groups
 from quotesieve.llm.language_id import fit_language_identifier
 from quotesieve.llm.lexical_search import build_lexical_index, search
@@ -109,9 +109,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that are equal but for the white space between words."""
-    docs = _documents(spark, data_dir)
-    digests = texts_of(docs).select("doc_id", _sha256(collapse_whitespace(F.col("text"))).alias("text_sha256"))
-    return exact_copies(docs).join(digests, "doc_id")
+    return exact_copies(_documents(spark, data_dir), digest=_sha256).withColumnRenamed("digest", "text_sha256")
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:

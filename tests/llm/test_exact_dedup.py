@@ -1,5 +1,8 @@
 """Block names tell texts apart exactly as comparing them does."""
 
+import re
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,17 @@ def test_texts_are_equal_but_for_white_space(spark):
     assert by_id(found, "keep_id", "group_size", "kept") == brute_force.exact_copies(DOCUMENTS)
 
 
+def test_the_digest_is_that_of_the_whole_normalised_text(spark):
+    found = exact_copies(docs_frame(spark, GIVEN), digest=lambda data: F.sha2(data, 256))
+    normalised = {doc_id: re.sub(r"[ \t-\r]+", " ", text).encode() for doc_id, text in DOCUMENTS.items()}
+    assert by_id(found, "digest") == {doc_id: sha256(data).hexdigest() for doc_id, data in normalised.items()}
+
+
+def test_equal_digests_do_not_make_texts_equal(spark):
+    found = exact_copies(docs_frame(spark, [(1, "a"), (2, "b"), (3, "a")]), digest=lambda data: F.lit("same"))
+    assert by_id(found, "keep_id", "digest") == {1: (1, "same"), 2: (2, "same"), 3: (1, "same")}
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_a_block_that_fills_many_partitions_has_one_name(spark, monkeypatch, colliding):
     if colliding:
