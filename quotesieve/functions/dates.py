@@ -9,8 +9,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotesieve.functions.logic import any_of
-
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 
@@ -44,12 +42,6 @@ def date_in(column: str, days: Iterable[date]) -> Column:
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
 
-def in_months(months: Iterable[date]) -> Column:
-    """Whether ``date`` lies in one of the months that begin on these dates; the test is pushed down to the scan."""
-    day = F.col("date")
-    return any_of((day >= month) & (day < period_start(month, "month", back=-1)) for month in sorted(months))
-
-
 def date_parts(day: Column | str) -> dict[str, Column]:
     """The calendar columns that are stored with every quote."""
     year, month = F.year(day), F.month(day)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotesieve.functions.dates import calendar_days, in_months, parse_date_key
+from quotesieve.functions.dates import calendar_days, parse_date_key, period_start
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.hits import months_in_view, window_start
 from quotesieve.operators.identifiers import require_same_row_count, with_listing
@@ -33,17 +33,18 @@ def run_watchlist(
     looked up in ``earlier``, by default in ``alerts`` itself.
 
     Quotes are read once and condensed; identifiers are repaired, and rows counted, after that. Of a store, only the
-    months that are needed by the day are read, and the totals that it keeps of the others.
+    months that are needed by the day are listed and read, and the totals that it keeps of the others.
     """
-    history = PriceHistory(stored.read() if isinstance(stored, QuoteStore) else stored, as_of)
+    history = _latest_history(stored, as_of) if isinstance(stored, QuoteStore) else PriceHistory(stored, as_of)
     day, screens = history.day, rules.screens
-    in_view = history.stored.where(F.col("date") >= window_start(screens, day))
+    in_view = F.col("date").between(window_start(screens, day), day)
     cuts = [day, *(screen.window_start(day) for screen in screens)]
     if isinstance(stored, QuoteStore):
         by_total, by_day = months_in_view(screens, day, day)
-        totals = checkpoint(condense(in_view.where(in_months(by_day)), cuts).unionByName(stored.month_totals(by_total)))
+        days = condense(stored.read(by_day).where(in_view), cuts)
+        totals = checkpoint(days.unionByName(stored.month_totals(by_total)))
     else:
-        totals = checkpoint(condense(in_view, cuts))
+        totals = checkpoint(condense(stored.where(in_view), cuts))
     repaired = history.crosswalk.repair(totals)
     require_same_row_count(totals, repaired)
     earlier = alerts.read() if earlier is None else earlier
@@ -52,6 +53,14 @@ def run_watchlist(
     return day
 
 
+def _latest_history(store: QuoteStore, as_of: date) -> PriceHistory:
+    """As much of the store's end as gives the effective day and the crosswalk: its last months, or else all of it."""
+    dates = {day for _, day in store.days()}
+    since = period_start(min(as_of, max(dates, default=as_of)), "month", 1)
+    history = PriceHistory(store.read({period_start(day, "month") for day in dates if day >= since}), as_of)
+    return history if history.crosswalk.max_rows else PriceHistory(store.read(), as_of)
+
+
 def replay_watchlists(
     stored: DataFrame,
     first: date,

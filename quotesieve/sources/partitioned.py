@@ -1,6 +1,6 @@
 """A Parquet table in ``key=value`` folders, changed by replacing whole partitions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -58,9 +58,15 @@ class PartitionedTable:
         names = {name for name in self._root.names() if name.startswith(prefix)}
         if only is not None:
             names &= {f"{prefix}{value}" for value in only}
-        if not names:
+        return self._scan([self._root] if names and only is None else [self._root / name for name in sorted(names)])
+
+    def read_partitions(self, is_wanted: Callable[[tuple], bool]) -> DataFrame:
+        """The rows of the partitions whose key values are wanted. The files of the others aren't even listed."""
+        return self._scan([folder for key, folder in self.partitions().items() if is_wanted(key)])
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
             return literal_table(self._spark, [], self._schema)
-        folders = [self._root] if only is None else [self._root / name for name in sorted(names)]
         rows = self._spark.read.schema(self._schema).option("basePath", str(self._root)).parquet(*map(str, folders))
         texts = {key: F.coalesce(key, F.lit("")) for key in self._keys if self._schema[key].dataType == TEXT}
         return rows.withColumns(texts).select(*self._schema.names)

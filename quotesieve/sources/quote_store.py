@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotesieve.functions.dates import in_months, period_start
-from quotesieve.operators.calendar import ExchangeDay, collect_days, is_on, on_days
+from quotesieve.functions.dates import period_start
+from quotesieve.operators.calendar import ExchangeDay, collect_days, on_days
 from quotesieve.operators.periods import CONDENSED, condense
 from quotesieve.schemas import DATE, EXCHANGE_DAYS, QUOTES, record
 from quotesieve.session import literal_table
@@ -53,16 +53,24 @@ class QuoteStore:
         """The stored days as rows of ``(exchange, date)``."""
         return literal_table(self.spark, sorted(self.days()), EXCHANGE_DAYS)
 
-    def read(self) -> DataFrame:
-        """The quotes of all stored days."""
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
+        """The quotes of all stored days, or of those in the months that begin on the given dates.
+
+        Only their files are listed, so the cost of opening the store doesn't grow with the days that have expired.
+        """
         expired, void, _ = self._state()
-        return self._table.read().where(~is_on(expired | void))
+        hidden = expired | void
+
+        def is_in_view(day: ExchangeDay) -> bool:
+            return day not in hidden and (months is None or period_start(day[1], "month") in months)
+
+        return self._table.read_partitions(is_in_view)
 
     def month_totals(self, months: Collection[date]) -> DataFrame:
         """The quotes of the months that begin on these dates, condensed. A month is summed up only when it changed."""
         state = self._state()
         if due := set(months) - state.totalled:
-            totals = condense(self.read().where(in_months(due))).withColumn("period", F.trunc("date", "month"))
+            totals = condense(self.read(due)).withColumn("period", F.trunc("date", "month"))
             self._totals.replace(totals, covering={(month,) for month in due})
             self._save(state._replace(totalled=state.totalled | due))
         return self._totals.read(months).drop("period")
