@@ -15,7 +15,7 @@ from quotesieve.functions.markup import Selector, selector
 from quotesieve.functions.numbers import parse_figure
 from quotesieve.functions.pages import cells, first_text_and_href
 from quotesieve.functions.prices import total
-from quotesieve.operators.joins import bloom_join
+from quotesieve.operators.joins import bloom_join, fits_bloom_filter, thinned_join
 from quotesieve.session import checkpoint
 
 YEARS = 5
@@ -85,13 +85,19 @@ def statement_pages(companies: DataFrame) -> DataFrame:
     return links.select("ratios_url", F.inline(statement_urls(F.col("ratios_url"))))
 
 
+def _as_kinds_wanted(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each page once for every ``kind`` that ``wanted`` has for its ``url``, and seldom for another."""
+    if not fits_bloom_filter(wanted):
+        return thinned_join(pages, wanted, "url")
+    return bloom_join(pages.withColumn("kind", F.explode(F.lit(list(STATEMENT_PAGES)))), wanted)
+
+
 def read_statements(wanted: DataFrame, pages: DataFrame, rules: ExtractionRules) -> DataFrame:
     """``(ratios_url, field, n_cells, figures)`` from those of the wanted statement pages that exist."""
     selectors = {kind: {field: rules.selector(field) for field in fields} for kind, fields in STATEMENT_PAGES.items()}
     figures = F.transform(F.lit(list(range(YEARS))), lambda year: parse_figure(F.get("texts", year)))
-    as_any_kind = fetched(pages).withColumn("kind", F.explode(F.lit(list(STATEMENT_PAGES))))
     return (
-        bloom_join(as_any_kind, wanted.select("url", "kind"))
+        _as_kinds_wanted(fetched(pages), wanted.select("url", "kind"))
         .select("url", "kind", cells(F.col("kind"), selectors, YEARS).alias("cells"))
         .join(wanted, ["url", "kind"])
         .select("ratios_url", F.inline("cells"))

@@ -14,6 +14,9 @@ _MAX_BROADCAST_ROWS = 500_000
 _BYTES_PER_ROW = 128
 # A Bloom filter of this many 64-bit words lets one row in a hundred through by mistake at ten million keys.
 _BLOOM_WORDS = 1 << 21
+MAX_BLOOM_KEYS_KEY = "spark.quotesieve.maxBloomKeys"
+# Here it is one row in twenty, and at five times as many keys, four in five.
+_MAX_BLOOM_KEYS = 20_000_000
 _MORE_THAN_ANY_PARTITION_COUNT = 1_000_000
 # A tile compares a million pairs, and a task takes a few dozen tiles.
 TILE_ROWS = 1024
@@ -79,6 +82,28 @@ def bloom_join(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> Da
     return rows.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), how)
 
 
+def fits_bloom_filter(wanted: DataFrame) -> bool:
+    """Whether the rows are few enough for :func:`bloom_join` to hold back nearly all others. They are counted."""
+    return wanted.count() <= int(wanted.sparkSession.conf.get(MAX_BLOOM_KEYS_KEY, str(_MAX_BLOOM_KEYS)))
+
+
+def thinned_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The inner join of bulky ``rows`` with the different rows of ``wanted``, for when those fill a Bloom filter.
+
+    What passes the filter is shuffled once, which costs far less than parsing the rows that it let through by mistake.
+    """
+    return bloom_join(rows, wanted.select(key)).join(wanted.distinct().hint("merge"), key)
+
+
+def worth_parsing(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with a ``key`` of ``wanted``, and at most a few in a hundred of the others, however many keys there are.
+
+    While a Bloom filter is enough for that, no row leaves the task that scans it.
+    """
+    keys = wanted.select(key)
+    return bloom_join(rows, keys) if fits_bloom_filter(keys) else thinned_join(rows, keys, key).select(*rows.columns)
+
+
 def among(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """Exactly the rows that equal one of ``wanted`` in all its columns, nulls too; with ``left_anti``, the rest.
 

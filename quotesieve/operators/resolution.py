@@ -10,7 +10,7 @@ from quotesieve.functions.addresses import QUOTING_MODES, prefix_terms, quoting_
 from quotesieve.functions.logic import is_true
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.extraction import ExtractionRules, company_pages
-from quotesieve.operators.joins import bloom_join, fits_broadcast, look_up, measured_rows
+from quotesieve.operators.joins import fits_broadcast, look_up, measured_rows, worth_parsing
 from quotesieve.session import checkpoint
 
 COMPANY = ["isin", "symbol"]
@@ -69,7 +69,7 @@ def validate(
     copied once for each salt that asks for it.
     """
     candidates = checkpoint(candidates)
-    pages = read(bloom_join(company_pages(site.pages, site.rules), candidates.select("url")))
+    pages = read(worth_parsing(company_pages(site.pages, site.rules), candidates, "url"))
     pages = pages.withColumn("html", F.lower("html"))
     mentions = is_true(F.col("html").contains(F.lower("isin")) | F.col("html").contains(F.lower("symbol")))
     if fits_broadcast(candidates, measured_rows(candidates)):

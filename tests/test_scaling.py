@@ -6,11 +6,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quotesieve.operators import joins
 from quotesieve.operators.day_files import check_attempts, unpack
+from quotesieve.operators.fundamentals import build_report
 from quotesieve.operators.graphs import shortest_depths
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.inspection import lookup_quotes
-from quotesieve.operators.joins import MAX_BROADCAST_ROWS_KEY, bloom_join, look_up, look_up_by_use, measured_rows
+from quotesieve.operators.joins import (
+    MAX_BLOOM_KEYS_KEY,
+    MAX_BROADCAST_ROWS_KEY,
+    bloom_join,
+    look_up,
+    look_up_by_use,
+    measured_rows,
+    worth_parsing,
+)
 from quotesieve.operators.periods import period_totals
 from quotesieve.operators.resolution import resolve_urls
 from quotesieve.operators.watchlist import EVERY_SCREEN, build_watchlist
@@ -19,7 +29,7 @@ from quotesieve.session import new_folder, shared_folder
 from quotesieve.sources.quote_store import QuoteStore
 from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
-from tests.support import column, day, frame, quote, session_setting, shuffles_of
+from tests.support import assert_same_rows, column, day, frame, quote, session_setting, shuffles_of
 
 
 @pytest.fixture
@@ -148,6 +158,25 @@ def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
     assert passed.where("id < 200000").count() == 200_000 > passed.count() - 200
 
 
+def test_no_unwanted_row_gets_past_a_full_bloom_filter(plain, monkeypatch):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 1)
+    given, wanted = plain.range(3000), plain.range(2000).selectExpr("id % 1000 AS id")
+    assert bloom_join(given, wanted).count() == 3000
+    plain.conf.set(MAX_BLOOM_KEYS_KEY, "10")
+    assert sorted(column(worth_parsing(given, wanted, "id"), "id")) == list(range(1000))
+
+
+def test_a_report_is_the_same_behind_a_full_bloom_filter(spark, odd_dir, monkeypatch):
+    tables = Tables(spark, odd_dir)
+    site = read_site(tables, pages=tables["site_pages"])
+    expected = build_report(tables["saved_watchlist"], site)
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 1)
+    with session_setting(spark, MAX_BLOOM_KEYS_KEY, "0"):
+        found = build_report(tables["saved_watchlist"], site)
+    assert [len(shuffles_of(report, "html")) for report in (expected, found)] == [0, 1]
+    assert_same_rows(found, expected)
+
+
 def test_keys_in_heavy_use_are_broadcast_and_the_others_shuffled(plain, plan_of):
     plain.conf.set(MAX_BROADCAST_ROWS_KEY, "10")
     rows = plain.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
