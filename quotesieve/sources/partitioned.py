@@ -62,7 +62,10 @@ class PartitionedTable:
 
     def read_partitions(self, is_wanted: Callable[[tuple], bool]) -> DataFrame:
         """The rows of the partitions whose key values are wanted. The files of the others aren't even listed."""
-        return self._scan([folder for key, folder in self.partitions().items() if is_wanted(key)])
+        folders = self.partitions()
+        wanted = [folder for key, folder in folders.items() if is_wanted(key)]
+        # Spark checks every path that it is given, so naming all folders takes twice as long as naming the root.
+        return self._scan([self._root] if 0 < len(wanted) == len(folders) else wanted)
 
     def _scan(self, folders: Sequence[Location]) -> DataFrame:
         if not folders:
