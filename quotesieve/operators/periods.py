@@ -31,7 +31,16 @@ def condense(quotes: DataFrame, cuts: Iterable[date] = ()) -> DataFrame:
 
     A month is divided before each of ``cuts``. Identifiers can be repaired afterwards, by the crosswalk of that time.
     """
-    parts = [F.trunc("date", "month"), *(F.col("date") >= cut for cut in sorted(set(cuts)) if cut.day > 1)]
+    sides = [F.col("date") >= cut for cut in sorted(set(cuts)) if cut.day > 1]
+    return _condensed_by(quotes, F.trunc("date", "month"), *sides)
+
+
+def condense_days(quotes: DataFrame) -> DataFrame:
+    """One row per date and set of identifiers, with its greatest close and high. No screen needs more of a day."""
+    return _condensed_by(quotes, F.unix_date("date"))
+
+
+def _condensed_by(quotes: DataFrame, *parts: Column) -> DataFrame:
     sums = [total(name).alias(name) for name in ("volume", "value", "n_rows")]
     return (
         as_condensed(quotes)

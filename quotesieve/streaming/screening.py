@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotesieve.functions.dates import MONTHS_IN, calendar_days, period_start
-from quotesieve.functions.prices import last_close
+from quotesieve.functions.prices import last_close, traded_value
 from quotesieve.operators.highs import HIGH_WEEKS, current_highs, standing_highs
 from quotesieve.operators.history import distinct_dates
 from quotesieve.operators.hits import months_in_view, window_start
 from quotesieve.operators.identifiers import Crosswalk, with_listing
-from quotesieve.operators.periods import CONDENSED, as_condensed, condense, period_totals
+from quotesieve.operators.periods import CONDENSED, condense, condense_days, period_totals
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import DAILY, WatchlistRules
 from quotesieve.schemas import DATE, LISTING, LONG, MONEY, PRICE, QUOTES, TEXT, record
@@ -28,6 +28,7 @@ from quotesieve.streaming.stateful import StatefulJob
 _LISTING = [QUOTES[name] for name in LISTING]
 _HIGHS = record(*_LISTING, date=DATE, high=PRICE)
 _SUMS = record(n_rows=LONG, value=MONEY, volume=LONG, close=PRICE)
+_BY_MONTH = record(*CONDENSED, month=DATE)
 
 
 class _StoredQuoteStream(StreamJob):
@@ -103,42 +104,59 @@ class TrailingHighStream(StatefulJob):
         return current_highs(self.standing())
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.trunc("date", "month"))
+
+
+def _months_of(days: list[date]) -> set[date]:
+    return {period_start(day, "month") for day in days}
+
+
 class AlertStream(_StoredQuoteStream):
     """Saves a watchlist for every date that has quotes, to the alert history ``<folder>/alerts``.
 
     A batch has the run dates replayed that it can affect: just its own if it is on time, and the later ones too
-    if it is late. Quotes are read only of the months that those need by the day; of the others that the screens look
-    back on, their totals do. Only the alerts of the quarter in which the replay starts are read.
+    if it is late. Its quotes are kept as day totals, which are read only for the months that are needed by the day; of
+    the others that the screens look back on, their monthly totals do. A month is totalled when a later one begins, and
+    again only if late rows come. Only the alerts of the quarter in which the replay starts are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk, rules: WatchlistRules = DAILY):
         super().__init__(spark, folder, crosswalk)
         self._rules = rules
-        self._quotes = Journal(spark, f"{folder}/quotes", record(*self.input_schema, month=DATE), "month")
-        self._totals = PartitionedTable(spark, f"{folder}/totals", record(*CONDENSED, month=DATE), ["month"])
+        self._quotes = Journal(spark, f"{folder}/quotes", _BY_MONTH, "month")
+        self._totals = PartitionedTable(spark, f"{folder}/totals", _BY_MONTH, ["month"])
         self._calendar = Note(Location(spark, folder) / "calendar")
         self._alerts = AlertHistory(spark, f"{folder}/alerts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not (arrived := distinct_dates(batch)):
             return
-        month = F.trunc("date", "month")
-        quotes = with_listing(self._crosswalk.repair(batch)).withColumn("month", month)
-        self._quotes.record(quotes, batch_id, clustered=True)
-        touched = self._quotes.read({period_start(day, "month") for day in arrived})
-        self._totals.replace(condense(touched).withColumn("month", month))
+        self._quotes.record(_with_month(condense_days(with_listing(self._crosswalk.repair(batch)))), batch_id)
+        known = sorted({*arrived, *map(date.fromisoformat, self._calendar.read().get("dates", ()))})
+        self._calendar.write({"dates": known})
+        self._total_closed_months(arrived, known)
 
-        run_dates = self._affected_dates(arrived)
+        run_dates = self._affected_dates(arrived, known)
         by_total, by_day = months_in_view(self._rules.screens, run_dates[0], run_dates[-1])
-        days = as_condensed(self._quotes.read(by_day)).drop("batch")
         earlier = self._alerts.read(calendar_days(period_start(run_dates[0], "quarter"), run_dates[0]))
-        alerts = replay(days.unionByName(self._totals.read(by_total)), run_dates, earlier, self._rules)
+        alerts = replay(self._days(by_day).unionByName(self._totals.read(by_total)), run_dates, earlier, self._rules)
         self._alerts.save(alerts, run_dates)
 
-    def _affected_dates(self, arrived: list[date]) -> list[date]:
+    def _days(self, months: set[date]) -> DataFrame:
+        """The journal's rows of these months. One without ``n_rows`` is a single quote, as older journals hold."""
+        value = F.when(F.col("n_rows").isNull(), traded_value()).otherwise(F.col("value"))
+        return self._quotes.read(months).withColumn("value", value).fillna({"n_rows": 1}).drop("batch")
+
+    def _total_closed_months(self, arrived: list[date], known: list[date]) -> None:
+        """The latest month needs no totals yet: a run date that can see it lies in it, and reads it by the day."""
+        closed = _months_of(known) - _months_of(known[-1:])
+        current = {month for (month,) in self._totals.partitions()} - _months_of(arrived)
+        if due := closed - current:
+            self._totals.replace(_with_month(condense(self._days(due))))
+
+    def _affected_dates(self, arrived: list[date], known: list[date]) -> list[date]:
         """A quote moves the screens while it is in their window, and what they report counts until the quarter ends."""
-        known = sorted({*arrived, *map(date.fromisoformat, self._calendar.read().get("dates", ()))})
-        self._calendar.write({"dates": known})
         return [
             day
             for day in known

@@ -162,6 +162,29 @@ def test_one_more_day_of_alerts_reads_no_quotes_of_earlier_months(spark, odd_dir
     assert column(job.result().where("symbol = 'ALPHA'"), "run_date") == [day("09-04")]
 
 
+def test_alerts_keep_a_row_a_day_and_total_a_month_when_it_is_over(spark, tmp_path, send, crosswalk):
+    job = AlertStream(spark, tmp_path / "job", crosswalk)
+
+    def written_by(quotes):
+        with rows_written(tmp_path / "job/quotes") as days, rows_written(tmp_path / "job/totals") as months:
+            send(job, "stored_quotes", quotes)
+        return *days, *months
+
+    assert written_by([quote("05-14", 10, 1), quote("05-15", 10, 1)] * 500) == (2, 0)
+    assert written_by([quote("08-29", 20, 200)] * 1000) == (1, 1)
+    assert written_by([quote("08-30", 20, 200)] * 1000) == (1, 0)
+    assert column(job.result(), "run_date") == [day("08-30")]
+
+
+def test_alerts_go_on_from_a_journal_of_single_quotes(spark, tmp_path, send, crosswalk):
+    journal = tmp_path / "job/quotes/month=2024-08-01"
+    journal.mkdir(parents=True)
+    deliver(journal / "batch=-1", "stored_quotes", [quote("08-29", 20, 100_000)] * 2)
+    job = AlertStream(spark, tmp_path / "job", crosswalk)
+    send(job, "stored_quotes", [quote("05-15", 10, 1), quote("08-30", 20, 200_000)])
+    assert column(job.result(), "run_date") == [day("08-30")]
+
+
 def test_streamed_alerts_of_every_screen_equal_a_replay(spark, odd_dir, tmp_path, crosswalk):
     stored = Tables(spark, odd_dir)["stored_quotes"]
     expected = replay(PriceHistory(stored).listed(), DATES, frame(spark, "alert_history", []), EVERY_SCREEN)
