@@ -12,7 +12,7 @@ from quotesieve.functions.pages import company_links, labelled_details
 from quotesieve.functions.prices import total, traded_value
 from quotesieve.markets import INDEX_URL
 from quotesieve.operators.extraction import fetched
-from quotesieve.operators.joins import bloom_join, look_up
+from quotesieve.operators.joins import look_up, worth_parsing
 from quotesieve.schemas import DIRECTORY, FLAG, LISTING, record
 
 # A directory that also says which of its rows are new.
@@ -40,8 +40,8 @@ def unseen_links(links: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def pages_at(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The fetched pages at any ``wanted.url``, and seldom another. The cache is filtered where it lies."""
-    return bloom_join(fetched(pages), wanted.select("url"))
+    """The fetched pages at any ``wanted.url``, and seldom another, however many are wanted."""
+    return worth_parsing(fetched(pages), wanted, "url")
 
 
 def _details_by_url(pages: DataFrame, wanted: DataFrame) -> DataFrame:

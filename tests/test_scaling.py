@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotesieve.operators import joins
 from quotesieve.operators.day_files import check_attempts, unpack
 from quotesieve.operators.fundamentals import build_report
+from quotesieve.operators.directory import link_details, pages_at
 from quotesieve.operators.graphs import shortest_depths
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.inspection import lookup_quotes
@@ -177,6 +178,17 @@ def test_a_report_is_the_same_behind_a_full_bloom_filter(spark, odd_dir, monkeyp
     assert_same_rows(found, expected)
 
 
+def test_a_crawl_parses_no_unwanted_page_behind_a_full_bloom_filter(spark, odd_dir, monkeypatch):
+    pages, links = (Tables(spark, odd_dir)[name] for name in ("site_pages", "company_links"))
+    expected = link_details(links, pages)
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", 1)
+    with session_setting(spark, MAX_BLOOM_KEYS_KEY, "0"):
+        parsed, found = pages_at(pages, links), link_details(links, pages)
+    assert column(parsed, "url") == column(expected.select("url").distinct(), "url")
+    assert [len(shuffles_of(details, "html")) for details in (expected, found)] == [0, 1]
+    assert_same_rows(found, expected)
+
+
 def test_keys_in_heavy_use_are_broadcast_and_the_others_shuffled(plain, plan_of):
     plain.conf.set(MAX_BROADCAST_ROWS_KEY, "10")
     rows = plain.range(3000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
