@@ -11,7 +11,8 @@ from tests.brute_force import Loads, Site, file_records
 from tests.support import assert_same_rows, column, read_table, run_queries, run_sql, session_setting
 
 QUERIES = all_queries()
-EXACT_QUERIES = [name for name in QUERIES if has_sql_definition(name) or hasattr(Site, name) or hasattr(Loads, name)]
+WITH_BRUTE_FORCE = [name for name in QUERIES if hasattr(Site, name) or hasattr(Loads, name)]
+EXACT_QUERIES = [name for name in QUERIES if has_sql_definition(name) or name in WITH_BRUTE_FORCE]
 
 
 @cache
@@ -19,11 +20,12 @@ def brute_force(kind, folder):
     return kind(folder)
 
 
+def brute_force_rows(folder, name):
+    return list(getattr(brute_force(Site if hasattr(Site, name) else Loads, folder), name)())
+
+
 def expected_rows(folder, name):
-    if has_sql_definition(name):
-        found = run_sql(folder, name)
-    else:
-        found = list(getattr(brute_force(Site if hasattr(Site, name) else Loads, folder), name)())
+    found = run_sql(folder, name) if has_sql_definition(name) else brute_force_rows(folder, name)
     assert found, "the input is too plain to test this query"
     return found
 
@@ -38,6 +40,11 @@ def test_query(results, data_dir, name):
     assert_same_rows(results[name].result(), expected_rows(data_dir, name))
 
 
+@pytest.mark.parametrize("name", [name for name in WITH_BRUTE_FORCE if has_sql_definition(name)])
+def test_sql_and_brute_force_agree(data_dir, name):
+    assert_same_rows(run_sql(data_dir, name), brute_force_rows(data_dir, name))
+
+
 @pytest.mark.parametrize(
     "name",
     ["repair_identifiers", "daily_screen_hits", "fresh_report", "company_details", "crawl_depth"]
