@@ -75,3 +75,51 @@ FROM scores
 WHERE score > 0
 QUALIFY rank <= 50
 """
+
+BENCHMARK_LIKE_SAMPLE_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT row_number() OVER () AS text_no, doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark)
+), runs AS (
+    SELECT doc_id, word AS one, one || ' ' || lead(word) OVER later AS two,
+        two || ' ' || lead(word, 2) OVER later AS three
+    FROM (SELECT text_no, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW later AS (PARTITION BY text_no ORDER BY place)
+), features AS (
+    FROM (SELECT doc_id, unnest([one, two, three]) AS feature FROM runs) WHERE feature IS NOT NULL
+), remainders(byte, n_bits, remainder) AS (
+    -- DuckDB has no CRC-32. The constant is its polynomial, 0xEDB88320.
+    SELECT range, 0, range FROM range(256)
+    UNION ALL
+    SELECT byte, n_bits + 1, xor(remainder >> 1, (remainder & 1) * 3988292384) FROM remainders WHERE n_bits < 8
+), checksums(feature, rest, crc) AS (
+    SELECT DISTINCT feature, hex(encode(feature)), 4294967295 FROM features
+    UNION ALL
+    SELECT feature, rest[3:], xor(crc >> 8, remainder)
+    FROM (FROM checksums WHERE rest != '')
+    JOIN remainders ON n_bits = 8 AND byte = xor(crc, ('0x' || rest[:2])::INT) & 255
+), hashed AS (
+    SELECT doc_id, xor(crc, 4294967295) % 10000 AS bucket FROM features JOIN checksums USING (feature) WHERE rest = ''
+), gains AS (
+    SELECT bucket, count(doc_id) AS s, count(*) - s AS t,
+        floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM hashed
+    GROUP BY bucket
+), scores AS (
+    SELECT doc_id, is_long, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        ('0x' || sha256('42:' || doc_id)[:8])::BIGINT AS h,
+        weight + floor(-1000 * ln(-ln((h + 0.5) / 2 ** 32)))::BIGINT AS score
+    FROM (SELECT doc_id, coalesce(len(words), 0) >= 20 AS is_long FROM texts WHERE doc_id IS NOT NULL)
+    LEFT JOIN (hashed JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id, is_long
+), places AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scores
+    WHERE is_long
+    QUALIFY rank <= 5 * count(*) OVER () // 100
+)
+SELECT doc_id, n_features, weight, score, rank, coalesce(len(words), 0) AS n_words
+FROM scores JOIN texts USING (doc_id) LEFT JOIN places USING (doc_id)
+"""

@@ -11,7 +11,12 @@ import duckdb
 import pytest
 
 from quotesieve.llm import queries
-from quotesieve.llm.definitions import BENCHMARK_MATCHES_SQL, EXACT_DUPLICATES_SQL, NEAR_DUPLICATES_SQL
+from quotesieve.llm.definitions import (
+    BENCHMARK_LIKE_SAMPLE_SQL,
+    BENCHMARK_MATCHES_SQL,
+    EXACT_DUPLICATES_SQL,
+    NEAR_DUPLICATES_SQL,
+)
 from tests.llm import brute_force
 from tests.llm.support import by_id, id_bytes, library_encoder, piece_model
 from tests.support import assert_same_rows, column, read_table, rows
@@ -151,3 +156,4 @@ def test_benchmark_matches(report, sample_dir, documents):
 def test_benchmark_like_sample(report, sample_dir, documents):
     expected = brute_force.importance_ranks(documents, column(read_table(sample_dir, "benchmark"), "text"))
     assert by_id(report, "n_features", "weight", "score", "rank") == expected
+    assert_same_rows(report, run_sql(sample_dir, BENCHMARK_LIKE_SAMPLE_SQL))
