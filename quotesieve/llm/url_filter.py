@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.llm.calibration import calibrate
+from quotesieve.llm.corpus import column
 from quotesieve.llm.markov import MarkovPair
 from quotesieve.llm.steps import keep, working_tables
-from quotesieve.operators.joins import among, look_up_by_use
+from quotesieve.operators.joins import among, bloom_join, look_up, look_up_by_use
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
@@ -32,20 +33,31 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
+type Rules = Sequence[Rule] | DataFrame
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(urls: DataFrame, rules: Rules) -> DataFrame:
     """Add the ``host`` and ``path`` of ``url``, and the ``rule`` that fits with its ``verdict``, or nulls.
 
     The host follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A-Z lower-cased. The path goes on from there
     up to a ``?`` or ``#``. Without ``://`` both are empty. Of several rules the longest wins, then one that blocks.
+
+    A list of rules becomes part of the plan, which suits a few dozen. Give more, such as a block list, as a table with
+    the columns of :class:`Rule`. There a null path is an empty one, rows without a verdict or host are left out, rows
+    may repeat, other columns are ignored, and an empty table fits nothing.
     """
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     parsed = urls.withColumns({"host": _lower_ascii(host), "path": path})
+    return _by_table(parsed, rules) if isinstance(rules, DataFrame) else _by_list(parsed, rules)
+
+
+def _by_list(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
+        raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
 
     def if_it_fits(rule: Rule) -> Column:
         on_host = F.concat(F.lit("."), "host").endswith(_lower_ascii(F.lit(f".{rule.host}")))
@@ -56,7 +68,42 @@ def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], **options) -> DataFrame:
+def _by_table(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """A URL looks up its host's endings, and then its path cut to each length that a rule of that domain has.
+
+    It never meets a domain's rules one by one, so a site may hold any share of both the URLs and the rules.
+    """
+    with working_tables(parsed.sparkSession, "url-rules") as store:
+        best = store(_best_rules(rules))
+        lengths = best.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
+        most_labels = best.agg(F.max(_n_labels("domain"))).first()[0] or 1
+        n_labels = F.explode(F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(most_labels)))).alias("n_labels")
+        domain = F.expr("substring_index(host, '.', -n_labels)")
+        endings = parsed.select("host", "path", n_labels).withColumn("domain", domain)
+        listed = look_up(bloom_join(endings, best.select("domain")), lengths, ["domain"], "inner")
+        cuts = listed.withColumn("n_chars", F.explode("lengths")).where("n_chars <= length(path)")
+        fitting = look_up(cuts.withColumn("start", F.left("path", "n_chars")), best, ["domain", "start"], "inner")
+        winners = fitting.groupBy("host", "path").agg(F.min("claim").alias("claim"))
+        ruled = keep(winners.select("host", "path", "claim.rule", "claim.verdict"), "ruled-urls")
+    names = dict.fromkeys([*parsed.columns, "rule", "verdict"])
+    return look_up(parsed.drop("rule", "verdict"), ruled, ["host", "path"]).select(*map(column, names))
+
+
+def _best_rules(rules: DataFrame) -> DataFrame:
+    """One ``claim`` for each ``domain`` and ``start`` of a path. Of several claims, the least wins."""
+    given = rules.select("verdict", "host", F.coalesce("path", F.lit("")).alias("start")).dropna()
+    if unknown := given.where(~F.col("verdict").isin(ALLOW, BLOCK)).first():
+        raise ValueError(f"a rule must allow or block, not {unknown.verdict!r}")
+    name = F.concat("host", "start")
+    claim = F.struct(-F.length(name), F.col("verdict") != BLOCK, name.alias("rule"), "verdict")
+    return given.groupBy(_lower_ascii(F.col("host")).alias("domain"), "start").agg(F.min(claim).alias("claim"))
+
+
+def _n_labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
+def judge_urls(pages: DataFrame, rules: Rules, **options) -> DataFrame:
     """``(page_id, host, path, rule, verdict, score, p_block)`` for every row of ``page_id`` and ``url``.
 
     The verdict is that of the rule that fits; see :func:`apply_rules`. Without one it is ``block`` if ``p_block`` is
@@ -69,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], **options) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "score", "p_block")
 
 
-def drop_blocked(pages: DataFrame, rules: Sequence[Rule], **options) -> DataFrame:
+def drop_blocked(pages: DataFrame, rules: Rules, **options) -> DataFrame:
     """The pages that :func:`judge_urls` allows, with all their columns."""
     blocked = _judged(pages.select("url"), rules, **options).where(F.col("verdict") == BLOCK)
     return among(pages, blocked.select("url"), "left_anti")
@@ -84,7 +131,7 @@ def _key() -> Column:
     return F.unhex(F.left(F.sha2(_address(), 256), F.lit(32)))
 
 
-def _judged(urls: DataFrame, rules: Sequence[Rule], threshold: float = 0.5, **options) -> DataFrame:
+def _judged(urls: DataFrame, rules: Rules, threshold: float = 0.5, **options) -> DataFrame:
     ruled = apply_rules(urls, rules)
     scored = look_up_by_use(ruled.withColumn("key", _key()), block_probabilities(ruled, **options), "key", "n_rows")
     by_model = F.when(F.col("p_block") > threshold, BLOCK).otherwise(ALLOW)
