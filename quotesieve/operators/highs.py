@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotesieve.functions.logic import is_true
 from quotesieve.functions.prices import per_listing, quotient
 from quotesieve.schemas import LISTING
 
@@ -33,10 +34,9 @@ def _day_highs(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("high").isNotNull()).groupBy(*LISTING, "date").agg(F.max("high").alias("high"))
 
 
-def days_at_high(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:
-    """The listings and dates whose high is the trailing high."""
-    with_max = _day_highs(quotes).withColumn("high_max", _trailing_max(F.col("high"), weeks))
-    return with_max.where("high = high_max").select(*LISTING, "date")
+def days_at_high(days: DataFrame, flag: str, weeks: int = HIGH_WEEKS) -> DataFrame:
+    """Add the column ``flag`` to one row per listing and date: whether its ``high`` is the trailing high."""
+    return days.withColumn(flag, is_true(F.col("high") == _trailing_max(F.col("high"), weeks)))
 
 
 def rolling_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:

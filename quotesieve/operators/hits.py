@@ -2,22 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotesieve.functions.dates import calendar_days, date_in, period_start
 from quotesieve.functions.logic import any_of, is_true
-from quotesieve.functions.prices import per_listing
+from quotesieve.functions.prices import per_listing, total
 from quotesieve.operators.highs import days_at_high
-from quotesieve.operators.joins import fits_broadcast, look_up
-from quotesieve.operators.periods import day_totals, month_series
+from quotesieve.operators.joins import look_up
+from quotesieve.operators.periods import as_condensed, day_totals, deal_by_listing, month_series, period_totals
 from quotesieve.operators.screens import NewHigh, Screen, Surge
 from quotesieve.schemas import FIGURES, LISTING
-from quotesieve.session import checkpoint
-
-_MONTH = [*LISTING, "period"]
 
 
 def window_start(screens: Sequence[Screen], day: date) -> date:
@@ -69,60 +65,63 @@ def screen_day(quotes: DataFrame, day: date, screens: Sequence[Screen]) -> DataF
     return hits.where(any_flag(screens))
 
 
-def screen_days(quotes: DataFrame, run_dates: Sequence[date], screens: Sequence[Screen]) -> DataFrame:
-    """The hits of ``screen_day`` for all ``run_dates`` at once. Quotes are never copied per run date."""
-    first, last = min(run_dates, default=date.max), max(run_dates, default=date.max)
+def screen_days(
+    quotes: DataFrame, run_dates: Sequence[date], screens: Sequence[Screen], n_quotes: int | None = None
+) -> DataFrame:
+    """The hits of ``screen_day`` for all ``run_dates`` at once.
 
-    def seen_by(*some: Screen) -> DataFrame:
-        return quotes.where(F.col("date").between(window_start(some, first), last))
-
-    parts = [
-        days_at_high(seen_by(screen), screen.weeks).select(
-            F.col("date").alias("run_date"), *LISTING, F.lit(True).alias(screen.name)
-        )
-        for screen in screens
-        if isinstance(screen, NewHigh)
-    ]
-    if surges := [screen for screen in screens if isinstance(screen, Surge)]:
-        parts.append(_spread_hits(_running_months(seen_by(*surges), first, surges), first, last, surges))
-    hits = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).where(date_in("run_date", run_dates))
-    if len(parts) == 1:
-        return hits
-    return hits.groupBy("run_date", *LISTING).agg(*(is_true(F.max(s.name)).alias(s.name) for s in screens))
-
-
-def _running_months(quotes: DataFrame, first: date, screens: Sequence[Surge]) -> DataFrame:
+    Quotes are shuffled once, by listing, for all the screens, and are never copied per run date. They are counted
+    first, to size that shuffle, unless ``n_quotes`` says about how many they are.
+    """
+    first, last = min(run_dates, default=date.max), max(run_dates, default=date.max)
+    highs = [screen for screen in screens if isinstance(screen, NewHigh)]
+    surges = [screen for screen in screens if isinstance(screen, Surge)]
+    in_view = quotes.where(F.col("date").between(window_start(screens, first), last))
+    by_day_since = min([first, *(screen.window_start(first) for screen in highs)])
+    days = _listing_days(in_view, by_day_since, bool(highs), n_quotes)
+    for screen in highs:
+        days = days_at_high(days, screen.name, screen.weeks)
+    ends = {s.name: F.when(F.col(s.name), F.col("date")) if s in highs else s.holds_until() for s in screens}
+    hits = _spread_hits(_running_months(days, first, surges, highs), first, last, ends)
+    return hits.where(date_in("run_date", run_dates))
+
+
+def _listing_days(quotes: DataFrame, since: date, with_high: bool, n_quotes: int | None) -> DataFrame:
+    """Condensed quotes, dealt by listing: a row for each date from ``since`` on, and one for each month before."""
+    quotes, sums = as_condensed(quotes), {name: total(name).alias(name) for name in ("volume", "n_rows")}
+    earlier = period_totals(quotes.where(F.col("date") < since), "month", F.max("date").alias("date"), sums["n_rows"])
+    rows = quotes.where(F.col("date") >= since).unionByName(earlier, allowMissingColumns=True)
+    highs = [F.max("high").alias("high")] if with_high else []
+    return day_totals(deal_by_listing(rows, n_quotes), *sums.values(), *highs)
+
+
+def _running_months(days: DataFrame, first: date, surges: Sequence[Surge], highs: Sequence[NewHigh]) -> DataFrame:
     """Each listing's month as it stood after a day of trading, for all such days that count on ``first`` or later.
 
-    A month's value only grows, barring negative figures. The many months whose whole value falls short of every
-    screen are therefore left out, without looking at their days.
+    A month carries its days along, 31 at most, so they needn't be joined to it. Its value only grows, barring negative
+    figures. Of the many months whose whole value falls short of every screen, only the days at a high therefore stay.
     """
-    may_hit = F.col("may_shrink") | any_of(screen.within_reach() for screen in screens)
-    months = _months(quotes, screens, F.expr("bool_or(value < 0) AS may_shrink"))
-    months = checkpoint(months.where(may_hit & ~is_true(F.col("resumes") <= first)))
-
-    # A month whose last trade is no later than the first run date already stands as it must.
-    moving = months.where(F.col("date") > first).drop("date", "value", "close")
-    month = F.trunc("date", "month")
-    quotes = quotes.where(F.col("date") >= period_start(first, "month"))
-    if fits_broadcast(moving, moving.count()):
-        quotes = quotes.withColumn("period", month).join(F.broadcast(moving.select(*_MONTH)), _MONTH, "left_semi")
+    may_hit = any_of([F.col("may_shrink"), *(screen.within_reach() for screen in surges)])
+    flags, figures = [screen.name for screen in highs], ["date", "value", "close"]
+    carried = F.collect_list(F.struct(*figures, *flags)).alias("days")
+    months = _months(days, surges, F.expr("bool_or(value < 0) AS may_shrink"), carried)
+    at_high = F.filter("days", lambda day: any_of(day[flag] for flag in flags))
+    months = months.where(~is_true(F.col("resumes") <= first))
+    months = months.withColumn("days", F.when(may_hit, F.col("days")).otherwise(at_high)).drop(*figures)
 
     so_far = per_listing("period").orderBy("date")
     running = {"value": F.sum("value").over(so_far), "resumes": F.coalesce(F.lead("date").over(so_far), "resumes")}
-    days = day_totals(quotes).withColumn("period", month).join(moving, _MONTH)
-    return months.where(F.col("date") <= first).unionByName(days.withColumns(running))
+    return months.select("*", F.inline("days")).drop("days").withColumns(running)
 
 
-def _spread_hits(running: DataFrame, first: date, last: date, screens: Sequence[Surge]) -> DataFrame:
-    """Judge each day of trading once, and repeat its hits for the days until the next trade or the hit's end."""
-    names = [screen.name for screen in screens]
-    latest_end = F.array_max(F.array(*names))
+def _spread_hits(running: DataFrame, first: date, last: date, ends: dict[str, Column]) -> DataFrame:
+    """Judge each day of trading once, and repeat its hits for the days until the next trade or their ``ends``."""
+    latest_end = F.array_max(F.array(*ends))
     start, stop = F.greatest("date", F.lit(first)), F.least(latest_end, F.date_sub("resumes", 1), F.lit(last))
     return (
-        running.withColumns({screen.name: screen.holds_until() for screen in screens})
+        running.withColumns(ends)
         .withColumn("run_date", F.explode(F.when(latest_end.isNotNull() & (start <= stop), F.sequence(start, stop))))
-        .select("run_date", *LISTING, *(is_true(F.col("run_date") <= F.col(name)).alias(name) for name in names))
+        .select("run_date", *LISTING, *(is_true(F.col("run_date") <= F.col(name)).alias(name) for name in ends))
     )
 
 

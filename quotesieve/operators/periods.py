@@ -17,6 +17,21 @@ from quotesieve.schemas import LISTING, LONG, MONEY, QUOTES, record
 CONDENSED = record(
     *(QUOTES[name] for name in (*LISTING, "alt_id", "date", "high", "close", "volume")), value=MONEY, n_rows=LONG
 )
+ROWS_PER_TASK_KEY = "spark.quotesieve.rowsPerTask"
+# A hash table or a sort of this many quotes takes a few dozen megabytes.
+_ROWS_PER_TASK = 250_000
+
+
+def deal_by_listing(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Shuffle rows once for all the rollups and windows per listing that follow.
+
+    A listing has about one quote a day, so a rollup to days combines next to nothing before its shuffle, yet holds
+    all that its task scans. Here the tasks grow in number with the rows, and repeats are combined after the shuffle.
+    The rows are counted unless ``n_rows`` says about how many they are.
+    """
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+    n_tasks = -(-n_rows // int(spark.conf.get(ROWS_PER_TASK_KEY, str(_ROWS_PER_TASK))))
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *LISTING)
 
 
 def as_condensed(quotes: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def reconcile_values(quotes: DataFrame, unit: str = "quarter") -> DataFrame:
     )
 
 
-def day_totals(quotes: DataFrame) -> DataFrame:
-    """One row per listing and date: its traded value and its greatest close."""
+def day_totals(quotes: DataFrame, *measures: Column) -> DataFrame:
+    """One row per listing and date: its traded value and its greatest close, with any further aggregates."""
     by_day = as_condensed(quotes).groupBy(*LISTING, "date")
-    return by_day.agg(total("value").alias("value"), F.max("close").alias("close"))
+    return by_day.agg(total("value").alias("value"), F.max("close").alias("close"), *measures)

@@ -9,6 +9,7 @@ from quotesieve.functions.dates import calendar_days
 from quotesieve.operators.highs import rolling_highs
 from quotesieve.operators.history import PriceHistory
 from quotesieve.operators.hits import one_row_per_screen, screen_day, screen_days
+from quotesieve.operators.periods import ROWS_PER_TASK_KEY
 from quotesieve.operators.replay import replay
 from quotesieve.operators.screens import ALL_SCREENS, QUARTERLY_SURGE, THRICE_IN_12_MONTHS, TWICE_IN_6_MONTHS
 from quotesieve.operators.watchlist import BY_LISTING, DAILY, EVERY_SCREEN, WatchlistRules, build_watchlist
@@ -16,7 +17,7 @@ from quotesieve.plans.screening import replay_watchlists, run_watchlist
 from quotesieve.session import checkpoint
 from quotesieve.sources.alert_history import AlertHistory
 from quotesieve.sources.tables import Tables
-from tests.support import alert, assert_same_rows, column, day, frame, quote, rows
+from tests.support import alert, assert_same_rows, column, day, frame, quote, rows, session_setting, shuffles_of
 
 TODAY = day("08-30")
 QUARTERLY, THRICE, TWICE = (screen.label for screen in (QUARTERLY_SURGE, THRICE_IN_12_MONTHS, TWICE_IN_6_MONTHS))
@@ -188,3 +189,29 @@ def test_a_rerun_replaces_its_day_even_if_it_finds_nothing(spark, tmp_path):
         assert column(alerts.read(), "symbol", "date_str") == [("ALPHA", "20240830")]
     run_watchlist(frame(spark, "stored_quotes", [quote("08-30")]), TODAY, alerts)
     assert alerts.read().isEmpty()
+
+
+def test_many_days_are_screened_in_one_shuffle_whose_tasks_grow_with_the_quotes(spark):
+    dates = calendar_days(day("08-01"), day("08-30"))
+    n_listings = spark.sparkContext.defaultParallelism + 3
+    quotes = frame(spark, "stored_quotes", [quote(when, symbol=f"S{n}") for when in dates for n in range(n_listings)])
+    with session_setting(spark, ROWS_PER_TASK_KEY, str(len(dates))):
+        found = screen_days(quotes, dates, ALL_SCREENS)
+    (shuffle,) = shuffles_of(found, "high")
+    assert f", {n_listings}), REPARTITION_BY_NUM" in shuffle.splitlines()[0]
+    assert not shuffles_of(found, "run_date")
+    assert found.where("new_high").count() == n_listings * len(dates)
+
+
+def test_a_range_that_starts_within_a_month_gives_the_hits_of_its_single_days(spark):
+    rng, dates = random.Random(0), calendar_days(day("2023-06-01"), day("09-10"))
+    closes, volumes = [None, 0, 5, 10, 20, 40], [None, -200_000, 1, 1000, 100_000, 900_000]
+    quotes = [
+        quote(when, rng.choice(closes), rng.choice(volumes), symbol=f"S{n}")
+        for n in range(150)
+        for when in rng.choices(dates, k=rng.choice([8, 30, 90]))
+    ]
+    quotes, run_dates = frame(spark, "stored_quotes", quotes), [day("07-17"), day("08-01"), day("09-05")]
+    expected = [hit for when in run_dates for hit in rows(screen_day(quotes, when, ALL_SCREENS))]
+    assert all(any(hit[screen.name] for hit in expected) for screen in ALL_SCREENS)
+    assert_same_rows(screen_days(quotes, run_dates, ALL_SCREENS), expected)
