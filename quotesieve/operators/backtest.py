@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.prices import per_listing, quotient
 from quotesieve.operators.hits import screen_days
+from quotesieve.operators.periods import deal_by_listing
 from quotesieve.operators.screens import ALL_SCREENS, Screen
 from quotesieve.schemas import DATE, LISTING, record
 from quotesieve.session import literal_table
@@ -16,17 +17,21 @@ MARKET = "market"
 HOLDING_DAYS = 30
 
 
-def _moves(quotes: DataFrame, hits: DataFrame | None, names: Sequence[str], holding_days: int) -> DataFrame:
+def _moves(
+    quotes: DataFrame, hits: DataFrame | None, names: Sequence[str], holding_days: int, n_quotes: int
+) -> DataFrame:
     """Each priced day's ``move``, with a flag for each screen that holds the listing on that ``date``.
 
-    Hits are sorted in among their listing's prices, each after that of its own day. A price then sees the latest
-    earlier hit of every screen, and no hit is copied for the days on which it is held.
+    Hits and prices share one shuffle, and one row per listing and date. A price then sees the latest earlier hit of
+    every screen, and no hit is copied for the days on which it is held.
     """
-    timeline = quotes.where(F.col("close") > 0).groupBy(*LISTING, "date").agg(F.max("close").alias("price"))
+    events = quotes.where(F.col("close") > 0).select(*LISTING, "date", "close")
     if hits is not None:
-        timeline = timeline.unionByName(hits.withColumnRenamed("run_date", "date"), allowMissingColumns=True)
+        events = events.unionByName(hits.withColumnRenamed("run_date", "date"), allowMissingColumns=True)
+    by_day = deal_by_listing(events, n_quotes).groupBy(*LISTING, "date")
+    timeline = by_day.agg(F.max("close").alias("price"), *(F.max(name).alias(name) for name in names))
     price = F.col("price")
-    before = per_listing().orderBy("date", price.isNull()).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_listing().orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     move = quotient(price, F.last(price, ignorenulls=True).over(before))
     last_hits = {name: F.max(F.when(F.col(name), F.col("date"))).over(before) for name in names}
     held = [(F.datediff("date", last_hit) <= holding_days).alias(name) for name, last_hit in last_hits.items()]
@@ -34,18 +39,26 @@ def _moves(quotes: DataFrame, hits: DataFrame | None, names: Sequence[str], hold
 
 
 def backtest(
-    quotes: DataFrame, dates: Sequence[date], screens: Sequence[Screen] = ALL_SCREENS, holding_days: int = HOLDING_DAYS
+    quotes: DataFrame,
+    dates: Sequence[date],
+    screens: Sequence[Screen] = ALL_SCREENS,
+    holding_days: int = HOLDING_DAYS,
+    n_quotes: int | None = None,
 ) -> DataFrame:
     """Per ``portfolio`` and each of the ``dates``: its ``growth``, its ``wealth`` and that as a ``share_of_peak``.
 
     A screen's portfolio holds, once each, the listings that it hit 1 to ``holding_days`` calendar days earlier. A
     listing's move is its greatest positive close of the day over the one before, however old that is. Growth is the
     mean of the ``n_moves`` moves, or 1 without any. Wealth starts at 1. Later quotes change no earlier row.
+
+    The quotes are counted first, to size the shuffles, unless ``n_quotes`` says about how many they are.
     """
     if holding_days < 1:
         raise ValueError(f"a listing must be held for at least a day, not {holding_days}")
     names = [screen.name for screen in screens]
-    moves = _moves(quotes, screen_days(quotes, dates, screens) if screens else None, names, holding_days)
+    n_quotes = quotes.count() if n_quotes is None else n_quotes
+    hits = screen_days(quotes, dates, screens, n_quotes) if screens else None
+    moves = _moves(quotes, hits, names, holding_days, n_quotes)
     calendar = literal_table(quotes.sparkSession, [(day,) for day in dates], record(date=DATE))
     portfolios = [
         F.struct(

@@ -86,7 +86,8 @@ def backtest_screens(
 ) -> DataFrame:
     """Each screen's hits followed as a portfolio through every stored date, beside the market."""
     history = open_history(spark, data_dir)
-    return backtest.backtest(history.listed(), distinct_dates(history.stored), tested, holding_days)
+    dates, n_quotes = distinct_dates(history.stored), history.stored.count()
+    return backtest.backtest(history.listed(), dates, tested, holding_days, n_quotes)
 
 
 def backtest_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:

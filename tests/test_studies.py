@@ -15,7 +15,7 @@ from quotesieve.queries import watchlists
 from quotesieve.sources.tables import Tables
 from tests import brute_force
 from tests.odd_tables import DATES
-from tests.support import alert, assert_same_rows, day, frame, quote, rows
+from tests.support import alert, assert_same_rows, day, frame, quote, rows, shuffles_of
 
 
 def company(name, isin, *sectors):
@@ -99,3 +99,10 @@ def test_a_hit_is_held_from_the_next_day_for_the_holding_time(spark):
 def test_later_quotes_change_no_earlier_day_of_a_backtest(spark, odd_dir):
     quotes, until = PriceHistory(Tables(spark, odd_dir)["stored_quotes"]).listed(), f"date <= '{DATES[22]}'"
     assert_same_rows(backtest(quotes.where(until), DATES[:23]), backtest(quotes, DATES).where(until))
+
+
+def test_a_backtest_shuffles_its_prices_once(spark):
+    quotes = frame(spark, "stored_quotes", [quote("08-01", 10), quote("08-02", 12), quote("08-02", 15)])
+    found = backtest(quotes, [day("08-01"), day("08-02")], screens=())
+    assert len(shuffles_of(found, "symbol")) == 1
+    assert sorted(row["wealth"] for row in rows(found)) == [1, 1.5]
