@@ -72,7 +72,9 @@ def range_join(
     needed = intervals.where(first <= last).select(_ALL_BINS.width_for(first, last)).distinct().collect()
     bins = Bins(sorted(width for (width,) in needed) or [1])
     sides = bins.of_points(points, place), bins.of_intervals(intervals, first, last)
-    return tiled_join(*sides, [*keys, *BIN], tile_rows).where(place.between(first, last)).drop(*BIN)
+    # Spark's estimate of a side leaves the copies out, so it would broadcast millions of rows as a small table.
+    met = tiled_join(*sides, [*keys, *BIN], tile_rows, may_broadcast=False)
+    return met.where(place.between(first, last)).drop(*BIN)
 
 
 def overlap_join(

@@ -118,13 +118,19 @@ def among(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFra
     return settled if how == "left_semi" else settled.union(bloom_join(rows, keys, how))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS, may_broadcast: bool = True
+) -> DataFrame:
     """The inner join on ``keys`` of two sides on both of which one key may have any number of rows.
 
     The work for a key is the product of its two sides, and adaptive execution sees only their bytes. So rows are
     counted first, and a large key's pairs are cut into tiles of about ``tile_rows`` squared, which are spread over
-    the tasks. Both sides are read twice.
+    the tasks. Both sides are read twice. Turn ``may_broadcast`` off for sides whose size Spark underestimates.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side if may_broadcast else side.hint("merge")
+
     code = F.xxhash64(*keys).alias("_code")
     sides = left.select(code, F.lit(True).alias("is_left")).union(right.select(code, F.lit(False)))
     n_rows, n_columns = (F.ceil(F.count_if(F.col("is_left") == side) / tile_rows) for side in (True, False))
@@ -132,7 +138,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     grids = checkpoint(grids.where("_rows * _columns > 1"))
     n_grids, n_tiles = grids.agg(F.count("*"), F.expr("sum(_rows * _columns)")).first()
     if not n_grids:
-        return left.join(right, list(keys))
+        return left.join(hinted(right), list(keys))
     n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = max(n_partitions, min(n_tiles // _TILES_PER_TASK, _MAX_TASKS))
     tile = [*keys, "_row", "_column"]
@@ -144,4 +150,4 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         strip, across = F.pmod(F.hash(*side.columns), n_own), F.explode(F.sequence(F.lit(0), n_other - 1))
         return with_grid.select(*side.columns, strip.alias(own), across.alias(other)).repartition(n_tasks, *tile)
 
-    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile).drop("_row", "_column")
+    return dealt(left, "_row", "_column").join(hinted(dealt(right, "_column", "_row")), tile).drop("_row", "_column")

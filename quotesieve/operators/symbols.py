@@ -36,7 +36,8 @@ def listings_behind_alerts(alerts: DataFrame, quotes: DataFrame) -> DataFrame:
     mentions = checkpoint(alerts.select("run_date", "exchange", "symbol").distinct())
     living = range_join(mentions, "run_date", checkpoint(lives(quotes)), _LIFE, ["exchange", "symbol"])
     named = alerts.select("run_date", *LISTING, F.lit(True).alias("is_alerted")).distinct()
-    marked = living.join(named, ["run_date", *LISTING], "left").fillna({"is_alerted": False})
+    # Alerts compress so well that their files' size says little about a hash table of them.
+    marked = living.join(named.hint("merge"), ["run_date", *LISTING], "left").fillna({"is_alerted": False})
     return marked.select("run_date", *LISTING, *_LIFE, "is_alerted")
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from quotesieve.operators.intervals import BIN, Bins, overlap_join, overlapping_pairs, range_join
 from quotesieve.operators.joins import tiled_join
-from quotesieve.operators.symbols import symbol_overlaps
+from quotesieve.operators.symbols import listings_behind_alerts, symbol_overlaps
 from quotesieve.schemas import LONG, TEXT, record
 from quotesieve.session import literal_table
-from tests.support import column, day, frame, quote
+from tests.support import alert, column, day, frame, quote
 
 
 def random_intervals(seed, count):
@@ -90,3 +90,11 @@ def test_overlaps_worked_out_by_hand(spark):
         ("NSE", "ZZ0", "ZZ2", first + timedelta(1), 10),
         ("NSE", "ZZ1", "ZZ2", first, 1),
     ]
+
+
+def test_alerts_are_not_broadcast_on_an_estimate_that_leaves_their_copies_out(spark, capsys):
+    quotes = frame(spark, "stored_quotes", [quote("01-02"), quote("08-30"), quote("05-15", isin="ZZ2")])
+    found = listings_behind_alerts(frame(spark, "alert_history", [alert("05-15", "any")]), quotes)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(column(found, "isin", "is_alerted")) == [("ZZ1", True), ("ZZ2", False)]
