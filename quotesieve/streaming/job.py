@@ -55,9 +55,14 @@ class StreamJob(ABC):
         if not (waiting / "_SUCCESS").exists():
             first, last = rows.agg(F.min(time), F.max(time)).first()
             cuts = [first + (last - first) * n / n_batches for n in range(1, n_batches)] if first else []
-            span = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-            spans = rows.select(*self.input_schema.names, span.alias("span"))
-            spans.write.partitionBy("span").mode("overwrite").parquet(str(waiting))
+            # One write per span: a write partitioned by span would sort all that a task scans.
+            for number in range(len(cuts) + 1):
+                span = rows.where(time > cuts[number - 1]) if number else rows
+                span = span.where(time <= cuts[number]) if number < len(cuts) else span
+                if not span.isEmpty():
+                    writer = span.select(*self.input_schema.names).write.mode("overwrite")
+                    writer.parquet(str(waiting / f"span={number}"))
+            (waiting / "_SUCCESS").write_text()
         for number in range(n_batches):
             if (waiting / f"span={number}").exists():
                 (waiting / f"span={number}").move_to(landing / str(number))
