@@ -102,5 +102,8 @@ def keyed_state(rows: DataFrame, keys: Sequence[str], decide: Callable[..., Deci
 
 
 def kept_rows(state: DataFrame) -> DataFrame:
-    """The rows that :func:`keyed_state` remembers, from its state as Spark's ``statestore`` source shows it."""
-    return state.select("key.*", F.inline("value.groupState.rows"))
+    """The rows that :func:`keyed_state` or an aggregate remembers, from what Spark's ``statestore`` source shows."""
+    keys, values = (state.schema[part].dataType.names for part in ("key", "value"))
+    if "groupState" in values:
+        return state.select("key.*", F.inline("value.groupState.rows"))
+    return state.select("key.*", *(F.col("value")[name].alias(name) for name in values if name not in keys))

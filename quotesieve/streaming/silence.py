@@ -1,9 +1,7 @@
-"""Listings that stop trading. No row announces that, so each listing sets a timer in the state store."""
+"""Listings that stop trading. No row announces that, so a listing's trading is a session that the watermark closes."""
 
 from datetime import timedelta
 from decimal import Decimal
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,38 +10,12 @@ from quotesieve.functions.prices import last_close
 from quotesieve.operators.identifiers import Crosswalk, with_listing
 from quotesieve.operators.intervals import bin_start
 from quotesieve.schemas import DATE, LISTING, LONG, PRICE, QUOTES, TEXT, record
-from quotesieve.streaming.keyed_state import DAY_MICROS, Decision, keyed_state
+from quotesieve.streaming.keyed_state import DAY_MICROS, EVENT_TIME, EXACT_TIME
 from quotesieve.streaming.stateful import WatermarkedJob
 
 SILENCE_DAYS = 30
 _LISTING = [QUOTES[name] for name in LISTING]
-
-
-class _Stretch(NamedTuple):
-    """Days of trading with no silence between them: their first and last midnight, and the last day's close."""
-
-    since: int
-    time: int
-    close: Decimal | None
-
-
-def _merged(rows: list[tuple], silence: int) -> list[_Stretch]:
-    """A listing's longest stretches, in order. ``silence`` is the least distance between two of them."""
-    stretches: list[_Stretch] = []
-    for stretch in sorted(map(_Stretch._make, rows), key=lambda row: row.since):
-        if stretches and stretch.since < stretches[-1].time + silence:
-            before = stretches.pop()
-            end = max(before, stretch, key=lambda row: (row.time, row.close is not None, row.close or 0))
-            stretch = end._replace(since=before.since)
-        stretches.append(stretch)
-    return stretches
-
-
-def _report_silences(rows: list[tuple], floor: int, silence: int) -> Decision:
-    stretches = _merged(rows, silence)
-    n_over = sum(stretch.time + silence <= floor for stretch in stretches)
-    waiting = stretches[n_over:]
-    return Decision(waiting, settled=stretches[:n_over], wake_at=waiting[0].time + silence if waiting else None)
+_WATERMARK_STEP_SECONDS = Decimal("0.001")
 
 
 class SilentListingStream(WatermarkedJob):
@@ -55,8 +27,9 @@ class SilentListingStream(WatermarkedJob):
     """
 
     input_schema = record(*_LISTING, alt_id=TEXT, date=DATE, close=PRICE)
-    reduced_schema = record(*_LISTING, since=LONG, time=LONG, close=PRICE)
+    reduced_schema = record(*_LISTING, time=LONG, date=DATE, close=PRICE)
     result_schema = record(*_LISTING, last_seen=DATE, silent_on=DATE, last_close=PRICE)
+    timescale = EXACT_TIME
 
     def __init__(
         self,
@@ -76,15 +49,21 @@ class SilentListingStream(WatermarkedJob):
         return F.unix_date("date") * DAY_MICROS
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        """No silence fits between two dates of one bin, so a listing needs one row for each."""
-        time = self.time()
+        """No silence fits between two dates of one bin, so a listing needs one row for each.
+
+        It has the ``time`` of the listing's first date there, and its last ``date`` with that day's ``close``.
+        """
         bins = with_listing(self._crosswalk.repair(rows)).groupBy(
             *LISTING, bin_start(F.unix_date("date"), self._days_to_report)
         )
-        return bins.agg(F.min(time).alias("since"), F.max(time).alias("time"), last_close().alias("close"))
+        return bins.agg(F.min(self.time()).alias("time"), F.max("date").alias("date"), last_close().alias("close"))
 
     def settle(self, reduced: DataFrame) -> DataFrame:
-        ended = keyed_state(reduced, LISTING, partial(_report_silences, silence=self._days_to_report * DAY_MICROS))
-        last_seen = F.date_from_unix_date(F.expr(f"int(time DIV {DAY_MICROS})"))
-        dates = {"last_seen": last_seen, "silent_on": F.date_add(last_seen, self._days_to_report)}
-        return ended.withColumns(dates).withColumnRenamed("close", "last_close")
+        n_days = F.unix_date("date") - F.expr(f"int(time DIV {DAY_MICROS})") + self._days_to_report
+        # Sessions that touch are merged, and the watermark trails by a step, so one ends a step before its report.
+        # It is measured in hours, because the length of a day depends on the time zone.
+        reach = F.make_interval(hours=n_days * 24, secs=F.lit(-_WATERMARK_STEP_SECONDS))
+        stretches = reduced.groupBy(*LISTING, F.session_window(EVENT_TIME, reach))
+        last_day = F.struct(F.col("date").alias("last_seen"), F.col("close").alias("last_close"))
+        ended = stretches.agg(F.max(last_day).alias("last_day")).select(*LISTING, "last_day.*")
+        return ended.withColumn("silent_on", F.date_add("last_seen", self._days_to_report))
