@@ -12,7 +12,7 @@ from quotesieve.operators.highs import HIGH_WEEKS, current_highs, standing_highs
 from quotesieve.operators.history import distinct_dates
 from quotesieve.operators.hits import months_in_view, window_start
 from quotesieve.operators.identifiers import Crosswalk, with_listing
-from quotesieve.operators.periods import CONDENSED, condense, condense_days, period_totals
+from quotesieve.operators.periods import CONDENSED, condense, condense_days, deal_by_listing, period_totals
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import DAILY, WatchlistRules
 from quotesieve.schemas import DATE, LISTING, LONG, MONEY, PRICE, QUOTES, TEXT, record
@@ -130,9 +130,11 @@ class AlertStream(_StoredQuoteStream):
         self._alerts = AlertHistory(spark, f"{folder}/alerts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not (arrived := distinct_dates(batch)):
+        n_quotes = dict(batch.groupBy("date").count().collect())
+        if not (arrived := sorted(n_quotes)):
             return
-        self._quotes.record(_with_month(condense_days(with_listing(self._crosswalk.repair(batch)))), batch_id)
+        quotes = deal_by_listing(with_listing(self._crosswalk.repair(batch)), sum(n_quotes.values()))
+        self._quotes.record(_with_month(condense_days(quotes)), batch_id)
         known = sorted({*arrived, *map(date.fromisoformat, self._calendar.read().get("dates", ()))})
         self._calendar.write({"dates": known})
         self._total_closed_months(arrived, known)

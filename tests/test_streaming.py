@@ -3,16 +3,19 @@
 import random
 import shutil
 from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from quotesieve.operators.history import PriceHistory
+from quotesieve.operators.periods import ROWS_PER_TASK_KEY
 from quotesieve.operators.replay import replay
 from quotesieve.operators.watchlist import EVERY_SCREEN
 from quotesieve.sources.landing import landed_files
 from quotesieve.sources.site import read_site
 from quotesieve.sources.tables import Tables
 from quotesieve.streaming.enrichment import AlertReportStream, DirectoryStream
+from quotesieve.streaming.journal import Journal
 from quotesieve.streaming.quotes import DayFileStream, QuoteUpsertStream
 from quotesieve.streaming.screening import AlertStream, PeriodTotalStream, TrailingHighStream
 from tests import brute_force
@@ -30,6 +33,8 @@ from tests.support import (
     read_table,
     rows_written,
     run_sql,
+    session_setting,
+    shuffles_of,
     stop_after,
     unreadable,
 )
@@ -176,6 +181,20 @@ def test_alerts_keep_a_row_a_day_and_total_a_month_when_it_is_over(spark, tmp_pa
     assert column(job.result(), "run_date") == [day("08-30")]
 
 
+def test_alerts_condense_a_batch_in_tasks_of_bounded_size(spark, tmp_path, crosswalk):
+    job, n_tasks = AlertStream(spark, tmp_path / "job", crosswalk), spark.sparkContext.defaultParallelism + 3
+    batch = frame(spark, "stored_quotes", [quote("08-30", symbol=f"S{n}") for n in range(10 * n_tasks)])
+    with (
+        session_setting(spark, ROWS_PER_TASK_KEY, "10"),
+        patch.object(Journal, "record", autospec=True, side_effect=Journal.record) as record,
+    ):
+        job.process(batch, 0)
+    _, days, _ = record.call_args.args
+    (shuffle,) = shuffles_of(days, "date")
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in shuffle.splitlines()[0]
+    assert days.count() == 10 * n_tasks
+
+
 def test_alerts_go_on_from_a_journal_of_single_quotes(spark, tmp_path, send, crosswalk):
     journal = tmp_path / "job/quotes/month=2024-08-01"
     journal.mkdir(parents=True)
