@@ -57,7 +57,9 @@ def rolling_highs(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_screen_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the five screens would have hit on every stored date, repeats included."""
     history = open_history(spark, data_dir)
-    flagged = hits.screen_days(history.listed(), distinct_dates(history.stored), screens.ALL_SCREENS)
+    # The files' footers give this count; counting repaired quotes would repair them twice.
+    dates, n_quotes = distinct_dates(history.stored), history.stored.count()
+    flagged = hits.screen_days(history.listed(), dates, screens.ALL_SCREENS, n_quotes)
     return hits.one_row_per_screen(flagged, screens.ALL_SCREENS)
 
 

@@ -143,6 +143,11 @@ def test_a_lookup_shuffles_only_likely_quotes_and_only_once(plain, odd_dir):
     assert ["_bits" in plan for plan in shuffles_of(found, "close")] == [True]
 
 
+def test_daily_hits_need_no_join_of_days_to_months_and_are_never_shuffled(spark, odd_dir):
+    found = all_queries()["daily_screen_hits"](spark, odd_dir)
+    assert [len(shuffles_of(found, name)) for name in ("high", "resumes", "run_date")] == [1, 0, 0]
+
+
 def test_the_most_traded_securities_come_from_one_rollup(plain, odd_dir, plan_of):
     assert "FileScan" not in plan_of(all_queries()["top_traded_securities"](plain, odd_dir))
 
