@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotesieve.functions.logic import is_true
 from quotesieve.functions.prices import per_listing, quotient
+from quotesieve.operators.periods import deal_by_listing
 from quotesieve.schemas import LISTING
 
 HIGH_WEEKS = 52
@@ -30,8 +31,9 @@ def _trailing_max(value: Column, weeks: int) -> Column:
     )
 
 
-def _day_highs(quotes: DataFrame) -> DataFrame:
-    return quotes.where(F.col("high").isNotNull()).groupBy(*LISTING, "date").agg(F.max("high").alias("high"))
+def _day_highs(quotes: DataFrame, n_quotes: int | None) -> DataFrame:
+    highs = deal_by_listing(quotes.where(F.col("high").isNotNull()), n_quotes)
+    return highs.groupBy(*LISTING, "date").agg(F.max("high").alias("high"))
 
 
 def days_at_high(days: DataFrame, flag: str, weeks: int = HIGH_WEEKS) -> DataFrame:
@@ -39,9 +41,9 @@ def days_at_high(days: DataFrame, flag: str, weeks: int = HIGH_WEEKS) -> DataFra
     return days.withColumn(flag, is_true(F.col("high") == _trailing_max(F.col("high"), weeks)))
 
 
-def rolling_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:
+def rolling_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS, n_quotes: int | None = None) -> DataFrame:
     """Per listing and day: the trailing high, the latest date it was reached and the day's share of it."""
-    peaks = _day_highs(quotes).withColumn("peak", _trailing_max(F.struct("high", "date"), weeks))
+    peaks = _day_highs(quotes, n_quotes).withColumn("peak", _trailing_max(F.struct("high", "date"), weeks))
     return peaks.select(
         *LISTING,
         "date",
@@ -52,7 +54,7 @@ def rolling_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:
     )
 
 
-def standing_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:
+def standing_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS, n_quotes: int | None = None) -> DataFrame:
     """The day highs that can still become a listing's trailing high, whatever quotes follow.
 
     A high drops out once a later day matches it or the listing has traded more than ``weeks`` past it. The
@@ -62,7 +64,19 @@ def standing_highs(quotes: DataFrame, weeks: int = HIGH_WEEKS) -> DataFrame:
     later_high = F.max("high").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     age = F.datediff(F.first("date").over(newest_first), "date")
     stands = F.coalesce(F.col("high") > later_high, F.lit(True)) & (age <= 7 * weeks)
-    return _day_highs(quotes).withColumn("stands", stands).where("stands").drop("stands")
+    return _day_highs(quotes, n_quotes).withColumn("stands", stands).where("stands").drop("stands")
+
+
+def still_standing(highs: Column, weeks: int = HIGH_WEEKS) -> Column:
+    """What :func:`standing_highs` keeps of one listing's non-empty array of ``date`` and ``high``, newest first."""
+
+    def consider(standing: Column, day: Column) -> Column:
+        in_reach = F.datediff(standing[0]["date"], day["date"]) <= 7 * weeks
+        stands = in_reach & (day["high"] > F.element_at(standing, -1)["high"])
+        return F.when(stands, F.concat(standing, F.array(day))).otherwise(standing)
+
+    newest_first = F.sort_array(highs, asc=False)
+    return F.aggregate(newest_first, F.array(F.array_max(highs)), consider)
 
 
 def current_highs(standing: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def new_high(spark: SparkSession, data_dir: str, as_of: date = SCREEN_DAY) -> Da
 
 def rolling_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing 52-week high of every listing and day."""
-    return highs.rolling_highs(open_history(spark, data_dir).listed())
+    history = open_history(spark, data_dir)
+    return highs.rolling_highs(history.listed(), n_quotes=history.stored.count())
 
 
 def daily_screen_hits(spark: SparkSession, data_dir: str) -> DataFrame:

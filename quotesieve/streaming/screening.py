@@ -1,14 +1,15 @@
 """Streaming jobs over stored quotes. Each repairs identifiers with a crosswalk that is fixed when it is opened."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
 from quotesieve.functions.dates import MONTHS_IN, calendar_days, period_start
 from quotesieve.functions.prices import last_close, traded_value
-from quotesieve.operators.highs import HIGH_WEEKS, current_highs, standing_highs
+from quotesieve.operators.highs import current_highs, standing_highs, still_standing
 from quotesieve.operators.history import distinct_dates
 from quotesieve.operators.hits import months_in_view, window_start
 from quotesieve.operators.identifiers import Crosswalk, with_listing
@@ -22,11 +23,12 @@ from quotesieve.sources.files import Location, Note
 from quotesieve.sources.partitioned import PartitionedTable
 from quotesieve.streaming.job import StreamJob
 from quotesieve.streaming.journal import Journal
-from quotesieve.streaming.keyed_state import Decision, kept_rows, keyed_state
+from quotesieve.streaming.keyed_state import kept_rows
 from quotesieve.streaming.stateful import StatefulJob
 
 _LISTING = [QUOTES[name] for name in LISTING]
 _HIGHS = record(*_LISTING, date=DATE, high=PRICE)
+_STANDING = record(*_LISTING, version=LONG, highs=ArrayType(record(date=DATE, high=PRICE)))
 _SUMS = record(n_rows=LONG, value=MONEY, volume=LONG, close=PRICE)
 _BY_MONTH = record(*CONDENSED, month=DATE)
 
@@ -67,38 +69,39 @@ class PeriodTotalStream(_StoredQuoteStream):
         return self._totals.read()
 
 
-def _keep_standing(highs: list[tuple]) -> Decision:
-    """Of one listing's ``(date, high)`` rows, those of the last 52 weeks that no later one matches."""
-    latest, *earlier = sorted(highs, reverse=True)
-    standing = [latest]
-    for day, high in earlier:
-        if high > standing[-1][1] and latest[0] - day <= timedelta(weeks=HIGH_WEEKS):
-            standing.append((day, high))
-    return Decision(kept=standing)
-
-
 class TrailingHighStream(StatefulJob):
     """Keeps each listing's 52-week high current, remembering only the highs that could still take its place.
 
-    Those are in Spark's state store, from which the result is read. A batch saves the listings that it has rows for.
+    Those are in Spark's state store, from which the result is read. A batch is joined to them, and saves a new version
+    for the listings that it has rows for.
     No row is too late: a listing's own latest date decides what it may forget, so there is no watermark.
     """
 
     input_schema = record(*_HIGHS, alt_id=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: Crosswalk):
-        super().__init__(spark, folder, _HIGHS)
+        super().__init__(spark, folder, _STANDING)
         self._crosswalk = crosswalk.fixed()
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return standing_highs(with_listing(self._crosswalk.repair(batch)))
+        days = standing_highs(with_listing(self._crosswalk.repair(batch)), n_quotes=batch.count())
+        arrived = days.groupBy(*LISTING).agg(F.collect_list(F.struct("date", "high")).alias("arrived"))
+        met = arrived.join(self._remembered().hint("merge"), list(LISTING), "left")
+        highs = still_standing(F.coalesce(F.concat("arrived", "highs"), "arrived"))
+        return met.select(*LISTING, F.lit(batch_id).cast(LONG).alias("version"), highs.alias("highs"))
 
     def tracker(self, admitted: DataFrame) -> DataStreamWriter:
-        return keyed_state(admitted, LISTING, _keep_standing).writeStream.format("noop")
+        latest = admitted.groupBy(*LISTING).agg(F.max(F.struct("version", "highs")))
+        return latest.writeStream.outputMode("update").format("noop")
+
+    def _remembered(self) -> DataFrame:
+        if not self.has_state():
+            return literal_table(self.spark, [], _STANDING)
+        return kept_rows(self.state()).select(*LISTING, "max.*")
 
     def standing(self) -> DataFrame:
         """The day highs that the job remembers."""
-        return kept_rows(self.state()) if self.has_state() else literal_table(self.spark, [], _HIGHS)
+        return self._remembered().select(*LISTING, F.inline("highs"))
 
     def result(self) -> DataFrame:
         return current_highs(self.standing())
